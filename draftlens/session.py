@@ -1,5 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _TUNING = {
@@ -25,3 +29,9 @@ def build_session(app_name: str = "draftlens", local_cores: int | None = None, l
             }
         )
     return builder.getOrCreate()
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Mark a function that tasks call. Its code travels with them, so executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

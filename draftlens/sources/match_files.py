@@ -1,10 +1,15 @@
 """The collectors' file layout: one JSON document per match at `raw/<run folder>/matches/<match id>.json`."""
 
+import posixpath
 from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.session import runs_in_tasks
 from draftlens.sources.storage import Location, empty_frame
 
 SCHEMA = "file_path string, run_folder string, landed_at timestamp, payload string"
@@ -73,26 +78,28 @@ def write_files(files: DataFrame, root: Location) -> None:
     `root` is a mounted path or a URI that Arrow knows (`file:`, `hdfs:`, `s3:`, `gs:`). A retried task writes the same
     bytes to the same names.
     """
-    target = root.path
-
-    def write_batches(batches: Iterator) -> Iterator:
-        import posixpath
-
-        from pyarrow import fs
-
-        file_system, base = fs.FileSystem.from_uri(target if ":" in target else posixpath.abspath(target))
-        created = set()
-        for batch in batches:
-            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist(), strict=True):
-                path = posixpath.normpath(f"{base}/{file_path}")
-                if not path.startswith(f"{base}/"):
-                    raise ValueError(f"{file_path!r} lies outside the export folder")
-                if (folder := posixpath.dirname(path)) not in created:
-                    file_system.create_dir(folder)
-                    created.add(folder)
-                with file_system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content)
-        return iter(())
-
     contents = files.selectExpr("file_path", "CAST(coalesce(payload, '') AS BINARY) AS content")
-    contents.mapInArrow(write_batches, "written int").write.format("noop").mode("append").save()
+    writer = partial(_write_batches, root.path if ":" in root.path else posixpath.abspath(root.path))
+    contents.mapInArrow(writer, "written int").write.format("noop").mode("append").save()
+
+
+@runs_in_tasks
+def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = FileSystem.from_uri(target)
+    created = set()
+    for batch in batches:
+        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist(), strict=True):
+            path = posixpath.normpath(f"{base}/{file_path}")
+            if not path.startswith(f"{base}/"):
+                raise ValueError(f"{file_path!r} lies outside the export folder")
+            if (folder := posixpath.dirname(path)) not in created:
+                file_system.create_dir(folder)
+                created.add(folder)
+            with file_system.open_output_stream(path, compression=None) as stream:
+                stream.write(content)
+    return iter(())
+
+
+def _relative_path(uri: str) -> Column:
+    """`raw/<run folder>/matches/<name>` from a file's URI. Decoding would otherwise take a plus sign for a space."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -4), '+', '%2B')) AS file_path")

@@ -107,6 +107,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_table(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: for large results of which later steps read only some columns or parts."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.partitionBy(*partition_by).parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) WHERE false")
