@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.analytics import champions, estimates, matchups, membership, networks, players, trends
 from draftlens.operators import documents, facts, history, ladder, ranking, stats
 from draftlens.operators import queries as steps
+from draftlens.operators.inputs import read_facts, read_identities
 from draftlens.settings import DEFAULTS
 from draftlens.sources.storage import materialize, scratch_folder
 from draftlens.sources.tables import read_for_parsing, read_table
@@ -18,17 +19,17 @@ from draftlens.sources.versioned import SnapshotTable
 
 def patch_over_patch_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which champions rose or fell from one patch to the next, and how significant the change is."""
-    return trends.patch_shift(_facts(spark, data_dir))
+    return trends.patch_shift(read_facts(spark, data_dir))
 
 
 def weekly_leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's ranking for every week of play, with the movement since the week before."""
-    return trends.weekly_moves(_facts(spark, data_dir))
+    return trends.weekly_moves(read_facts(spark, data_dir))
 
 
 def rolling_champion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's win rate, pick rate and KDA over the trailing seven days, day by day."""
-    return trends.rolling_trend(_facts(spark, data_dir))
+    return trends.rolling_trend(read_facts(spark, data_dir))
 
 
 def confidence_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,28 +45,28 @@ def shrunk_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_stats_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics at every combination of patch, role and champion, subtotals included."""
-    return champions.stats_cube(_facts(spark, data_dir, "puuid"))
+    return champions.stats_cube(read_facts(spark, data_dir, "puuid"))
 
 
 def champion_stats_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks and results of each tracked tier's players, and of the untracked ones."""
-    tiers = ladder.player_tiers(steps.ladder_identities(spark, data_dir))
-    return champions.stats_by_tier(_facts(spark, data_dir, "puuid"), tiers)
+    tiers = ladder.player_tiers(read_identities(spark, data_dir))
+    return champions.stats_by_tier(read_facts(spark, data_dir, "puuid"), tiers)
 
 
 def win_rate_by_game_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each champion is stronger in short or in long games."""
-    return champions.win_rate_by_length(_facts(spark, data_dir))
+    return champions.win_rate_by_length(read_facts(spark, data_dir))
 
 
 def meta_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few champions dominate each role on each patch."""
-    return champions.diversity(_facts(spark, data_dir))
+    return champions.diversity(read_facts(spark, data_dir))
 
 
 def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each champion fares against each direct opponent in the same role."""
-    return matchups.lane_matchups(_facts(spark, data_dir, "team_id", "gold"))
+    return matchups.lane_matchups(read_facts(spark, data_dir, "team_id", "gold"))
 
 
 def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +81,27 @@ def frequent_team_cores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_champion_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games, results, main role, main champion and breadth of champion pool."""
-    return players.champion_pools(_facts(spark, data_dir, "puuid"))
+    return players.champion_pools(read_facts(spark, data_dir, "puuid"))
 
 
 def champion_experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a champion's results change as its players gain games on it."""
-    return players.experience_curve(_facts(spark, data_dir, "puuid"))
+    return players.experience_curve(read_facts(spark, data_dir, "puuid"))
 
 
 def player_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest winning and losing streaks, and current form."""
-    return players.streaks(_facts(spark, data_dir, "puuid"))
+    return players.streaks(read_facts(spark, data_dir, "puuid"))
 
 
 def performance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single performance graded against all others in the same role and patch."""
-    return players.performance_percentiles(_facts(spark, data_dir, "gold"))
+    return players.performance_percentiles(read_facts(spark, data_dir, "gold"))
 
 
 def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of players who regularly queue together, and so bias solo statistics."""
-    return networks.premade_groups(_facts(spark, data_dir, "puuid", "team_id"))
+    return networks.premade_groups(read_facts(spark, data_dir, "puuid", "team_id"))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ladder_reach_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared ranked matches lie between each player and the nearest player of the best tier."""
-    tiers = ladder.player_tiers(steps.ladder_identities(spark, data_dir))
+    tiers = ladder.player_tiers(read_identities(spark, data_dir))
     starters = tiers.where(F.col("tier") == DEFAULTS.tiers[0])
     return networks.reach(starters, history.ranked(read_table(spark, data_dir, "match_history")))
 
@@ -130,7 +131,7 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark quantiles of KDA, gold and minions per minute for each role and patch."""
-    return estimates.stat_quantiles(_facts(spark, data_dir, "minions", "gold"))
+    return estimates.stat_quantiles(read_facts(spark, data_dir, "minions", "gold"))
 
 
 def approx_frequent_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def sampled_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_kda_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampling confidence intervals around each listed champion's KDA."""
-    return estimates.kda_intervals(_facts(spark, data_dir))
+    return estimates.kda_intervals(read_facts(spark, data_dir))
 
 
 def ledger_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +156,5 @@ def ledger_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.screen(read_table(spark, data_dir, "match_history"), stored.read())
 
 
-def _facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    return facts.from_files(read_for_parsing(spark, data_dir), details)
-
-
 def _teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.teams(_facts(spark, data_dir, "team_id"))
+    return facts.teams(read_facts(spark, data_dir, "team_id"))

@@ -9,6 +9,7 @@ from draftlens.functions import clock, rates
 from draftlens.functions.ids import present, short_digest
 from draftlens.functions.patches import release_order
 from draftlens.operators import documents, history, ladder, metrics, ranking, reports, stats, warehouse
+from draftlens.operators.inputs import read_identities
 from draftlens.settings import DEFAULT_RUN_TIME, DEFAULTS
 from draftlens.sources import match_files, state_files
 from draftlens.sources.storage import materialize
@@ -32,15 +33,9 @@ def classify_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("request_tier", "page", "pos", "player_key", route.otherwise("dropped").alias("route"))
 
 
-def ladder_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resolved ladder players with the tiers that list them; the starting point of the player queries."""
-    cache, directory = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "player_directory")
-    return ladder.resolve_identities(assemble_ladder(spark, data_dir), cache, directory)
-
-
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ladder player's permanent id: from the entry itself, else the cache, else the directory."""
-    return ladder_identities(spark, data_dir).drop("tiers")
+    return read_identities(spark, data_dir).drop("tiers")
 
 
 def player_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,9 +215,7 @@ def round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of the two list reports, as it would be published."""
-    counted = materialize(_tally(spark, data_dir))
-    lists = [reports.TOP_CHAMPIONS, reports.CHAMPIONS_BY_ROLE]
-    return reports.render(stats.champion_stats(counted), stats.overview(counted), DEFAULT_RUN_TIME, reports=lists)
+    return reports.render_lists(materialize(_tally(spark, data_dir)))
 
 
 def transform_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +234,7 @@ def sort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tracked_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ladder.tracked_players(ladder_identities(spark, data_dir))
+    return ladder.tracked_players(read_identities(spark, data_dir))
 
 
 def _sound_matches(spark: SparkSession, data_dir: str) -> DataFrame:

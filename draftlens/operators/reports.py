@@ -10,7 +10,10 @@ from draftlens.functions.clock import utc_stamp
 from draftlens.operators import ranking
 from draftlens.settings import DEFAULTS, Settings
 
-SUMMARY, TOP_CHAMPIONS, CHAMPIONS_BY_ROLE = REPORTS = ("meta_summary", "top_champions", "champions_by_role")
+SUMMARY = "meta_summary"
+TOP_CHAMPIONS = "top_champions"
+CHAMPIONS_BY_ROLE = "champions_by_role"
+LISTS = (TOP_CHAMPIONS, CHAMPIONS_BY_ROLE)
 
 # The fields of each report's records, in the order in which they are published.
 _SUMMARY_FIELDS = {
@@ -45,33 +48,31 @@ def render(
     overview: DataFrame,
     run_time: datetime,
     by: Sequence[str] = (),
-    reports: Sequence[str] = REPORTS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One row per group of `by` and `report`, with the report's `json` text.
+    """The `json` text of each `report`, for every group of `by` that `overview` has."""
+    leaderboard = ranking.rank_by_win_rate(ranking.eligible(champion_stats, overview, by, settings), by)
+    # The summary row also keeps a group alive that has no eligible champion; its lists are then all empty.
+    rows = ranking.as_records(leaderboard).unionByName(
+        render_summary(overview, run_time, by, settings), allowMissingColumns=True
+    )
+    texts = rows.groupBy(*by).agg(F.max("json").alias(SUMMARY), *(_list_text(report, settings) for report in LISTS))
+    return texts.unpivot(list(by), [SUMMARY, *LISTS], "report", "json")
+
 
-    A list report is an object from role to ranked records and names every role, an empty one with `[]`. There is no
-    summary without a current patch. A report holds at most one record per champion and role.
-    """
-    listed = ranking.eligible(champion_stats, overview, by, settings)
-    records = ranking.as_records(ranking.rank_by_win_rate(listed, by))
+def render_summary(
+    overview: DataFrame, run_time: datetime, by: Sequence[str] = (), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The text of the summary report; there is none without a current patch."""
     scope = {"region": settings.region, "tiers": list(settings.tiers), "last_updated": utc_stamp(run_time)}
-    summaries = overview.withColumns({name: F.lit(value) for name, value in scope.items()}).select(
-        *by, F.when(F.isnotnull("patch"), F.to_json(F.struct(*_SUMMARY_FIELDS))).alias(SUMMARY)
-    )
-    if set(reports) == {SUMMARY}:
-        texts = summaries
-    else:
-        texts = (
-            records.unionByName(summaries, allowMissingColumns=True)
-            .groupBy(*by)
-            .agg(
-                F.max(SUMMARY).alias(SUMMARY),
-                F.to_json(_lists_by_role(_TOP_FIELDS, settings.roles, settings.top_n)).alias(TOP_CHAMPIONS),
-                F.to_json(_lists_by_role(_BY_ROLE_FIELDS, settings.roles)).alias(CHAMPIONS_BY_ROLE),
-            )
-        )
-    return texts.unpivot(list(by), list(reports), "report", "json").where("json IS NOT NULL")
+    summaries = overview.where("patch IS NOT NULL").withColumns({name: F.lit(value) for name, value in scope.items()})
+    return summaries.selectExpr(*by, f"'{SUMMARY}' AS report", f"to_json(struct({', '.join(_SUMMARY_FIELDS)})) AS json")
+
+
+def render_lists(counted: DataFrame, reports: Sequence[str] = LISTS, settings: Settings = DEFAULTS) -> DataFrame:
+    """The text of the list reports of a stored tally."""
+    records = ranking.as_records(ranking.current_leaderboard(counted, settings))
+    return records.agg(*(_list_text(report, settings) for report in reports)).unpivot([], list(reports), "report", "json")
 
 
 def list_records(texts: DataFrame) -> DataFrame:
@@ -110,15 +111,13 @@ def contents(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return list_records(texts).unionByName(summaries, allowMissingColumns=True).selectExpr(*by, *CONTENT_COLUMNS)
 
 
-def _lists_by_role(fields: Sequence[str], roles: Sequence[str], limit: int | None = None) -> Column:
-    entry = F.struct("rank", F.struct(*fields).alias("record"))
-    if limit is not None:
-        entry = F.when(F.col("rank") <= limit, entry)
-
-    def ranked_list(role: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("team_position") == role, entry)))["record"].alias(role)
-
-    return F.struct(*map(ranked_list, roles))
+def _list_text(report: str, settings: Settings) -> Column:
+    """Aggregate ranked records, at most one per champion and role, into an object from every role to its list."""
+    fields, listed = (_TOP_FIELDS, f"rank <= {settings.top_n}") if report == TOP_CHAMPIONS else (_BY_ROLE_FIELDS, "true")
+    entry = F.expr(f"CASE WHEN {listed} THEN struct(rank, struct({', '.join(fields)}) AS record) END")
+    position = F.col("team_position")
+    lists = (F.sort_array(F.collect_list(F.when(position == role, entry)))["record"].alias(role) for role in settings.roles)
+    return F.to_json(F.struct(*lists)).alias(report)
 
 
 def _declare(fields: dict[str, str]) -> str:

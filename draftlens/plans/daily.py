@@ -13,7 +13,7 @@ from draftlens.plans import ingest, refresh
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources.storage import Location
-from draftlens.sources.tables import Feeds, spread
+from draftlens.sources.tables import Feeds
 from draftlens.sources.versioned import SnapshotTable
 
 
@@ -27,10 +27,7 @@ def transform_task(
     workspace: Workspace, run_time: datetime, archive: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> dict:
     """Validate the raw store and `archive`, then stage their statistics. Returns counts, current patch and match total."""
-    files = workspace.raw_store.as_files()
-    if archive is not None:
-        files = files.unionByName(spread(archive), allowMissingColumns=True)
-    transformed = refresh.transform(files, workspace.quarantine, settings=settings)
+    transformed = refresh.transform(workspace.all_documents(archive), workspace.quarantine, settings=settings)
     counts = transformed.require_passing()
     staged_stats, handoff = _staging_tables(workspace, run_time)
     # The handoff goes last: statistics count as staged only once it has the same version.

@@ -49,10 +49,7 @@ def select(
 
 def land(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:
     """First half of a run: cache the looked-up ids and store a payload for each new match that has one."""
-    earlier_dates = [day for day in workspace.raw_store.run_dates() if day < clock.run_date(run_time)]
-    if earlier_dates:
-        # The previous run may have stopped between its halves; its matches must not land again under today's date.
-        record(workspace, earlier_dates[-1])
+    recover(workspace, clock.run_date(run_time))
     selection = select(feeds, workspace.identity_cache.read(), workspace.ledger.read(), run_time, settings)
     workspace.identity_cache.add_looked_up(ladder.looked_up_pairs(selection.identities), run_time)
     wanted = selection.candidates.where("NOT processed")
@@ -66,6 +63,13 @@ def record(workspace: Workspace, run_date: date) -> None:
     workspace.ledger.add(workspace.raw_store.read(run_date))
 
 
+def recover(workspace: Workspace, run_date: date) -> None:
+    """Finish the last earlier day's run in case it stopped between its halves, so that its matches don't land again."""
+    earlier_dates = [day for day in workspace.raw_store.run_dates() if day < run_date]
+    if earlier_dates:
+        record(workspace, earlier_dates[-1])
+
+
 def run(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:
     """One whole ingestion run."""
     selection = land(feeds, workspace, run_time, settings)

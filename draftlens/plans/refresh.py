@@ -101,7 +101,7 @@ def publish(
 ) -> list[Location]:
     """Replace the three reports of every batch that passed, and return the files."""
     passing = transformed.verdicts.where("failure IS NULL")
-    texts = reports.render(transformed.champion_stats, passing, run_time, by, settings=settings)
+    texts = reports.render(transformed.champion_stats, passing, run_time, by, settings)
     return report_files.publish(texts, folder, by)
 
 
@@ -113,22 +113,20 @@ def run(files: DataFrame, workspace: Workspace, run_time: datetime, settings: Se
     return Refreshed({"transform": counts, "output": {"reports": len(published)}}, published)
 
 
+def replay_latest_folder(root: Location, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Refreshed:
+    """Republish the reports from the newest dated folder of a collector's files. No state and no file is changed."""
+    return run(match_files.read_latest_folder(root), workspace, run_time, settings)
+
+
 def publish_ungated(
     files: DataFrame, report: str, folder: Location, run_time: datetime, settings: Settings = DEFAULTS
 ) -> list[Location]:
     """Replace one report from the sound documents, whatever the share of malformed ones."""
     rows = documents.valid_rows(files, settings=settings)
-    counted = materialize(stats.tally(rows, overall=report == reports.SUMMARY))
-    return publish_from_tally(counted, report, folder, run_time, settings)
-
-
-def publish_from_tally(
-    counted: DataFrame, report: str, folder: Location, run_time: datetime, settings: Settings = DEFAULTS
-) -> list[Location]:
-    """Replace one report from a stored tally."""
-    texts = reports.render(
-        stats.champion_stats(counted), stats.overview(counted), run_time, reports=[report], settings=settings
-    )
+    if report == reports.SUMMARY:
+        texts = reports.render_summary(stats.overview(stats.tally(rows, overall=True)), run_time, settings=settings)
+    else:
+        texts = reports.render_lists(materialize(stats.tally(rows)), [report], settings)
     return report_files.publish(texts, folder)
 
 

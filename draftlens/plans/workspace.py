@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.operators.facts import FACTS_SCHEMA
 from draftlens.operators.warehouse import MART_SCHEMA
 from draftlens.sources.state import IdentityCache, Ledger, RawStore
 from draftlens.sources.storage import Location, scratch_folder
-from draftlens.sources.tables import SCHEMAS
+from draftlens.sources.tables import SCHEMAS, spread
 from draftlens.sources.versioned import SnapshotTable, UpsertTable
 
 QUARANTINE_SCHEMA = "file_path string, run_folder string, reason string, payload string"
@@ -36,6 +36,11 @@ class Workspace:
         """A new, empty workspace in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "workspace").path)
 
+    def all_documents(self, archive: DataFrame | None = None) -> DataFrame:
+        """Everything in the raw store, plus `archive`: a `match_files` table of documents landed by other means."""
+        stored = self.raw_store.as_files().drop("stored_id")
+        return stored if archive is None else stored.unionByName(spread(archive))
+
     def dead_letters(self, run_date: date) -> SnapshotTable:
         """What the ingestion run of that date skipped."""
         return SnapshotTable(self.root / f"dead_letters/{run_date}", "kind string, item string, occurrences bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftlens.operators import history, ladder
 from draftlens.operators import queries as steps
 from draftlens.operators.documents import parse_documents, sound_matches
+from draftlens.operators.inputs import read_identities
 from draftlens.operators.warehouse import mart, stage
 from draftlens.quality import documents, ingestion, warehouse
 from draftlens.settings import DEFAULT_RUN_TIME
@@ -39,7 +40,7 @@ def audit_ledger_against_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_cap_coverage(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """How much of the week's top-tier play each per-player cap from 1 to 20 would capture."""
     recent = history.recent_ranked(read_table(spark, data_dir, "match_history"), run_time)
-    players = ladder.tracked_players(steps.ladder_identities(spark, data_dir))
+    players = ladder.tracked_players(read_identities(spark, data_dir))
     return ingestion.cap_coverage(recent, players, read_table(spark, data_dir, "processed_ledger"))
 
 
