@@ -1,6 +1,8 @@
 """Champion statistics cut by other dimensions, and with their uncertainty taken into account."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions import rates
@@ -45,52 +47,43 @@ def shrunk_win_rates(champion_totals: DataFrame) -> DataFrame:
 def stats_cube(facts: DataFrame) -> DataFrame:
     """Statistics with exact match and player counts for every subset of patch, role and champion.
 
-    A column that is summed over holds `*`, and `level` has a bit for each such column. Distinct counts don't add up,
-    so they are first turned into marks that do; the cube is then taken over one row per patch, role and champion.
+    A column that is summed over holds `*`, and `level` has a bit for each such column. Distinct counts don't add up
+    across cells, and an ordinary cube would shuffle every id once per cell to get them. Here the rows of each id are
+    together already, so its repeats are removed in place and only the cells' counts are shuffled.
     """
-    levels = range(2 ** len(_CUBE))
-
-    def marks(name: str) -> list[str]:
-        return [f"{name}_{level}" for level in levels]
-
-    def at_own_level(name: str) -> Column:
-        return F.get(F.array(*marks(name)), "level")
-
-    by_match = _mark_first_rows(facts, "match_id", "matches").groupBy(*_CUBE)
-    picks_of_players = facts.where("puuid IS NOT NULL").select("puuid", *_CUBE).distinct()
-    by_player = _mark_first_rows(picks_of_players, "puuid", "players").groupBy(*_CUBE)
-    cells = by_match.agg(*stats.totals(), *stats.sums(*marks("matches"))).unionByName(
-        by_player.agg(*stats.sums(*marks("players"))), allowMissingColumns=True
-    )
-    cube = cells.cube(*_CUBE).agg(
-        F.grouping_id().cast("int").alias("level"), *stats.sums(*stats.TOTALS, *marks("matches"), *marks("players"))
-    )
-    return cube.fillna("*").select(
+    levels, levels_by_patch = range(8), range(4)
+    totals = _at_levels(facts.groupBy(*_CUBE).agg(*stats.totals()), levels)
+    # A match has one patch, so the match counts of the patches do add up.
+    matches = _count_ids(facts, "match_id", levels_by_patch).withColumnRenamed("ids", "matches")
+    matches = matches.selectExpr(*PICK, "matches", "stack(2, level, patch, level + 4, '*') AS (level, patch)")
+    picks_of_players = facts.where("puuid IS NOT NULL").select("puuid", *_CUBE).distinct().repartition("puuid")
+    players = _count_ids(picks_of_players, "puuid", levels).withColumnRenamed("ids", "players")
+    figures = totals.unionByName(matches, allowMissingColumns=True).unionByName(players, allowMissingColumns=True)
+    cube = figures.groupBy("level", *_CUBE).agg(*stats.sums(*stats.TOTALS, "matches", "players"))
+    return cube.select(
         "level",
         *_CUBE,
         F.col("games_played").alias("games"),
         "wins",
-        at_own_level("matches").alias("matches"),
-        F.zeroifnull(at_own_level("players")).alias("players"),
+        "matches",
+        F.zeroifnull("players").alias("players"),
         rates.win_rate("wins", "games_played").alias("win_rate"),
         stats.total_kda().alias("avg_kda"),
     )
 
 
-def _mark_first_rows(rows: DataFrame, identifier: str, name: str) -> DataFrame:
-    """Add `<name>_<level>` for each cube level: 1 on an id's first row in its group of that level, else 0.
+def _at_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Repeat each row for each cube `level`, with `*` in the columns that the level sums over."""
+    bits = dict(zip(_CUBE, (4, 2, 1), strict=True))
+    cells = (", ".join([str(level), *("'*'" if level & bits[name] else name for name in _CUBE)]) for level in levels)
+    others = (name for name in rows.columns if name not in _CUBE)
+    return rows.selectExpr(*others, f"stack({len(levels)}, {', '.join(cells)}) AS (level, {', '.join(_CUBE)})")
 
-    Every subset of three columns is a prefix of one of their rotations, so three sorts within an id serve all levels.
-    """
-    marks = {}
-    for start in range(len(_CUBE)):
-        order = _CUBE[start:] + _CUBE[:start]
-        for length in range(len(order) + 1):
-            level = sum(2**bit for bit, column in enumerate(reversed(_CUBE)) if column not in order[:length])
-            group = f"struct({', '.join([identifier, *order[:length]])})"
-            previous = f"lag({group}) OVER (PARTITION BY {identifier} ORDER BY {', '.join(order)})"
-            marks[level] = f"int({previous} IS DISTINCT FROM {group}) AS {name}_{level}"
-    return rows.selectExpr("*", *marks.values())
+
+def _count_ids(rows: DataFrame, identifier: str, levels: Sequence[int]) -> DataFrame:
+    """The number of distinct `ids` in each cell of the levels."""
+    memberships = _at_levels(rows.select(identifier, *_CUBE), levels).distinct()
+    return memberships.groupBy("level", *_CUBE).agg(F.count("*").alias("ids"))
 
 
 def stats_by_tier(facts: DataFrame, player_tiers: DataFrame) -> DataFrame:

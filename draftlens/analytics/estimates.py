@@ -24,7 +24,8 @@ _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 # A frequent-items sketch is off by at most this many times the rows per tracked item.
 _SKETCH_ERROR_FACTOR = 3.5
-_SKETCH_MERGE_FAN_IN = 256
+# The tasks' sketches are merged into this many, and those into one.
+_SKETCH_BRANCHES = 256
 
 
 def champion_players(rows: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def stat_quantiles(facts: DataFrame) -> DataFrame:
     values = facts.withColumns(metrics).unpivot(peers, list(metrics), "metric", "value").where("value IS NOT NULL")
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     sketched = values.groupBy(*peers, "metric").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-    return sketched.selectExpr(*peers, "metric", "n", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(_QUANTILES)))
+    estimates = (f"quantiles[{place}] AS {name}" for place, name in enumerate(_QUANTILES))
+    return sketched.selectExpr(*peers, "metric", "n", *estimates)
 
 
 def frequent_lineups(teams: DataFrame, one_in: int = 5_000, team_size: int = 5) -> DataFrame:
@@ -74,7 +76,8 @@ def frequent_lineups(teams: DataFrame, one_in: int = 5_000, team_size: int = 5)
     sketch of fixed size and the sketches merge in two levels, so the lineups themselves are never shuffled.
     """
     tracked = int(2 * _SKETCH_ERROR_FACTOR * one_in)
-    full = teams.where(F.size("champions") == team_size).withColumn("branch", F.spark_partition_id() % _SKETCH_MERGE_FAN_IN)
+    branch = F.spark_partition_id() % _SKETCH_BRANCHES
+    full = teams.where(F.size("champions") == team_size).withColumn("branch", branch)
     branches = full.groupBy("branch").agg(
         F.count("*").alias("teams"), F.expr(f"approx_top_k_accumulate(array_join(champions, '|'), {tracked}) AS sketch")
     )
@@ -86,10 +89,14 @@ def frequent_lineups(teams: DataFrame, one_in: int = 5_000, team_size: int = 5)
     return merged.selectExpr(estimates, "total_teams").where(f"approx_teams * {one_in} >= total_teams")
 
 
-def sampled_stats(matches: DataFrame, one_in: int = 10, settings: Settings = DEFAULTS) -> DataFrame:
-    """Champion statistics on one in `one_in` parsed matches, chosen by a hash of the id and so the same in every run."""
-    sampled = matches.where(F.conv(short_digest("match_id"), 16, 10).cast("bigint") % one_in == 0)
-    return stats.champion_stats(stats.tally(documents.keep_valid(documents.flatten(sampled), settings))).selectExpr(
+def sampled_stats(files: DataFrame, one_in: int = 10, settings: Settings = DEFAULTS) -> DataFrame:
+    """Champion statistics on one in `one_in` matches, chosen by a hash of the id and so the same in every run.
+
+    Of the other documents only the id is read.
+    """
+    digest = short_digest(F.get_json_object("payload", "$.metadata.matchId"))
+    sampled = files.where(F.conv(digest, 16, 10).cast("bigint") % one_in == 0)
+    return stats.champion_stats(stats.tally(documents.valid_rows(sampled, settings=settings))).selectExpr(
         *stats.STATS_KEY,
         "games_played AS sample_games",
         f"games_played * {one_in} AS estimated_games",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from draftlens.functions import rates
 from draftlens.operators import stats
 from draftlens.operators.skew import broadcast_if_small
+from draftlens.settings import TEAM_IDS
 from draftlens.sources.storage import materialize
 
 
@@ -35,7 +36,8 @@ def lane_matchups(facts: DataFrame) -> DataFrame:
 
 def duels(facts: DataFrame) -> DataFrame:
     """Per role, how many `duels` each `winner` won against each other champion, the `loser`."""
-    pairs = _lane_pairs(facts, ["champion_name"], F.expr("count_if(win) AS wins"), F.expr("count_if(NOT win) AS losses"))
+    figures = ("count_if(win) AS wins", "count_if(NOT win) AS losses")
+    pairs = _lane_pairs(facts, ["champion_name"], *map(F.expr, figures))
     decided = pairs.where("own.champion_name != rival.champion_name AND own.wins > 0 AND rival.losses > 0")
     sides = F.col("own.champion_name").alias("winner"), F.col("rival.champion_name").alias("loser")
     return decided.groupBy("team_position", *sides).agg(F.expr("sum(own.wins * rival.losses) AS duels"))
@@ -49,6 +51,22 @@ def _lane_pairs(facts: DataFrame, entry_key: list[str], *figures: Column) -> Dat
     return lanes.withColumn("own", F.explode("entries")).withColumn("rival", F.explode("entries"))
 
 
+def side_advantage(facts: DataFrame) -> DataFrame:
+    """Per patch, how often team 100 wins the matches that have both sides and one winner, with 95% Wilson bounds.
+
+    It is the baseline against which to read the win rate of a champion that one side gets to pick more often.
+    """
+    first_side_won = F.col("win") == (F.col("team_id") == TEAM_IDS[0])
+    decided = (F.min("team_id") != F.max("team_id")) & (F.bool_and(first_side_won) == F.bool_or(first_side_won))
+    matches = facts.where(F.col("team_id").isin(*TEAM_IDS)).groupBy("match_id", "patch")
+    outcomes = matches.agg(F.bool_and(first_side_won).alias("won"), decided.alias("decided")).where("decided")
+    patches = outcomes.groupBy("patch").agg(F.count("*").alias("matches"), F.count_if("won").alias("team_100_wins"))
+    lower, upper = rates.wilson_interval("team_100_wins", "matches")
+    return patches.withColumns(
+        {"win_rate": rates.win_rate("team_100_wins", "matches"), "lower_bound": lower, "upper_bound": upper}
+    )
+
+
 def synergy(teams: DataFrame, min_teams: int = 10) -> DataFrame:
     """Pairs of champions with the win rate of the teams that hold both, against the mean of their own win rates."""
     # Pairing a champion with itself counts all of its teams in the same pass.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.components import connected_components
 from draftlens.operators.facts import player_games
-from draftlens.operators.skew import HotKeys, balanced_join
+from draftlens.operators.skew import HotKeys, balanced_join, broadcast_if_small
 from draftlens.sources.storage import materialize
 
 
@@ -18,26 +18,32 @@ def premade_groups(facts: DataFrame, min_matches: int = 3, one_in: int = 5) -> D
     Partners were teammates in at least `min_matches` matches, and in one in `one_in` of each one's games. Pairs arise
     only within a team, so their number grows with the matches and not with the square of the players.
     """
-    games = materialize(player_games(facts).select("match_id", "team_id", "puuid"))
-    sides = games.where("team_id IS NOT NULL").groupBy("match_id", "team_id")
-    pairs = (
-        sides.agg(F.sort_array(F.collect_list("puuid")).alias("players"))
-        .selectExpr("players", "posexplode(players) AS (place, puuid)")
-        .selectExpr("puuid", "explode(slice(players, place + 2, size(players))) AS partner")
-        .groupBy("puuid", "partner")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_matches)
-    )
+    players = F.sort_array(F.collect_list("puuid")).alias("players")
+    sides = materialize(player_games(facts).groupBy("match_id", "team_id").agg(players).drop("match_id"))
+    games = sides.select(F.explode("players").alias("puuid"))
+    pairs = _teammates(sides).where(F.col("together") >= min_matches)
     busiest, game_counts = HotKeys.find(games, ["puuid"]), games.groupBy("puuid").agg(F.count("*").alias("games"))
-    for _ in ("first player", "second player"):
+    # The test is applied to the first player of each pair, and again once the two have changed places.
+    for _ in range(2):
         regular = busiest.join(pairs, game_counts).where(F.col("together") * one_in >= F.col("games"))
         pairs = regular.selectExpr("partner AS puuid", "puuid AS partner", "together")
     edges = materialize(pairs.selectExpr("puuid AS node", "partner AS other"))
     members = connected_components(edges)
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    degrees = edges.selectExpr("explode(array(node, other)) AS node").groupBy("node").agg(F.count("*").alias("partners"))
-    groups = balanced_join(members, sizes, ["component"]).join(degrees, "node")
-    return groups.selectExpr("node AS puuid", "partners", "component AS group_id", "group_size")
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    partners = edges.selectExpr("explode(array(node, other)) AS node").groupBy("node").count()
+    described = balanced_join(members, groups, ["component"]).join(partners, "node")
+    return described.selectExpr("node AS puuid", "count AS partners", "group_id", "group_size")
+
+
+def _teammates(sides: DataFrame) -> DataFrame:
+    """How often each two players were `together` on a side."""
+    return (
+        sides.where("team_id IS NOT NULL")
+        .selectExpr("players", "posexplode(players) AS (place, puuid)")
+        .selectExpr("puuid", "explode(slice(players, place + 2, size(players))) AS partner")
+        .groupBy("puuid", "partner")
+        .agg(F.count("*").alias("together"))
+    )
 
 
 def identity_clusters(*sources: DataFrame) -> DataFrame:
@@ -51,13 +57,17 @@ def identity_clusters(*sources: DataFrame) -> DataFrame:
     homes = materialize(links.groupBy("summoner_id").agg(F.min("puuid").alias("node")))
     linked = connected_components(balanced_join(links, homes, ["summoner_id"]).selectExpr("node", "puuid AS other"))
     placed = balanced_join(homes, linked, ["node"], "left")
-    members = materialize(placed.selectExpr("summoner_id", "coalesce(component, node) AS cluster_id"))
-    sizes = (
-        members.unionByName(linked.withColumnRenamed("component", "cluster_id"), allowMissingColumns=True)
-        .groupBy("cluster_id")
-        .agg(F.count("summoner_id").alias("summoner_ids"), F.expr("greatest(count(node), 1) AS puuids"))
+    members = materialize(placed.selectExpr("summoner_id", "coalesce(component, node) AS component"))
+    clusters = (
+        members.unionByName(linked, allowMissingColumns=True)
+        .groupBy("component")
+        .agg(
+            F.expr("coalesce(min(node), component) AS cluster_id"),
+            F.count("summoner_id").alias("summoner_ids"),
+            F.expr("greatest(count(node), 1) AS puuids"),
+        )
     )
-    return balanced_join(members, sizes, ["cluster_id"]).selectExpr(
+    return balanced_join(members, clusters, ["component"]).selectExpr(
         "summoner_id", "cluster_id", "summoner_ids", "puuids", "puuids > 1 AS ambiguous"
     )
 
@@ -66,19 +76,21 @@ def reach(starters: DataFrame, history: DataFrame) -> DataFrame:
     """Every player whom shared matches connect to the distinct `starters`, with the `hops` and the nearest starter.
 
     The search goes breadth first from players to matches and back, so players are never paired with each other. A
-    match leaves the graph once it is reached, which makes each level cheaper than the one before.
+    match leaves the graph once it is reached, which makes each level cheaper than the one before. `history` is read
+    several times, so pass a stored frame.
     """
-    edges = materialize(history.select("puuid", "match_id").distinct())
+    edges = history.select("puuid", "match_id")
     busy_players, crowded_matches = HotKeys.find(edges, ["puuid"]), HotKeys.find(edges, ["match_id"])
     nearest = F.min("source_puuid").alias("source_puuid")
     frontier = materialize(starters.selectExpr("puuid", "puuid AS source_puuid"))
     levels = []
     for hops in count():
         levels.append(frontier.selectExpr("puuid", f"{hops} AS hops", "source_puuid"))
-        if edges.isEmpty() or frontier.isEmpty():
+        frontier_size = frontier.count()
+        if not frontier_size or edges.isEmpty():
             return reduce(DataFrame.union, levels)
-        reached = busy_players.join(edges, frontier).groupBy("match_id").agg(nearest)
-        marked = materialize(crowded_matches.join(edges, reached, "left"))
+        played = busy_players.join(edges, broadcast_if_small(frontier, frontier_size))
+        marked = materialize(crowded_matches.join(edges, played.groupBy("match_id").agg(nearest), "left"))
         met = marked.where("source_puuid IS NOT NULL").groupBy("puuid").agg(nearest)
         # Earlier levels have no edges left, so only this level's players can turn up again.
         frontier = materialize(met.join(frontier, "puuid", "left_anti"))

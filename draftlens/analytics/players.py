@@ -56,25 +56,30 @@ def champion_pools(facts: DataFrame) -> DataFrame:
 def experience_curve(facts: DataFrame, steps: Sequence[int] = (0, 1, 2, 5, 10, 20)) -> DataFrame:
     """A champion's results by how many games its player had on it before, grouped from each of the ascending `steps`.
 
-    Only a player's first games on a champion need an order. Every game is counted in the last step, and the early
-    ones are then moved out of it into their own.
+    Only a player's first games on a champion need an order, up to the one that opens the last step, and Spark keeps
+    just those in each task before it shuffles. So all games are counted in the last step, and the early ones are then
+    moved out of it into their own. A step has one player for each game that opens it.
     """
     games = player_games(facts.where("game_start IS NOT NULL"))
     last_step = steps[-1]
     number = F.row_number().over(Window.partitionBy("puuid", "champion_name").orderBy(*_PLAY_ORDER))
-    own_step = " ".join(f"WHEN number > {step} THEN {step}" for step in reversed(steps))
-    moves = (
+    experience = F.col("number") - 1
+    own_step = F.coalesce(*(F.when(experience >= step, step) for step in reversed(steps))).alias("step")
+    early = (
         games.withColumn("number", number)
-        .where(f"number <= {last_step}")
-        .selectExpr(*games.columns, f"stack(2, CASE {own_step} END, 1, {last_step}, -1) AS (from_games, weight)")
+        .where(F.col("number") <= last_step + 1)
+        .groupBy("champion_name", own_step)
+        .agg(*stats.totals(), F.count_if(experience.isin(*steps)).alias("openers"))
     )
-    weighted = games.selectExpr("*", f"{last_step} AS from_games", "1 AS weight").union(moves)
-    amounts = ("1", "int(win)", "kills", "deaths", "assists")
-    per_player = weighted.groupBy("champion_name", "from_games", "puuid").agg(
-        *(F.expr(f"sum(weight * {amount}) AS {name}") for amount, name in zip(amounts, stats.TOTALS, strict=True))
+    moves = early.selectExpr("*", f"stack(2, step, 1, openers, {last_step}, -1, 0L) AS (from_games, sign, players)")
+    overall = games.groupBy("champion_name").agg(*stats.totals())
+    everything = overall.selectExpr("*", f"{last_step} AS from_games", "1 AS sign")
+    curve = (
+        moves.unionByName(everything, allowMissingColumns=True)
+        .groupBy("champion_name", "from_games")
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in stats.TOTALS), *stats.sums("players"))
     )
-    curve = per_player.where("games_played > 0").groupBy("champion_name", "from_games")
-    return curve.agg(*stats.sums(*stats.TOTALS), F.count("*").alias("players")).select(
+    return curve.where("games_played > 0").select(
         "champion_name",
         "from_games",
         F.col("games_played").alias("games"),
@@ -105,7 +110,8 @@ def streaks(facts: DataFrame) -> DataFrame:
         F.expr("""struct(stretch, count(*) AS streaks, min_by(length, streak) AS first, max_by(length, streak) AS last,
                          max(length) AS best, min(length) AS worst) AS summary"""),
     )
-    players = stretches.groupBy("puuid").agg(*stats.sums("games"), F.expr("sort_array(collect_list(summary)) AS stretches"))
+    in_turn = F.sort_array(F.collect_list("summary")).alias("stretches")
+    players = stretches.groupBy("puuid").agg(*stats.sums("games"), in_turn)
     return players.withColumn("form", F.expr(_JOIN_STRETCHES)).selectExpr(
         "puuid",
         "games",

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.analytics import champions, estimates, matchups, membership, networks, players, trends
-from draftlens.operators import documents, facts, history, ladder, ranking, stats
+from draftlens.operators import documents, facts, history, ladder, ranking
 from draftlens.operators import queries as steps
 from draftlens.operators.inputs import read_facts, read_identities
 from draftlens.settings import DEFAULTS
-from draftlens.sources.storage import materialize, scratch_folder
+from draftlens.sources.storage import scratch_folder
 from draftlens.sources.tables import read_for_parsing, read_table
 from draftlens.sources.versioned import SnapshotTable
 
@@ -34,8 +34,7 @@ def rolling_champion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current leaderboard ranked by the lower confidence bound of the win rate."""
-    counted = materialize(stats.tally(documents.valid_rows(read_for_parsing(spark, data_dir))))
-    return champions.confidence_leaderboard(ranking.current_leaderboard(counted))
+    return champions.confidence_leaderboard(ranking.leaderboard(steps.champion_stats(spark, data_dir)))
 
 
 def shrunk_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,11 @@ def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.lane_matchups(read_facts(spark, data_dir, "team_id", "gold"))
 
 
+def side_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often one side of the map wins, patch by patch."""
+    return matchups.side_advantage(read_facts(spark, data_dir, "team_id"))
+
+
 def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of champions that win more, or less, as teammates than they do in general."""
     return matchups.synergy(_teams(spark, data_dir))
@@ -141,7 +145,7 @@ def approx_frequent_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the champion statistics on a stable one-in-ten sample of whole matches."""
-    return estimates.sampled_stats(documents.sound_matches(read_for_parsing(spark, data_dir)))
+    return estimates.sampled_stats(read_for_parsing(spark, data_dir))
 
 
 def bootstrap_kda_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

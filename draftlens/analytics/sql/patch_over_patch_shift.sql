@@ -6,7 +6,8 @@ patches AS (
     GROUP BY patch
 ),
 picks AS (
-    SELECT champion_name, team_position, patch, previous_patch, matches, count(*) AS games, count(*) FILTER (win) AS wins
+    SELECT champion_name, team_position, patch, previous_patch, matches,
+           count(*) AS games, count(*) FILTER (win) AS wins
     FROM facts JOIN patches USING (patch)
     GROUP BY ALL
     HAVING games >= 10

@@ -5,217 +5,83 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from draftlens import catalog
-from draftlens.plans import daily, migration, refresh, season, warehouse, weekly
-from draftlens.plans.workspace import Workspace
+from draftlens.commands import STREAM_INPUTS, Commands
+from draftlens.plans.refresh import BatchRejectedError
 from draftlens.session import build_session
 from draftlens.settings import DEFAULTS, Settings
-from draftlens.sources import match_files, state_files
-from draftlens.sources.storage import Location, empty_frame
-from draftlens.sources.tables import SCHEMAS, Feeds, read_stream, read_table
-from draftlens.streaming import ingestion, statistics
 
 logger = logging.getLogger("draftlens")
 
-# The tables that each streaming job follows, in the order of its arguments.
-_STREAM_INPUTS = {
-    "new-matches": ["match_documents"],
-    "malformed-monitor": ["match_documents"],
-    "fetch-backlog": ["match_history", "match_documents"],
-    "recent-matches": ["match_history"],
-    "player-sessions": ["match_history"],
-    "champion-stats": ["match_files"],
-    "leaderboard": ["match_files"],
-    "sliding-picks": ["match_files"],
-    "mart": ["raw_matches"],
+_FOLDERS = {
+    "tables": "folder of landed Parquet tables",
+    "workspace": "folder for state and results",
+    "files": "folder in the collectors' file layout",
 }
 
 
-class _Commands:
-    """One method per command. Its docstring is the command's help, and what it returns is printed."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark, self.options = spark, options
-        self.run_time = options.run_time or datetime.now(UTC)
-        self.settings = options.settings
-        self.workspace = Workspace(spark, options.workspace) if options.workspace else None
-
-    def weekly(self) -> dict:
-        """Ingest the new matches and publish the three reports on them."""
-        feeds = None if self.options.dry_run else Feeds.read(self.spark, self.options.tables)
-        archive = self._table("match_files")
-        return weekly.run(feeds, self.workspace, self.run_time, archive, self.options.dry_run, self.settings).counts
-
-    def daily(self) -> dict:
-        """Run one task of the daily refresh, which reports on the whole raw store."""
-        if self.options.task == "ingest":
-            feeds = Feeds.read(self.spark, self.options.tables)
-            return daily.ingest_task(feeds, self.workspace, self.run_time, self.settings)
-        if self.options.task == "transform":
-            return daily.transform_task(self.workspace, self.run_time, self._table("match_files"), self.settings)
-        return {"published": daily.output_task(self.workspace, self.run_time, self.settings)}
-
-    def replay(self) -> dict:
-        """Republish the reports from the newest dated folder of a collector's match files."""
-        root = Location(self.spark, self.options.files)
-        return refresh.replay_latest_folder(root, self.workspace, self.run_time, self.settings).counts
-
-    def backfill(self) -> dict:
-        """Rebuild the reports of every past run."""
-        published = refresh.backfill(self._documents(), self.workspace, self.run_time, self.settings)
-        return {"reports": len(published), "failed_runs": dict(self.workspace.failed_runs.read().collect())}
-
-    def season(self) -> dict:
-        """Merge the runs from --since on into the season totals."""
-        totals, files = season.SeasonTotals(self.workspace, self.settings), self._documents()
-        totals.merge(files.where(files["run_folder"] >= self.options.since))
-        return {"groups": totals.read().count()}
-
-    def warehouse(self) -> dict:
-        """Build the staging view and the mart, over --source or else over a raw table loaded from all documents."""
-        source = self.options.source
-        if source is None:
-            warehouse.adopt_raw_table(self._table("raw_matches"), self.workspace)
-            warehouse.load_raw_table(self._documents(), self.workspace, self.run_time)
-            self.workspace.raw_table.read().createOrReplaceTempView(source := warehouse.RAW_TABLE)
-        return {"mart_rows": warehouse.build_models(self.workspace, source, self.settings).count()}
-
-    def facts(self) -> dict:
-        """Rebuild the participant fact table."""
-        return {"fact_rows": warehouse.build_facts(self._documents(), self.workspace, self.settings).count()}
-
-    def import_state(self) -> dict:
-        """Merge existing cache and ledger tables and JSON state files into the workspace."""
-        migration.seed_state(self.workspace, self._table("identity_cache"), self._table("processed_ledger"))
-        migration.import_caches(self._table("state_files"), self.workspace)
-        migration.import_ledgers(self._table("state_files"), self.workspace)
-        return {"cached_ids": self.workspace.identity_cache.read().count(), "processed": self.workspace.ledger.read().count()}
-
-    def compact(self) -> dict:
-        """Copy a collector's many small match files into the match_files table."""
-        table = Location(self.spark, self.options.tables) / "match_files.parquet"
-        return {"documents": migration.compact_files(Location(self.spark, self.options.files), table).count()}
-
-    def export(self) -> dict:
-        """Write the workspace's match files and ledger in the collectors' formats to a new folder."""
-        root = Location(self.spark, self.options.files)
-        if root.exists():
-            raise FileExistsError(f"{root} exists already")
-        state_files.export_ledger(self.workspace.ledger.read(), root / "processed_ledger")
-        match_files.write_files(self.workspace.raw_store.as_files(), root)
-        return {"exported": root}
-
-    def stream(self) -> dict:
-        """Run a streaming job over table folders that grow, until it has caught up or, with --every, for good."""
-        options, settings = self.options, self.settings
-        build = {
-            "new-matches": partial(
-                ingestion.new_matches, workspace=self.workspace, now=lambda: options.run_time or datetime.now(UTC)
-            ),
-            "malformed-monitor": partial(ingestion.malformed_monitor, settings=settings),
-            "fetch-backlog": partial(ingestion.fetch_backlog, run_time=self.run_time, settings=settings),
-            "recent-matches": partial(ingestion.recent_matches, settings=settings),
-            "player-sessions": ingestion.player_sessions,
-            "champion-stats": partial(statistics.champion_stats, settings=settings),
-            "leaderboard": partial(statistics.leaderboard, settings=settings),
-            "sliding-picks": partial(statistics.sliding_picks, settings=settings),
-            "mart": partial(statistics.mart, settings=settings),
-        }[options.job]
-        streams = (
-            read_stream(self.spark, f"{options.tables}/{name}.parquet", name, options.max_batch_bytes)
-            for name in _STREAM_INPUTS[options.job]
-        )
-        job = build(*streams, self.workspace.root / f"streams/{options.job}")
-        trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-        job.start(**trigger).awaitTermination()
-        return {"rows": job.result().count()}
-
-    def query(self) -> dict:
-        """Run a named query, and write its rows to the new Parquet folder --output or else show the first."""
-        query = catalog.named_queries()[self.options.name]
-        timed = self.options.run_time and "run_time" in inspect.signature(query).parameters
-        rows = query(self.spark, self.options.tables, **({"run_time": self.run_time} if timed else {}))
-        if self.options.output is None:
-            return {"first_rows": [row.asDict() for row in rows.take(20)]}
-        rows.write.parquet(self.options.output)
-        return {"written": self.options.output}
-
-    def _table(self, name: str) -> DataFrame:
-        """A table that need not have been landed."""
-        if (Location(self.spark, self.options.tables) / f"{name}.parquet").exists():
-            return read_table(self.spark, self.options.tables, name)
-        return empty_frame(self.spark, SCHEMAS[name])
-
-    def _documents(self) -> DataFrame:
-        return self.workspace.all_documents(self._table("match_files"))
-
-
-def _settings(overrides: str) -> Settings:
-    values = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(overrides).items()}
-    return dataclasses.replace(DEFAULTS, **values)
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that `arguments` name, and return the exit status."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        outcome = {name: inspect.getdoc(query).splitlines()[0] for name, query in catalog.named_queries().items()}
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logger.setLevel(logging.INFO)
+        try:
+            outcome = options.action(Commands(build_session(f"draftlens {options.command}", options.local), options))
+        except (BatchRejectedError, FileNotFoundError, FileExistsError) as error:
+            logger.error("%s failed: %s", options.command, error)
+            return 1
+    print(json.dumps(outcome, indent=2, default=str))
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="draftlens", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    folders = {
-        "tables": "folder of landed Parquet tables",
-        "workspace": "folder for state and results",
-        "files": "folder in the collectors' file layout",
-    }
+    subparsers = parser.add_subparsers(dest="command", required=True)
 
-    def command(action, *needed_folders: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+    def command(action: Callable, *folders: str) -> argparse.ArgumentParser:
+        sub = subparsers.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action, workspace=None, settings=DEFAULTS)
-        for folder in needed_folders:
-            sub.add_argument(f"--{folder}", required=True, help=folders[folder])
-        sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run; UTC unless it says otherwise")
+        for folder in folders:
+            sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run, UTC without a zone")
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine and not through spark-submit")
-        if "workspace" in needed_folders:
+        if "workspace" in folders:
             sub.add_argument("--settings", type=_settings, metavar="JSON", help='such as {"min_games": 25}')
         return sub
 
-    command(_Commands.weekly, "tables", "workspace").add_argument(
-        "--dry-run", action="store_true", help="ingest nothing and republish the newest run"
-    )
-    command(_Commands.daily, "tables", "workspace").add_argument("task", choices=["ingest", "transform", "output"])
-    command(_Commands.replay, "files", "workspace")
-    command(_Commands.backfill, "tables", "workspace")
-    command(_Commands.season, "tables", "workspace").add_argument("--since", default="", metavar="YYYY-MM-DD")
-    command(_Commands.warehouse, "tables", "workspace").add_argument("--source", help="name of a raw table in the catalog")
-    command(_Commands.facts, "tables", "workspace")
-    command(_Commands.import_state, "tables", "workspace")
-    command(_Commands.compact, "files", "tables")
-    command(_Commands.export, "workspace", "files")
-    stream = command(_Commands.stream, "tables", "workspace")
-    stream.add_argument("job", choices=_STREAM_INPUTS)
+    weekly = command(Commands.weekly, "tables", "workspace")
+    weekly.add_argument("--dry-run", action="store_true", help="ingest nothing and republish the newest run")
+    daily = command(Commands.daily, "tables", "workspace")
+    daily.add_argument("task", choices=["ingest", "transform", "output"])
+    command(Commands.replay, "files", "workspace")
+    command(Commands.backfill, "tables", "workspace")
+    season = command(Commands.season, "tables", "workspace")
+    season.add_argument("--since", default="", metavar="YYYY-MM-DD", help="the first run folder to read")
+    warehouse = command(Commands.warehouse, "tables", "workspace")
+    warehouse.add_argument("--source", help="name of a raw table in the catalog")
+    command(Commands.facts, "tables", "workspace")
+    command(Commands.import_tables, "tables", "workspace")
+    command(Commands.import_files, "files", "workspace")
+    compact = command(Commands.compact, "files", "tables")
+    compact.add_argument("--runs", nargs="+", metavar="YYYY-MM-DD", help="the run folders to copy; by default all")
+    command(Commands.export, "workspace", "files")
+    stream = command(Commands.stream, "tables", "workspace")
+    stream.add_argument("job", choices=STREAM_INPUTS)
     stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
     stream.add_argument("--max-batch-bytes", type=int, help="the most input that one micro-batch may read")
-    query = command(_Commands.query, "tables")
+    query = command(Commands.query, "tables")
     query.add_argument("name", choices=catalog.named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--output")
-    commands.add_parser("list", help="List the named queries.")
+    query.add_argument("--output", help="a new folder for the rows, as Parquet")
+    subparsers.add_parser("list", help="List the named queries.")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command that `arguments` name, and return the exit status."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        outcome = {name: inspect.getdoc(query).splitlines()[0] for name, query in catalog.named_queries().items()}
-    else:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-        logger.setLevel(logging.INFO)
-        try:
-            outcome = options.action(_Commands(build_session(f"draftlens {options.command}", options.local), options))
-        except (refresh.BatchRejectedError, FileNotFoundError, FileExistsError) as error:
-            logger.error("%s failed: %s", options.command, error)
-            return 1
-    print(json.dumps(outcome, indent=2, default=str))
-    return 0
+def _settings(overrides: str) -> Settings:
+    values = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(overrides).items()}
+    return dataclasses.replace(DEFAULTS, **values)

@@ -33,6 +33,11 @@ def utc_stamp(run_time: datetime) -> str:
     return in_utc(run_time).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
+def micros(span: timedelta) -> int:
+    """A span of time in whole microseconds, the unit of `unix_micros`."""
+    return span // timedelta(microseconds=1)
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """The timestamp, or null if it lies outside the calendar."""
     return F.when(millis.between(*_CALENDAR_RANGE_MS), F.timestamp_millis(millis))

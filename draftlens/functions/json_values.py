@@ -17,6 +17,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
+def once(value: Column) -> Column:
+    """Select `value` so that it is computed once per row.
+
+    The optimizer copies a plain column's expression into every later filter on it, and so would parse a document
+    several times. It leaves alone what comes out of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def read_exactly(text: Column, data_type: str) -> Column:
     """Parse `text` as `data_type`; null unless it is exactly one JSON value and every declared field fits.
 

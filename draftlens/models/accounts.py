@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.clock import utc_day
-from draftlens.operators import ladder
+from draftlens.functions.clock import utc_week
+from draftlens.functions.rounding import floor_div
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.operators.stats import PICK, sums
 from draftlens.settings import DEFAULTS, Settings
@@ -21,116 +21,117 @@ class Thresholds:
         min_clashes: Times that an account must have been in two places at once to count as shared.
         clash_share: The least share of its games that those must make up; a few come from faulty clocks.
         start_slot_seconds: Two matches that start within the same slot of this length can't both be one person's.
-        min_games: Games needed to judge strength, and twice those needed on each side of a jump.
+        min_games: Games needed to judge an account's strength.
+        min_burst_games: Games needed both within a week and outside it to compare the two.
         strong_form: The lead over others on the same picks, in standard deviations of one game, that is too strong.
-        jump: The lasting rise in form, in the same unit, that suggests a boost.
-        confidence: Standard errors by which a lead or a jump must exceed zero.
+        burst: The lead of one week over the account's other weeks, in the same unit, that suggests a boost.
+        confidence: Standard errors by which either lead must exceed zero.
     """
 
     min_clashes: int = 3
     clash_share: float = 0.10
     start_slot_seconds: int = 300
     min_games: int = 10
+    min_burst_games: int = 5
     strong_form: float = 1.0
-    jump: float = 1.0
+    burst: float = 1.0
     confidence: float = 4.0
 
 
 def suspicious_accounts(
     facts: DataFrame,
-    identities: DataFrame,
+    player_tiers: DataFrame,
     history: DataFrame,
     thresholds: Thresholds = Thresholds(),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One row per account and `reason` to distrust it, with the `evidence` and the account's tier, games and win rate.
+    """One row per account and `reason` to distrust it, with the `evidence` and the account's tier and results.
 
     - `shared`: it is often in two places at once, twice in a match or in matches that start together. The evidence is
       the share of such games.
     - `too_strong`: it wins most games with a form far above others on the same picks, yet is not in the best tier.
       The evidence is its mean form.
-    - `boosted`: its form rose abruptly on the day `since`, and stayed up. The evidence is the rise.
+    - `boosted`: in the week from `week_start` its form was far above its other weeks', as if someone else had played.
+      The evidence is that lead.
 
-    Form is a game's log KDA, standardized within the pick. Everything is summed per account and day first, so the id
-    that hidden accounts share costs no more than any other.
+    Form is a game's log KDA, standardized within the pick. `excess_wins` is how many more games the account won than
+    its picks usually do, and so how much it distorts their statistics. Games are summed per account and week before
+    any window or join by account, so the id that hidden accounts share costs no more than any other.
     """
-    games = materialize(
-        facts.where("puuid IS NOT NULL").select(
-            "puuid",
-            *PICK,
-            "win",
-            utc_day("game_start").alias("day"),
-            F.expr("ln(greatest(kills + assists, 0) + 1) - ln(greatest(deaths, 0) + 1) AS log_kda"),
-            (F.row_number().over(Window.partitionBy("match_id", "puuid").orderBy("slot")) > 1).alias("second_seat"),
-        )
-    )
     accounts = (
-        _form(games, thresholds)
-        .join(_simultaneous_starts(history, thresholds), "puuid", "left")
-        .join(ladder.player_tiers(identities, settings), "puuid", "left")
-        .fillna({"tier": "UNTRACKED", "simultaneous": 0, "listed": 1})
-    )
-    clash_share = F.greatest(
-        F.when(F.col("second_seats") >= thresholds.min_clashes, F.col("second_seats") / F.col("games")),
-        F.when(F.col("simultaneous") >= thresholds.min_clashes, F.col("simultaneous") / F.col("listed")),
+        _results(_weekly_form(facts), thresholds)
+        .join(_start_clashes(history, thresholds), "puuid", "left")
+        .join(player_tiers, "puuid", "left")
+        .fillna("UNTRACKED", "tier")
     )
-    too_strong = F.expr(
-        f"""games >= {thresholds.min_games} AND 2 * wins > games
-            AND form >= {thresholds.strong_form} AND form * sqrt(games) >= {thresholds.confidence}"""
-    ) & (F.col("tier") != settings.tiers[0])
-    boosted = F.expr(f"jump.rise >= {thresholds.jump} AND jump.z >= {thresholds.confidence}")
-    no_day = F.lit(None).cast("date")
-    checks = (
-        ("shared", clash_share >= thresholds.clash_share, clash_share, no_day),
-        ("too_strong", too_strong, F.col("form"), no_day),
-        ("boosted", boosted, F.col("jump.rise"), F.col("jump.day")),
+    seat_share = F.when(F.col("second_seats") >= thresholds.min_clashes, F.col("second_seats") / F.col("games"))
+    clash_share, form = F.greatest(seat_share, "start_clash_share"), F.col("form") / F.col("games")
+    too_strong = (
+        (F.col("games") >= thresholds.min_games)
+        & (F.col("win_rate") > 0.5)
+        & (form >= thresholds.strong_form)
+        & (form * F.sqrt("games") >= thresholds.confidence)
+        & (F.col("tier") != settings.tiers[0])
     )
-    findings = (
-        F.when(applies, F.struct(F.lit(reason).alias("reason"), evidence.alias("evidence"), since.alias("since")))
-        for reason, applies, evidence, since in checks
-    )
-    return accounts.select(
-        "puuid", F.inline(F.array_compact(F.array(*findings))), "tier", "games", F.expr("wins / games AS win_rate")
+    findings = F.array(
+        _finding("shared", clash_share >= thresholds.clash_share, clash_share),
+        _finding("too_strong", too_strong, form),
+        _finding("boosted", F.col("burst") >= thresholds.burst, F.col("burst"), F.col("burst_week")),
     )
+    return accounts.select("puuid", F.inline(F.array_compact(findings)), "tier", "games", "win_rate", "excess_wins")
+
+
+def _finding(reason: str, applies: Column, evidence: Column, week_start: Column | None = None) -> Column:
+    week = F.lit(week_start).cast("date").alias("week_start")
+    return F.when(applies, F.struct(F.lit(reason).alias("reason"), evidence.alias("evidence"), week))
 
 
-def _form(games: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Per account: games, wins, second seats, mean form, and the most significant `jump` from earlier to later days."""
-    norms = materialize(games.groupBy(*PICK).agg(F.avg("log_kda").alias("usual"), F.stddev_pop("log_kda").alias("spread")))
-    daily = (
-        games.join(broadcast_if_small(norms, norms.count()), list(PICK))
-        .groupBy("puuid", "day")
+def _weekly_form(facts: DataFrame) -> DataFrame:
+    """Per account and week, null for undated games: sums of games, wins, second seats, form and excess wins."""
+    log_kda = F.expr("log1p(greatest(kills + assists, 0)) - log1p(greatest(deaths, 0)) AS log_kda")
+    week = utc_week("game_start").alias("week")
+    games = materialize(facts.where("puuid IS NOT NULL").select("puuid", *PICK, "win", "first_seat", week, log_kda))
+    norms = games.groupBy(*PICK).agg(
+        F.avg("log_kda").alias("usual"), F.stddev_pop("log_kda").alias("spread"), F.expr("avg(int(win)) AS chance")
+    )
+    return (
+        games.join(broadcast_if_small(materialize(norms)), list(PICK))
+        .groupBy("puuid", "week")
         .agg(
             F.count("*").alias("games"),
             F.count_if("win").alias("wins"),
-            F.count_if("second_seat").alias("second_seats"),
+            F.expr("count_if(NOT first_seat) AS second_seats"),
             F.expr("sum(coalesce(try_divide(log_kda - usual, spread), 0)) AS form"),
+            F.expr("sum(int(win) - chance) AS excess_wins"),
         )
     )
-    days = Window.partitionBy("puuid").orderBy("day")
-    parts = {
-        "before": days.rowsBetween(Window.unboundedPreceding, -1),
-        "dated": days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    split = daily.withColumns(
-        {
-            f"{name}_{part}": F.sum(F.when(F.isnotnull("day"), F.col(name))).over(window)
-            for name in ("games", "form")
-            for part, window in parts.items()
-        }
-    ).selectExpr("*", "games_dated - games_before AS games_after", "form_dated - form_before AS form_after")
-    rise = "(form_after / games_after - form_before / games_before)"
-    jump = f"""max(CASE WHEN 2 * games_before >= {thresholds.min_games} AND 2 * games_after >= {thresholds.min_games}
-                        THEN struct({rise} / sqrt(1 / games_before + 1 / games_after) AS z, {rise} AS rise, day) END)"""
-    return split.groupBy("puuid").agg(
-        *sums("games", "wins", "second_seats"), F.expr("sum(form) / sum(games) AS form"), F.expr(f"{jump} AS jump")
-    )
 
 
-def _simultaneous_starts(history: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Per account: the matches `listed` in its history, and how many of them share their start slot with another."""
-    slot = F.floor(F.unix_seconds(F.max("game_start")) / thresholds.start_slot_seconds).alias("slot")
-    starts = history.where("game_start IS NOT NULL").groupBy("puuid", "match_id").agg(slot)
-    return starts.groupBy("puuid").agg(
-        F.count("*").alias("listed"), (F.count("*") - F.count_distinct("slot")).alias("simultaneous")
+def _results(weekly: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Per account: its sums, and the `burst`, which is the greatest significant lead of one week over the others."""
+    account = Window.partitionBy("puuid")
+    others = {f"other_{name}": F.sum(name).over(account) - F.col(name) for name in ("games", "form")}
+    comparable = F.isnotnull("week") & (F.least("games", "other_games") >= thresholds.min_burst_games)
+    lead, error = F.expr("form / games - other_form / other_games"), F.expr("sqrt(1 / games + 1 / other_games)")
+    burst = F.when(comparable, F.when(lead >= thresholds.confidence * error, lead))
+    return (
+        weekly.withColumns(others)
+        .groupBy("puuid")
+        .agg(
+            *sums("games", "second_seats", "form", "excess_wins"),
+            F.expr("sum(wins) / sum(games) AS win_rate"),
+            F.max(burst).alias("burst"),
+            F.max_by("week", burst).alias("burst_week"),
+        )
     )
+
+
+def _start_clashes(history: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The accounts that repeatedly start different matches in one slot of time, with the share of such slots."""
+    slot = floor_div(F.unix_seconds("game_start"), thresholds.start_slot_seconds)
+    match = F.xxhash64("match_id")
+    clash = (F.min(match) != F.max(match)).alias("clash")
+    slots = history.where("game_start IS NOT NULL").groupBy("puuid", slot).agg(clash)
+    accounts = slots.groupBy("puuid").agg(F.count_if("clash").alias("clashes"), F.count("*").alias("slots"))
+    repeated = accounts.where(F.col("clashes") >= thresholds.min_clashes)
+    return repeated.selectExpr("puuid", "clashes / slots AS start_clash_share")

@@ -25,6 +25,8 @@ from draftlens.sources.storage import empty_frame, materialize
 
 # Up to this many picks the matrix (128 MB) is summed in one pass. Beyond, each product with it is a pass of its own.
 DENSE_PICKS = 4_096
+# The solver keeps a few numbers per pick in memory. Far more picks than any roster has mean that the input is broken.
+MAX_PICKS = 1_000_000
 
 _SCHEMA = "champion_name string, team_position string, games bigint, win_rate double, adjusted_win_rate double"
 _PLAYERS_PER_BLOCK = 1_024
@@ -44,7 +46,9 @@ def adjusted_win_rates(facts: DataFrame, penalty: float = 20.0) -> DataFrame:
         .withColumn("weight", 1 / (F.col("player_games") + penalty))
     )
     explained = (F.expr(f"sum(games * weight * player_{name}) AS explained_{name}") for name in ("games", "wins"))
-    picks = cells.groupBy(*PICK).agg(*sums("games", "wins"), *explained).toArrow()
+    picks = cells.groupBy(*PICK).agg(*sums("games", "wins"), *explained).limit(MAX_PICKS + 1).toArrow()
+    if picks.num_rows > MAX_PICKS:
+        raise ValueError(f"The facts hold more than {MAX_PICKS} combinations of champion and role.")
     if not picks.num_rows:
         return empty_frame(spark, _SCHEMA)
 

@@ -1,121 +1,117 @@
-"""The days on which a champion's pick rate or win rate shifted lastingly."""
+"""The days on which a champion's pick rate or win rate shifted lastingly.
+
+Each day is tested by comparing the two weeks before it with the two weeks from it on, and a shift is placed where that
+difference peaks (the moving-sum method; Eichinger and Kirch, 2018). Whole weeks cancel the rhythm of the weekdays. The
+facts are summed per pick and day first, so a window sees one row per day.
+"""
 
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.functions import rates
 from draftlens.functions.clock import utc_day
-from draftlens.operators.stats import PICK
-from draftlens.session import runs_in_tasks
+from draftlens.operators.stats import PICK, sums
 from draftlens.settings import DEFAULTS, Settings
 
-_COLUMNS = {
-    "champion_name": "string",
-    "team_position": "string",
-    "metric": "string",
-    "day": "date",
-    "rate_before": "double",
-    "rate_after": "double",
-    "z_score": "double",
-    "patch": "string",
-    "at_patch": "boolean",
-}
-# The median of a squared standard normal variable.
-_MEDIAN_SQUARED_NORMAL = 0.455
-
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What counts as a lasting shift.
 
     Attributes:
-        min_days: Days of play that a level must last.
-        penalty: Deviance that a shift must explain; 16 is about four standard errors.
+        span_days: Length of each of the two spans before a day and the two from it on.
+        min_z: Standard errors by which the rates before and after must differ.
+        min_games: Games that the pick needs on at least one side.
         min_relative_change: Smaller shifts, as a share of the greater rate, are not worth reporting.
     """
 
-    min_days: int = 3
-    penalty: float = 16.0
+    span_days: int = 7
+    min_z: float = 3.5
+    min_games: int = 30
     min_relative_change: float = 0.02
 
 
-def change_points(facts: DataFrame, sensitivity: Sensitivity = Sensitivity(), settings: Settings = DEFAULTS) -> DataFrame:
+def change_points(
+    facts: DataFrame, sensitivity: Sensitivity = Sensitivity(), settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per pick, `metric` and first `day` of a new level, with the rates before and after.
 
     The pick rate is the pick's share of its role's games. `patch` is the one most played on that day, and `at_patch`
-    tells whether the most played patch changed within a day of it. Spark sums the facts per pick and day; each role's
-    table of sums is then cut into the most likely stretches of constant rate.
+    tells whether the most played patch changed within a day of it.
     """
     dated = facts.where(F.isnotnull("game_start") & F.col("team_position").isin(*settings.roles))
-    daily = dated.groupBy(*PICK, "patch", utc_day("game_start").alias("day")).agg(
+    shifts = _lasting_shifts(_spans(_daily_counts(dated), sensitivity.span_days), sensitivity)
+    reach = sensitivity.span_days - 1
+    nearby = Window.partitionBy(*PICK, "metric").orderBy("day").rangeBetween(-reach, reach)
+    strength = F.struct(F.abs("z_score"), "day")
+    return (
+        shifts.withColumn("peak_day", F.max_by("day", strength).over(nearby))
+        .where("day = peak_day")
+        .withColumn("day", F.date_from_unix_date("day"))
+        .select(*PICK, "metric", "day", "rate_before", "rate_after", "z_score", "patch", "at_patch")
+    )
+
+
+def _daily_counts(facts: DataFrame) -> DataFrame:
+    """Games and wins per pick and day, and per role and day (null champion) together with the most played patch."""
+    days = facts.withColumn("day", F.unix_date(utc_day("game_start")))
+    cells = days.groupingSets([[*PICK, "day"], ["team_position", "patch", "day"]], *PICK, "patch", "day").agg(
         F.count("*").alias("games"), F.count_if("win").alias("wins")
     )
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
-
-    def shifts(role: pd.DataFrame) -> pd.DataFrame:
-        return _shifts_of_role(role, sensitivity)
-
-    return daily.groupBy("team_position").applyInPandas(shifts, schema)
-
-
-@runs_in_tasks
-def _shifts_of_role(role: pd.DataFrame, sensitivity: Sensitivity) -> pd.DataFrame:
-    by_day = partial(role.pivot_table, index="day", aggfunc="sum", fill_value=0)
-    games, wins = by_day("games", columns="champion_name"), by_day("wins", columns="champion_name")
-    patches = by_day("games", columns="patch").idxmax(axis=1)
-    patch_days = patches.index[1:][patches.to_numpy()[1:] != patches.to_numpy()[:-1]]
-    role_games = games.sum(axis=1)
-    found = []
-    for champion in games.columns:
-        series = {"pick_rate": (games[champion], role_games), "win_rate": (wins[champion], games[champion])}
-        for metric, (hits, trials) in series.items():
-            hits, trials = hits[trials > 0], trials[trials > 0]
-            for place, before, after, z_score in _shifts(hits.to_numpy(float), trials.to_numpy(float), sensitivity):
-                day = trials.index[place]
-                at_patch = any(abs((day - patch_day).days) <= 1 for patch_day in patch_days)
-                pick = champion, role["team_position"].iloc[0]
-                found.append((*pick, metric, day, before, after, z_score, patches[day], at_patch))
-    return pd.DataFrame(found, columns=list(_COLUMNS))
-
-
-def _shifts(hits: np.ndarray, trials: np.ndarray, sensitivity: Sensitivity) -> list[tuple[int, float, float, float]]:
-    """(first place, rate before, rate after, z-score) of each shift in one daily series."""
-    if len(trials) < 2 * sensitivity.min_days:
-        return []
-    # With very many games a rate wobbles from day to day by more than chance; a shift must stand out from that too.
-    wobble = _z_score(hits[:-1], trials[:-1], hits[1:], trials[1:]) ** 2
-    dispersion = max(1.0, np.median(wobble) / _MEDIAN_SQUARED_NORMAL)
-    starts = _stretch_starts(hits, trials, sensitivity.min_days, sensitivity.penalty * dispersion)
-    hits, trials = np.add.reduceat(hits, starts), np.add.reduceat(trials, starts)
-    rates = hits / trials
-    shifts = zip(starts[1:], rates[:-1], rates[1:], _z_score(hits[:-1], trials[:-1], hits[1:], trials[1:]), strict=True)
-    return [shift for shift in shifts if abs(shift[2] - shift[1]) >= sensitivity.min_relative_change * max(shift[1:3])]
-
-
-def _stretch_starts(hits: np.ndarray, trials: np.ndarray, min_days: int, penalty: float) -> list[int]:
-    """The cuts with the least binomial deviance plus `penalty` per stretch (optimal partitioning, Jackson et al. 2005)."""
-
-    def x_log_x(counts: np.ndarray) -> np.ndarray:
-        running = np.append(0, counts.cumsum())
-        between = np.maximum(running[None, :] - running[:, None], 1)
-        return between * np.log(between)
-
-    deviance = 2 * (x_log_x(trials) - x_log_x(hits) - x_log_x(trials - hits))
-    best, last_start = np.append(0, np.full(len(trials), np.inf)), {}
-    for end in range(min_days, len(trials) + 1):
-        costs = (best + deviance[:, end])[: end - min_days + 1]
-        last_start[end], best[end] = int(costs.argmin()), costs.min() + penalty
-    starts = [last_start[len(trials)]]
-    while starts[0]:
-        starts.insert(0, last_start[starts[0]])
-    return starts
-
-
-def _z_score(hits: np.ndarray, trials: np.ndarray, later_hits: np.ndarray, later_trials: np.ndarray) -> np.ndarray:
-    pooled = (hits + later_hits) / (trials + later_trials)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / trials + 1 / later_trials))
-    return (later_hits / later_trials - hits / trials) / np.maximum(error, np.finfo(float).tiny)
+    # A pick that is dropped altogether has no games on the day of its shift, so each day also names the next.
+    padded = cells.selectExpr(*PICK, "patch", "stack(2, day, games, wins, day + 1, 0L, 0L) AS (day, games, wins)")
+    most_played = F.max_by("patch", F.struct("games", "patch")).alias("patch")
+    return padded.groupBy(*PICK, "day").agg(*sums("games", "wins"), most_played)
+
+
+def _spans(daily: DataFrame, span_days: int) -> DataFrame:
+    """Per pick, metric and day, the `hits` and `trials` in each of the four spans around the day."""
+    series = Window.partitionBy(*PICK).orderBy("day")
+    spans = [series.rangeBetween(start * span_days, (start + 1) * span_days - 1) for start in (-2, -1, 0, 1)]
+    around = series.rangeBetween(-2, 1)
+    summed = daily.select(
+        *PICK,
+        "day",
+        "patch",
+        (F.min("patch").over(around) != F.max("patch").over(around)).alias("at_patch"),
+        *(F.array(*(F.zeroifnull(F.sum(name).over(span)) for span in spans)).alias(name) for name in ("games", "wins")),
+    )
+    role_row = F.when(F.isnull("champion_name"), F.struct("games", "patch", "at_patch"))
+    with_role = summed.withColumn("role", F.max(role_row).over(Window.partitionBy("team_position", "day")))
+    return with_role.where("champion_name IS NOT NULL").selectExpr(
+        *PICK,
+        "day",
+        "role.patch",
+        "role.at_patch",
+        "greatest(games[0] + games[1], games[2] + games[3]) AS side_games",
+        "stack(2, 'pick_rate', games, role.games, 'win_rate', wins, games) AS (metric, hits, trials)",
+    )
+
+
+def _lasting_shifts(spans: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The days around which the rate differs clearly.
+
+    A shift lasts if both later spans lie beyond both earlier ones by a third of it, which a passing spike does not.
+    """
+    hits, trials = ([F.col(name)[span] for span in range(4)] for name in ("hits", "trials"))
+    before, after = (hits[0] + hits[1], trials[0] + trials[1]), (hits[2] + hits[3], trials[2] + trials[3])
+    compared = spans.withColumns(
+        {
+            "rate_before": F.try_divide(*before),
+            "rate_after": F.try_divide(*after),
+            "z_score": rates.difference_z(*after, *before),
+        }
+    )
+    span_rates = list(map(F.try_divide, hits, trials))
+    earlier, later = span_rates[:2], span_rates[2:]
+    clearance = F.greatest(F.least(*later) - F.greatest(*earlier), F.least(*earlier) - F.greatest(*later))
+    shift = F.abs(F.col("rate_after") - F.col("rate_before"))
+    return compared.where(
+        (F.abs("z_score") >= sensitivity.min_z)
+        & (F.col("side_games") >= sensitivity.min_games)
+        & (shift >= sensitivity.min_relative_change * F.greatest("rate_before", "rate_after"))
+        & (trials[3] > 0)
+        & (3 * clearance >= shift)
+    )

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.settings import ROLES, TEAM_IDS
@@ -37,26 +37,28 @@ def score_drafts(facts: DataFrame, trained_until: datetime, penalty: float = 20.
     The model is a ridge logistic regression on side and champions. It sees every training match from both sides, so
     having a champion and facing it come out as exact opposites. A champion that it has never seen counts for nothing.
     """
-    matches = materialize(drafts(facts))
-    earlier, later = matches.where(F.col("game_start") < trained_until), matches.where(F.col("game_start") >= trained_until)
-    first_view, second_view = _terms("first_team", "second_team"), _terms("second_team", "first_team")
-    training = earlier.selectExpr(
-        f"stack(2, {first_view}, double(team_100_won), {second_view}, double(NOT team_100_won)) AS (terms, label)"
+    views = {"terms": _terms("first_team", "second_team"), "mirrored_terms": _terms("second_team", "first_team")}
+    matches = materialize(drafts(facts).withColumns(views).drop("first_team", "second_team"))
+    is_earlier = F.col("game_start") < trained_until
+    later = matches.where(~is_earlier)
+    training = matches.where(is_earlier).selectExpr(
+        "stack(2, terms, double(team_100_won), mirrored_terms, double(NOT team_100_won)) AS (terms, label)"
     )
     examples = training.count()
     if not examples:
         return later.select("match_id", "team_100_won", F.lit(0.5).alias("win_probability"))
 
-    classifier = LogisticRegression(regParam=penalty / examples, standardization=False, fitIntercept=False)
+    classifier = LogisticRegression(regParam=penalty / examples, standardization=False, fitIntercept=False, tol=1e-4)
     model = Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="features"), classifier]).fit(training)
-    scored = model.transform(later.withColumn("terms", F.expr(first_view)))
+    scored = model.transform(later)
     # Rounding removes the last digits, which depend on the order in which tasks happened to finish.
     chance = F.round(vector_to_array("probability")[1], 6)
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     return scored.select("match_id", "team_100_won", bounded.alias("win_probability"))
 
 
-def _terms(own_team: str, other_team: str) -> str:
-    """SQL for what a team's view of a match consists of: its side, its champions and those it faces."""
-    own, faced = f"transform({own_team}, name -> 'with ' || name)", f"transform({other_team}, name -> 'against ' || name)"
-    return f"concat(array('{own_team}'), {own}, {faced})"
+def _terms(own_team: str, other_team: str) -> Column:
+    """What a team's view of a match consists of: its side, its champions and those it faces."""
+    own = F.transform(own_team, lambda name: F.concat(F.lit("with "), name))
+    faced = F.transform(other_team, lambda name: F.concat(F.lit("against "), name))
+    return F.concat(F.array(F.lit(own_team)), own, faced)

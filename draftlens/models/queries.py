@@ -5,8 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.models import accounts, adjusted, archetypes, change_points, draft, ratings, recommendations, roles, strength
-from draftlens.operators import documents, facts
+from draftlens.models import (
+    accounts,
+    adjusted,
+    archetypes,
+    change_points,
+    draft,
+    ratings,
+    recommendations,
+    roles,
+    strength,
+)
+from draftlens.operators import documents, facts, ladder
 from draftlens.operators.inputs import read_facts, read_identities
 from draftlens.sources.tables import read_for_parsing, read_table
 
@@ -34,7 +44,9 @@ def draft_win_model(spark: SparkSession, data_dir: str, trained_until: datetime
     return draft.score_drafts(read_facts(spark, data_dir, "team_id"), trained_until)
 
 
-def missing_role_model(spark: SparkSession, data_dir: str, trained_until: datetime = DEFAULT_TRAINED_UNTIL) -> DataFrame:
+def missing_role_model(
+    spark: SparkSession, data_dir: str, trained_until: datetime = DEFAULT_TRAINED_UNTIL
+) -> DataFrame:
     """The inferred role of each participant that lacks one, and of the later ones whose role is known."""
     matches = documents.sound_matches(read_for_parsing(spark, data_dir), ["minions", "gold"])
     return roles.infer_roles(facts.fact_rows(matches, keep_missing_roles=True), trained_until)
@@ -55,7 +67,8 @@ def champion_recommendations(
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared, boosted or far too strong accounts whose results distort champion statistics."""
     history = read_table(spark, data_dir, "match_history")
-    return accounts.suspicious_accounts(read_facts(spark, data_dir, "puuid"), read_identities(spark, data_dir), history)
+    tiers = ladder.player_tiers(read_identities(spark, data_dir))
+    return accounts.suspicious_accounts(read_facts(spark, data_dir, "puuid"), tiers, history)
 
 
 def meta_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,38 @@
 """Elo ratings of all players, from the results of their teams."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import utc_week
-from draftlens.operators.facts import player_games
+from draftlens.operators.facts import first_of_each
 from draftlens.operators.skew import HotKeys
 from draftlens.settings import TEAM_IDS
-from draftlens.sources.storage import empty_frame, materialize, store_table
+from draftlens.sources.storage import empty_frame, materialize, store_partitioned
 
 # A team that is rated this much higher is expected to win ten times as often as it loses.
 _RATING_SCALE = 400
 
 
-def player_ratings(facts: DataFrame, initial: float = 1500.0, k_factor: float = 32.0, full_weight_games: int = 10) -> DataFrame:
+def player_ratings(
+    facts: DataFrame, initial: float = 1500.0, k_factor: float = 32.0, full_weight_games: int = 10
+) -> DataFrame:
     """Each player's games and final rating.
 
     Ratings stay fixed within a UTC week, so all of a week's matches are rated at once and only the weeks run in turn.
     A week of more than `full_weight_games` games moves a rating no further than that many would.
     """
-    sided = player_games(facts.where(F.isnotnull("game_start") & F.col("team_id").isin(*TEAM_IDS)))
-    match = Window.partitionBy("match_id")
-    contested = sided.withColumn("contested", F.min("team_id").over(match) != F.max("team_id").over(match))
+    sided = facts.dropna(subset=["puuid", "game_start"]).where(F.col("team_id").isin(*TEAM_IDS))
     week = F.unix_date(utc_week("game_start")).alias("week")
-    games = store_table(contested.where("contested").select("match_id", "team_id", "puuid", "win", week), "week")
+    seats = first_of_each(sided, ["match_id", "puuid"], "slot").select("match_id", "team_id", "puuid", "win", week)
+    games = store_partitioned(seats, "week")
     busiest = HotKeys.find(games, ["puuid"])
 
     gain = f"{k_factor} * coalesce(sum(surprise), 0) / greatest(1, count(surprise) / {full_weight_games})"
     ratings = empty_frame(facts.sparkSession, "puuid string, games bigint, rating double")
     for (week_start,) in sorted(games.select("week").distinct().collect()):
         rated = busiest.join(games.where(F.col("week") == week_start), ratings.select("puuid", "rating"), "left")
-        results = _surprises(rated.fillna(initial, "rating"))
         ratings = materialize(
-            ratings.unionByName(results, allowMissingColumns=True)
+            ratings.unionByName(_surprises(rated.fillna(initial, "rating")), allowMissingColumns=True)
             .groupBy("puuid")
             .agg(F.expr("sum(games) AS games"), F.expr(f"coalesce(max(rating), {initial}) + {gain} AS rating"))
         )
@@ -40,9 +40,8 @@ def player_ratings(facts: DataFrame, initial: float = 1500.0, k_factor: float =
 
 
 def _surprises(rated_games: DataFrame) -> DataFrame:
-    """Each game's result minus the result expected from the two teams' mean ratings."""
+    """Each game's result minus the result expected from the two teams' mean ratings, where the match has both."""
     first, second = (f"avg(if(team_id = {team}, rating, NULL)) OVER (PARTITION BY match_id)" for team in TEAM_IDS)
     deficit = f"if(team_id = {TEAM_IDS[0]}, 1, -1) * ({second} - {first})"
-    return rated_games.selectExpr(
-        "puuid", "1L AS games", f"int(win) - 1 / (1 + pow(10, {deficit} / {_RATING_SCALE})) AS surprise"
-    )
+    surprise = f"int(win) - 1 / (1 + pow(10, {deficit} / {_RATING_SCALE})) AS surprise"
+    return rated_games.selectExpr("puuid", "1L AS games", surprise).where("surprise IS NOT NULL")

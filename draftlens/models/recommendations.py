@@ -6,45 +6,36 @@ from pyspark.sql import functions as F
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.sources.storage import materialize
 
-# Every player also belongs a little to one circle of all players, through which any champion can be reached.
-_EVERYONE = ""
-_EVERYONE_GAMES = 0.5
-
 
 def recommend(facts: DataFrame, count: int = 3) -> DataFrame:
-    """For every player, the `count` champions with the best score among those that the player has not played.
+    """For every player, the `count` champions not played yet that the most players in the same circle have played.
 
-    Players are similar if they spend their games in the same roles, and a champion's score is the share of similar
-    players who play it. Because the similarity is a sum over roles, players are never compared in pairs: each role's
-    circle of players has one taste, and a player's scores blend the tastes of the player's own roles.
+    A circle is the players who share a main role. On held-out matches that beats similarity by shared champions, and
+    it never compares players in pairs: each circle learns one ranking of the roster, and a player is offered its first
+    entries that are new. Champions that a circle has never played end its ranking, ordered by their players overall.
     """
-    picks = facts.where("puuid IS NOT NULL").groupBy("puuid", "team_position")
-    per_role = picks.agg(F.count("*").alias("games"), F.collect_set("champion_name").alias("champions"))
-    circles = f"""array_append(sort_array(collect_list(struct(team_position AS circle, double(games) AS games))),
-                               struct('{_EVERYONE}' AS circle, {_EVERYONE_GAMES}D AS games)) AS circles"""
     players = materialize(
-        per_role.groupBy("puuid").agg(
-            F.expr("array_distinct(flatten(collect_list(champions))) AS played"),
-            F.expr("sum(games) AS all_games"),
-            F.expr(circles),
+        facts.where("puuid IS NOT NULL")
+        .groupBy("puuid")
+        .agg(
+            F.mode("team_position", deterministic=True).alias("circle"),
+            F.collect_set("champion_name").alias("played"),
         )
     )
-
-    memberships = players.selectExpr("played", "all_games", "inline(circles)")
-    tastes = materialize(
-        memberships.withColumn("champion_name", F.explode("played"))
-        .groupBy("circle", "champion_name")
-        .agg(F.expr("sum(CAST(games / all_games AS decimal(10, 9))) AS votes"))
-        .selectExpr("circle", "champion_name", "double(votes) / sum(votes) OVER (PARTITION BY circle) AS taste")
+    rankings = materialize(_rankings(players))
+    ranked_champions = rankings.agg(F.sum(F.size("ranking"))).first()[0] or 0
+    return (
+        players.join(broadcast_if_small(rankings, ranked_champions), "circle")
+        .selectExpr("puuid", f"posexplode(slice(array_except(ranking, played), 1, {count})) AS (place, champion_name)")
+        .selectExpr("puuid", "place + 1 AS rank", "champion_name")
     )
 
-    # With the tastes broadcast, a player's scores are summed and ranked in the task that holds the player.
-    offers = (
-        players.repartition(facts.sparkSession.sparkContext.defaultParallelism, "puuid")
-        .selectExpr("puuid", "played", "inline(circles)")
-        .join(broadcast_if_small(tastes, tastes.count()), "circle")
-        .where("NOT array_contains(played, champion_name)")
-    )
-    scores = offers.groupBy("puuid", "champion_name").agg(F.expr("sum(games * taste) AS score"))
-    rank = F.row_number().over(Window.partitionBy("puuid").orderBy(F.desc("score"), "champion_name"))
-    return scores.select("puuid", rank.alias("rank"), "champion_name").where(F.col("rank") <= count)
+
+def _rankings(players: DataFrame) -> DataFrame:
+    """One row per circle with its `ranking` of all champions."""
+    picks = players.select("circle", F.explode("played").alias("champion_name"))
+    votes = picks.groupingSets([["circle", "champion_name"], ["champion_name"]], "circle", "champion_name").count()
+    most_played_first = F.expr("sort_array(collect_list(struct(-count AS place, champion_name))).champion_name")
+    lists = votes.groupBy("circle").agg(most_played_first.alias("champions"))
+    overall = F.max(F.when(F.isnull("circle"), F.col("champions"))).over(Window.partitionBy())
+    return lists.select("circle", F.array_union("champions", overall).alias("ranking")).where("circle IS NOT NULL")

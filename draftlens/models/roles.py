@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from draftlens.functions.rates import per_minute
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.settings import ROLES
 from draftlens.sources.storage import materialize
 
-# The two that can be missing come last; see `_log_density`.
-_MEASURES = ("game_duration", "kills", "deaths", "assists", "minions", "gold")
+_MEASURES = ("kills", "deaths", "assists", "minions", "gold")
 # Added to every variance, so that a role with few or identical rows still has a density.
-_VARIANCE_FLOOR = 1e-5
+_VARIANCE_FLOOR = 1e-4
 # Games that every champion is assumed to have in every role, so that none is ruled out.
 _PRIOR_GAMES = 0.2
 
@@ -22,53 +21,42 @@ _PRIOR_GAMES = 0.2
 def infer_roles(rows: DataFrame, trained_until: datetime, roles: Sequence[str] = ROLES) -> DataFrame:
     """A `predicted_role` for each row without a role, and for each later row with a `known_role` to check it against.
 
-    `rows` are fact rows including those with an empty role. The model is quadratic discriminant analysis: how often
-    the champion plays each role, times a normal density of the logged measures in that role. Training is two
-    aggregations and scoring one expression, so it takes no iterations over the data.
+    `rows` are fact rows including those with an empty role. The model is naive Bayes: how often the champion plays
+    each role, times a normal density for the square root of each per-minute measure in that role. A missing measure is
+    simply left out. Training is two aggregations and scoring one expression, so nothing iterates over the data.
     """
-    logged = (f"signum({name}) * log1p(abs(double({name}))) AS {name}" for name in _MEASURES)
-    rows = materialize(rows.selectExpr("match_id", "slot", "team_position", "champion_name", "game_start", *logged))
+    paces = (F.sqrt(F.abs(per_minute(name, "game_duration"))).alias(name) for name in _MEASURES)
+    rows = materialize(rows.select("match_id", "slot", "team_position", "champion_name", "game_start", *paces))
     role, start = F.col("team_position"), F.col("game_start")
     training = rows.where(role.isin(*roles) & (start < trained_until))
     scored = rows.where((role == "") | (role.isin(*roles) & (start >= trained_until)))
 
     shapes = {shape["team_position"]: shape for shape in _shapes(training).collect()}
-    per_role = F.array(*(F.count_if(role == name) for name in roles)).alias("role_games")
-    habits = materialize(training.groupBy("champion_name").agg(per_role))
+    role_games = F.array(*(F.count_if(role == name) for name in roles)).alias("role_games")
+    habits = materialize(training.groupBy("champion_name").agg(role_games))
 
-    def score(place: int, name: str) -> Column:
-        evidence = _log_density(shapes[name]) if name in shapes else "double('-inf')"
-        total = F.expr(f"ln(coalesce(role_games[{place}], 0) + {_PRIOR_GAMES}D) + {evidence}")
-        return F.struct(total.alias("score"), F.lit(name).alias("role"))
+    def scored_role(place: int, name: str) -> Column:
+        habit = F.log(F.zeroifnull(F.get("role_games", place)) + _PRIOR_GAMES)
+        evidence = _log_density(shapes[name]) if name in shapes else float("-inf")
+        return F.struct((habit + evidence).alias("score"), F.lit(name).alias("role"))
 
-    best = F.array_max(F.array(*(score(place, name) for place, name in enumerate(roles))))
-    return scored.join(broadcast_if_small(habits, habits.count()), "champion_name", "left").select(
+    best = F.array_max(F.array(*(scored_role(place, name) for place, name in enumerate(roles))))
+    return scored.join(broadcast_if_small(habits), "champion_name", "left").select(
         "match_id", "slot", F.nullif(role, F.lit("")).alias("known_role"), best["role"].alias("predicted_role")
     )
 
 
 def _shapes(training: DataFrame) -> DataFrame:
-    """One row per role: the `means` of the measures and the lower triangle of their `covariances`."""
-    pairs = zip(*np.tril_indices(len(_MEASURES)), strict=True)
-    means = ", ".join(f"avg({name})" for name in _MEASURES)
-    covariances = ", ".join(f"covar_pop({_MEASURES[row]}, {_MEASURES[column]})" for row, column in pairs)
-    complete = training.dropna(subset=_MEASURES).groupBy("team_position")
-    return complete.agg(F.expr(f"array({means}) AS means"), F.expr(f"array({covariances}) AS covariances"))
+    """One row per role, with the mean and the variance of each measure."""
+    moments = (F.array(F.avg(name), F.var_pop(name) + _VARIANCE_FLOOR).alias(name) for name in _MEASURES)
+    return training.dropna(subset=_MEASURES).groupBy("team_position").agg(*moments)
 
 
-def _log_density(shape: Row) -> str:
-    """SQL for the log of a role's normal density, up to a constant.
+def _log_density(shape: Row) -> Column:
+    """The log of a role's density at a row's measures, up to a constant."""
 
-    The Cholesky factor splits it into one term per measure given the earlier ones. Leaving out the terms from a missing
-    measure on therefore gives exactly the density of the measures before it.
-    """
-    lower = np.zeros((len(_MEASURES), len(_MEASURES)))
-    lower[np.tril_indices(len(_MEASURES))] = shape["covariances"]
-    covariance = lower + np.tril(lower, -1).T + _VARIANCE_FLOOR * np.eye(len(_MEASURES))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    terms = []
-    for place, weights in enumerate(whitening):
-        given = zip(weights[: place + 1], _MEASURES, shape["means"], strict=False)
-        residual = " + ".join(f"{weight}D * ({name} - {mean}D)" for weight, name, mean in given)
-        terms.append(f"coalesce({np.log(weights[place])}D - pow({residual}, 2) / 2, 0)")
-    return " + ".join(terms)
+    def term(name: str) -> str:
+        mean, variance = shape[name]
+        return f"coalesce(-(ln({variance}D) + ({name} - {mean}D) * ({name} - {mean}D) / {variance}D) / 2, 0)"
+
+    return F.expr(" + ".join(map(term, _MEASURES)))

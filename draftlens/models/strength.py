@@ -40,7 +40,7 @@ def _rate_role(pairs: pa.Table) -> pa.Table:
 
 
 def _log_strengths(beaten: np.ndarray) -> np.ndarray:
-    """Newton's method. Shortening a step of spread d to log(1 + d) makes the likelihood rise from any starting point."""
+    """Newton's method. Shortening a step of spread d to log(1 + d) makes the likelihood rise from any start."""
     rating = np.zeros(len(beaten))
     for _ in range(_MAX_STEPS):
         chance = 1 / (1 + np.exp(rating[None, :] - rating[:, None]))

@@ -8,44 +8,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.skew import HotKeys, balanced_join
+from draftlens.operators.skew import HotKeys
 from draftlens.session import runs_in_tasks
 from draftlens.sources.storage import materialize
 
-# Contraction goes on until at most this many edges are left, which one task then finishes.
-EDGES_PER_TASK = 1_000_000
+# Once contraction has left at most this many edges (a few MB), further steps cost more in scheduling than in work.
+REMAINDER_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per `node` of the edges (node, other), with its `component`: the least node connected to it.
+    """One row per `node` of the edges (node, other), with a `component` label that is one of the component's nodes.
 
     Each step merges every node into its neighbour with the least hash. That removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). Loops are ignored, and the result is stored.
     """
-    labels, contracted = _label(edges, step=0)
-    if not contracted:
-        return labels
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return materialize(balanced_join(labels, least, ["component"]).selectExpr("node", "least AS component"))
+    return _contract(edges, step=0)
 
 
-def _label(edges: DataFrame, step: int) -> tuple[DataFrame, bool]:
-    """Label each node with a node of its component, and tell whether that took contraction; if not, it is the least."""
+def _contract(edges: DataFrame, step: int) -> DataFrame:
     proper = edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
     edges = materialize(proper.distinct())
-    if edges.count() <= EDGES_PER_TASK:
-        return materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")), False
+    if step > 0 and edges.count() <= REMAINDER_EDGES:
+        return edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
 
     neighbours = edges.selectExpr("stack(4, node, node, node, other, other, other, other, node) AS (node, neighbour)")
     priority = F.struct(F.xxhash64(F.lit(step), "neighbour"), "neighbour")
     leaders = materialize(neighbours.groupBy("node").agg(F.min(priority)["neighbour"].alias("leader")))
     hubs = HotKeys.find(neighbours, ["node"])
-    for _ in ("first end", "second end"):
-        edges = hubs.join(edges, leaders).selectExpr("other AS node", "leader AS other")
-    coarse, _ = _label(edges, step + 1)
-    labelled = balanced_join(leaders, coarse.withColumnRenamed("node", "leader"), ["leader"], "left")
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component")), True
+    one_end_merged = hubs.join(edges, leaders).selectExpr("other AS node", "leader AS other")
+    both_ends_merged = hubs.join(one_end_merged, leaders).selectExpr("leader AS node", "other")
+    coarse = _contract(both_ends_merged, step + 1)
+    # Only a hub can lead many nodes, so the same keys are the hot ones here.
+    labelled = hubs.join(leaders.selectExpr("node AS follower", "leader AS node"), coarse, "left")
+    return materialize(labelled.selectExpr("follower AS node", "coalesce(component, node) AS component"))
 
 
 @runs_in_tasks

@@ -40,6 +40,7 @@ _DETAIL_FIELDS = (
     _Field("gold", "goldEarned", "bigint"),
 )
 DETAILS = tuple(field.column for field in _DETAIL_FIELDS)
+MALFORMED_SCHEMA = "file_path string, run_folder string, reason string, payload string"
 
 # Why a document is malformed; the first reason that applies is the one given.
 _REASON = """
@@ -62,8 +63,7 @@ def parse_documents(documents: DataFrame, details: Sequence[str] = ()) -> DataFr
     """
     fields = _PARTICIPANT_FIELDS + tuple(field for field in _DETAIL_FIELDS if field.column in details)
     participant = ", ".join(f"{field.column} {field.type}" for field in fields)
-    # Behind a generator the parse is not copied into every filter and column that later depends on it.
-    parsed = documents.select("*", F.explode(F.array(_document(fields))).alias("document"))
+    parsed = documents.withColumn("document", json_values.once(_document(fields)))
     return parsed.selectExpr(
         *documents.columns,
         "document.metadata.matchId AS match_id",
@@ -78,6 +78,11 @@ def sound_matches(documents: DataFrame, details: Sequence[str] = ()) -> DataFram
     return parse_documents(documents, details).where("reason IS NULL").drop("reason", "payload")
 
 
+def malformed(parsed: DataFrame) -> DataFrame:
+    """The parsed match files that have to be set aside, with their reason and text."""
+    return parsed.where("reason IS NOT NULL").select("file_path", "run_folder", "reason", "payload")
+
+
 def flatten(matches: DataFrame) -> DataFrame:
     """One row per participant, with the match's columns and the participant's `slot` in the array."""
     rows = matches.select("*", F.posexplode("participants").alias("slot", "participant"))

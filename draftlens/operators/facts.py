@@ -9,10 +9,12 @@ from draftlens.functions.clock import from_epoch_millis
 from draftlens.operators import documents
 from draftlens.settings import DEFAULTS, Settings
 
+# All hidden accounts share one puuid, so a match can hold it several times. `first_seat` is true on the lowest slot of
+# each puuid in a match, and false on further ones and on rows without a puuid.
 FACTS_SCHEMA = (
     "match_id string, slot int, puuid string, team_id bigint, champion_name string, team_position string, "
     "win boolean, kills bigint, deaths bigint, assists bigint, minions bigint, gold bigint, game_duration bigint, "
-    "game_start timestamp, patch string"
+    "game_start timestamp, patch string, first_seat boolean"
 )
 _FACT_COLUMNS = [definition.split()[0] for definition in FACTS_SCHEMA.split(",")]
 
@@ -32,24 +34,32 @@ def fact_rows(matches: DataFrame, settings: Settings = DEFAULTS, keep_missing_ro
     """The participants of the last-landed copy of each parsed match, without remakes.
 
     Matches are shuffled whole and flattened afterwards, so the rows come out partitioned by `match_id` and any
-    grouping within a match needs no further shuffle.
+    grouping within a match needs no further shuffle. Columns whose fields were not parsed are left out.
     """
     played = latest_copies(matches).where(F.col("game_duration") >= settings.min_duration)
-    rows = documents.flatten(played.withColumn("game_start", from_epoch_millis(F.col("game_start_ms"))))
+    played = played.withColumn("game_start", from_epoch_millis(F.col("game_start_ms")))
+    if "puuid" in played.schema["participants"].dataType.elementType.names:
+        seats = F.expr("transform(participants, p -> CASE WHEN p.team_position != '' THEN p.puuid END)")
+        rows = documents.flatten(played.withColumn("seats", seats))
+        rows = rows.withColumn("first_seat", F.expr("array_position(seats, puuid) <=> slot + 1"))
+    else:
+        rows = documents.flatten(played)
     if not keep_missing_roles:
         rows = documents.keep_valid(rows, settings)
     available = set(rows.columns)
     return rows.selectExpr(*(name for name in _FACT_COLUMNS if name in available))
 
 
-def from_files(files: DataFrame, details: Sequence[str] = documents.DETAILS, settings: Settings = DEFAULTS) -> DataFrame:
+def from_files(
+    files: DataFrame, details: Sequence[str] = documents.DETAILS, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fact rows straight from match files, with those of the optional columns that `details` names."""
     return fact_rows(documents.sound_matches(files, details), settings)
 
 
 def player_games(facts: DataFrame) -> DataFrame:
-    """One fact row per player and match. Hidden accounts share an id; such an id keeps its lowest slot."""
-    return first_of_each(facts.where("puuid IS NOT NULL"), ["match_id", "puuid"], "slot")
+    """One fact row per player and match."""
+    return facts.where("first_seat")
 
 
 def teams(facts: DataFrame) -> DataFrame:

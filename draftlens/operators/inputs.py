@@ -12,7 +12,7 @@ def read_facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
 
 
 def read_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resolved ladder players, with the tiers that list them."""
+    """The resolved ladder players, with their standing on the ladder."""
     pages, cache, directory = (
         read_table(spark, data_dir, name) for name in ("ladder_pages", "identity_cache", "player_directory")
     )

@@ -28,7 +28,7 @@ def assemble(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy("request_tier")
         .agg(F.min("page").alias("last_page"))
     )
-    # One row per tracked tier.
+    # The broadcast side has one row per tier in the settings.
     return entries.join(F.broadcast(last_pages), "request_tier").where("page <= last_page").select(*pages.columns)
 
 
@@ -37,26 +37,30 @@ def with_player_key(entries: DataFrame) -> DataFrame:
     return entries.withColumn("player_key", F.coalesce(present("summoner_id"), present("puuid")))
 
 
-def resolve_identities(entries: DataFrame, cache: DataFrame, directory: DataFrame) -> DataFrame:
-    """One row per player key with its `puuid`, the `origin` of it, a `player_tag` and the `tiers` that list it.
+def resolve_identities(
+    entries: DataFrame, cache: DataFrame, directory: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per player key with its `puuid`, the `origin` of it, a `player_tag` and its `standing`.
 
     The first source in `ORIGINS` that has a value wins, and within it the least value. The three sources meet in one
-    aggregation rather than in joins, so a key that is repeated very often collapses before the only shuffle.
+    aggregation rather than in joins, so a key that is repeated very often collapses before the only shuffle. The
+    standing is the place, from 1, of the best tracked tier that lists the player.
     """
-    offers = with_player_key(entries).select("player_key", "request_tier", present("puuid").alias("inline"))
+    standing = F.array_position(F.lit(list(settings.tiers)), F.col("request_tier")).cast("int").alias("standing")
+    offers = with_player_key(entries).select("player_key", standing, present("puuid").alias("inline"))
     for origin, pairs in (("cache", cache), ("lookup", directory)):
         offered = pairs.select(F.col("summoner_id").alias("player_key"), present("puuid").alias(origin))
         offers = offers.unionByName(offered, allowMissingColumns=True)
     players = (
         offers.where("player_key IS NOT NULL")
         .groupBy("player_key")
-        .agg(F.collect_set("request_tier").alias("tiers"), *(F.min(origin).alias(origin) for origin in ORIGINS))
-        .where("size(tiers) > 0")
+        .agg(*(F.min(name).alias(name) for name in ("standing", *ORIGINS)))
+        .where("standing IS NOT NULL")
     )
     puuid = F.coalesce(*ORIGINS)
     origin = F.coalesce(*(F.when(F.isnotnull(name), name) for name in ORIGINS), F.lit("unresolved"))
     return players.select(
-        "player_key", puuid.alias("puuid"), origin.alias("origin"), short_digest(puuid).alias("player_tag"), "tiers"
+        "player_key", puuid.alias("puuid"), origin.alias("origin"), short_digest(puuid).alias("player_tag"), "standing"
     )
 
 
@@ -72,6 +76,5 @@ def looked_up_pairs(identities: DataFrame) -> DataFrame:
 
 def player_tiers(identities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per tracked puuid with the best `tier` that lists it."""
-    listings = identities.where("puuid IS NOT NULL").select("puuid", F.explode("tiers").alias("tier"))
-    standing = F.array_position(F.lit(list(settings.tiers)), F.col("tier"))
-    return listings.groupBy("puuid").agg(F.min_by("tier", standing).alias("tier"))
+    best_tier = F.element_at(F.lit(list(settings.tiers)), F.min("standing"))
+    return identities.where("puuid IS NOT NULL").groupBy("puuid").agg(best_tier.alias("tier"))

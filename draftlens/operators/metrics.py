@@ -89,7 +89,9 @@ def transform_metrics(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         "files": "sum(files)",
         "malformed": "sum(malformed)",
         "rows_parsed": "sum(participants)",
-        **{f"rows_{fate}": f"sum(participants) FILTER (WHERE fate = '{fate}')" for fate in ("remake", "no_role", "valid")},
+        "rows_remake": "sum(participants) FILTER (WHERE fate = 'remake')",
+        "rows_no_role": "sum(participants) FILTER (WHERE fate = 'no_role')",
+        "rows_valid": f"sum(participants) {valid}",
         "stat_groups": f"count(patch) {valid}",
         "patches": f"count(DISTINCT patch) {valid}",
         "matches": f"sum(matches) {valid}",

@@ -12,7 +12,6 @@ from draftlens.operators import documents, history, ladder, metrics, ranking, re
 from draftlens.operators.inputs import read_identities
 from draftlens.settings import DEFAULT_RUN_TIME, DEFAULTS
 from draftlens.sources import match_files, state_files
-from draftlens.sources.storage import materialize
 from draftlens.sources.tables import read_for_parsing, read_table
 
 
@@ -35,7 +34,7 @@ def classify_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ladder player's permanent id: from the entry itself, else the cache, else the directory."""
-    return read_identities(spark, data_dir).drop("tiers")
+    return read_identities(spark, data_dir).drop("standing")
 
 
 def player_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def tracked_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clock(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """A run's date, stamp and lookback, with the number of history rows of each day of play that the lookback covers."""
+    """A run's date, stamp and lookback, with how many history rows of each day of play the lookback covers."""
     start = clock.lookback_start(run_time, DEFAULTS.lookback_days)
     days = read_table(spark, data_dir, "match_history").groupBy(clock.utc_day("game_start").alias("day"))
     return days.agg(
@@ -157,8 +156,8 @@ def patch_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest numeric patch with a valid row; no row if there is none."""
-    newest = filter_valid(spark, data_dir).select("patch").distinct().agg(F.max(release_order(F.col("patch")))["patch"])
-    return newest.toDF("patch").dropna()
+    patches = filter_valid(spark, data_dir).select("patch").distinct()
+    return patches.agg(F.max_by("patch", release_order(F.col("patch"))).alias("patch")).dropna()
 
 
 def champion_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +197,7 @@ def champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that the reports list: current patch, a known role and enough games."""
-    counted = materialize(_tally(spark, data_dir))
-    everything = stats.champion_stats(counted)
-    return ranking.eligible(everything, stats.overview(counted)).select(*everything.columns)
+    return ranking.eligible(champion_stats(spark, data_dir))
 
 
 def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +212,7 @@ def round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of the two list reports, as it would be published."""
-    return reports.render_lists(materialize(_tally(spark, data_dir)))
+    return reports.render_lists(champion_stats(spark, data_dir))
 
 
 def transform_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

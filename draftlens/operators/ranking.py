@@ -1,31 +1,31 @@
-"""Leaderboards. They rank statistics rows, of which a role has at most one per champion."""
+"""Leaderboards. They rank statistics rows, of which a role has at most one per champion and patch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.functions.patches import release_order
 from draftlens.functions.rounding import round_exact
-from draftlens.operators import stats
 from draftlens.settings import DEFAULTS, Settings
 
 # Decimal places of the ratios in published reports.
 _REPORT_PLACES = {"win_rate": 3, "pick_rate": 3, "avg_kda": 2}
+_PUBLIC_NAMES = {"champion_name": "champion", "games_played": "games"}
 
 
 def eligible(
-    champion_stats: DataFrame, patch: str | DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS
+    champion_stats: DataFrame, patch: str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The statistics of one patch that have a known role and enough games to be listed.
 
-    `patch` is a patch's name, or a frame with the `patch` of each group of `by`, such as `stats.overview` gives.
+    Unless `patch` names one, it is the newest of each group of `by`. That is chosen before the minimum of games
+    applies, so a patch's first matches empty the lists rather than leave the old ones standing.
     """
-    listed = champion_stats.where(
-        F.col("team_position").isin(*settings.roles) & (F.col("games_played") >= settings.min_games)
-    )
-    if isinstance(patch, str):
-        return listed.where(F.col("patch") == patch)
-    return listed.join(patch, [*by, "patch"], "left_semi")
+    newest = F.max(release_order(F.col("patch"))).over(Window.partitionBy(*by))["patch"]
+    marked = champion_stats.withColumn("_listed_patch", newest if patch is None else F.lit(patch))
+    listed = F.col("team_position").isin(*settings.roles) & (F.col("games_played") >= settings.min_games)
+    return marked.where("patch = _listed_patch").where(listed).drop("_listed_patch")
 
 
 def rank_by_win_rate(champion_stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +34,14 @@ def rank_by_win_rate(champion_stats: DataFrame, by: Sequence[str] = ()) -> DataF
     return champion_stats.withColumn("rank", F.row_number().over(order))
 
 
-def current_leaderboard(counted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every eligible champion of the current patch, ranked. Reads the tally twice, so pass a stored one."""
-    return rank_by_win_rate(eligible(stats.champion_stats(counted), stats.overview(counted), settings=settings))
+def leaderboard(
+    champion_stats: DataFrame, patch: str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every `eligible` champion with its rank in its role."""
+    return rank_by_win_rate(eligible(champion_stats, patch, by, settings), by)
 
 
 def as_records(champion_stats: DataFrame) -> DataFrame:
     """Round the ratios and give the columns their public names. Other columns pass through."""
     rounded = {name: round_exact(F.col(name), places) for name, places in _REPORT_PLACES.items()}
-    return champion_stats.withColumns(rounded).withColumnsRenamed({"champion_name": "champion", "games_played": "games"})
+    return champion_stats.withColumns(rounded).withColumnsRenamed(_PUBLIC_NAMES)

@@ -24,7 +24,13 @@ _SUMMARY_FIELDS = {
     "total_champions_tracked": "bigint",
     "last_updated": "string",
 }
-_TOP_FIELDS = {"win_rate": "double", "pick_rate": "double", "avg_kda": "double", "games": "bigint", "champion": "string"}
+_TOP_FIELDS = {
+    "win_rate": "double",
+    "pick_rate": "double",
+    "avg_kda": "double",
+    "games": "bigint",
+    "champion": "string",
+}
 _BY_ROLE_FIELDS = {"team_position": "string", "patch": "string", "wins": "bigint", **_TOP_FIELDS}
 
 CONTENT_COLUMNS = (
@@ -51,13 +57,11 @@ def render(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The `json` text of each `report`, for every group of `by` that `overview` has."""
-    leaderboard = ranking.rank_by_win_rate(ranking.eligible(champion_stats, overview, by, settings), by)
+    records = ranking.as_records(ranking.leaderboard(champion_stats, by=by, settings=settings))
     # The summary row also keeps a group alive that has no eligible champion; its lists are then all empty.
-    rows = ranking.as_records(leaderboard).unionByName(
-        render_summary(overview, run_time, by, settings), allowMissingColumns=True
-    )
+    rows = records.unionByName(render_summary(overview, run_time, by, settings), allowMissingColumns=True)
     texts = rows.groupBy(*by).agg(F.max("json").alias(SUMMARY), *(_list_text(report, settings) for report in LISTS))
-    return texts.unpivot(list(by), [SUMMARY, *LISTS], "report", "json")
+    return texts.where(F.isnotnull(SUMMARY)).unpivot(list(by), [SUMMARY, *LISTS], "report", "json")
 
 
 def render_summary(
@@ -66,13 +70,14 @@ def render_summary(
     """The text of the summary report; there is none without a current patch."""
     scope = {"region": settings.region, "tiers": list(settings.tiers), "last_updated": utc_stamp(run_time)}
     summaries = overview.where("patch IS NOT NULL").withColumns({name: F.lit(value) for name, value in scope.items()})
-    return summaries.selectExpr(*by, f"'{SUMMARY}' AS report", f"to_json(struct({', '.join(_SUMMARY_FIELDS)})) AS json")
+    return summaries.select(*by, F.lit(SUMMARY).alias("report"), F.to_json(F.struct(*_SUMMARY_FIELDS)).alias("json"))
 
 
-def render_lists(counted: DataFrame, reports: Sequence[str] = LISTS, settings: Settings = DEFAULTS) -> DataFrame:
-    """The text of the list reports of a stored tally."""
-    records = ranking.as_records(ranking.current_leaderboard(counted, settings))
-    return records.agg(*(_list_text(report, settings) for report in reports)).unpivot([], list(reports), "report", "json")
+def render_lists(champion_stats: DataFrame, reports: Sequence[str] = LISTS, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `json` text of each of the list `reports`."""
+    records = ranking.as_records(ranking.leaderboard(champion_stats, settings=settings))
+    texts = records.agg(*(_list_text(report, settings) for report in reports))
+    return texts.unpivot([], list(reports), "report", "json")
 
 
 def list_records(texts: DataFrame) -> DataFrame:
@@ -113,11 +118,15 @@ def contents(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _list_text(report: str, settings: Settings) -> Column:
     """Aggregate ranked records, at most one per champion and role, into an object from every role to its list."""
-    fields, listed = (_TOP_FIELDS, f"rank <= {settings.top_n}") if report == TOP_CHAMPIONS else (_BY_ROLE_FIELDS, "true")
-    entry = F.expr(f"CASE WHEN {listed} THEN struct(rank, struct({', '.join(fields)}) AS record) END")
-    position = F.col("team_position")
-    lists = (F.sort_array(F.collect_list(F.when(position == role, entry)))["record"].alias(role) for role in settings.roles)
-    return F.to_json(F.struct(*lists)).alias(report)
+    fields = _TOP_FIELDS if report == TOP_CHAMPIONS else _BY_ROLE_FIELDS
+    entry = F.expr(f"struct(rank, struct({', '.join(fields)}) AS record)")
+    if report == TOP_CHAMPIONS:
+        entry = F.when(F.col("rank") <= settings.top_n, entry)
+
+    def ordered_records(role: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("team_position") == role, entry)))["record"].alias(role)
+
+    return F.to_json(F.struct(*map(ordered_records, settings.roles))).alias(report)
 
 
 def _declare(fields: dict[str, str]) -> str:

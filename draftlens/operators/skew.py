@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-HOT_ROWS = 100_000
+HOT_ROWS = 50_000
 # Rows up to which a lookup table is sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# Any key beyond the hottest 512 holds less than 0.2% of the rows; adaptive execution is left to deal with those.
 _MAX_HOT_KEYS = 512
-_MAX_SALTS = 2_048
+_MAX_SALTS = 4_096
+_SALTS_PER_HOT_ROWS = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -32,23 +34,24 @@ class HotKeys:
         This scans `rows`, so pass a stored frame, and keep the result for joins with any part of it.
         """
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
-        sizes = rows.sample(fraction, seed=1).groupBy(F.xxhash64(*columns).alias("key")).count()
-        hot = sizes.where(F.col("count") > HOT_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        keys = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=1)
+        sizes = keys.groupBy("key").agg((F.count("*") / fraction).alias("rows"))
+        hot = sizes.where(F.col("rows") > HOT_ROWS).orderBy(F.desc("rows")).take(_MAX_HOT_KEYS)
         if not hot:
             return cls(tuple(columns))
-        salts = min(_MAX_SALTS, 4 * math.ceil(hot[0]["count"] / (HOT_ROWS * fraction)))
+        salts = min(_MAX_SALTS, math.ceil(_SALTS_PER_HOT_ROWS * hot[0]["rows"] / HOT_ROWS))
         return cls(tuple(columns), tuple(row["key"] for row in hot), salts)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to `lookup` on the key; `how` is inner, left, left_semi or left_anti.
 
-        Only hot keys are salted, so only their lookup rows are copied. The salt is a hash of the row and not a random
-        number, which keeps a retried task consistent with the first attempt.
+        Only hot keys are salted, so only their lookup rows are copied. The salt is not random, which keeps a retried
+        task consistent with its first attempt: it is a hash of the row and, to part identical rows, of its partition.
         """
         if not self.hashes:
             return rows.join(lookup, list(self.columns), how)
         salts = F.when(F.xxhash64(*self.columns).isin(*self.hashes), self.salts).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [*self.columns, "_salt"], how).drop("_salt")
 
@@ -58,6 +61,10 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, columns: Sequence[str], ho
     return HotKeys.find(rows, columns).join(rows, lookup, how)
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table of `row_count` rows for broadcast if it is small; a larger one is joined by shuffling."""
+def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows; a larger one is joined by shuffling.
+
+    Without `row_count` the rows are counted, so pass a stored frame.
+    """
+    row_count = lookup.count() if row_count is None else row_count
     return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup

@@ -6,6 +6,7 @@ roster and the patches, not on how many matches were played.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ STATS_SCHEMA = (
     "champion_name string, team_position string, patch string, games_played bigint, wins bigint, "
     "win_rate double, pick_rate double, avg_kda double"
 )
-TALLY_SCHEMA = (
+TOTALS_SCHEMA = (
     "champion_name string, team_position string, patch string, games_played bigint, wins bigint, "
-    "total_kills bigint, total_deaths bigint, total_assists bigint, matches bigint"
+    "total_kills bigint, total_deaths bigint, total_assists bigint"
 )
+TALLY_SCHEMA = f"{TOTALS_SCHEMA}, matches bigint"
 
 
 def totals() -> list[Column]:
@@ -56,16 +58,15 @@ def tally(rows: DataFrame, by: Sequence[str] = (), period: str = "patch", overal
     return cells.groupBy(*by, *PICK, period).agg(*sums(*TOTALS), F.count("match_id").alias("matches"))
 
 
-def add_tallies(first: DataFrame, *others: DataFrame) -> DataFrame:
+def add_tallies(*tallies: DataFrame) -> DataFrame:
     """The tally of several tallies that share no match. Groups left without games disappear."""
-    for other in others:
-        first = first.unionByName(other)
-    return first.groupBy(*STATS_KEY).agg(*sums(*TOTALS, "matches")).where("games_played != 0")
+    together = reduce(DataFrame.unionByName, tallies)
+    return together.groupBy(*STATS_KEY).agg(*sums(*TOTALS, "matches")).where("games_played != 0")
 
 
-def negate(counted: DataFrame) -> DataFrame:
-    """The tally that, when added, takes `counted` out again."""
-    return counted.withColumns({name: -F.col(name) for name in (*TOTALS, "matches")})
+def scale(counted: DataFrame, factor: str) -> DataFrame:
+    """Multiply a tally by its column `factor`. Adding a tally scaled by -1 takes it out again."""
+    return counted.withColumns({name: F.col(name) * F.col(factor) for name in (*TOTALS, "matches")}).drop(factor)
 
 
 def attach_matches(counted: DataFrame, by: Sequence[str] = (), period: str = "patch") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import in_utc
-from draftlens.functions.json_values import ENVELOPE_OPTIONS
+from draftlens.functions.json_values import ENVELOPE_OPTIONS, once, read_exactly
 from draftlens.operators import facts, stats
 from draftlens.settings import DEFAULTS, Settings
 
@@ -95,12 +95,26 @@ def latest_loads(raw_matches: DataFrame) -> DataFrame:
     return facts.first_of_each(raw_matches, ["match_id"], F.desc("loaded_at"), F.desc("info"))
 
 
-def pending_loads(matches: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
-    """The raw rows to upsert: each parsed match that `stored` lacks, or that landed again since it was loaded.
+def pending_loads(files: DataFrame, matches: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
+    """The raw rows to upsert: each match that `stored` lacks, or that landed again since it was loaded.
 
-    `matches` needs `match_id`, `landed_at`, `file_path` and the text of its `info` object.
+    `matches` gives the `match_id` of each sound one of the `files`. The choice is made on those narrow rows, and only
+    the chosen files have their `info` object cut out.
     """
-    copies = facts.latest_copies(matches.select("match_id", "landed_at", "file_path", "info"))
+    copies = facts.latest_copies(matches.select("match_id", "landed_at", "file_path"))
     compared = copies.join(stored.select("match_id", "loaded_at"), "match_id", "left")
     pending = compared.where("loaded_at IS NULL OR landed_at > loaded_at")
-    return pending.select("match_id", "info", F.lit(in_utc(run_time)).alias("loaded_at"))
+    return files.join(pending, ["file_path", "landed_at"]).select(
+        "match_id", F.get_json_object("payload", "$.info").alias("info"), F.lit(in_utc(run_time)).alias("loaded_at")
+    )
+
+
+def describe_loads(raw_matches: DataFrame) -> DataFrame:
+    """Each raw row's `game_version` and `participant_count` in place of its text; null where that has none."""
+    outline = read_exactly(F.col("info"), "struct<gameVersion string, participants string>")
+    return raw_matches.withColumn("outline", once(outline)).selectExpr(
+        "match_id",
+        "loaded_at",
+        "outline.gameVersion AS game_version",
+        "json_array_length(outline.participants) AS participant_count",
+    )

@@ -26,7 +26,7 @@ def ingest_task(feeds: Feeds, workspace: Workspace, run_time: datetime, settings
 def transform_task(
     workspace: Workspace, run_time: datetime, archive: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> dict:
-    """Validate the raw store and `archive`, then stage their statistics. Returns counts, current patch and match total."""
+    """Validate the raw store and `archive`, stage their statistics, and return their counts and current patch."""
     transformed = refresh.transform(workspace.all_documents(archive), workspace.quarantine, settings=settings)
     counts = transformed.require_passing()
     staged_stats, handoff = _staging_tables(workspace, run_time)
@@ -48,4 +48,5 @@ def output_task(workspace: Workspace, run_time: datetime, settings: Settings = D
 
 def _staging_tables(workspace: Workspace, run_time: datetime) -> tuple[SnapshotTable, SnapshotTable]:
     folder = workspace.root / f"staging/{clock.run_date(run_time)}"
-    return SnapshotTable(folder / "champion_stats", STATS_SCHEMA), SnapshotTable(folder / "handoff", refresh.VERDICT_SCHEMA)
+    staged_stats = SnapshotTable(folder / "champion_stats", STATS_SCHEMA)
+    return staged_stats, SnapshotTable(folder / "handoff", refresh.VERDICT_SCHEMA)

@@ -42,15 +42,16 @@ def select(
 ) -> Selection:
     """Work out a run's players and candidate matches without changing any state."""
     entries = ladder.assemble(feeds.ladder_pages, settings)
-    identities = materialize(ladder.resolve_identities(entries, cache, feeds.player_directory))
+    identities = materialize(ladder.resolve_identities(entries, cache, feeds.player_directory, settings))
     recent = history.recent_matches(feeds.match_history, ladder.tracked_players(identities), run_time, settings)
-    return Selection(entries, identities, materialize(history.mark_processed(history.distinct_matches(recent), ledger)))
+    candidates = materialize(history.mark_processed(history.distinct_matches(recent), ledger))
+    return Selection(entries, identities, candidates)
 
 
 def land(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:
     """First half of a run: cache the looked-up ids and store a payload for each new match that has one."""
     recover(workspace, clock.run_date(run_time))
-    selection = select(feeds, workspace.identity_cache.read(), workspace.ledger.read(), run_time, settings)
+    selection = select(feeds, workspace.identity_cache.resolved(), workspace.ledger.read(), run_time, settings)
     workspace.identity_cache.add_looked_up(ladder.looked_up_pairs(selection.identities), run_time)
     wanted = selection.candidates.where("NOT processed")
     payloads = history.first_payloads(feeds.match_documents).join(wanted, "match_id", "left_semi")

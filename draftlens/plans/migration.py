@@ -1,6 +1,9 @@
 """Bringing a stand-alone collector's JSON state and its many small match files into a workspace."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from draftlens.plans.workspace import Workspace
 from draftlens.sources import match_files, state_files
@@ -23,7 +26,7 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
     `conflict` whether all these together offer more than one puuid.
     """
     parsed = state_files.parse_caches(files)
-    workspace.unreadable_state("identity_cache").write(state_files.unreadable(parsed))
+    workspace.unreadable_state(state_files.CACHE).write(state_files.unreadable(parsed))
     offers = state_files.offered_pairs(parsed)
     earlier = workspace.identity_cache.read()
     workspace.identity_cache.add_imported(offers.selectExpr("summoner_id", "least_puuid AS puuid"))
@@ -39,20 +42,22 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
 def import_ledgers(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Merge JSON ledger files into the stored ledger, and return it with each id's `origin` and number of `files`."""
     parsed = state_files.parse_ledgers(files)
-    workspace.unreadable_state("processed_ledger").write(state_files.unreadable(parsed))
+    workspace.unreadable_state(state_files.LEDGER).write(state_files.unreadable(parsed))
     offers = state_files.offered_ids(parsed)
     earlier = workspace.ledger.read()
     workspace.ledger.add(offers)
     return _with_origin(workspace.ledger.read(), earlier, offers, "match_id")
 
 
-def compact_files(root: Location, table: Location) -> DataFrame:
-    """Copy the non-empty files of all dated run folders, byte for byte, into a table partitioned by run folder.
+def compact_files(root: Location, table: Location, run_folders: Sequence[str] | None = None) -> DataFrame:
+    """Copy the non-empty files of run folders, byte for byte, into a table partitioned by run folder, and return it.
 
-    Files that the table holds already are skipped, and the source is left as it is. Returns the table.
+    Files that the table holds already are skipped, and the source is left as it is. Without `run_folders` all dated
+    ones are taken; name a few at a time for a store whose file listing is too large for one job.
     """
-    files = match_files.read_folders(root, match_files.dated_folders(root)).where("payload != ''")
-    fresh = files.join(read_parquet(table, match_files.SCHEMA), "file_path", "left_anti")
+    run_folders = match_files.dated_folders(root) if run_folders is None else list(run_folders)
+    stored = read_parquet(table, match_files.SCHEMA).where(F.col("run_folder").isin(run_folders))
+    fresh = match_files.read_folders(root, run_folders).join(stored, "file_path", "left_anti")
     # Rebalancing gives a small run one file and splits a large run over as many tasks as it needs.
     fresh.hint("rebalance", "run_folder").write.mode("append").partitionBy("run_folder").parquet(table.path)
     return read_parquet(table, match_files.SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import clock
 from draftlens.operators import documents, ladder, metrics, reports
+from draftlens.operators.warehouse import describe_loads
 from draftlens.plans import daily, ingest, migration, refresh, season, warehouse, weekly
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULT_RUN_TIME
@@ -92,7 +93,7 @@ def update_identity_cache(spark: SparkSession, data_dir: str, run_time: datetime
     cache = Workspace.scratch(spark).identity_cache
     cache.add_imported(read_table(spark, data_dir, "identity_cache"))
     entries = ladder.assemble(read_table(spark, data_dir, "ladder_pages"))
-    identities = ladder.resolve_identities(entries, cache.read(), read_table(spark, data_dir, "player_directory"))
+    identities = ladder.resolve_identities(entries, cache.resolved(), read_table(spark, data_dir, "player_directory"))
     cache.add_looked_up(ladder.looked_up_pairs(identities), run_time)
     return cache.read().selectExpr("summoner_id", "puuid", "added_at IS NOT NULL AS added")
 
@@ -122,14 +123,14 @@ def import_processed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the collectors' JSON ledger files were merged into it; it is also exported back to JSON."""
     workspace = migration.seed_state(Workspace.scratch(spark), ledger=read_table(spark, data_dir, "processed_ledger"))
     merged = migration.import_ledgers(read_table(spark, data_dir, "state_files"), workspace)
-    state_files.export_ledger(workspace.ledger.read(), workspace.root / "exports/processed_ledger")
+    state_files.export_ledger(workspace.ledger.read(), workspace.root / "exports")
     return merged
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match files that can't be read, each with its reason, after they were written to the quarantine."""
     quarantine = Workspace.scratch(spark).quarantine
-    quarantine.write(refresh.malformed(documents.parse_documents(read_for_parsing(spark, data_dir))))
+    quarantine.write(documents.malformed(documents.parse_documents(read_for_parsing(spark, data_dir))))
     return quarantine.read().drop("payload")
 
 
@@ -191,7 +192,7 @@ def upsert_champion_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant fact table, rebuilt from all match files."""
-    return warehouse.build_facts(read_for_parsing(spark, data_dir), Workspace.scratch(spark))
+    return warehouse.build_facts(read_for_parsing(spark, data_dir), Workspace.scratch(spark)).drop("first_seat")
 
 
 def scan_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +219,8 @@ def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"""
         SELECT patch, staged_games, coalesce(mart_games, 0) AS mart_games
         FROM (SELECT patch, count(*) AS staged_games FROM {warehouse.STAGING_VIEW} GROUP BY patch)
-        LEFT JOIN (SELECT patch, sum(games_played) AS mart_games FROM {warehouse.MART_TABLE} GROUP BY patch) USING (patch)
+        LEFT JOIN (SELECT patch, sum(games_played) AS mart_games FROM {warehouse.MART_TABLE} GROUP BY patch)
+            USING (patch)
     """)
 
 
@@ -227,11 +229,7 @@ def load_raw_match_table(spark: SparkSession, data_dir: str, run_time: datetime
     workspace = Workspace.scratch(spark)
     warehouse.adopt_raw_table(read_table(spark, data_dir, "raw_matches"), workspace)
     actions = warehouse.load_raw_table(read_for_parsing(spark, data_dir), workspace, run_time)
-    stored = workspace.raw_table.read().selectExpr(
-        "match_id", "loaded_at", "json_tuple(info, 'gameVersion', 'participants') AS (game_version, participants)"
-    )
-    described = stored.withColumn("participant_count", F.json_array_length("participants"))
-    return described.join(actions, "match_id", "left").selectExpr(
+    return describe_loads(workspace.raw_table.read()).join(actions, "match_id", "left").selectExpr(
         "match_id", "coalesce(action, 'kept') AS action", "loaded_at", "game_version", "participant_count"
     )
 
@@ -241,7 +239,10 @@ def _seeded_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return migration.seed_state(Workspace.scratch(spark), cache, ledger)
 
 
-def _preview(spark: SparkSession, data_dir: str, feeds: Feeds, run_time: datetime) -> tuple[ingest.Selection, DataFrame]:
+def _preview(
+    spark: SparkSession, data_dir: str, feeds: Feeds, run_time: datetime
+) -> tuple[ingest.Selection, DataFrame]:
+    """A run's selection and the status that each candidate would get, without landing anything."""
     cache, ledger = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "processed_ledger")
     selection = ingest.select(feeds, cache, ledger, run_time)
     available = feeds.match_documents.where("payload IS NOT NULL").select("match_id").distinct()

@@ -1,7 +1,6 @@
 """From raw match documents to the three published reports, behind a data-quality gate."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators import documents, reports, stats
+from draftlens.plans.screening import screening
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources import match_files, report_files
@@ -59,45 +59,26 @@ class Refreshed:
     files: list[Location]
 
 
-@contextmanager
-def screening(
-    files: DataFrame, quarantine: SnapshotTable, details: Sequence[str] = (), version: int | None = None
-) -> Iterator[DataFrame]:
-    """Parse documents once, write the malformed ones to `quarantine`, and yield all of them parsed.
-
-    Within the block the parsed fields are cached, without the text of sound documents. The cache keeps its lineage, so
-    what a lost executor held is parsed again.
-    """
-    parsed = documents.parse_documents(files, details)
-    parsed = parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))).persist()
-    try:
-        quarantine.write(malformed(parsed), version)
-        yield parsed.drop("payload")
-    finally:
-        parsed.unpersist()
-
-
-def malformed(parsed: DataFrame) -> DataFrame:
-    """The quarantine rows of parsed documents."""
-    return parsed.where("reason IS NOT NULL").select("file_path", "run_folder", "reason", "payload")
-
-
 def transform(
     files: DataFrame, quarantine: SnapshotTable, by: Sequence[str] = (), settings: Settings = DEFAULTS
 ) -> Transformed:
     """Screen and aggregate documents. Each group of `by` is a batch of its own; without `by` all are one batch."""
-    with screening(files, quarantine) as parsed:
+    with screening(documents.parse_documents(files), quarantine) as parsed:
         rows = documents.keep_valid(documents.flatten(parsed.where("reason IS NULL")), settings)
         counted = materialize(stats.tally(rows, by, overall=True))
+        # A batch's tally has one row per pick and patch. Once it is together, no step to its reports needs a shuffle.
+        counted = counted.repartition(*by) if by else counted.coalesce(1)
         gate = documents.malformed_share(parsed, by, settings)
-        findings = gate.unionByName(stats.overview(counted, by), allowMissingColumns=True)
-        merged = findings.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in (*_VERDICT_COUNTS, "passed")))
-        verdicts = materialize(merged.selectExpr(*by, *_VERDICT_COUNTS, _FAILURE))
+        verdicts = materialize(_verdicts(gate, stats.overview(counted, by), by))
     return Transformed(stats.champion_stats(counted, by), verdicts)
 
 
 def publish(
-    transformed: Transformed, folder: Location, run_time: datetime, by: Sequence[str] = (), settings: Settings = DEFAULTS
+    transformed: Transformed,
+    folder: Location,
+    run_time: datetime,
+    by: Sequence[str] = (),
+    settings: Settings = DEFAULTS,
 ) -> list[Location]:
     """Replace the three reports of every batch that passed, and return the files."""
     passing = transformed.verdicts.where("failure IS NULL")
@@ -113,7 +94,9 @@ def run(files: DataFrame, workspace: Workspace, run_time: datetime, settings: Se
     return Refreshed({"transform": counts, "output": {"reports": len(published)}}, published)
 
 
-def replay_latest_folder(root: Location, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Refreshed:
+def replay_latest_folder(
+    root: Location, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS
+) -> Refreshed:
     """Republish the reports from the newest dated folder of a collector's files. No state and no file is changed."""
     return run(match_files.read_latest_folder(root), workspace, run_time, settings)
 
@@ -126,11 +109,13 @@ def publish_ungated(
     if report == reports.SUMMARY:
         texts = reports.render_summary(stats.overview(stats.tally(rows, overall=True)), run_time, settings=settings)
     else:
-        texts = reports.render_lists(materialize(stats.tally(rows)), [report], settings)
+        texts = reports.render_lists(stats.champion_stats(stats.tally(rows)), [report], settings)
     return report_files.publish(texts, folder)
 
 
-def backfill(files: DataFrame, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> list[Location]:
+def backfill(
+    files: DataFrame, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS
+) -> list[Location]:
     """Rebuild the reports of every dated run folder from that folder alone, all folders in one pass.
 
     A run that fails validation publishes nothing and is listed in `workspace.failed_runs`; the others go on.
@@ -139,3 +124,10 @@ def backfill(files: DataFrame, workspace: Workspace, run_time: datetime, setting
     transformed = transform(files.where(match_files.is_dated()), workspace.quarantine, by, settings)
     workspace.failed_runs.write(transformed.verdicts.where("failure IS NOT NULL").select(*by, "failure"))
     return publish(transformed, workspace.past_reports, run_time, by, settings)
+
+
+def _verdicts(gate: DataFrame, overview: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge each batch's gate row with its overview, which a batch without valid rows lacks, and judge the batch."""
+    findings = gate.unionByName(overview, allowMissingColumns=True)
+    merged = findings.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in (*_VERDICT_COUNTS, "passed")))
+    return merged.selectExpr(*by, *_VERDICT_COUNTS, _FAILURE)

@@ -9,14 +9,12 @@ from draftlens.sources import match_files
 from draftlens.sources.storage import materialize
 from draftlens.sources.versioned import LogTable, SnapshotTable
 
-_TOTALS_SCHEMA = ", ".join([*(f"{name} string" for name in stats.STATS_KEY), *(f"{name} bigint" for name in stats.TOTALS)])
-
 
 class SeasonTotals:
     """The stored totals, together with the ids of the matches that they count."""
 
     def __init__(self, workspace: Workspace, settings: Settings = DEFAULTS):
-        self._totals = SnapshotTable(workspace.root / "season/totals", _TOTALS_SCHEMA)
+        self._totals = SnapshotTable(workspace.root / "season/totals", stats.TOTALS_SCHEMA)
         self._counted = LogTable(workspace.root / "season/counted_matches", "match_id string")
         self._settings = settings
 

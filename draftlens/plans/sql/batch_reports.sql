@@ -2,7 +2,11 @@
 WITH parsed AS ${parsed_documents},
 valid AS (
     SELECT *
-    FROM (SELECT batch, match_id, patch, game_duration, unnest(participants, recursive := true) FROM parsed WHERE reason IS NULL)
+    FROM (
+        SELECT batch, match_id, patch, game_duration, unnest(participants, recursive := true)
+        FROM parsed
+        WHERE reason IS NULL
+    )
     WHERE game_duration >= 900 AND team_position <> ''
 ),
 current AS (

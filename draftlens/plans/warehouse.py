@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from draftlens.operators import documents, facts, warehouse
-from draftlens.plans.refresh import screening
+from draftlens.plans.screening import screening
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources.storage import read_parquet
@@ -27,8 +26,9 @@ def load_raw_table(files: DataFrame, workspace: Workspace, run_time: datetime) -
     """
     table = workspace.raw_table
     stored = table.read()
-    with screening(files.withColumn("info", F.get_json_object("payload", "$.info")), workspace.quarantine) as parsed:
-        written = table.write(warehouse.pending_loads(parsed.where("reason IS NULL"), stored, run_time))
+    identified = documents.parse_documents(files).select(*files.columns, "match_id", "reason")
+    with screening(identified, workspace.quarantine) as parsed:
+        written = table.write(warehouse.pending_loads(files, parsed.where("reason IS NULL"), stored, run_time))
     known = stored.selectExpr("match_id", "'updated' AS action")
     return read_parquet(written, "match_id string").join(known, "match_id", "left").fillna("inserted", "action")
 
@@ -57,6 +57,6 @@ def build_models(workspace: Workspace, source: str = RAW_TABLE, settings: Settin
 
 def build_facts(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the participant fact table from match files, and return it."""
-    with screening(files, workspace.quarantine, documents.DETAILS) as parsed:
+    with screening(documents.parse_documents(files, documents.DETAILS), workspace.quarantine) as parsed:
         workspace.facts.write(facts.fact_rows(parsed.where("reason IS NULL"), settings))
     return workspace.facts.read()

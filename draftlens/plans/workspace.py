@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.operators.documents import MALFORMED_SCHEMA
 from draftlens.operators.facts import FACTS_SCHEMA
 from draftlens.operators.warehouse import MART_SCHEMA
 from draftlens.sources.state import IdentityCache, Ledger, RawStore
@@ -11,8 +12,6 @@ from draftlens.sources.storage import Location, scratch_folder
 from draftlens.sources.tables import SCHEMAS, spread
 from draftlens.sources.versioned import SnapshotTable, UpsertTable
 
-QUARANTINE_SCHEMA = "file_path string, run_folder string, reason string, payload string"
-
 
 class Workspace:
     """Names every stored table under one root. A table that was never written reads as empty."""
@@ -23,7 +22,7 @@ class Workspace:
         self.raw_store = RawStore(self.root / "raw")
         self.identity_cache = IdentityCache(self.root / "state/identity_cache")
         self.ledger = Ledger(self.root / "state/processed_ledger")
-        self.quarantine = SnapshotTable(self.root / "quarantine/documents", QUARANTINE_SCHEMA)
+        self.quarantine = SnapshotTable(self.root / "quarantine/documents", MALFORMED_SCHEMA)
         self.facts = SnapshotTable(self.root / "warehouse/match_player_facts", FACTS_SCHEMA)
         self.raw_table = UpsertTable(self.root / "warehouse/raw_matches", SCHEMAS["raw_matches"], ["match_id"])
         self.mart = SnapshotTable(self.root / "warehouse/fct_champion_stats", MART_SCHEMA)

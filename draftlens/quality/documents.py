@@ -2,57 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import SECONDS_PER_DAY
-from draftlens.functions.json_values import read_exactly
 from draftlens.functions.rounding import floor_div
 from draftlens.operators.distributions import cumulative_counts
 from draftlens.settings import ROLES, TEAM_IDS
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
-    """Which fields, with which JSON types, the documents of each run folder carry, and where each first appears.
-
-    It covers the keys of `info` and of its participants in every document that has an `info` object, sound or not.
-    """
-    info = read_exactly(F.col("payload"), "struct<info map<string, variant>>")["info"]
-    objects = files.select("run_folder", F.explode(F.array(info)).alias("info")).where("info IS NOT NULL")
-    # Participants are nearly always alike, so their lists of fields are deduplicated whole before they are merged.
-    participant_fields = f"""
-        array_distinct(flatten(array_distinct(array_compact(transform(
-            try_cast(info['participants'] AS array<map<string, variant>>), player -> {_typed_keys("player")})))))"""
-    # A file's one entry without a level counts the file itself.
-    sightings = objects.selectExpr(
-        "run_folder",
-        f"""stack(3, 'info', array_distinct({_typed_keys("info")}), 'participant', {participant_fields},
-                  NULL, array(':')) AS (level, fields)""",
-    ).select("run_folder", "level", F.explode("fields").alias("typed_field"))
-    counts = sightings.groupBy("run_folder", "level", "typed_field").agg(F.count("*").alias("files"))
-    first_folder = F.min("run_folder").over(Window.partitionBy("level", "typed_field"))
-    return counts.select(
-        "run_folder",
-        "level",
-        F.expr("substr(typed_field, instr(typed_field, ':') + 1) AS field"),
-        F.substring_index("typed_field", ":", 1).alias("json_type"),
-        "files",
-        (F.col("files") / F.max("files").over(Window.partitionBy("run_folder"))).alias("share"),
-        (F.col("run_folder") == first_folder).alias("is_new"),
-    ).where("level IS NOT NULL")
-
-
-def _typed_keys(json_object: str) -> str:
-    """SQL for the keys of a map of variants, each as `<JSON type>:<key>`."""
-    return f"""
-        transform(map_entries({json_object}), entry -> concat(
-            CASE left(schema_of_variant(entry.value), 4)
-                WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-                WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
-                ELSE if(entry.value IS NULL, 'null', 'number')
-            END, ':', entry.key))"""
-
-
 def integrity_issues(matches: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """One row per sound file and broken assumption: two full teams with every role once, one winner, no repeats.
 
@@ -81,6 +39,24 @@ def _has_repeats(values: Column) -> Column:
     return F.size(F.array_distinct(values)) < F.size(values)
 
 
+def conflicting_copies(matches: DataFrame) -> DataFrame:
+    """The parsed matches whose stored copies disagree on something that the statistics use.
+
+    The reports count every copy and the fact table only the last, so these are the matches on which the two can tell
+    different stories. Copies are compared by a digest, which keeps the shuffle narrow.
+    """
+    score_lines = """transform(participants, p ->
+        struct(p.champion_name, coalesce(p.team_position, ''), p.win, p.kills, p.deaths, p.assists))"""
+    digest = F.xxhash64("patch", "game_duration", F.expr(score_lines))
+    copies = matches.groupBy("match_id").agg(
+        F.count("*").alias("files"),
+        F.count_distinct(digest).alias("versions"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    return copies.where("versions > 1")
+
+
 def landing_freshness(matches: DataFrame, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Per run folder, exact percentiles of the whole seconds from a match's end to its landing."""
     delay = floor_div(F.try_subtract(F.unix_millis("landed_at"), "game_end_ms"), 1000)

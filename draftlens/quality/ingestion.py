@@ -1,11 +1,18 @@
-"""Audits of ingestion: does the ledger agree with the store, and how much play does a run capture?"""
+"""Audits of ingestion: does the ledger agree with the store, how much play does a run capture, and at what cost?"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators import history
+from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources.storage import materialize
 
+# What the game's services allow one access key, as (requests, seconds). Both limits apply at once.
+RATE_LIMITS = ((20, 1), (100, 120))
+
 _LEDGER_ISSUES = {
     "not_in_ledger": "files > 0 AND NOT in_ledger",
     "no_file": "files = 0",
@@ -56,3 +63,30 @@ def cap_coverage(recent: DataFrame, players: DataFrame, ledger: DataFrame, max_c
         "players_capped",
         F.try_divide(F.sum("matches").over(up_to_cap), F.sum("matches").over(all_caps)).alias("coverage"),
     ).where(F.col("cap").between(1, max_cap))
+
+
+def request_budget(
+    entries: DataFrame,
+    identities: DataFrame,
+    candidates: DataFrame,
+    rate_limits: Sequence[tuple[int, int]] = RATE_LIMITS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Per kind of `request`, how many the collectors have to make for a run, and the `minutes` that one key needs.
+
+    `avoided` counts the requests that the cache, the ledger and the removal of repeats save.
+    """
+    # Each tier takes one request for every full page, and one more for the page that ends it.
+    full_pages = entries.groupBy("request_tier").agg(F.expr(f"count(*) DIV {settings.page_size} AS pages"))
+    new_ids = "count_if(NOT processed)"
+    counts = (
+        full_pages.selectExpr("'ladder_page'", f"coalesce(sum(pages), 0) + {len(settings.tiers)}", "0L"),
+        identities.selectExpr(
+            "'identity_lookup'", "count_if(origin IN ('lookup', 'unresolved'))", "count_if(origin = 'cache')"
+        ),
+        identities.selectExpr("'player_history'", "count(DISTINCT puuid)", "count(puuid) - count(DISTINCT puuid)"),
+        candidates.selectExpr("'match_document'", new_ids, f"coalesce(sum(listed_by), 0) - {new_ids}"),
+    )
+    seconds_per_request = max(seconds / requests for requests, seconds in rate_limits)
+    budget = reduce(DataFrame.union, counts).toDF("request", "needed", "avoided")
+    return budget.withColumn("minutes", F.col("needed") * seconds_per_request / 60)

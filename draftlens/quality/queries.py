@@ -9,16 +9,17 @@ from draftlens.operators import queries as steps
 from draftlens.operators.documents import parse_documents, sound_matches
 from draftlens.operators.inputs import read_identities
 from draftlens.operators.warehouse import mart, stage
-from draftlens.quality import documents, ingestion, warehouse
+from draftlens.plans import ingest
+from draftlens.quality import documents, drift, ingestion, warehouse
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources.match_files import is_dated
-from draftlens.sources.storage import store_table
-from draftlens.sources.tables import read_for_parsing, read_table
+from draftlens.sources.storage import materialize
+from draftlens.sources.tables import Feeds, read_for_parsing, read_table
 
 
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types in each dated run's documents: what changed when the quality gate trips."""
-    return documents.schema_drift(read_for_parsing(spark, data_dir).where(is_dated()))
+    return drift.schema_drift(read_for_parsing(spark, data_dir).where(is_dated()))
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.integrity_issues(sound_matches(read_for_parsing(spark, data_dir), ["puuid", "team_id"]))
 
 
+def match_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that are stored several times with different results."""
+    return documents.conflicting_copies(sound_matches(read_for_parsing(spark, data_dir)))
+
+
 def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each run's matches took from their end to landing in the store."""
     return documents.landing_freshness(sound_matches(read_for_parsing(spark, data_dir)))
@@ -44,9 +50,16 @@ def history_cap_coverage(spark: SparkSession, data_dir: str, run_time: datetime
     return ingestion.cap_coverage(recent, players, read_table(spark, data_dir, "processed_ledger"))
 
 
+def fetch_request_budget(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The requests that a run needs from the game's services, and how long their rate limits make that take."""
+    cache, ledger = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "processed_ledger")
+    selection = ingest.select(Feeds.read(spark, data_dir), cache, ledger, run_time)
+    return ingestion.request_budget(selection.entries, selection.identities, selection.candidates)
+
+
 def warehouse_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null, uniqueness, accepted-value and range tests of the raw table, the staging model and the mart."""
-    staged = store_table(stage(read_for_parsing(spark, data_dir, "raw_matches")))
+    staged = materialize(stage(read_for_parsing(spark, data_dir, "raw_matches")))
     return warehouse.model_tests(read_table(spark, data_dir, "raw_matches"), staged, mart(staged))
 
 

@@ -11,27 +11,34 @@ _TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # A run has more generated classes than the default cache of 100 holds, and retries and micro-batches reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "draftlens", local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
+def build_session(app_name: str = "draftlens", local_cores: int | None = None) -> SparkSession:
     """Return a session for the cluster that `spark-submit` names, or a local one with `local_cores` threads."""
-    builder = SparkSession.builder.appName(app_name).config(map=_TUNING)
-    if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={
-                "spark.driver.memory": local_memory,
-                "spark.sql.shuffle.partitions": local_cores,
-                "spark.ui.enabled": "false",
-                "spark.ui.showConsoleProgress": "false",
-            }
-        )
-    return builder.getOrCreate()
+    return session_builder(local_cores).appName(app_name).getOrCreate()
+
+
+def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
+    """The builder behind `build_session`, for callers that add settings of their own."""
+    builder = SparkSession.builder.config(map=_TUNING)
+    if local_cores is None:
+        return builder
+    local = {
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": local_cores,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return builder.master(f"local[{local_cores}]").config(map=local)
 
 
 def runs_in_tasks(function: Callable) -> Callable:
-    """Mark a function that tasks call. Its code travels with them, so executors need not have this package installed."""
+    """Mark a function that tasks call. Its code travels with them, so executors don't need this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -5,18 +5,21 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.session import runs_in_tasks
 from draftlens.sources.storage import Location, empty_frame
+from draftlens.sources.tables import SCHEMAS
 
-SCHEMA = "file_path string, run_folder string, landed_at timestamp, payload string"
+SCHEMA = SCHEMAS["match_files"]
 
 # A run folder is dated if its whole name has this shape. It is valid both as a glob and as a regular expression.
 _DATED = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark reckons 4 MB for opening a file, so a split holds only some 30 documents: far too little work for a task.
+_SPLITS_PER_TASK = 64
 
 
 class NoRunFolderError(FileNotFoundError):
@@ -41,27 +44,20 @@ def latest_dated(files: DataFrame) -> str | None:
     return files.where(is_dated()).agg(F.max("run_folder")).first()[0]
 
 
-def read_folders(root: Location, run_folders: Sequence[str], include_empty: bool = False) -> DataFrame:
-    """One row per match file of the run folders, holding its whole text, whether that is one line or many.
-
-    Spark's readers pass over files of zero bytes. With `include_empty` those are taken from the scan's own file
-    listing, so that they can be counted as malformed.
-    """
+def read_folders(root: Location, run_folders: Sequence[str]) -> DataFrame:
+    """One row per non-empty match file of the run folders, with its whole text, whether that is one line or many."""
     spark = root.spark
-    folders = [folder.path for folder in (root / f"raw/{name}/matches" for name in run_folders) if folder.exists()]
+    folders = [folder.path for folder in (root / _matches_folder(name) for name in run_folders) if folder.exists()]
     if not folders:
         return empty_frame(spark, SCHEMA)
     scan = spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.json")
-    files = scan.select(
-        _relative_path("_metadata.file_path"),
+    tasks = max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return scan.coalesce(tasks).select(
+        F.substring_index("path", "/", -4).alias("file_path"),
+        F.expr("split_part(path, '/', -3) AS run_folder"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("payload"),
     )
-    if include_empty:
-        listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string").select(_relative_path("uri"))
-        empty = listed.where(F.col("file_path").endswith(".json")).join(files, "file_path", "left_anti")
-        files = files.unionByName(empty.withColumn("payload", F.lit("")), allowMissingColumns=True)
-    return files.selectExpr("file_path", "split_part(file_path, '/', 2) AS run_folder", "landed_at", "payload")
 
 
 def read_latest_folder(root: Location) -> DataFrame:
@@ -69,28 +65,51 @@ def read_latest_folder(root: Location) -> DataFrame:
     folders = dated_folders(root)
     if not folders:
         raise NoRunFolderError
-    return read_folders(root, folders[-1:], include_empty=True)
+    return read_folders(root, folders[-1:]).unionByName(_empty_files(root, folders[-1]), allowMissingColumns=True)
 
 
 def write_files(files: DataFrame, root: Location) -> None:
-    """Export a table of match files to the collectors' layout, from the executors. A null payload gives an empty file.
+    """Export a table of match files to the collectors' layout, from the executors.
 
-    `root` is a mounted path or a URI that Arrow knows (`file:`, `hdfs:`, `s3:`, `gs:`). A retried task writes the same
-    bytes to the same names.
+    A null payload gives an empty file. A retried task writes the same bytes to the same names.
     """
     contents = files.selectExpr("file_path", "CAST(coalesce(payload, '') AS BINARY) AS content")
-    writer = partial(_write_batches, root.path if ":" in root.path else posixpath.abspath(root.path))
+    writer = partial(_write_batches, root.arrow_uri)
     contents.mapInArrow(writer, "written int").write.format("noop").mode("append").save()
 
 
+def _matches_folder(run_folder: str) -> str:
+    return f"raw/{run_folder}/matches"
+
+
+def _empty_files(root: Location, run_folder: str) -> DataFrame:
+    """The files of zero bytes. Spark's readers pass over them, yet they have to count as malformed."""
+    folder = _matches_folder(run_folder)
+    lister = partial(_list_empty_files, (root / folder).arrow_uri)
+    names = root.spark.range(1, numPartitions=1).mapInArrow(lister, "name string")
+    return names.select(
+        F.concat(F.lit(f"{folder}/"), "name").alias("file_path"),
+        F.lit(run_folder).alias("run_folder"),
+        F.lit("").alias("payload"),
+    )
+
+
+@runs_in_tasks
+def _list_empty_files(folder_uri: str, _batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    listing = file_system.get_file_info(FileSelector(folder, allow_not_found=True))
+    names = [file.base_name for file in listing if file.size == 0 and file.extension == "json"]
+    yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
 @runs_in_tasks
-def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = FileSystem.from_uri(target)
+def _write_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
     created = set()
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist(), strict=True):
-            path = posixpath.normpath(f"{base}/{file_path}")
-            if not path.startswith(f"{base}/"):
+            path = posixpath.normpath(f"{root}/{file_path}")
+            if not path.startswith(f"{root}/"):
                 raise ValueError(f"{file_path!r} lies outside the export folder")
             if (folder := posixpath.dirname(path)) not in created:
                 file_system.create_dir(folder)
@@ -98,8 +117,3 @@ def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             with file_system.open_output_stream(path, compression=None) as stream:
                 stream.write(content)
     return iter(())
-
-
-def _relative_path(uri: str) -> Column:
-    """`raw/<run folder>/matches/<name>` from a file's URI. Decoding would otherwise take a plus sign for a space."""
-    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -4), '+', '%2B')) AS file_path")

@@ -24,13 +24,17 @@ class IdentityCache:
         best = F.max(F.struct("puuid", "added_at"))
         return stored.groupBy("summoner_id").agg(best.alias("pair")).select("summoner_id", "pair.*")
 
+    def resolved(self) -> DataFrame:
+        """The stored pairs that have a real puuid. An id has one of these at most, so reading takes no shuffle."""
+        return read_parquet(self.location, self.SCHEMA).where("puuid != ''")
+
     def add_imported(self, pairs: DataFrame) -> None:
         """Add pairs from another cache, one per summoner id, unless the id is stored already."""
         self._append(pairs, read_parquet(self.location, self.SCHEMA), None)
 
     def add_looked_up(self, pairs: DataFrame, run_time: datetime) -> None:
         """Add a run's lookups, one per summoner id. They supersede an empty stored puuid but never a real one."""
-        self._append(pairs, read_parquet(self.location, self.SCHEMA).where("puuid != ''"), clock.in_utc(run_time))
+        self._append(pairs, self.resolved(), clock.in_utc(run_time))
 
     def _append(self, pairs: DataFrame, settled: DataFrame, added_at: datetime | None) -> None:
         fresh = pairs.select("summoner_id", "puuid").join(settled, "summoner_id", "left_anti")
@@ -71,7 +75,8 @@ class RawStore:
         """The stored payloads of all dates, or of one date without listing the others."""
         if run_date is None:
             return read_parquet(self.location, self.SCHEMA)
-        return read_parquet(self.location / f"run_date={run_date}", self.SCHEMA).withColumn("run_date", F.lit(run_date))
+        stored = read_parquet(self.location / f"run_date={run_date}", self.SCHEMA)
+        return stored.withColumn("run_date", F.lit(run_date))
 
     def as_files(self, run_date: date | None = None) -> DataFrame:
         """The stored payloads in the shape of the `match_files` table, plus `stored_id`, ready to be parsed."""

@@ -7,22 +7,39 @@ object keyed by them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.json_values import read_exactly
-from draftlens.sources.storage import Location
+from draftlens.functions.json_values import once, read_exactly
+from draftlens.sources.storage import Location, empty_frame
+from draftlens.sources.tables import SCHEMAS
 
-IDS_PER_FILE = 100_000
+CACHE, LEDGER = "identity_cache", "processed_ledger"
+ENTRIES_PER_FILE = 100_000
+
+# Where a collector keeps each kind of state, below its root folder and without the extension.
+_STEMS = {CACHE: "cache/puuids", LEDGER: "cache/processed_matches"}
+
+
+def read_folder(root: Location) -> DataFrame:
+    """The state files under a collector's root, or those that were exported there, as a `state_files` table."""
+    files = empty_frame(root.spark, SCHEMAS["state_files"])
+    for kind, stem in _STEMS.items():
+        paths = [location.path for location in (root / f"{stem}.json", root / stem) if location.exists()]
+        if paths:
+            texts = root.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+            files = files.union(texts.select("_metadata.file_path", F.lit(kind), "value"))
+    return files
 
 
 def parse_caches(state_files: DataFrame) -> DataFrame:
     """The cache files with their `entries` as a map; null where the content is not one JSON object."""
-    return _parse(state_files, "identity_cache", read_exactly(F.col("content"), "map<string, string>"))
+    entries = read_exactly(F.col("content"), "map<string, string>")
+    return state_files.where(F.col("kind") == CACHE).withColumn("entries", once(entries))
 
 
 def parse_ledgers(state_files: DataFrame) -> DataFrame:
     """The ledger files with their `entries` as an array; null where the content is neither of the two forms."""
     content = F.col("content")
     ids = F.coalesce(read_exactly(content, "array<string>"), F.map_keys(read_exactly(content, "map<string, string>")))
-    return _parse(state_files, "processed_ledger", ids)
+    return state_files.where(F.col("kind") == LEDGER).withColumn("entries", once(ids))
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -50,14 +67,22 @@ def offered_ids(ledgers: DataFrame) -> DataFrame:
     return ids.where("match_id IS NOT NULL").groupBy("match_id").agg(F.count("*").alias("files"))
 
 
-def export_ledger(ledger: DataFrame, folder: Location, ids_per_file: int = IDS_PER_FILE) -> None:
-    """Write distinct match ids to a new folder as JSON arrays, ascending within a file and by the files' paths."""
-    position = F.monotonically_increasing_id()
-    chunk = F.format_string("%019d", position - position % ids_per_file)
-    chunks = ledger.orderBy("match_id").withColumn("chunk", chunk).groupBy("chunk")
-    arrays = chunks.agg(F.to_json(F.sort_array(F.collect_list("match_id"))).alias("json"))
-    arrays.write.partitionBy("chunk").text(folder.path)
+def export_ledger(ledger: DataFrame, root: Location, entries_per_file: int = ENTRIES_PER_FILE) -> Location:
+    """Write distinct match ids under `root` as JSON arrays, ascending within a file and by the files' paths."""
+    ids = F.sort_array(F.collect_list("match_id"))
+    return _export(ledger.orderBy("match_id"), ids, root / _STEMS[LEDGER], entries_per_file)
+
+
+def export_cache(cache: DataFrame, root: Location, entries_per_file: int = ENTRIES_PER_FILE) -> Location:
+    """Write pairs with distinct summoner ids under `root` as JSON objects, ordered like an exported ledger."""
+    pairs = F.map_from_entries(F.sort_array(F.collect_list(F.struct("summoner_id", "puuid"))))
+    return _export(cache.orderBy("summoner_id"), pairs, root / _STEMS[CACHE], entries_per_file)
 
 
-def _parse(state_files: DataFrame, kind: str, entries: Column) -> DataFrame:
-    return state_files.where(F.col("kind") == kind).select("*", F.explode(F.array(entries)).alias("entries"))
+def _export(ordered: DataFrame, content: Column, folder: Location, entries_per_file: int) -> Location:
+    """Cut ordered rows into runs of at most `entries_per_file`, and write each run's `content` to a new folder."""
+    position = F.col("position")
+    chunk = F.format_string("%019d", position - position % entries_per_file).alias("chunk")
+    chunks = ordered.withColumn("position", F.monotonically_increasing_id()).groupBy(chunk)
+    chunks.agg(F.to_json(content)).write.partitionBy("chunk").text(folder.path)
+    return folder

@@ -32,6 +32,12 @@ class Location:
         """The folder that holds this one."""
         return Location(self.spark, self.path.rpartition("/")[0] or ".")
 
+    @property
+    def arrow_uri(self) -> str:
+        """The path as Arrow's file systems name it, for the few tasks that open files themselves."""
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else uri.toString().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -50,6 +56,7 @@ class Location:
         """Rename this file or folder. A file at `target` is replaced whole, so readers never see part of one."""
         target.parent.create()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            # HDFS refuses to rename onto an existing file unless it is told to overwrite.
             rename = self._hadoop_class("Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
@@ -107,10 +114,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_table(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `materialize`, but as Parquet: for large results of which later steps read only some columns or parts."""
+def store_partitioned(frame: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, for a result of which each later step reads only the rows with one value of `column`."""
     folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.partitionBy(*partition_by).parquet(folder.path)
+    frame.write.partitionBy(column).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 

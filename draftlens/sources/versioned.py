@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from draftlens.sources.storage import Location, empty_frame
 
-FOLD_EVERY = 16
+FOLD_EVERY = 32
 
 
 class SnapshotTable:
@@ -55,8 +55,8 @@ class SnapshotTable:
 class LogTable(SnapshotTable):
     """A table whose versions hold only what they add, so that a write costs no more than its own rows.
 
-    Reading combines the versions with `merge`, which must accept its own output as input. To keep reads short, every
-    `fold_every`-th version holds the merged whole instead, and the versions before it are no longer read.
+    Reading combines the versions with `merge`, which must accept its own output as input. To keep reads short, all
+    that precedes every `fold_every`-th version is merged into a *fold*, which is then read in place of it.
     """
 
     def __init__(
@@ -67,27 +67,27 @@ class LogTable(SnapshotTable):
         fold_every: int = FOLD_EVERY,
     ):
         super().__init__(location, schema)
-        self.merge = merge
-        self.fold_every = fold_every
+        self._merge = merge
+        self._fold_every = fold_every
+        self._folds = SnapshotTable(location / "folds", schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The merged rows of all versions, or of those before version `before`."""
-        return self.merge(self._scan(self._since_last_fold(before)))
+        return self._merge(self._scan(self._parts(before)))
 
     def write(self, rows: DataFrame, version: int | None = None) -> Location:
-        """Add `rows` as the next version, or as `version`, and return its folder."""
+        """Add `rows` as the next version, or as `version`, and return the folder that holds just them."""
         version = self.next_version() if version is None else version
-        if version > 0 and version % self.fold_every == 0:
-            rows = self._fold(self.read(before=version), rows)
+        if version > 0 and version % self._fold_every == 0:
+            self._folds.write(self.read(before=version), version - 1)
         return super().write(rows, version)
 
-    def _fold(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return self.merge(stored.unionByName(rows))
-
-    def _since_last_fold(self, before: int | None) -> list[Location]:
-        versions = self.versions(before)
-        last_fold = max((number for number in versions if number % self.fold_every == 0), default=0)
-        return [folder for number, folder in versions.items() if number >= last_fold]
+    def _parts(self, before: int | None) -> list[Location]:
+        """The last fold and the versions after it."""
+        folds = self._folds.versions(before)
+        folded = max(folds, default=-1)
+        later = [folder for number, folder in self.versions(before).items() if number > folded]
+        return [folds[folded], *later] if folds else later
 
 
 class UpsertTable(LogTable):
@@ -95,18 +95,16 @@ class UpsertTable(LogTable):
 
     def __init__(self, location: Location, schema: str, keys: Sequence[str], fold_every: int = FOLD_EVERY):
         super().__init__(location, schema, fold_every=fold_every)
-        self.keys = list(keys)
+        self._keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest rows of each key, now or before version `before` was written."""
-        folders = self._since_last_fold(before)
-        base = self._scan(folders[:1])
-        if len(folders) < 2:
+        parts = self._parts(before)
+        base = self._scan(parts[:1])
+        if len(parts) < 2:
             return base
+        changes = self._scan(parts[1:])
         version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(version.desc()))
-        changes = self._scan(folders[1:]).withColumn("_age", age).where("_age = 1").drop("_age")
-        return self._fold(base, changes)
-
-    def _fold(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(rows, self.keys, "left_anti").select(*stored.columns).unionByName(rows)
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(version.desc()))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return newest.unionByName(base.join(changes, self._keys, "left_anti"))

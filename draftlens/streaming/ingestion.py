@@ -1,15 +1,17 @@
 """Streams on the collecting side: fetched documents and players' match history."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
 from draftlens.functions.rounding import floor_div
 from draftlens.operators import documents, history
+from draftlens.operators.sessions import SESSION_GAP, SESSIONS_SCHEMA, sessions
+from draftlens.operators.skew import balanced_join
 from draftlens.plans import ingest
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
@@ -103,49 +105,25 @@ def recent_matches(played: DataFrame, folder: Location, settings: Settings = DEF
     return StreamJob(folder, dated, lambda batch, batch_id: table.write(newest(batch), batch_id), table.read)
 
 
-def player_sessions(played: DataFrame, folder: Location, gap_seconds: int = 2 * 3600) -> StreamJob:
-    """Group each player's matches into sessions, which end when no match starts for more than `gap_seconds`.
+def player_sessions(played: DataFrame, folder: Location, gap: timedelta = SESSION_GAP) -> StreamJob:
+    """Keep each player's sessions, which end when no match starts for longer than `gap`.
 
-    A late match can extend any session or join two, so a batch rebuilds the sessions of the players it mentions from
-    their stored starts. Spark's own session window would need a watermark, and would put a player in a single task.
+    A late match can extend any session or join two. So a batch reopens its players' sessions from their earliest new
+    start on, and rebuilds those from the stored history; older sessions and other players' stand as they are. Spark's
+    own session window would need a watermark, and would put all of a player's matches into one task.
     """
-    gap = gap_seconds * _MICROS_PER_SECOND
-    starts = LogTable(folder / "starts", "puuid string, match_id string, slot bigint, first bigint, last bigint")
-    schema = "puuid string, first_start timestamp, last_start timestamp, matches bigint"
-    sessions = UpsertTable(folder / "result", schema, ["puuid"])
+    listings = LogTable(folder / "history", "puuid string, match_id string, game_start timestamp")
+    table = UpsertTable(folder / "result", SESSIONS_SCHEMA, ["puuid"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        start = F.unix_micros("game_start")
-        slots = batch.groupBy("puuid", "match_id", floor_div(start, gap).alias("slot"))
-        written = starts.write(slots.agg(F.min(start).alias("first"), F.max(start).alias("last")), batch_id)
-        mentioned = read_parquet(written, "puuid string").distinct()
-        sessions.write(_sessions(history.of_players(starts.read(), mentioned), gap), batch_id)
-
-    return StreamJob(folder, played.where("game_start IS NOT NULL"), store, sessions.read)
-
-
-def _sessions(starts: DataFrame, gap: int) -> DataFrame:
-    """Sessions from starts that are grouped into slots as long as the gap.
-
-    All starts in a slot belong to one session, so the window per player sees slots and not matches. A match that is
-    listed in several slots counts wherever its previous listing lies before the session.
-    """
-    previous_slot = F.lag("slot").over(Window.partitionBy("puuid", "match_id").orderBy("slot"))
-    slots = (
-        starts.withColumn("previous_slot", previous_slot)
-        .groupBy("puuid", "slot", "previous_slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("listings"))
-    )
-    in_order = Window.partitionBy("puuid").orderBy("first")
-    latest_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("first") - latest_before > gap, F.lit(True))
-    numbered = slots.withColumn("opens", opens).withColumn("session", F.expr("max(if(opens, slot, NULL))").over(in_order))
-    return (
-        numbered.groupBy("puuid", "session")
-        .agg(
-            F.expr("timestamp_micros(min(first)) AS first_start"),
-            F.expr("timestamp_micros(max(last)) AS last_start"),
-            F.expr("sum(listings) FILTER (WHERE previous_slot IS NULL OR previous_slot < session) AS matches"),
-        )
-        .drop("session")
-    )
+        arrived = read_parquet(listings.write(batch, batch_id), listings.schema)
+        players = arrived.groupBy("puuid").agg(F.min("game_start").alias("earliest"))
+        stored = table.read(before=batch_id).join(players, "puuid")
+        settled = F.unix_micros("earliest") - F.unix_micros("last_start") > clock.micros(gap)
+        reopened = stored.where(~settled).select("puuid", "first_start").union(players)
+        horizons = reopened.groupBy("puuid").agg(F.min("first_start").alias("horizon"))
+        affected = balanced_join(listings.read(), horizons, ["puuid"]).where("game_start >= horizon")
+        table.write(stored.where(settled).drop("earliest").unionByName(sessions(affected, gap)), batch_id)
+
+    dated = played.where("game_start IS NOT NULL").select("puuid", "match_id", "game_start")
+    return StreamJob(folder, dated, store, table.read)

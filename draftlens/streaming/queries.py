@@ -14,7 +14,7 @@ from draftlens.plans.migration import seed_state
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources.storage import scratch_folder
-from draftlens.sources.tables import read_for_parsing, read_table
+from draftlens.sources.tables import read_table
 from draftlens.streaming import ingestion, statistics
 from draftlens.streaming.job import StreamJob
 from draftlens.streaming.replay import replay
@@ -32,7 +32,7 @@ def stream_new_matches(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def stream_malformed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched documents hour by hour, with an alert where more than a tenth are malformed."""
-    return _replay(ingestion.malformed_monitor, read_for_parsing(spark, data_dir, "match_documents"))
+    return _replay(ingestion.malformed_monitor, read_table(spark, data_dir, "match_documents"))
 
 
 def stream_fetch_backlog(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -53,22 +53,22 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion statistics from arriving match files, counting each match once."""
-    return _replay(statistics.champion_stats, read_for_parsing(spark, data_dir))
+    return _replay(statistics.champion_stats, read_table(spark, data_dir, "match_files"))
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published list of the two best champions per role."""
-    return _replay(statistics.leaderboard, read_for_parsing(spark, data_dir))
+    return _replay(statistics.leaderboard, read_table(spark, data_dir, "match_files"))
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse mart, maintained from the rows appended to the raw table."""
-    return _replay(statistics.mart, read_for_parsing(spark, data_dir, "raw_matches"))
+    return _replay(statistics.mart, read_table(spark, data_dir, "raw_matches"))
 
 
 def stream_sliding_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's picks and wins in 24-hour windows that begin every six hours."""
-    return _replay(statistics.sliding_picks, read_for_parsing(spark, data_dir))
+    return _replay(statistics.sliding_picks, read_table(spark, data_dir, "match_files"))
 
 
 def _replay(build: Callable[..., StreamJob], *tables: DataFrame) -> DataFrame:

@@ -1,46 +1,60 @@
 """Running a streaming job over stored tables, to rehearse it on real data before it goes live."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from draftlens.sources.storage import Location
 from draftlens.streaming.job import StreamJob
 
 
 def replay(
-    build: Callable[..., StreamJob], tables: Sequence[DataFrame], folder: Location, batches_per_start: Sequence[int] = (1, 2)
+    build: Callable[..., StreamJob],
+    tables: Sequence[DataFrame],
+    folder: Location,
+    batches_per_start: Sequence[int] = (1, 2),
 ) -> DataFrame:
-    """Feed all rows of `tables` to the job that `build(*streams, folder)` makes, and return its final result.
+    """Feed all rows of `tables`, unchanged and in their stored order, to a job and return its final result.
 
-    Rows arrive in no particular order, as late data does. The job is built anew and resumed from its checkpoint for
-    each element of `batches_per_start`, which gives the number of micro-batches until the next stop.
+    `build(*streams, folder)` makes the job. It is built anew and resumed from its checkpoint for each element of
+    `batches_per_start`, which gives the number of micro-batches until the next stop.
     """
     batches = sum(batches_per_start)
     with folder.staging() as staging:
-        feeds = [staging / f"table-{number}" for number in range(len(tables))]
-        streams = []
-        for table, feed in zip(tables, feeds, strict=True):
-            dealt = table.withColumn("batch", F.pmod(F.xxhash64(*table.columns), F.lit(batches)))
-            dealt.write.partitionBy("batch").parquet((feed / "waiting").path)
-            (feed / "arrived").create()
-            streams.append(table.sparkSession.readStream.schema(table.schema).parquet((feed / "arrived/*").path))
-
-        upcoming = iter(range(batches))
+        feeds = [_Feed(table, staging / f"table-{number}", batches) for number, table in enumerate(tables)]
         for batch_count in batches_per_start:
-            job = build(*streams, folder)
+            job = build(*(feed.stream for feed in feeds), folder)
             query = job.start()
             try:
                 for _ in range(batch_count):
-                    _deliver(feeds, next(upcoming))
+                    for feed in feeds:
+                        feed.deliver_next()
                     query.processAllAvailable()
             finally:
                 query.stop()
     return job.result()
 
 
-def _deliver(feeds: Sequence[Location], batch: int) -> None:
-    for feed in feeds:
-        if (files := feed / f"waiting/batch={batch}").exists():
-            files.move_to(feed / f"arrived/{batch}")
+class _Feed:
+    """A table's rows as files that move, one batch at a time, into a folder that a stream follows."""
+
+    def __init__(self, table: DataFrame, folder: Location, batches: int):
+        spark = table.sparkSession
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet((folder / "waiting").path)
+        files = (folder / "waiting").glob("part-*")
+        borders = [len(files) * number // batches for number in range(batches + 1)]
+        self._upcoming = enumerate(files[start:end] for start, end in zip(borders, borders[1:], strict=False))
+        self._folder = folder
+        (folder / "arrived").create()
+        self.stream = spark.readStream.schema(table.schema).parquet((folder / "arrived/*").path)
+
+    def deliver_next(self) -> None:
+        """Let the next batch's files arrive. They are gathered first, so that the stream sees all of them at once."""
+        number, files = next(self._upcoming)
+        gathered = self._folder / f"gathered/{number}"
+        gathered.create()
+        for file in files:
+            file.move_to(gathered / file.name)
+        gathered.move_to(self._folder / f"arrived/{number}")

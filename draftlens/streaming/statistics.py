@@ -2,18 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions import rates
 from draftlens.functions.clock import from_epoch_millis
 from draftlens.operators import documents, facts, reports, stats, warehouse
-from draftlens.plans import refresh
-from draftlens.plans.workspace import QUARANTINE_SCHEMA
+from draftlens.plans.screening import screening
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources import report_files
 from draftlens.sources.storage import Location, read_parquet
 from draftlens.sources.versioned import LogTable, SnapshotTable, UpsertTable
+from draftlens.streaming import novelty
 from draftlens.streaming.job import StreamJob
 
 _COPY_COLUMNS = ("match_id", "landed_at", "file_path", "patch", "game_duration", "participants")
@@ -25,33 +25,41 @@ def champion_stats(files: DataFrame, folder: Location, settings: Settings = DEFA
     The copy that counts is stored per match. When a later one arrives, the earlier copy's sums are taken out of the
     tally and the new one's put in, so a batch aggregates only the matches that it mentions.
     """
-    copy_schema = documents.sound_matches(files).select(*_COPY_COLUMNS).schema.toNullable().toDDL()
+    copy_schema = documents.sound_matches(files).selectExpr(*_COPY_COLUMNS, "0 AS change").schema.toNullable().toDDL()
     copies = UpsertTable(folder / "copies", copy_schema, ["match_id"])
-    quarantine = LogTable(folder / "quarantine", QUARANTINE_SCHEMA)
+    quarantine = LogTable(folder / "quarantine", documents.MALFORMED_SCHEMA)
     counted = SnapshotTable(folder / "tally", stats.TALLY_SCHEMA)
     result = SnapshotTable(folder / "result", stats.STATS_SCHEMA)
 
-    def tally(matches: DataFrame) -> DataFrame:
-        return stats.tally(documents.keep_valid(documents.flatten(matches), settings))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        with refresh.screening(batch, quarantine, version=batch_id) as parsed:
-            arrived = parsed.where("reason IS NULL").select(*_COPY_COLUMNS)
-            earlier = copies.read(before=batch_id).join(arrived.select("match_id").distinct(), "match_id", "left_semi")
-            latest = read_parquet(copies.write(facts.latest_copies(arrived.union(earlier)), batch_id), copy_schema)
-            updated = stats.add_tallies(counted.read(before=batch_id), tally(latest), stats.negate(tally(earlier)))
-            counted.write(updated, batch_id)
+        with screening(documents.parse_documents(batch), quarantine, batch_id) as parsed:
+            counting = copies.read(before=batch_id).where("change >= 0")
+            written = copies.write(_copy_changes(parsed.where("reason IS NULL"), counting), batch_id)
+        rows = documents.keep_valid(documents.flatten(read_parquet(written, copy_schema)), settings)
+        difference = stats.scale(stats.tally(rows, by=["change"]), "change")
+        counted.write(stats.add_tallies(counted.read(before=batch_id), difference), batch_id)
         result.write(stats.champion_stats(counted.read()), batch_id)
 
     return StreamJob(folder, files, store, result.read)
 
 
+def _copy_changes(arrived: DataFrame, counting: DataFrame) -> DataFrame:
+    """The copies of the `arrived` matches with their `change`: 1 if one counts now, -1 if no longer, 0 if still."""
+    challengers = facts.latest_copies(arrived.selectExpr(*_COPY_COLUMNS, "0 AS counted"))
+    holders = counting.join(arrived.select("match_id").distinct(), "match_id", "left_semi")
+    rivals = challengers.union(holders.selectExpr(*_COPY_COLUMNS, "1 AS counted"))
+    latest_first = Window.partitionBy("match_id").orderBy(F.desc("landed_at"), F.desc("file_path"), F.desc("counted"))
+    judged = rivals.withColumn("counts", (F.row_number().over(latest_first) == 1).cast("int"))
+    return judged.where("counts + counted > 0").selectExpr(*_COPY_COLUMNS, "counts - counted AS change")
+
+
 def leaderboard(files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
     """Replace `<folder>/reports/top_champions.json` after every batch with the leaderboard of all files so far."""
     published = folder / f"reports/{reports.TOP_CHAMPIONS}.json"
 
     def publish(counted: DataFrame, _batch_id: int) -> None:
-        texts = reports.render_lists(counted, [reports.TOP_CHAMPIONS], settings)
+        # The tally has one row per pick and patch, and is about to become a single file.
+        texts = reports.render_lists(stats.champion_stats(counted.coalesce(1)), [reports.TOP_CHAMPIONS], settings)
         report_files.publish(texts, published.parent)
 
     def result() -> DataFrame:
@@ -70,57 +78,56 @@ def mart(raw_matches: DataFrame, folder: Location, settings: Settings = DEFAULTS
     return _tally_job(warehouse.stage(raw_matches, settings).where("patch IS NOT NULL"), folder, publish, table.read)
 
 
-def sliding_picks(
-    files: DataFrame, folder: Location, length: str = "24 hours", slide: str = "6 hours", settings: Settings = DEFAULTS
-) -> StreamJob:
-    """Keep each champion's picks and wins in sliding windows of play time. Copies of a participant count once."""
-    rows = documents.valid_rows(files, settings=settings)
-    picks = rows.select("match_id", "slot", "champion_name", "win", from_epoch_millis(F.col("game_start_ms")).alias("start"))
-    windows = (
-        picks.where("start IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(F.window("start", length, slide), "champion_name")
-        .agg(F.count("*").alias("picks"), F.count_if("win").alias("wins"))
-    )
-    updates = windows.select(
-        F.col("window.start").alias("window_start"),
-        "champion_name",
-        "picks",
-        "wins",
-        rates.win_rate("wins", "picks").alias("win_rate"),
-    )
-    return StreamJob.upserting(folder, updates, ["window_start", "champion_name"])
-
-
 def _tally_job(
     rows: DataFrame, folder: Location, publish: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
     """Keep the tally of a stream of participant rows, and call `publish` with it after every batch.
 
-    A stream can't count distinct values, so the one aggregation keeps a key per match beside the champions' sums. A
-    match is new, and adds to its patch's count, if it was first and last seen in the same batch. Within a stream
-    `current_timestamp` is the batch's time, which the checkpoint keeps the same when a batch is repeated.
+    A stream can't count distinct values, so the one aggregation keeps a key per match beside the champions' running
+    totals. Changed totals replace the stored ones, and each new match adds one to its patch's count.
     """
     counted = SnapshotTable(folder / "tally", stats.TALLY_SCHEMA)
     cells = (
-        rows.withColumn("batch_time", F.current_timestamp())
+        novelty.stamped(rows)
         .groupingSets([list(stats.STATS_KEY), ["patch", "match_id"]], *stats.STATS_KEY, "match_id")
-        .agg(F.struct(*stats.totals()).alias("totals"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(*stats.totals(), novelty.is_new().alias("is_new"))
     )
     updates = cells.selectExpr(
         *stats.STATS_KEY,
-        "if(match_id IS NULL, totals, NULL) AS new_totals",
+        *(f"CASE WHEN match_id IS NULL THEN {name} END AS {name}" for name in stats.TOTALS),
         "bigint(match_id IS NOT NULL AND is_new) AS matches",
+        "true AS updated",
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = counted.read(before=batch_id).select(*stats.STATS_KEY, F.struct(*stats.TOTALS).alias("totals"), "matches")
-        merged = (
-            earlier.unionByName(batch, allowMissingColumns=True)
-            .groupBy(*stats.STATS_KEY)
-            .agg(F.expr("coalesce(max(new_totals), max(totals)) AS totals"), *stats.sums("matches"))
-        )
-        counted.write(merged.select(*stats.STATS_KEY, "totals.*", "matches"), batch_id)
+        earlier = counted.read(before=batch_id).withColumn("updated", F.lit(False))
+        newest = (F.max_by(name, "updated").alias(name) for name in stats.TOTALS)
+        merged = earlier.unionByName(batch).groupBy(*stats.STATS_KEY).agg(*newest, *stats.sums("matches"))
+        counted.write(merged, batch_id)
         publish(counted.read(), batch_id)
 
     return StreamJob(folder, updates, store, result)
+
+
+def sliding_picks(
+    files: DataFrame, folder: Location, length: str = "24 hours", slide: str = "6 hours", settings: Settings = DEFAULTS
+) -> StreamJob:
+    """Keep each champion's picks and wins in sliding windows of play time. Copies of a participant count once."""
+    rows = documents.valid_rows(files, settings=settings).withColumn("start", from_epoch_millis(F.col("game_start_ms")))
+    picks = rows.where("start IS NOT NULL").select("match_id", "slot", "champion_name", "win", "start")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "champion_name").agg(*stats.sums("picks", "wins"))
+
+    schema = "window_start timestamp, champion_name string, picks bigint, wins bigint"
+    table = LogTable(folder / "result", schema, add_up)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        windowed = batch.select(F.window("start", length, slide), "champion_name", "win")
+        counts = windowed.selectExpr("window.start AS window_start", "champion_name", "1 AS picks", "int(win) AS wins")
+        table.write(add_up(counts), batch_id)
+
+    def result() -> DataFrame:
+        return table.read().withColumn("win_rate", rates.win_rate("wins", "picks"))
+
+    return StreamJob(folder, novelty.first_sightings(picks), store, result)
