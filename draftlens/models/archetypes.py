@@ -1,35 +1,61 @@
 """Play styles: clusters of champions with a similar combat and economy profile."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators.stats import PICK
+from draftlens.session import runs_in_tasks
 from draftlens.settings import DEFAULTS, Settings
-from draftlens.sources.storage import materialize
 
 _TRAITS = ("kills", "deaths", "assists", "minions", "gold")
+_SCHEMA = "champion_name string, team_position string, games bigint, start int, archetype int, distance double"
+_MAX_STEPS = 300
 
 
-def archetypes(facts: DataFrame, styles: int = 6, settings: Settings = DEFAULTS) -> DataFrame:
+def archetypes(facts: DataFrame, styles: int = 6, starts: int = 64, settings: Settings = DEFAULTS) -> DataFrame:
     """The `archetype` of each pick with enough games, by k-means, and its `distance` from that archetype's mean.
 
-    A pick's profile is its kills, deaths, assists, minions and gold per second, each standardized over all picks.
+    However many games there are, there is only one point per pick, and the hard part is not size but that k-means
+    often settles in a poor optimum. So Spark runs many `starts` side by side, and the tightest clustering is kept.
     """
+    attempts = profiles(facts, settings).withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+    clusterings = attempts.groupBy("start").applyInArrow(lambda picks: _cluster(picks, styles), _SCHEMA)
+    scored = clusterings.withColumn("cost", F.sum(F.pow("distance", 2)).over(Window.partitionBy("start")))
+    ranked = scored.withColumn("place", F.rank().over(Window.orderBy("cost", "start")))
+    return ranked.where("place = 1").select(*PICK, "games", "archetype", "distance")
+
+
+def profiles(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each pick's kills, deaths, assists, minions and gold per second, standardized over the picks."""
     per_second = (F.expr(f"sum({name}) / sum(game_duration) AS {name}") for name in _TRAITS)
     picks = facts.dropna(subset=_TRAITS).groupBy(*PICK).agg(F.count("*").alias("games"), *per_second)
-    # There is one row per pick. In a fixed order they get the same clusters however the facts were partitioned.
-    all_picks = f"OVER (ORDER BY {', '.join(PICK)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    standardized = ", ".join(
-        f"coalesce(try_divide({name} - avg({name}) {all_picks}, stddev_pop({name}) {all_picks}), 0)" for name in _TRAITS
+    standardized = (
+        f"coalesce(try_divide({name} - avg({name}) OVER (), stddev_pop({name}) OVER ()), 0) AS {name}"
+        for name in _TRAITS
     )
-    listed = picks.where(F.col("games") >= settings.min_games)
-    profiles = materialize(listed.selectExpr(*PICK, "games", f"array({standardized}) AS profile"))
-    if profiles.isEmpty():
-        return profiles.selectExpr(*PICK, "games", "0 AS archetype", "0D AS distance")
-
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=styles, predictionCol="archetype", seed=1, tol=0.0, maxIter=300).fit(vectors)
-    squares = (f"pow(profile[{i}] - avg(profile[{i}]) OVER (PARTITION BY archetype), 2)" for i in range(len(_TRAITS)))
-    return model.transform(vectors).selectExpr(*PICK, "games", "archetype", f"sqrt({' + '.join(squares)}) AS distance")
+    return picks.where(F.col("games") >= settings.min_games).selectExpr(*PICK, "games", *standardized)
+
+
+@runs_in_tasks
+def _cluster(picks: pa.Table, styles: int) -> pa.Table:
+    """One run of Lloyd's method from a k-means++ start. The order of the picks is fixed, so the result is too."""
+    picks = picks.sort_by([(name, "ascending") for name in PICK])
+    points = np.column_stack([picks[name].to_numpy() for name in _TRAITS])
+    chance = np.random.default_rng(picks["start"][0].as_py())
+
+    def squares(means: list[np.ndarray]) -> np.ndarray:
+        return ((points[:, None] - np.array(means)) ** 2).sum(axis=2)
+
+    means = [chance.choice(points)]
+    while len(means) < styles and (gaps := squares(means).min(axis=1)).any():
+        means.append(chance.choice(points, p=gaps / gaps.sum()))
+    for _ in range(_MAX_STEPS):
+        used, nearest = np.unique(squares(means).argmin(axis=1), return_inverse=True)
+        earlier, means = means, [points[nearest == cluster].mean(axis=0) for cluster in range(len(used))]
+        if np.array_equal(earlier, means):
+            break
+    distances = np.linalg.norm(points - np.array(means)[nearest], axis=1)
+    labelled = picks.drop_columns(_TRAITS).append_column("archetype", pa.array(nearest, pa.int32()))
+    return labelled.append_column("distance", pa.array(distances))

@@ -36,6 +36,8 @@ def load_raw_table(files: DataFrame, workspace: Workspace, run_time: datetime) -
 def create_staging_view(spark: SparkSession, source: str = RAW_TABLE, settings: Settings = DEFAULTS) -> DataFrame:
     """Expose the staging model over the catalog's `source` as a view, which is permanent if the source is."""
     scope = "TEMPORARY" if spark.catalog.getTable(source).isTemporary else ""
+    # A temporary view from an earlier call would hide a permanent one of the same name.
+    spark.catalog.dropTempView(STAGING_VIEW)
     spark.sql(f"CREATE OR REPLACE {scope} VIEW {STAGING_VIEW} AS {warehouse.staging_sql(source, settings)}")
     return spark.table(STAGING_VIEW)
 
