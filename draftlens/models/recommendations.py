@@ -26,7 +26,8 @@ def recommend(facts: DataFrame, count: int = 3) -> DataFrame:
     ranked_champions = rankings.agg(F.sum(F.size("ranking"))).first()[0] or 0
     return (
         players.join(broadcast_if_small(rankings, ranked_champions), "circle")
-        .selectExpr("puuid", f"posexplode(slice(array_except(ranking, played), 1, {count})) AS (place, champion_name)")
+        .selectExpr("puuid", f"array_except(slice(ranking, 1, size(played) + {count}), played) AS candidates")
+        .selectExpr("puuid", f"posexplode(slice(candidates, 1, {count})) AS (place, champion_name)")
         .selectExpr("puuid", "place + 1 AS rank", "champion_name")
     )
 

@@ -11,8 +11,6 @@ from draftlens.functions.rounding import floor_div
 SESSIONS_SCHEMA = "puuid string, first_start timestamp, last_start timestamp, matches bigint"
 SESSION_GAP = timedelta(hours=2)
 
-_SALTS = 1_024
-
 
 def sessions(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per player and session with its distinct `matches`. A pause of more than `gap` ends a session.
@@ -36,25 +34,18 @@ def _slots(history: DataFrame, gap: timedelta) -> DataFrame:
     """The first and last start in microseconds, and the number of `listings`, per player and slot.
 
     A match can be listed again, even with another start. So listings are counted apart by the slot in which their
-    match was `listed_before`: one adds a match to its session only if that slot lies before the session. The salt
-    keeps a match's listings together while it spreads a busy player over many tasks.
+    match was `listed_before`: one adds a match to its session only if that slot lies before the session.
     """
     start = F.unix_micros("game_start")
-    listings = history.where("game_start IS NOT NULL").select(
-        "puuid",
-        "match_id",
-        F.pmod(F.hash("match_id"), F.lit(_SALTS)).alias("salt"),
-        start.alias("start"),
-        floor_div(start, micros(gap)).alias("slot"),
-    )
-    per_match = listings.groupBy("puuid", "salt", "match_id", "slot").agg(
-        F.min("start").alias("first_start"), F.max("start").alias("last_start")
+    listings = (
+        history.where("game_start IS NOT NULL")
+        .groupBy("puuid", "match_id", floor_div(start, micros(gap)).alias("slot"))
+        .agg(F.min(start).alias("first_start"), F.max(start).alias("last_start"))
     )
-    listed_before = F.lag("slot").over(Window.partitionBy("puuid", "salt", "match_id").orderBy("slot"))
+    listed_before = F.lag("slot").over(Window.partitionBy("puuid", "match_id").orderBy("slot"))
     return (
-        per_match.repartition("puuid", "salt")
-        .withColumn("listed_before", listed_before)
-        .groupBy("puuid", "salt", "slot", "listed_before")
+        listings.withColumn("listed_before", listed_before)
+        .groupBy("puuid", "slot", "listed_before")
         .agg(
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),

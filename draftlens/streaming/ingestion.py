@@ -11,7 +11,7 @@ from draftlens.functions import clock
 from draftlens.functions.rounding import floor_div
 from draftlens.operators import documents, history
 from draftlens.operators.sessions import SESSION_GAP, SESSIONS_SCHEMA, sessions
-from draftlens.operators.skew import balanced_join
+from draftlens.operators.skew import balanced_join, broadcast_if_small
 from draftlens.plans import ingest
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
@@ -118,11 +118,13 @@ def player_sessions(played: DataFrame, folder: Location, gap: timedelta = SESSIO
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = read_parquet(listings.write(batch, batch_id), listings.schema)
         players = arrived.groupBy("puuid").agg(F.min("game_start").alias("earliest"))
-        stored = table.read(before=batch_id).join(players, "puuid")
+        most_players = arrived.count()
+        stored = table.read(before=batch_id).join(broadcast_if_small(players, most_players), "puuid")
         settled = F.unix_micros("earliest") - F.unix_micros("last_start") > clock.micros(gap)
         reopened = stored.where(~settled).select("puuid", "first_start").union(players)
         horizons = reopened.groupBy("puuid").agg(F.min("first_start").alias("horizon"))
-        affected = balanced_join(listings.read(), horizons, ["puuid"]).where("game_start >= horizon")
+        theirs = balanced_join(listings.read(), broadcast_if_small(horizons, most_players), ["puuid"])
+        affected = theirs.where("game_start >= horizon")
         table.write(stored.where(settled).drop("earliest").unionByName(sessions(affected, gap)), batch_id)
 
     dated = played.where("game_start IS NOT NULL").select("puuid", "match_id", "game_start")
