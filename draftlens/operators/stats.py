@@ -44,18 +44,26 @@ def total_kda() -> Column:
     return rates.kda("total_kills", "total_deaths", "total_assists")
 
 
-def tally(rows: DataFrame, by: Sequence[str] = (), period: str = "patch", overall: bool = False) -> DataFrame:
-    """Sum participant rows into a tally, separately for each group of `by`.
+def tally(
+    rows: DataFrame, by: Sequence[str] = (), period: str = "patch", overall: bool = False, also_sum: Sequence[str] = ()
+) -> DataFrame:
+    """Sum participant rows into a tally.
 
     Champion sums and match counts come from one pass over the rows, as grouping sets. Champions collapse before the
-    shuffle however popular they are, and match ids spread evenly. `period` can name another column than the patch,
-    such as a day. With `overall`, one more row (null period) counts the distinct matches of all periods together.
+    shuffle however popular they are, and match ids spread evenly.
+
+    Args:
+        rows: Participant rows that all have a role.
+        by: Columns of which each group gets a tally of its own.
+        period: The column to count matches by in place of the patch, such as a day.
+        overall: Add one more row (null period) that counts the distinct matches of all periods together.
+        also_sum: Further columns to add up.
     """
     sets = [[*by, period, *PICK], [*by, period, "match_id"]]
     if overall:
         sets.append([*by, "match_id"])
-    cells = rows.groupingSets(sets, *by, *PICK, period, "match_id").agg(*totals())
-    return cells.groupBy(*by, *PICK, period).agg(*sums(*TOTALS), F.count("match_id").alias("matches"))
+    cells = rows.groupingSets(sets, *by, *PICK, period, "match_id").agg(*totals(), *sums(*also_sum))
+    return cells.groupBy(*by, *PICK, period).agg(*sums(*TOTALS, *also_sum), F.count("match_id").alias("matches"))
 
 
 def add_tallies(*tallies: DataFrame) -> DataFrame:

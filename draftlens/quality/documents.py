@@ -18,14 +18,12 @@ def integrity_issues(matches: DataFrame, roles: Sequence[str] = ROLES) -> DataFr
     """
     teams = {f"team_{team_id}": F.expr(f"filter(participants, p -> p.team_id = {team_id})") for team_id in TEAM_IDS}
     first, second = map(F.col, teams)
-    full_lineup = F.lit(sorted(roles))
     results = [F.array_distinct(team["win"]) for team in (first, second)]
     one_winner = (F.size(results[0]) == 1) & (F.size(results[1]) == 1) & (results[0] != results[1])
     checks = {
         "participant_count": F.size("participants") != 2 * len(roles),
         "team_sizes": (F.size(first) != len(roles)) | (F.size(second) != len(roles)),
-        "roles": (F.sort_array(first["team_position"]) != full_lineup)
-        | (F.sort_array(second["team_position"]) != full_lineup),
+        "roles": ~(_has_each_once(first["team_position"], roles) & _has_each_once(second["team_position"], roles)),
         "winner": ~one_winner,
         "mirror_pick": _has_repeats(F.col("participants.champion_name")),
         "repeated_player": _has_repeats(F.expr("filter(participants.puuid, puuid -> puuid != '')")),
@@ -35,6 +33,10 @@ def integrity_issues(matches: DataFrame, roles: Sequence[str] = ROLES) -> DataFr
     return flagged.where("issue IS NOT NULL")
 
 
+def _has_each_once(values: Column, wanted: Sequence[str]) -> Column:
+    return F.sort_array(F.filter(values, lambda value: value.isin(*wanted))) == F.lit(sorted(wanted))
+
+
 def _has_repeats(values: Column) -> Column:
     return F.size(F.array_distinct(values)) < F.size(values)
 

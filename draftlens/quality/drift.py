@@ -33,7 +33,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     It covers the keys of `info` and of its participants in every document that has an `info` object, sound or not.
     """
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _SIGHTINGS.items())
-    sightings = files.select("run_folder", "payload").mapInArrow(_count_fields, schema)
+    sightings = files.select("run_folder", F.col("payload").cast("binary")).mapInArrow(_count_fields, schema)
     counts = sightings.groupBy("run_folder", "level", "field", "json_type").agg(F.sum("files").alias("files"))
     files_used = F.max("files").over(Window.partitionBy("run_folder"))
     first_folder = F.min("run_folder").over(Window.partitionBy("level", "field", "json_type"))
@@ -46,15 +46,19 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         documents = zip(batch["run_folder"].to_pylist(), batch["payload"].to_pylist(), strict=True)
         counts = Counter((folder, *field) for folder, payload in documents for field in _typed_fields(payload))
-        if counts:
-            rows = ((*sighting, files) for sighting, files in counts.items())
+        # A key can hold an escaped half of a surrogate pair, which UTF-8 has no bytes for.
+        rows = [
+            (folder, level, field.encode(errors="replace").decode(), json_type, files)
+            for (folder, level, field, json_type), files in counts.items()
+        ]
+        if rows:
             yield pa.RecordBatch.from_pylist([dict(zip(_SIGHTINGS, row, strict=True)) for row in rows])
 
 
-def _typed_fields(payload: str | None) -> set[tuple[str, str, str]]:
+def _typed_fields(payload: bytes | None) -> set[tuple[str, str, str]]:
     """The (level, field, JSON type) of a document's fields. `info` itself is among them, and so counts the files."""
     try:
-        info = json.loads(payload, parse_constant=_reject_constant)["info"]
+        info = json.loads(payload.decode(), parse_constant=_reject_constant)["info"]
         typed_keys = {"info": zip(info, map(type, info.values()), strict=True), "participant": set()}
     except (ValueError, TypeError, KeyError, AttributeError, RecursionError):
         return set()

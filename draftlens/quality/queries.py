@@ -8,12 +8,11 @@ from draftlens.operators import history, ladder
 from draftlens.operators import queries as steps
 from draftlens.operators.documents import parse_documents, sound_matches
 from draftlens.operators.inputs import read_identities
-from draftlens.operators.warehouse import mart, stage
+from draftlens.operators.warehouse import stage
 from draftlens.plans import ingest
 from draftlens.quality import documents, drift, ingestion, warehouse
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources.match_files import is_dated
-from draftlens.sources.storage import materialize
 from draftlens.sources.tables import Feeds, read_for_parsing, read_table
 
 
@@ -59,8 +58,8 @@ def fetch_request_budget(spark: SparkSession, data_dir: str, run_time: datetime
 
 def warehouse_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null, uniqueness, accepted-value and range tests of the raw table, the staging model and the mart."""
-    staged = materialize(stage(read_for_parsing(spark, data_dir, "raw_matches")))
-    return warehouse.model_tests(read_table(spark, data_dir, "raw_matches"), staged, mart(staged))
+    staged = stage(read_for_parsing(spark, data_dir, "raw_matches"))
+    return warehouse.model_tests(read_table(spark, data_dir, "raw_matches"), staged)
 
 
 def reconcile_mart_and_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ checked AS (
     SELECT file_path, match_id, unnest([
         CASE WHEN len(participants) <> 10 THEN 'participant_count' END,
         CASE WHEN len(blue) <> 5 OR len(red) <> 5 THEN 'team_sizes' END,
-        CASE WHEN list_sort([p.team_position FOR p IN blue]) <> ['BOTTOM', 'JUNGLE', 'MIDDLE', 'TOP', 'UTILITY']
-               OR list_sort([p.team_position FOR p IN red]) <> ['BOTTOM', 'JUNGLE', 'MIDDLE', 'TOP', 'UTILITY']
+        CASE WHEN [
+                 [len([p FOR p IN blue IF p.team_position = role]), len([p FOR p IN red IF p.team_position = role])]
+                 FOR role IN ['TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY']
+             ] <> [[1, 1], [1, 1], [1, 1], [1, 1], [1, 1]]
              THEN 'roles' END,
         CASE WHEN [list_distinct([p.win FOR p IN blue]), list_distinct([p.win FOR p IN red])]
                   NOT IN ([[true], [false]], [[false], [true]])

@@ -5,35 +5,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.stats import STATS_KEY
+from draftlens.operators.stats import STATS_KEY, tally
+from draftlens.operators.warehouse import mart_from_tally
 from draftlens.settings import DEFAULTS, Settings
+from draftlens.sources.storage import materialize
 
 
-def model_tests(raw: DataFrame, staged: DataFrame, mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per model and data test, with the rows checked and the rows that fail. Each model is aggregated once."""
+def model_tests(raw: DataFrame, staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per model and data test, with the rows checked and the rows that fail.
+
+    The staged rows are read once: their failures are counted in the same tally that the mart is derived from.
+    """
     per_match = raw.groupBy("match_id").agg(F.count("*").alias("loads"), F.count("info").alias("with_info"))
-    raw_tests = {
+    raw_failures = {
         "unique_match_id": F.expr("sum(loads) FILTER (WHERE loads > 1)"),
         "not_null_info": F.expr("sum(loads - with_info)"),
     }
     staged_tests = {
         **_not_null("champion_name", "win", "kills", "deaths", "assists", "patch"),
-        "accepted_team_position": F.count_if(~F.col("team_position").isin(*settings.roles)),
-    }
-    mart_tests = {
-        **_not_null("champion_name", "avg_kda"),
-        "range_pick_rate": F.expr("count_if(pick_rate NOT BETWEEN 0 AND 1)"),
+        "accepted_team_position": ~F.col("team_position").isin(*settings.roles),
     }
+    mart_tests = {**_not_null("champion_name", "avg_kda"), "range_pick_rate": ~F.col("pick_rate").between(0, 1)}
+
+    flagged = staged.withColumns({test: fails.cast("int") for test, fails in staged_tests.items()})
+    counted = materialize(tally(flagged, also_sum=list(staged_tests)))
+    picks = counted.where("team_position IS NOT NULL")
+    mart = mart_from_tally(counted.where("patch IS NOT NULL"), settings)
     results = (
-        _run_tests("raw_matches", per_match, F.sum("loads"), raw_tests),
-        _run_tests("stg_matches", staged, F.count("*"), staged_tests),
-        _run_tests("fct_champion_stats", mart, F.count("*"), mart_tests),
+        _run_tests("raw_matches", per_match, F.sum("loads"), raw_failures),
+        _run_tests("stg_matches", picks, F.sum("games_played"), {test: F.sum(test) for test in staged_tests}),
+        _run_tests(
+            "fct_champion_stats", mart, F.count("*"), {test: F.count_if(fails) for test, fails in mart_tests.items()}
+        ),
     )
     return reduce(DataFrame.union, results).fillna(0).selectExpr("*", "failures = 0 AS passed")
 
 
 def _not_null(*columns: str) -> dict[str, Column]:
-    return {f"not_null_{column}": F.expr(f"count_if({column} IS NULL)") for column in columns}
+    return {f"not_null_{column}": F.isnull(column) for column in columns}
 
 
 def _run_tests(model: str, rows: DataFrame, row_count: Column, failures: dict[str, Column]) -> DataFrame:

@@ -35,9 +35,13 @@ class Location:
     @property
     def arrow_uri(self) -> str:
         """The path as Arrow's file systems name it, for the few tasks that open files themselves."""
-        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        uri = self._qualified_path.toUri()
         return uri.getPath() if uri.getScheme() == "file" else uri.toString().replace("s3a://", "s3://", 1)
 
+    def is_same(self, other: "Location") -> bool:
+        """Whether both name the same place, however they are spelled."""
+        return self._qualified_path.equals(other._qualified_path)
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -84,6 +88,10 @@ class Location:
     def _hadoop_path(self):
         return self._hadoop_class("Path")(self.path)
 
+    @property
+    def _qualified_path(self):
+        return self._file_system.makeQualified(self._hadoop_path)
+
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._configuration)
@@ -95,11 +103,15 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # The context has only seen the setting if that was made before the context started.
+        if current is None or not Location(spark, current).parent.is_same(Location(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="draftlens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
     return Location(spark, context.getCheckpointDir())
 
 

@@ -30,8 +30,8 @@ class SnapshotTable:
     def write(self, rows: DataFrame, version: int | None = None) -> Location:
         """Store `rows` as the next version, or as `version`, and return its folder."""
         version = self.next_version() if version is None else version
-        attempt = len(self.location.glob(f"v{version:09d}-*"))
-        folder = self.location / f"v{version:09d}-{attempt:04d}"
+        attempts = [int(folder.name.partition("-")[2]) for folder in self.location.glob(f"v{version:09d}-*")]
+        folder = self.location / f"v{version:09d}-{max(attempts, default=-1) + 1:04d}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
         return folder
 

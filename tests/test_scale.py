@@ -110,6 +110,15 @@ def test_documents_are_read_and_parsed_once_and_in_the_jvm(spark, league_dir, na
     assert not re.search("Python|Arrow|Pandas|Join", text)
 
 
+@pytest.mark.parametrize("name", ["champion_stats_cube", "champion_experience_curve"])
+def test_the_branches_of_a_plan_share_one_parse(spark, league_dir, name):
+    result = QUERIES[name](spark, league_dir)
+    result.collect()
+    final_plan = plan(spark, result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+    assert re.search(r"ReusedExchange.*\nOutput .*participants", plan(spark, result))
+
+
 def test_the_history_scan_is_filtered_and_the_cap_precedes_the_shuffle_by_player(spark, league_dir):
     text = plan(spark, QUERIES["recent_matches_per_player"](spark, league_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(queue_id,420\).*GreaterThanOrEqual\(game_start", text)

@@ -60,6 +60,14 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
 
 
+def test_a_folder_named_after_the_context_started_is_used_too(spark, tmp_path):
+    late_session = SimpleNamespace(sparkContext=spark.sparkContext, _jvm=spark._jvm)
+    late_session.conf = {"spark.checkpoint.dir": f"{tmp_path}/"}
+    folder = storage.shared_folder(late_session)
+    assert folder.parent.path == f"file:{tmp_path}"
+    assert storage.shared_folder(late_session).path == folder.path
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
