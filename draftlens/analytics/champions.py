@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import rates
 from draftlens.operators import stats
+from draftlens.operators.ladder import UNTRACKED
+from draftlens.operators.skew import is_small
 from draftlens.operators.stats import PICK
+from draftlens.sources.storage import materialize
 
 _CUBE = ("patch", "team_position", "champion_name")
 _ROLE_ON_PATCH = ("patch", "team_position")
@@ -89,13 +92,17 @@ def _count_ids(rows: DataFrame, identifier: str, levels: Sequence[int]) -> DataF
 def stats_by_tier(facts: DataFrame, player_tiers: DataFrame) -> DataFrame:
     """Champion statistics per ladder tier of the player, `UNTRACKED` for those who are not in `player_tiers`.
 
-    Facts are summed per player and pick before the join, so no player brings more rows to it than there are picks.
+    A small ladder is broadcast. With a large one the facts are summed per player and pick before the join, so that no
+    player brings more rows to it than there are picks.
     """
-    per_player = facts.groupBy("puuid", *_CUBE).agg(*stats.totals())
-    tiered = per_player.join(player_tiers, "puuid", "left").fillna("UNTRACKED", "tier")
-    per_tier = tiered.groupBy("tier", *_CUBE).agg(*stats.sums(*stats.TOTALS))
+    tiers = materialize(player_tiers)
+    if is_small(tiers):
+        per_tier = facts.join(F.broadcast(tiers), "puuid", "left").groupBy("tier", *_CUBE).agg(*stats.totals())
+    else:
+        per_player = facts.groupBy("puuid", *_CUBE).agg(*stats.totals())
+        per_tier = per_player.join(tiers, "puuid", "left").groupBy("tier", *_CUBE).agg(*stats.sums(*stats.TOTALS))
     role_games = F.sum("games_played").over(Window.partitionBy("tier", *_ROLE_ON_PATCH))
-    return per_tier.select(
+    return per_tier.fillna(UNTRACKED, "tier").select(
         "tier",
         *_CUBE,
         F.col("games_played").alias("games"),

@@ -10,6 +10,7 @@ from datetime import datetime
 
 from draftlens import catalog
 from draftlens.commands import STREAM_INPUTS, Commands
+from draftlens.plans import analyses
 from draftlens.plans.refresh import BatchRejectedError
 from draftlens.session import build_session
 from draftlens.settings import DEFAULTS, Settings
@@ -66,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = command(Commands.warehouse, "tables", "workspace")
     warehouse.add_argument("--source", help="name of a raw table in the catalog")
     command(Commands.facts, "tables", "workspace")
+    analyze = command(Commands.analyze, "workspace")
+    analyze.add_argument("--only", nargs="+", choices=analyses.available(), metavar="NAME", help="%(choices)s")
     command(Commands.import_tables, "tables", "workspace")
     command(Commands.import_files, "files", "workspace")
     compact = command(Commands.compact, "files", "tables")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens import catalog
-from draftlens.plans import daily, migration, refresh, season, warehouse, weekly
+from draftlens.plans import analyses, daily, migration, refresh, season, warehouse, weekly
 from draftlens.plans.workspace import Workspace
 from draftlens.sources import match_files, state_files
 from draftlens.sources.storage import Location, empty_frame
@@ -82,6 +82,10 @@ class Commands:
         """Rebuild the participant fact table."""
         return {"fact_rows": warehouse.build_facts(self._documents(), self.workspace, self.settings).count()}
 
+    def analyze(self) -> dict:
+        """Run analyses and models over the fact table, and store each result as Parquet."""
+        return analyses.run(self.workspace, self.options.only or analyses.available(), self.settings)
+
     def import_tables(self) -> dict:
         """Merge existing cache, ledger and state file tables into the workspace's state."""
         migration.seed_state(self.workspace, self._table("identity_cache"), self._table("processed_ledger"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.clock import utc_week
 from draftlens.functions.rounding import floor_div
+from draftlens.operators.ladder import UNTRACKED
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.operators.stats import PICK, sums
 from draftlens.settings import DEFAULTS, Settings
@@ -62,7 +63,7 @@ def suspicious_accounts(
         _results(_weekly_form(facts), thresholds)
         .join(_start_clashes(history, thresholds), "puuid", "left")
         .join(player_tiers, "puuid", "left")
-        .fillna("UNTRACKED", "tier")
+        .fillna(UNTRACKED, "tier")
     )
     seat_share = F.when(F.col("second_seats") >= thresholds.min_clashes, F.col("second_seats") / F.col("games"))
     clash_share, form = F.greatest(seat_share, "start_clash_share"), F.col("form") / F.col("games")

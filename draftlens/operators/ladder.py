@@ -8,6 +8,8 @@ from draftlens.settings import DEFAULTS, Settings
 
 # Where a player's permanent id can come from, most trusted first.
 ORIGINS = ("inline", "cache", "lookup")
+# The tier of players whom no tracked tier lists.
+UNTRACKED = "UNTRACKED"
 
 
 def tracked_tiers(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -61,10 +61,11 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, columns: Sequence[str], ho
     return HotKeys.find(rows, columns).join(rows, lookup, how)
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few rows; a larger one is joined by shuffling.
+def is_small(lookup: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a narrow table may be broadcast. Without `row_count` its rows are counted, so pass a stored frame."""
+    return (lookup.count() if row_count is None else row_count) <= BROADCAST_ROWS
+
 
-    Without `row_count` the rows are counted, so pass a stored frame.
-    """
-    row_count = lookup.count() if row_count is None else row_count
-    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
+def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it `is_small`; a larger one is joined by shuffling."""
+    return F.broadcast(lookup) if is_small(lookup, row_count) else lookup

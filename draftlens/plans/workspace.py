@@ -26,6 +26,7 @@ class Workspace:
         self.facts = SnapshotTable(self.root / "warehouse/match_player_facts", FACTS_SCHEMA)
         self.raw_table = UpsertTable(self.root / "warehouse/raw_matches", SCHEMAS["raw_matches"], ["match_id"])
         self.mart = SnapshotTable(self.root / "warehouse/fct_champion_stats", MART_SCHEMA)
+        self.analyses = self.root / "analyses"
         self.reports = self.root / "reports"
         self.past_reports = self.root / "backfill/reports"
         self.failed_runs = SnapshotTable(self.root / "backfill/failed_runs", "run_folder string, failure string")

@@ -1,7 +1,8 @@
-"""The command line, from a first run to moving the results to another workspace."""
+"""The command line, from a first run to moving the results to another workspace. All input is made up."""
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from draftlens import cli
@@ -37,6 +38,8 @@ def test_a_weekly_run_and_its_move_to_another_workspace(command, folders, tmp_pa
     assert command("replay", files=exported, workspace=moved)["transform"] == counts["transform"]
     assert command("compact", files=exported, tables=tmp_path / "archive") == {"documents": 2}
     assert command("facts", tables=tmp_path / "archive", workspace=moved) == {"fact_rows": 20}
+    stored = command("analyze", only="side_advantage", workspace=moved)["side_advantage"]
+    assert pq.read_table(stored)["team_100_wins"].to_pylist() == [2]
 
 
 def test_the_jobs_over_the_whole_store(command, folders):

@@ -1,4 +1,7 @@
-"""Choosing players and matches, landing them, and the weekly and daily runs around that."""
+"""Choosing players and matches, landing them, and the weekly and daily runs around that.
+
+The payloads, sound or not, are made up for the tests.
+"""
 
 import json
 from datetime import date, timedelta

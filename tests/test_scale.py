@@ -33,6 +33,7 @@ def plan(spark, result) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "champion_stats_by_tier",
         "history_cap_coverage",
         "performance_percentiles",
         "frequent_team_cores",
@@ -42,7 +43,7 @@ def plan(spark, result) -> str:
         "stream_player_sessions",
     ],
 )
-def test_salted_joins_change_no_result(spark, league_dir, name):
+def test_shuffled_and_salted_joins_change_no_result(spark, league_dir, name):
     assert_matches_sql(QUERIES[name](spark, league_dir), league_dir, portable_sql.statement(name))
 
 

@@ -1,4 +1,7 @@
-"""Streaming jobs under the worst order of arrival, and with a crash between storing a batch and committing it."""
+"""Streaming jobs under the worst order of arrival, and with a crash between storing a batch and committing it.
+
+The payloads, sound or not, are made up for the tests.
+"""
 
 import dataclasses
 from datetime import timedelta

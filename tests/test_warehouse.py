@@ -1,4 +1,4 @@
-"""The warehouse models, the load of their raw table, and the season totals."""
+"""The warehouse models, the load of their raw table, and the season totals. All input, sound or not, is made up."""
 
 import json
 from datetime import timedelta
