@@ -18,8 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # The jobs here are too short to gain from the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = session_builder(local_cores=4).appName("draftlens tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
