@@ -12,7 +12,7 @@ import pytest
 
 from draftlens import catalog
 from draftlens.models import accounts, adjusted, change_points, draft, queries, recommendations, roles, strength
-from draftlens.portable_sql import statement
+from draftlens.portable_sql import expand, statement
 from draftlens.settings import ROLES
 from tests.builders import MONDAY, fact, facts, frame, rows_of, write_tables
 from tests.comparison import assert_same_rows, fetch
@@ -115,6 +115,27 @@ def test_drafts_predict_held_out_matches(spark, season_dir, season):
     assert log_loss(scored.win_probability) <= 0.94 * log_loss(base_rate)
 
 
+def test_the_predictive_models_score_the_right_rows_among_odd_ones(spark, league_dir, league_facts):
+    later = [row for row in league_facts if row["game_start"] and row["game_start"] >= CUTOFF]
+    regular = [
+        (match_id, won)
+        for (match_id,), rows in grouped(later, "match_id").items()
+        for won in (False, True)
+        if Counter((row["team_id"], row["win"]) for row in rows) == {(100, won): 5, (200, not won): 5}
+    ]
+    assert rows_of(queries.draft_win_model(spark, league_dir), "match_id", "team_100_won") == sorted(regular)
+
+    unlabelled = """
+        SELECT match_id, slot, NULL AS known_role
+        FROM (SELECT match_id, game_duration, unnest(participants, recursive := true) FROM ${latest_copies})
+        WHERE game_duration >= 900 AND team_position = ''"""
+    expected = [(row["match_id"], row["slot"], row["team_position"]) for row in later if row["team_position"] in ROLES]
+    expected += [tuple(row.values()) for row in fetch(league_dir, expand(unlabelled))]
+    inferred = rows_of(queries.missing_role_model(spark, league_dir))
+    assert [row[:3] for row in inferred] == sorted(expected)
+    assert {row[3] for row in inferred} == set(ROLES)
+
+
 def match_rows(match_id, start, first_won, star="Ash", players=10):
     """A match in which `star` plays for the first team and all other champions mirror each other."""
     return [

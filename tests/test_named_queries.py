@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives the rows and types of its SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from draftlens import catalog, portable_sql
@@ -54,5 +56,7 @@ def test_on_empty_tables(spark, tmp_path, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, portable_sql.statement(name))
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_guide_describes_every_query_as_its_docstring_does():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    lines = {name: f"| `{name}` | {query.__doc__.splitlines()[0]} |" for name, query in QUERIES.items()}
+    assert [name for name, line in lines.items() if line not in guide] == []

@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from draftlens.plans import refresh
+from draftlens.operators.queries import nest_by_role
+from draftlens.plans import queries, refresh
 from draftlens.plans.workspace import Workspace
+from draftlens.portable_sql import expand
 from draftlens.settings import ROLES
 from draftlens.sources import match_files
 from draftlens.sources.storage import Location
 from tests.builders import RUN_TIME, document, file_rows, files, frame, rows_of, series
+from tests.comparison import fetch
 
 BATCH = [
     *series("Ash", 1, 16),
@@ -65,6 +68,25 @@ def test_champions_by_role(refreshed):
     assert list(by_role["TOP"][-1].items()) == list(last.items())
 
 
+@pytest.mark.parametrize(
+    "query", [queries.write_meta_summary, queries.write_top_champions, queries.write_champions_by_role, nest_by_role]
+)
+def test_the_report_texts_hold_exactly_the_records_that_sql_gives(spark, league_dir, query):
+    def nested(statement: str, hidden: str) -> dict:
+        records = f"SELECT * EXCLUDE ({hidden}) FROM ${{{statement}}} WHERE team_position = '%s' ORDER BY rank"
+        return {role: fetch(league_dir, expand(records % role)) for role in ROLES}
+
+    expected = {
+        "meta_summary": lambda: fetch(league_dir, expand("FROM ${meta_summary}"))[0],
+        "top_champions": lambda: nested("top_champions_per_role", hidden="team_position, rank"),
+        "champions_by_role": lambda: nested("champions_by_role", hidden="rank"),
+    }
+    texts = rows_of(query(spark, league_dir))
+    assert texts
+    for report, text in texts:
+        assert json.loads(text) == expected[report]()
+
+
 @pytest.mark.parametrize(
     ("payloads", "complaint"),
     [
