@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.plans.workspace import Workspace
 from draftlens.sources import match_files, state_files
-from draftlens.sources.storage import Location, read_parquet
+from draftlens.sources.storage import Location, append_parquet, read_parquet
 
 
 def seed_state(workspace: Workspace, cache: DataFrame | None = None, ledger: DataFrame | None = None) -> Workspace:
@@ -59,7 +59,7 @@ def compact_files(root: Location, table: Location, run_folders: Sequence[str] |
     stored = read_parquet(table, match_files.SCHEMA).where(F.col("run_folder").isin(run_folders))
     fresh = match_files.read_folders(root, run_folders).join(stored, "file_path", "left_anti")
     # Rebalancing gives a small run one file and splits a large run over as many tasks as it needs.
-    fresh.hint("rebalance", "run_folder").write.mode("append").partitionBy("run_folder").parquet(table.path)
+    append_parquet(fresh.hint("rebalance", "run_folder"), table, "run_folder")
     return read_parquet(table, match_files.SCHEMA)
 
 

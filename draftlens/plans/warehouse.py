@@ -50,7 +50,7 @@ def build_models(workspace: Workspace, source: str = RAW_TABLE, settings: Settin
     spark = workspace.spark
     staged = create_staging_view(spark, source, settings)
     folder = workspace.mart.write(warehouse.with_sort_position(warehouse.mart(staged, settings)))
-    location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+    location = folder.absolute.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {MART_TABLE} ({warehouse.MART_SCHEMA}) USING parquet LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {MART_TABLE} SET LOCATION '{location}'")
     spark.catalog.refreshTable(MART_TABLE)

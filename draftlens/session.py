@@ -38,6 +38,11 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
     return builder.master(f"local[{local_cores}]").config(map=local)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Mark a function that tasks call. Its code travels with them, so executors don't need this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

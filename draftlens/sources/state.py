@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
-from draftlens.sources.storage import Location, read_parquet
+from draftlens.sources.storage import Location, append_parquet, read_parquet
 from draftlens.sources.tables import spread
 
 
@@ -38,7 +38,7 @@ class IdentityCache:
 
     def _append(self, pairs: DataFrame, settled: DataFrame, added_at: datetime | None) -> None:
         fresh = pairs.select("summoner_id", "puuid").join(settled, "summoner_id", "left_anti")
-        fresh.withColumn("added_at", F.lit(added_at).cast("timestamp")).write.mode("append").parquet(self.location.path)
+        append_parquet(fresh.withColumn("added_at", F.lit(added_at).cast("timestamp")), self.location)
 
 
 class Ledger:
@@ -55,8 +55,7 @@ class Ledger:
 
     def add(self, matches: DataFrame) -> None:
         """Add the ids of `matches`, one row per match, that are not stored yet."""
-        fresh = matches.select("match_id").join(self.read(), "match_id", "left_anti")
-        fresh.write.mode("append").parquet(self.location.path)
+        append_parquet(matches.select("match_id").join(self.read(), "match_id", "left_anti"), self.location)
 
 
 class RawStore:
@@ -93,4 +92,4 @@ class RawStore:
         run_date = clock.run_date(run_time)
         fresh = payloads.select("match_id", "payload").join(self.read(run_date), "match_id", "left_anti")
         stamped = fresh.withColumns({"landed_at": F.lit(clock.in_utc(run_time)), "run_date": F.lit(run_date)})
-        stamped.write.mode("append").partitionBy("run_date").parquet(self.location.path)
+        append_parquet(stamped, self.location, "run_date")

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.session import is_local
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -32,16 +34,17 @@ class Location:
         """The folder that holds this one."""
         return Location(self.spark, self.path.rpartition("/")[0] or ".")
 
+    @property
+    def absolute(self) -> str:
+        """The path in full, with its scheme."""
+        return self._qualified_path.toString()
+
     @property
     def arrow_uri(self) -> str:
         """The path as Arrow's file systems name it, for the few tasks that open files themselves."""
         uri = self._qualified_path.toUri()
         return uri.getPath() if uri.getScheme() == "file" else uri.toString().replace("s3a://", "s3://", 1)
 
-    def is_same(self, other: "Location") -> bool:
-        """Whether both name the same place, however they are spelled."""
-        return self._qualified_path.equals(other._qualified_path)
-
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -106,10 +109,10 @@ def shared_folder(spark: SparkSession) -> Location:
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured:
         # The context has only seen the setting if that was made before the context started.
-        if current is None or not Location(spark, current).parent.is_same(Location(spark, configured)):
+        if current is None or Location(spark, current).parent.absolute != Location(spark, configured).absolute:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
     return Location(spark, context.getCheckpointDir())
@@ -143,3 +146,16 @@ def read_parquet(location: Location, schema: str) -> DataFrame:
     if not location.exists():
         return empty_frame(location.spark, schema)
     return location.spark.read.schema(schema).parquet(location.path)
+
+
+def append_parquet(rows: DataFrame, location: Location, *partition_by: str) -> None:
+    """Add `rows` to a Parquet folder as new files.
+
+    Spark's append mode works in a temporary folder that all writes to the table share. It would publish what the
+    finished tasks of a killed job left there together with that job's retry, and so double those rows.
+    """
+    depth = len(partition_by) + 1
+    with location.staging() as staging:
+        rows.write.partitionBy(*partition_by).parquet((staging / "rows").path)
+        for file in staging.glob("*/" * depth + "part-*"):
+            file.move_to(location / "/".join(file.path.split("/")[-depth:]))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from draftlens.session import is_local
 from draftlens.sources.storage import Location
 from draftlens.sources.versioned import UpsertTable
 
@@ -43,13 +44,15 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` goes to `DataStreamWriter.trigger`, for example `availableNow=True`.
 
-        Unless the session says otherwise, state goes to RocksDB, in one partition per core.
+        Unless the session says otherwise, state goes to RocksDB, and on a single machine in one partition per core.
         """
         spark = self.updates.sparkSession
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        defaults = {**_STATE_STORE, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        defaults = dict(_STATE_STORE)
+        if is_local(spark):
+            defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
         unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         # A query copies the session's settings when it starts, so they can be taken back at once.
         for key, value in unset.items():

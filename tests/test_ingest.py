@@ -7,12 +7,13 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from draftlens import Settings
 from draftlens.operators import history, ladder
 from draftlens.plans import daily, ingest, refresh, weekly
-from tests.builders import RUN_TIME, document, feeds, files, frame, rows_of
+from tests.builders import RUN_TIME, arrow_table, document, feeds, files, frame, rows_of
 
 TODAY, TOMORROW = date(2026, 3, 2), date(2026, 3, 3)
 
@@ -74,6 +75,17 @@ def test_a_stopped_run_is_finished_even_if_the_next_comes_a_day_later(spark, wor
     assert rows_of(workspace.ledger.read()) == [("A",), ("B",)]
 
 
+def test_what_a_killed_write_left_behind_is_not_published_by_the_next(spark, workspace):
+    # A job that is killed after a task has finished, but before it commits, leaves that task's files here.
+    task = "_temporary/0/task_202603020600_0001_m_000000"
+    for folder in (f"raw/{task}/run_date={TODAY}", f"state/processed_ledger/{task}"):
+        Path(workspace.root.path, folder).mkdir(parents=True)
+        leftover = arrow_table("match_id string, payload string", [("A", "a")])
+        pq.write_table(leftover, Path(workspace.root.path, folder, "part-0.parquet"))
+    ingest.run(feeds(spark, {"A": "a"}), workspace, RUN_TIME)
+    assert rows_of(workspace.raw_store.read(), "match_id") == rows_of(workspace.ledger.read()) == [("A",)]
+
+
 def test_the_weekly_run_reports_on_what_it_saved_and_else_on_the_newest_run(spark, workspace):
     responses = {name: document(name) for name in "ABC"}
     ingest.run(feeds(spark, {"A": responses["A"]}), workspace, RUN_TIME)

@@ -1,6 +1,7 @@
 """The warehouse models, the load of their raw table, and the season totals. All input, sound or not, is made up."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from draftlens.operators.warehouse import stage
 from draftlens.plans import warehouse
 from draftlens.plans.season import SeasonTotals
+from draftlens.plans.workspace import Workspace
 from draftlens.sources.versioned import SnapshotTable
 from tests.builders import MISSING, MONDAY, RUN_TIME, document, files, frame, info, participant, rows_of
 
@@ -39,6 +41,11 @@ def test_models_answer_sql_and_a_rebuild_replaces_the_mart(spark, workspace):
     assert rows_of(another_user.sql("SELECT count(*) FROM stg_matches")) == [(52,)]
 
 
+def test_the_workspace_path_may_be_relative(spark, tmp_path):
+    raw_matches(spark, [info([participant()])] * 20).createOrReplaceTempView("some_matches")
+    assert warehouse.build_models(Workspace(spark, os.path.relpath(tmp_path)), "some_matches").count() == 1
+
+
 def test_a_load_writes_only_new_and_changed_matches(spark, workspace):
     loaded = [("stale", "{}", MONDAY - timedelta(days=1)), ("fresh", "{}", RUN_TIME)]
     warehouse.adopt_raw_table(frame(spark, "raw_matches", loaded), workspace)
