@@ -32,7 +32,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str = "match_file
 
 def read_stream(spark: SparkSession, path: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive under `path` as a stream of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark passes over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

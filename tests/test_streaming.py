@@ -4,6 +4,7 @@ The payloads, sound or not, are made up for the tests.
 """
 
 import dataclasses
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -20,13 +21,18 @@ from tests.comparison import fetch
 
 @pytest.fixture
 def run_with_crash(spark, tmp_path):
-    """Feed batches of one table to a job, and yield its result after each. The second batch is stored twice."""
+    """Feed batches of one table to a job, and yield its result after each. The second batch is stored twice.
+
+    Each batch's file is dated a month before the previous one, as a file that is moved in late would be.
+    """
 
     def run(build, table, batches):
         source = tmp_path / "source"
         source.mkdir()
         for number, rows in enumerate(batches):
             pq.write_table(arrow_table(SCHEMAS[table], rows), source / f"{number}.parquet")
+            written_at = (RUN_TIME - timedelta(days=30 * number)).timestamp()
+            os.utime(source / f"{number}.parquet", (written_at, written_at))
             job = build(read_stream(spark, str(source), table), Location(spark, str(tmp_path / "job")))
             if number == 1:
                 crashing = dataclasses.replace(job, store=partial(store_and_crash, job))
