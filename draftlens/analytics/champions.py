@@ -52,14 +52,14 @@ def stats_cube(facts: DataFrame) -> DataFrame:
 
     A column that is summed over holds `*`, and `level` has a bit for each such column. Distinct counts don't add up
     across cells, and an ordinary cube would shuffle every id once per cell to get them. Here the rows of each id are
-    together already, so its repeats are removed in place and only the cells' counts are shuffled.
+    brought together once, its repeats are removed in place, and only the cells' counts are shuffled.
     """
     levels, levels_by_patch = range(8), range(4)
     totals = _at_levels(facts.groupBy(*_CUBE).agg(*stats.totals()), levels)
     # A match has one patch, so the match counts of the patches do add up.
     matches = _count_ids(facts, "match_id", levels_by_patch).withColumnRenamed("ids", "matches")
     matches = matches.selectExpr(*PICK, "matches", "stack(2, level, patch, level + 4, '*') AS (level, patch)")
-    picks_of_players = facts.where("puuid IS NOT NULL").select("puuid", *_CUBE).distinct().repartition("puuid")
+    picks_of_players = facts.where("puuid IS NOT NULL").select("puuid", *_CUBE).distinct()
     players = _count_ids(picks_of_players, "puuid", levels).withColumnRenamed("ids", "players")
     figures = totals.unionByName(matches, allowMissingColumns=True).unionByName(players, allowMissingColumns=True)
     cube = figures.groupBy("level", *_CUBE).agg(*stats.sums(*stats.TOTALS, "matches", "players"))
@@ -84,8 +84,8 @@ def _at_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
 
 
 def _count_ids(rows: DataFrame, identifier: str, levels: Sequence[int]) -> DataFrame:
-    """The number of distinct `ids` in each cell of the levels."""
-    memberships = _at_levels(rows.select(identifier, *_CUBE), levels).distinct()
+    """The number of distinct `ids` in each cell of the levels. No id may have more rows than one task can take."""
+    memberships = _at_levels(rows.select(identifier, *_CUBE).repartition(identifier), levels).distinct()
     return memberships.groupBy("level", *_CUBE).agg(F.count("*").alias("ids"))
 
 
