@@ -49,13 +49,21 @@ class Ledger:
     def __init__(self, location: Location):
         self.location = location
 
-    def read(self) -> DataFrame:
-        """The ids stored now; ids added later don't show up in the frame."""
-        return read_parquet(self.location, self.SCHEMA)
-
-    def add(self, matches: DataFrame) -> None:
-        """Add the ids of `matches`, one row per match, that are not stored yet."""
-        append_parquet(matches.select("match_id").join(self.read(), "match_id", "left_anti"), self.location)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The ids stored now, or those of them that are `among` some matches. Ids added later don't show up."""
+        stored = read_parquet(self.location, self.SCHEMA)
+        return stored if among is None else stored.join(among, "match_id", "left_semi")
+
+    def add(self, matches: DataFrame, among: DataFrame | None = None) -> None:
+        """Add the ids of `matches`, one row per match, that are not stored yet.
+
+        An anti join has to shuffle the whole ledger even for a few ids. If `among` is given, only its ids are added,
+        and marking it for broadcast turns that shuffle into a scan.
+        """
+        ids = matches.select("match_id")
+        if among is not None:
+            ids = ids.join(among, "match_id", "left_semi")
+        append_parquet(ids.join(self.read(among), "match_id", "left_anti"), self.location)
 
 
 class RawStore:
