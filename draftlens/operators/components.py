@@ -1,60 +1,50 @@
-"""Connected components of a graph of string ids."""
+"""Connected components of a graph whose ids are of any one ordered type."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.skew import HotKeys
-from draftlens.session import runs_in_tasks
+from draftlens.operators.skew import HotKeys, balanced_join
 from draftlens.sources.storage import materialize
 
-# Once contraction has left at most this many edges (a few MB), further steps cost more in scheduling than in work.
-REMAINDER_EDGES = 100_000
+_STEPS_BY_ID = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per `node` of the edges (node, other), with a `component` label that is one of the component's nodes.
+    """One row per `node` of the edges (node, other), with the least node that it can reach as its `component`.
 
-    Each step merges every node into its neighbour with the least hash. That removes a constant share of the nodes
-    whatever the graph's shape, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Loops are ignored, and the result is stored.
+    Each step merges every node into one of its neighbours, until no edge is left. The first two steps pick the least
+    neighbour, which finishes stars and cliques of any size. Later ones pick the neighbour with the least hash. That
+    removes a constant share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
+    of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Loops are ignored, and the
+    result is stored.
     """
-    return _contract(edges, step=0)
+    edges = _distinct_edges(edges)
+    return edges.withColumnRenamed("other", "component") if edges.isEmpty() else _contract(edges, step=0)
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    edges = materialize(proper.distinct())
-    if step > 0 and edges.count() <= REMAINDER_EDGES:
-        return edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
+    return materialize(proper.distinct())
 
+
+def _contract(edges: DataFrame, step: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, node, node, node, other, other, other, other, node) AS (node, neighbour)")
-    priority = F.struct(F.xxhash64(F.lit(step), "neighbour"), "neighbour")
+    priority = F.struct(F.lit(0) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), "neighbour"), "neighbour")
     leaders = materialize(neighbours.groupBy("node").agg(F.min(priority)["neighbour"].alias("leader")))
     hubs = HotKeys.find(neighbours, ["node"])
     one_end_merged = hubs.join(edges, leaders).selectExpr("other AS node", "leader AS other")
-    both_ends_merged = hubs.join(one_end_merged, leaders).selectExpr("leader AS node", "other")
-    coarse = _contract(both_ends_merged, step + 1)
-    # Only a hub can lead many nodes, so the same keys are the hot ones here.
-    labelled = hubs.join(leaders.selectExpr("node AS follower", "leader AS node"), coarse, "left")
-    return materialize(labelled.selectExpr("follower AS node", "coalesce(component, node) AS component"))
-
-
-@runs_in_tasks
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the greater root of every edge under the lesser and flatten the trees, until no edge joins two trees."""
-    if not (batches := list(batches)):
-        return
-    ends = pa.concat_arrays([batch[name] for name in ("node", "other") for batch in batches])
-    nodes = pc.unique(ends).sort()
-    first, second = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[first] != root[second]).any():
-        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    remaining = _distinct_edges(hubs.join(one_end_merged, leaders).selectExpr("leader AS node", "other"))
+    if remaining.isEmpty():
+        labels = leaders.withColumnRenamed("leader", "component")
+    else:
+        # Only a hub can lead many nodes, so the same keys are the hot ones here.
+        followers = leaders.selectExpr("node AS follower", "leader AS node")
+        labelled = hubs.join(followers, _contract(remaining, step + 1), "left")
+        labels = materialize(labelled.selectExpr("follower AS node", "coalesce(component, node) AS component"))
+    # Steps by id keep a component's least node as its label; those by hash don't.
+    return _named_by_least(labels) if step == _STEPS_BY_ID else labels
+
+
+def _named_by_least(labels: DataFrame) -> DataFrame:
+    names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")))
+    return materialize(balanced_join(labels, names, ["component"]).selectExpr("node", "name AS component"))
