@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -43,6 +44,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    original = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, original)
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Mark a function that tasks call. Its code travels with them, so executors don't need this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

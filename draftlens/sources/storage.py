@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.session import is_local
+from draftlens.session import is_local, setting
 
 
 class Location:
@@ -129,6 +129,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, for a large result: it is compressed, and later steps read only the columns they use.
+
+    Nothing can need the shuffle files that went into it any more, so their disk space is given back at once.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "table")
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder.path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
 def store_partitioned(frame: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, for a result of which each later step reads only the rows with one value of `column`."""
     folder = scratch_folder(frame.sparkSession, "table")
