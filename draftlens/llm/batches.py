@@ -25,12 +25,25 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
+    """Small batches put together until they hold `size` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Batches]:
-    """The slices of each group, from batches that are sorted by the numeric `keys`."""
+    """The slices of each group, from batches that are sorted by `keys`, which are not null."""
 
     def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            values = [batch[key].to_numpy() for key in keys]
+            values = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
             for start, end in runs(*values):
                 yield tuple(column[start] for column in values), batch.slice(start, end - start)
 

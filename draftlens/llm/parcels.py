@@ -9,7 +9,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm.batches import Batches, runs
@@ -32,9 +32,10 @@ def pack(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": keys, "parcel": pa.array(packed, pa.binary())})
 
 
-def deliver(parcels: DataFrame, partitions: int) -> DataFrame:
-    """Deal the buckets out evenly, with the parcels of each next to each other."""
-    return parcels.repartitionById(partitions, (F.col("bucket") % partitions).cast("int")).sortWithinPartitions("bucket")
+def deliver(parcels: DataFrame, partitions: int, *order: Column) -> DataFrame:
+    """Deal the buckets out evenly, with the rows of each next to each other and in the given `order`."""
+    dealt = parcels.repartitionById(partitions, (F.col("bucket") % partitions).cast("int"))
+    return dealt.sortWithinPartitions("bucket", *order)
 
 
 def unpack(parcels: Iterable[pa.RecordBatch], schema: pa.Schema) -> Batches:
