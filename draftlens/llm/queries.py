@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm import corpus, jaccard_join, quality_rules, substring_dedup, token_files
+from draftlens.llm import (
+    corpus,
+    embedding_dedup,
+    html_text,
+    jaccard_join,
+    mixing,
+    quality_rules,
+    sentence_pieces,
+    substring_dedup,
+    token_files,
+    warc,
+)
 from draftlens.llm.corpus import read_table
+from draftlens.llm.piece_model import PieceModel
 from draftlens.sources.storage import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+SOURCE_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +51,40 @@ def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, and a digest of those that it keeps."""
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", corpus.words()), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, and its source's target."""
+    return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = html_text.extract_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and a digest of the text that they decode to."""
+    model = PieceModel.load(corpus.tokenizer_file(PIECE_MODEL))
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
+    decoded = F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decoded)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.93."""
+    return embedding_dedup.link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and describe each record as read back from them."""
+    path = scratch_folder(spark, "archives").path
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        warc.page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id("refers_to").alias("refers_to"),
+    )
