@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import corpus, parcels
 from draftlens.llm.batches import Batches, HashedWords, Words, chunks, groups, lists, offsets_of, ranges, run_starts
-from draftlens.operators.skew import broadcast_if_small
 from draftlens.session import shuffle_partitions
 from draftlens.sources.storage import store_table
 
@@ -44,9 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
     docs = corpus.one_per_id(docs, "doc_id")
     spans = _find_spans(docs, window, bucket_bytes)
     cuts = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(
-        broadcast_if_small(cuts, spans.count()), "doc_id", "left"
-    )
+    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")("doc.text", "spans")
     names = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     columns = [F.col("cut" if name == "text" else "doc")[name].alias(name) for name in names]
