@@ -7,7 +7,8 @@ that back in leaves one equation per pick:
     (diag(games + penalty) - sum over players of w n n') effects = surplus - sum over players of w r n
 
 Here n is a player's games per pick, r the player's surplus of wins over the mean, and w = 1 / (the player's games +
-penalty). Spark computes the sums over players.
+penalty). The equations are solved by conjugate gradients. Each step is one pass over the players, and the matrix is
+never formed, so the driver and each task hold only a few numbers per pick.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,14 +24,10 @@ from draftlens.operators.stats import PICK, sums
 from draftlens.session import runs_in_tasks
 from draftlens.sources.storage import empty_frame, materialize
 
-# Up to this many picks the matrix (128 MB) is summed in one pass. Beyond, each product with it is a pass of its own.
-DENSE_PICKS = 4_096
-# The solver keeps a few numbers per pick in memory. Far more picks than any roster has mean that the input is broken.
-MAX_PICKS = 1_000_000
-
 _SCHEMA = "champion_name string, team_position string, games bigint, win_rate double, adjusted_win_rate double"
-_PLAYERS_PER_BLOCK = 1_024
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-11
+# Without rounding errors, one step per pick would always do.
+_STEPS_PER_PICK = 10
 
 
 def adjusted_win_rates(facts: DataFrame, penalty: float = 20.0) -> DataFrame:
@@ -46,65 +43,51 @@ def adjusted_win_rates(facts: DataFrame, penalty: float = 20.0) -> DataFrame:
         .withColumn("weight", 1 / (F.col("player_games") + penalty))
     )
     explained = (F.expr(f"sum(games * weight * player_{name}) AS explained_{name}") for name in ("games", "wins"))
-    picks = cells.groupBy(*PICK).agg(*sums("games", "wins"), *explained).limit(MAX_PICKS + 1).toArrow()
-    if picks.num_rows > MAX_PICKS:
-        raise ValueError(f"The facts hold more than {MAX_PICKS} combinations of champion and role.")
+    picks = cells.groupBy(*PICK).agg(*sums("games", "wins"), *explained).toArrow()
     if not picks.num_rows:
         return empty_frame(spark, _SCHEMA)
 
     games, wins, explained_games, explained_wins = (column.to_numpy() for column in picks.columns[len(PICK) :])
     mean = wins.sum() / games.sum()
     surplus = (wins - explained_wins) - mean * (games - explained_games)
-    overlap = _dense_overlap(cells, picks) if picks.num_rows <= DENSE_PICKS else partial(_overlap_pass, cells, picks)
+    overlap = partial(_overlap, _players(cells, picks))
     effects = _conjugate_gradient(lambda vector: (games + penalty) * vector - overlap(vector), surplus, games + penalty)
     rated = picks.select([*PICK, "games"]).append_column("win_rate", [wins / games])
     return spark.createDataFrame(rated.append_column("adjusted_win_rate", [mean + effects]))
 
 
-def _with_pick_values(cells: DataFrame, picks: pa.Table, **values: np.ndarray) -> DataFrame:
-    lookup = pa.table({**{name: picks[name] for name in PICK}, "pick": np.arange(picks.num_rows), **values})
-    return cells.join(broadcast_if_small(cells.sparkSession.createDataFrame(lookup), picks.num_rows), list(PICK))
+def _players(cells: DataFrame, picks: pa.Table) -> DataFrame:
+    """A stored row per player, with the `entries` of n times the root of w."""
+    numbers = cells.sparkSession.createDataFrame(picks.select(PICK).append_column("pick", [np.arange(len(picks))]))
+    numbered = cells.join(broadcast_if_small(numbers, len(picks)), list(PICK))
+    entries = F.collect_list(F.struct("pick", F.expr("games * sqrt(weight) AS value"))).alias("entries")
+    return materialize(numbered.groupBy("puuid").agg(entries).select("entries"))
 
 
-def _dense_overlap(cells: DataFrame, picks: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """Multiplication by the sum of w n n', which is built once."""
-    entries = F.collect_list(F.struct("pick", F.expr("games * sqrt(weight) AS value"))).alias("entries")
-    players = _with_pick_values(cells, picks).groupBy("puuid").agg(entries).select("entries")
-    partial_sums = players.mapInArrow(partial(_sum_outer_products, picks.num_rows), "place bigint, value double")
-    upper = partial_sums.groupBy("place").agg(*sums("value")).toArrow()
-    matrix = np.zeros((picks.num_rows, picks.num_rows))
-    matrix.flat[upper["place"].to_numpy()] = upper["value"].to_numpy()
-    return (matrix + np.triu(matrix, 1).T).dot
+def _overlap(players: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The sum of w n n' times `vector`."""
+    partial_sums = players.mapInArrow(partial(_sum_projections, vector), "pick bigint, value double")
+    return partial_sums.groupBy("pick").agg(*sums("value")).toArrow().sort_by("pick")["value"].to_numpy()
 
 
 @runs_in_tasks
-def _sum_outer_products(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((size, size))
+def _sum_projections(vector: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(len(vector))
     for batch in batches:
-        for start in range(0, batch.num_rows, _PLAYERS_PER_BLOCK):
-            players = batch["entries"].slice(start, _PLAYERS_PER_BLOCK)
-            pick, value = (field.to_numpy() for field in players.flatten().flatten())
-            block = np.zeros((len(players), size))
-            block[players.value_parent_indices().to_numpy(), pick] = value
-            total += block.T @ block
-    places = np.flatnonzero(np.triu(total))
-    yield pa.record_batch({"place": places, "value": total.flat[places]})
-
-
-def _overlap_pass(cells: DataFrame, picks: pa.Table, vector: np.ndarray) -> np.ndarray:
-    """The sum of w n n' times `vector`, without ever forming the matrix."""
-    along = F.sum(F.col("games") * F.col("value")).over(Window.partitionBy("puuid"))
-    projected = _with_pick_values(cells, picks, value=vector).withColumn("along", along)
-    product = projected.groupBy("pick").agg(F.expr("sum(games * weight * along) AS value"))
-    return product.toArrow().sort_by("pick")["value"].to_numpy()
+        player = batch["entries"].value_parent_indices().to_numpy()
+        pick, value = (field.to_numpy() for field in batch["entries"].flatten().flatten())
+        total += np.bincount(pick, value * np.bincount(player, value * vector[pick])[player], len(vector))
+    yield pa.record_batch({"pick": np.arange(len(vector)), "value": total})
 
 
 def _conjugate_gradient(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
-    while np.abs(residual / diagonal).max() > _TOLERANCE:
+    for _ in range(_STEPS_PER_PICK * len(target)):
+        if np.abs(residual / diagonal).max() <= _TOLERANCE:
+            return solution
         size, moved = residual @ (residual / diagonal), multiply(direction)
         step = size / (direction @ moved)
         solution, residual = solution + step * direction, residual - step * moved
         direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
-    return solution
+    raise ArithmeticError("The pick effects did not converge.")

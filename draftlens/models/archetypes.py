@@ -11,7 +11,6 @@ from draftlens.settings import DEFAULTS, Settings
 
 _TRAITS = ("kills", "deaths", "assists", "minions", "gold")
 _SCHEMA = "champion_name string, team_position string, games bigint, start int, archetype int, distance double"
-_MAX_STEPS = 300
 
 
 def archetypes(facts: DataFrame, styles: int = 6, starts: int = 64, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,11 +50,12 @@ def _cluster(picks: pa.Table, styles: int) -> pa.Table:
     means = [chance.choice(points)]
     while len(means) < styles and (gaps := squares(means).min(axis=1)).any():
         means.append(chance.choice(points, p=gaps / gaps.sum()))
-    for _ in range(_MAX_STEPS):
+    # Every step lowers the sum of squares until the means stand still, so no means come twice before that.
+    seen = set()
+    while (key := np.array(means).tobytes()) not in seen:
+        seen.add(key)
         used, nearest = np.unique(squares(means).argmin(axis=1), return_inverse=True)
-        earlier, means = means, [points[nearest == cluster].mean(axis=0) for cluster in range(len(used))]
-        if np.array_equal(earlier, means):
-            break
+        means = [points[nearest == cluster].mean(axis=0) for cluster in range(len(used))]
     distances = np.linalg.norm(points - np.array(means)[nearest], axis=1)
     labelled = picks.drop_columns(_TRAITS).append_column("archetype", pa.array(nearest, pa.int32()))
     return labelled.append_column("distance", pa.array(distances))
