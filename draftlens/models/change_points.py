@@ -7,7 +7,7 @@ facts are summed per pick and day first, so a window sees one row per day.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions import rates
@@ -39,7 +39,8 @@ def change_points(
     """One row per pick, `metric` and first `day` of a new level, with the rates before and after.
 
     The pick rate is the pick's share of its role's games. `patch` is the one most played on that day, and `at_patch`
-    tells whether the most played patch changed within a day of it.
+    tells whether the most played patch changed within a day of it. Either level has to show in two spans, so a shift
+    needs at least two observed days before it and more than one span of days after it.
     """
     dated = facts.where(F.isnotnull("game_start") & F.col("team_position").isin(*settings.roles))
     shifts = _lasting_shifts(_spans(_daily_counts(dated), sensitivity.span_days), sensitivity)
@@ -67,16 +68,26 @@ def _daily_counts(facts: DataFrame) -> DataFrame:
 
 
 def _spans(daily: DataFrame, span_days: int) -> DataFrame:
-    """Per pick, metric and day, the `hits` and `trials` in each of the four spans around the day."""
+    """Per pick, metric and day, the `hits` and `trials` in each of the four spans around the day.
+
+    While a role's history is too short to reach into the first span, its first day stands in for that span.
+    """
     series = Window.partitionBy(*PICK).orderBy("day")
     spans = [series.rangeBetween(start * span_days, (start + 1) * span_days - 1) for start in (-2, -1, 0, 1)]
     around = series.rangeBetween(-2, 1)
-    summed = daily.select(
+
+    def span_sums(name: str) -> Column:
+        first, second, *later = (F.zeroifnull(F.sum(name).over(span)) for span in spans)
+        opening = F.zeroifnull(F.sum(F.when(F.col("opening_day"), F.col(name))).over(spans[1]))
+        return F.array(first + opening, second - opening, *later).alias(name)
+
+    opening_day = F.col("day") == F.min("day").over(Window.partitionBy("team_position"))
+    summed = daily.withColumn("opening_day", opening_day).select(
         *PICK,
         "day",
         "patch",
         (F.min("patch").over(around) != F.max("patch").over(around)).alias("at_patch"),
-        *(F.array(*(F.zeroifnull(F.sum(name).over(span)) for span in spans)).alias(name) for name in ("games", "wins")),
+        *map(span_sums, ("games", "wins")),
     )
     role_row = F.when(F.isnull("champion_name"), F.struct("games", "patch", "at_patch"))
     with_role = summed.withColumn("role", F.max(role_row).over(Window.partitionBy("team_position", "day")))
@@ -112,6 +123,6 @@ def _lasting_shifts(spans: DataFrame, sensitivity: Sensitivity) -> DataFrame:
         (F.abs("z_score") >= sensitivity.min_z)
         & (F.col("side_games") >= sensitivity.min_games)
         & (shift >= sensitivity.min_relative_change * F.greatest("rate_before", "rate_after"))
-        & (trials[3] > 0)
+        & (F.least(*trials) > 0)
         & (3 * clearance >= shift)
     )

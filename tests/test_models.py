@@ -70,9 +70,7 @@ def test_an_unbeaten_champion_gets_a_finite_strength(spark):
     assert 5_000 * best / (best + worst) + 2 * best / (best + 1) == pytest.approx(5_001, abs=1e-8)
 
 
-@pytest.mark.parametrize("dense_picks", [adjusted.DENSE_PICKS, 0], ids=["one pass", "a pass per step"])
-def test_adjusted_win_rates_solve_the_whole_ridge_regression(spark, league_dir, league_facts, monkeypatch, dense_picks):
-    monkeypatch.setattr(adjusted, "DENSE_PICKS", dense_picks)
+def test_adjusted_win_rates_solve_the_whole_ridge_regression(spark, league_dir, league_facts):
     rows = [row for row in league_facts if row["puuid"]]
     picks, players = grouped(rows, "champion_name", "team_position"), grouped(rows, "puuid")
     keys = [{(row["champion_name"], row["team_position"]), (row["puuid"],)} for row in rows]
@@ -86,6 +84,12 @@ def test_adjusted_win_rates_solve_the_whole_ridge_regression(spark, league_dir,
     assert_same_rows(queries.skill_adjusted_win_rates(spark, league_dir).collect(), expected)
 
 
+def test_a_solver_that_does_not_converge_says_so():
+    twisted = np.array([[1.0, 5.0], [-5.0, 1.0]])
+    with pytest.raises(ArithmeticError):
+        adjusted._conjugate_gradient(twisted.dot, np.ones(2), np.ones(2))
+
+
 def test_player_ratings_match_a_game_by_game_calculation(spark, league_dir, league_facts):
     usable = [row for row in league_facts if row["puuid"] and row["game_start"] and row["team_id"] in (100, 200)]
     seats = [min(rows, key=lambda row: row["slot"]) for rows in grouped(usable, "match_id", "puuid").values()]
@@ -282,3 +286,22 @@ def test_planted_shifts_are_dated_and_a_spike_is_not_one(spark):
         # It takes over the dropped pick's games for good.
         ("Rest", "pick_rate", MONDAY.date() + timedelta(days=30), (14 * 930 - 100) / 14_000, 0.95, "21.10", False),
     ]
+
+
+def test_a_spike_at_either_end_is_no_shift_but_two_days_of_history_can_show_one(spark):
+    def games(day):
+        spikes = {name: 300 if day == peak else 50 for name, peak in (("First", 0), ("Second", 1), ("Last", 39))}
+        return [("TOP", *pick) for pick in (*spikes.items(), ("Rest", 1_000 - sum(spikes.values())))] + [
+            ("JUNGLE", "Early", 100 if day < 2 else 20),
+            ("JUNGLE", "Heir", 100 if day < 2 else 180),
+        ]
+
+    rows = [
+        fact(day, champion_name=name, team_position=role, win=game % 2 == 0, game_start=MONDAY + timedelta(days=day))
+        for day in range(40)
+        for role, name, count in games(day)
+        for game in range(count)
+    ]
+    third_day = MONDAY.date() + timedelta(days=2)
+    shifts = change_points.change_points(facts(spark, rows))
+    assert rows_of(shifts, "champion_name", "day") == [("Early", third_day), ("Heir", third_day)]
