@@ -1,60 +1,87 @@
-"""Strict reading of JSON text, and lenient reading of the scalars inside it."""
+"""Strict reading of JSON text, and lenient reading of the scalars inside it.
 
-from collections.abc import Callable
+The readers take and return SQL text, so that jobs and the views in a catalog share them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark accepts single quotes and NaN by default; JSON does not.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-ENVELOPE_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": "broken"}
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+# A string with its quotes, as a regular expression.
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
-_DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
+_NUMBER = r"r'^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,3}))?\z'"
+_LONG_FRACTION = r"(?<![0-9.eE+-])-?(?:0|[1-9][0-9]*+)\.[0-9]{12,}+(?:[eE][+-]?[0-9]++)?"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it, even inside a conditional branch."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
-def once(value: Column) -> Column:
+def once(value: str) -> Column:
     """Select `value` so that it is computed once per row.
 
     The optimizer copies a plain column's expression into every later filter on it, and so would parse a document
     several times. It leaves alone what comes out of a generator.
     """
-    return F.explode(F.array(value))
+    return F.expr(f"explode(array({value}))")
+
 
+def bind(name: str, value: str, use: str) -> str:
+    """Evaluate `value` once, however often `use` refers to it by `name`, even inside a conditional branch."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
 
-def read_exactly(text: Column, data_type: str) -> Column:
-    """Parse `text` as `data_type`; null unless it is exactly one JSON value and every declared field fits.
 
-    `from_json` stops at the end of the first value and so overlooks trailing text. Reading the value as the only
-    element of an envelope turns anything that follows it into a syntax error, without a second pass.
+def read_exactly(text: str, data_type: str) -> str:
+    """Parse `text` as a struct, or a map or array of strings; null unless it is exactly one JSON value that fits.
+
+    `from_json` stops at the end of the first value and so overlooks trailing text. Inside an envelope, anything that
+    follows the value is a syntax error, without a second pass. The value stands between two seals, which hold its
+    hash, so a text that closes the envelope or opens another one is noticed too.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, broken string",
-        ENVELOPE_OPTIONS,
-    )
-    return bind(
-        envelope,
-        lambda read: F.when(
-            read["closed"] & read["broken"].isNull() & (F.size(read["items"]) == 1), F.get(read["items"], 0)
-        ),
-    )
-
-
-def is_object(text: Column) -> Column:
+    item_type, value = data_type, "read.items[1]"
+    opening, closing, seal_of = '{"_seal":"', '"}', "{}['_seal']".format
+    if data_type.startswith("array<"):
+        opening, closing, seal_of = '["', '"]', "get({}, 0)".format
+    elif data_type.startswith("struct<"):
+        item_type = data_type.replace("<", "<_seal string, ", 1)
+        value = f"struct({', '.join(f'{value}.`{name}`' for name in StructType.fromDDL(data_type).names)})"
+    envelope = f"""concat('{{"items":[{opening}', seal, '{closing},', {text}, ',{opening}', seal, '{closing}]}}')"""
+    parsed = f"from_json({envelope}, 'items array<{item_type}>, broken string', {STRICT})"
+    intact = f"{seal_of('read.items[0]')} = seal AND read.items[1] IS NOT NULL AND {seal_of('read.items[2]')} = seal"
+    checked = f"CASE WHEN read.broken IS NULL AND size(read.items) = 3 THEN if({intact}, {value}, NULL) END"
+    return bind("seal", f"string(xxhash64({text}))", bind("read", parsed, checked))
+
+
+def is_object(text: str) -> str:
     """Whether `text` is exactly one JSON object."""
-    return read_exactly(text, "struct<unused:string>").isNotNull()
+    return f"{read_exactly(text, 'struct<unused string>')} IS NOT NULL"
+
 
+def keeping_digits(text: str) -> str:
+    """JSON text with its long fractions in quotes. Spark reads a bare one as a double even where text is asked for."""
+    before = rf"""\G((?:{STRING_TOKEN}|(?!{_LONG_FRACTION})[^"])*+)"""
+    quoted = rf"""regexp_replace({text}, r'{before}({_LONG_FRACTION})(?=\s*+[,\]}}])', '$1"$2"')"""
+    return rf"if({text} RLIKE r'\.[0-9]{{12}}', {quoted}, {text})"
 
-def whole_part(text: Column) -> Column:
+
+def whole_part(text: str) -> str:
     """The decimal number in `text`, cut toward zero; null for other text and for numbers beyond 64 bits."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38,19)").try_cast("bigint"))
+    return _cut_at_point(text, accept="true")
+
+
+def whole_number(text: str) -> str:
+    """Like `whole_part`, but null if anything would be cut off."""
+    return _cut_at_point(text, accept="substring(n.digits, n.point + 1) RLIKE '^0*$'")
 
 
-def truth_value(text: Column) -> Column:
+def truth_value(text: str) -> str:
     """True or false for exactly those words, else null."""
-    return F.when(text.isin("true", "false"), text == "true")
+    return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _cut_at_point(text: str, accept: str) -> str:
+    """Digits are cut as text, since a cast to any number type would round them first."""
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, {_NUMBER}, {group})" for group in range(1, 5))
+    point = f"greatest(length({whole}) + coalesce(try_cast({exponent} AS int), 0), 0)"
+    parts = f"named_struct('digits', {whole} || {fraction}, 'point', {point})"
+    value = f"if(n.digits != '' AND {accept}, try_cast({sign} || '0' || rpad(n.digits, n.point, '0') AS bigint), NULL)"
+    return rf"if({text} RLIKE r'^-?[0-9]+\z', try_cast({text} AS bigint), {bind('n', parts, value)})"

@@ -1,10 +1,9 @@
 """From match documents (JSON text) to typed matches and participant rows."""
 
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import json_values
@@ -108,44 +107,30 @@ def malformed_share(parsed: DataFrame, by: Sequence[str] = (), settings: Setting
     return counts.withColumns({"malformed_ratio": share, "passed": passed})
 
 
-@cache
-def _document(participant_fields: tuple[_Field, ...]) -> Column:
+def _document(participant_fields: Sequence[_Field]) -> str:
     """The payload as a typed struct; null unless it is one JSON object.
 
-    Nearly every document fits the declared types and takes one pass. Only the rest (quoted numbers, fractions, broken
-    text) are read a second time, value by value.
+    Nearly every document fits the declared types and takes one pass. One with a quoted number or a fraction is read a
+    second time, with every scalar as text. What fails that too is malformed, and is only read again to say why.
     """
-    payload = F.col("payload")
-    schema = _document_type(_keys(_MATCH_FIELDS), f"struct<{_keys(participant_fields)}>")
-    return F.coalesce(
-        json_values.read_exactly(payload, schema),
-        F.when(json_values.is_object(payload), _read_leniently(payload, participant_fields)),
-    )
-
-
-def _read_leniently(payload: Column, participant_fields: Sequence[_Field]) -> Column:
-    """Read every scalar as text and convert it; whatever has the wrong shape becomes null."""
-
-    def participant(element: Column) -> Column:
-        return F.struct(
-            *(_convert(F.try_variant_get(element, f"$.{field.key}", "string"), field) for field in participant_fields)
-        )
-
-    def document(outline: Column) -> Column:
-        info = outline["info"]
-        typed_info = F.struct(
-            *(_convert(info[field.key], field) for field in _MATCH_FIELDS),
-            F.transform(info["participants"], participant).alias("participants"),
-        )
-        return F.struct(outline["metadata"].alias("metadata"), F.when(info.isNotNull(), typed_info).alias("info"))
-
-    outline_type = _document_type(_keys(_MATCH_FIELDS, as_type="string"), "variant")
-    return json_values.bind(F.from_json(payload, outline_type, json_values.STRICT), document)
-
-
-def _convert(text: Column, field: _Field) -> Column:
-    readers = {"bigint": json_values.whole_part, "boolean": json_values.truth_value, "string": lambda value: value}
-    return readers[field.type](text).alias(field.key)
+    typed = _document_type(_keys(_MATCH_FIELDS), f"struct<{_keys(participant_fields)}>")
+    match_keys = _keys(_MATCH_FIELDS, as_type="string")
+    textual = _document_type(match_keys, f"struct<{_keys(participant_fields, as_type='string')}>")
+    misshapen = f"from_json(payload, '{_document_type(match_keys, 'variant')}', {json_values.STRICT})"
+    outline = f"""coalesce(
+        {json_values.bind("text", json_values.keeping_digits("payload"), json_values.read_exactly("text", textual))},
+        CASE WHEN {json_values.is_object("payload")} THEN try_cast({misshapen} AS {textual}) END
+    )"""
+    participants = f"transform(outline.info.participants, p -> named_struct({_converted('p', participant_fields)}))"
+    info = f"named_struct({_converted('outline.info', _MATCH_FIELDS)}, 'participants', {participants})"
+    document = f"named_struct('metadata', outline.metadata, 'info', if(outline.info IS NULL, NULL, {info}))"
+    lenient = json_values.bind("outline", outline, f"if(outline IS NULL, NULL, {document})")
+    return f"coalesce({json_values.read_exactly('payload', typed)}, {lenient})"
+
+
+def _converted(holder: str, fields: Sequence[_Field]) -> str:
+    readers = {"bigint": json_values.whole_part, "boolean": json_values.truth_value, "string": str}
+    return ", ".join(f"'{field.key}', {readers[field.type](f'{holder}.{field.key}')}" for field in fields)
 
 
 def _keys(fields: Sequence[_Field], as_type: str | None = None) -> str:

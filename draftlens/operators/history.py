@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import lookback_start
-from draftlens.operators.skew import balanced_join
+from draftlens.operators.skew import balanced_join, broadcast_if_small, narrow_to
 from draftlens.settings import DEFAULTS, Settings
 
 
@@ -55,10 +55,16 @@ def mark_processed(matches: DataFrame, ledger: DataFrame) -> DataFrame:
     return matches.join(known, "match_id", "left").fillna(False, "processed")
 
 
-def first_payloads(documents: DataFrame) -> DataFrame:
-    """The earliest successful response per match, ties by text. Retries collapse before the shuffle."""
-    answered = documents.where("payload IS NOT NULL")
-    return answered.groupBy("match_id").agg(F.min(F.struct("fetched_at", "payload"))["payload"].alias("payload"))
+def first_payloads(documents: DataFrame, wanted: DataFrame, wanted_count: int | None = None) -> DataFrame:
+    """The earliest successful response for each of the distinct, stored `wanted` matches, ties by text.
+
+    Other matches' responses are dropped as they are read, and retries collapse before the shuffle. So the cost follows
+    what is wanted and not the whole feed. `wanted_count` is an upper bound, if one is known.
+    """
+    wanted_count = wanted.count() if wanted_count is None else wanted_count
+    answered = narrow_to(documents.where("payload IS NOT NULL"), wanted, "match_id", wanted_count)
+    firsts = answered.groupBy("match_id").agg(F.min(F.struct("fetched_at", "payload"))["payload"].alias("payload"))
+    return firsts.join(broadcast_if_small(wanted.select("match_id"), wanted_count), "match_id")
 
 
 def with_status(candidates: DataFrame, available: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from draftlens.operators import documents, history, ladder, metrics, ranking, re
 from draftlens.operators.inputs import read_identities
 from draftlens.settings import DEFAULT_RUN_TIME, DEFAULTS
 from draftlens.sources import match_files, state_files
+from draftlens.sources.storage import materialize
 from draftlens.sources.tables import read_for_parsing, read_table
 
 
@@ -84,8 +85,8 @@ def new_match_ids(spark: SparkSession, data_dir: str, run_time: datetime = DEFAU
 
 def attach_match_documents(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The payload that a run would save for each id of the fetch list that has one."""
-    payloads = history.first_payloads(read_table(spark, data_dir, "match_documents"))
-    return payloads.join(new_match_ids(spark, data_dir, run_time), "match_id", "left_semi")
+    wanted = materialize(new_match_ids(spark, data_dir, run_time).select("match_id"))
+    return history.first_payloads(read_table(spark, data_dir, "match_documents"), wanted)
 
 
 def merge_processed_ids(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -17,6 +17,10 @@ _MAX_HOT_KEYS = 512
 _MAX_SALTS = 4_096
 _SALTS_PER_HOT_ROWS = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# A filter of this many 64-bit words lets under 3% of other keys pass for up to 30 million wanted ones.
+_MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -69,3 +73,18 @@ def is_small(lookup: DataFrame, row_count: int | None = None) -> bool:
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a table for broadcast if it `is_small`; a larger one is joined by shuffling."""
     return F.broadcast(lookup) if is_small(lookup, row_count) else lookup
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, column: str, wanted_count: int | None = None) -> DataFrame:
+    """The `rows` whose `column` is among the `wanted`, and perhaps a few more, without shuffling any of them.
+
+    It spares a later, exact join the wide rows that it would drop. Keys that are too many to broadcast are sent as a
+    Bloom filter of bounded size. Without `wanted_count` they are counted, so pass a stored frame.
+    """
+    wanted_count = wanted.count() if wanted_count is None else wanted_count
+    if is_small(wanted, wanted_count):
+        return rows.join(F.broadcast(wanted.select(column)), column, "left_semi")
+    word = F.pmod(F.xxhash64(column), F.lit(min(wanted_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({bit}, `{column}`) & 63)" for bit in range(_BITS_PER_KEY)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")

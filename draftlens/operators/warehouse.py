@@ -10,53 +10,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import in_utc
-from draftlens.functions.json_values import ENVELOPE_OPTIONS, once, read_exactly
+from draftlens.functions.json_values import is_object, keeping_digits, once, read_exactly, truth_value, whole_number
 from draftlens.operators import facts, stats
+from draftlens.operators.skew import broadcast_if_small, narrow_to
 from draftlens.settings import DEFAULTS, Settings
+from draftlens.sources.storage import materialize
 
 MART_SCHEMA = f"{stats.STATS_SCHEMA}, sort_position int"
 
 # Decimal places of the ratios in the mart.
 _MART_PLACES = {"win_rate": 4, "pick_rate": 4, "avg_kda": 2}
 
-_ENVELOPE = """concat('{"items":[', info, '],"closed":true}')"""
-
 
 def _info_type(number: str, flag: str) -> str:
     scores = f"win {flag}, kills {number}, deaths {number}, assists {number}"
     participants = f"array<struct<championName string, teamPosition string, {scores}>>"
-    info = f"struct<gameDuration {number}, gameVersion string, participants {participants}>"
-    return f"struct<items array<{info}>, closed boolean, broken string>"
+    return f"struct<gameDuration {number}, gameVersion string, participants {participants}>"
 
 
 def staging_sql(source: str, settings: Settings = DEFAULTS) -> str:
     """The staging model over the table or view named `source`, as SQL text that the catalog can keep as a view.
 
-    It reads JSON as `documents` does: inside an envelope that rejects trailing text, in one typed pass where all
-    values fit, and once more with scalars as text where they don't.
+    It reads JSON as `documents` does: in one typed pass where all values fit, once more with scalars as text where
+    they don't, and as a variant where even the shape is wrong.
     """
-    typed, textual = _info_type("bigint", "boolean"), _info_type("string", "string")
-    wanted = _info_type("bigint", "string")
-    options = ", ".join(f"'{key}', '{value}'" for key, value in ENVELOPE_OPTIONS.items())
+    textual = _info_type("string", "string")
+    scores = ", ".join(f"{whole_number(f'p.{name}')} AS {name}" for name in ("kills", "deaths", "assists"))
+    converted = f"struct(p.championName, p.teamPosition, {truth_value('p.win')} AS win, {scores})"
     return f"""
         SELECT
             match_id,
             loaded_at,
             player.championName AS champion_name,
             player.teamPosition AS team_position,
-            CASE player.win WHEN 'true' THEN true WHEN 'false' THEN false END AS win,
+            player.win,
             player.kills,
             player.deaths,
             player.assists,
             gameDuration AS game_duration,
             CASE WHEN contains(gameVersion, '.') THEN substring_index(gameVersion, '.', 2) END AS patch
         FROM {source}
-        LATERAL VIEW explode(array(from_json({_ENVELOPE}, '{typed}', map({options})))) AS first_pass
-        LATERAL VIEW inline(array(
-            CASE WHEN first_pass.broken IS NULL THEN CAST(first_pass AS {wanted})
-                 ELSE try_cast(try_cast(try_parse_json({_ENVELOPE}) AS {textual}) AS {wanted})
-            END)) envelope
-        LATERAL VIEW inline(CASE WHEN closed AND size(items) = 1 THEN items END) game
+        LATERAL VIEW explode(array({read_exactly("info", _info_type("bigint", "boolean"))})) AS typed
+        LATERAL VIEW explode(array(CASE WHEN typed IS NULL THEN coalesce(
+            {read_exactly(keeping_digits("info"), textual)},
+            CASE WHEN {is_object("info")} THEN try_cast(try_parse_json(info) AS {textual}) END
+        ) END)) AS textual
+        LATERAL VIEW inline(array(coalesce(typed, struct(
+            {whole_number("textual.gameDuration")} AS gameDuration,
+            textual.gameVersion,
+            transform(textual.participants, p -> {converted}) AS participants
+        )))) game
         LATERAL VIEW explode(participants) AS player
         WHERE gameDuration >= {settings.min_duration} AND player.teamPosition != ''
     """
@@ -98,20 +101,23 @@ def latest_loads(raw_matches: DataFrame) -> DataFrame:
 def pending_loads(files: DataFrame, matches: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
     """The raw rows to upsert: each match that `stored` lacks, or that landed again since it was loaded.
 
-    `matches` gives the `match_id` of each sound one of the `files`. The choice is made on those narrow rows, and only
-    the chosen files have their `info` object cut out.
+    `matches` gives the `match_id` of each sound one of the `files`. The choice is made on those narrow rows. Only the
+    run folders of the chosen files are read again, and only those files have their `info` object cut out and shuffled.
     """
-    copies = facts.latest_copies(matches.select("match_id", "landed_at", "file_path"))
+    copies = facts.latest_copies(matches.select("match_id", "landed_at", "file_path", "run_folder"))
     compared = copies.join(stored.select("match_id", "loaded_at"), "match_id", "left")
-    pending = compared.where("loaded_at IS NULL OR landed_at > loaded_at")
-    return files.join(pending, ["file_path", "landed_at"]).select(
-        "match_id", F.get_json_object("payload", "$.info").alias("info"), F.lit(in_utc(run_time)).alias("loaded_at")
-    )
+    pending = materialize(compared.where("loaded_at IS NULL OR landed_at > loaded_at").drop("loaded_at"))
+    per_folder = dict(pending.groupBy("run_folder").count().collect())
+    in_folders = files.where(F.col("run_folder").isin(list(per_folder)) | F.isnull("run_folder"))
+    chosen = narrow_to(in_folders, pending, "file_path", count := sum(per_folder.values()))
+    infos = chosen.select("file_path", "landed_at", F.get_json_object("payload", "$.info").alias("info"))
+    loads = infos.join(broadcast_if_small(pending, count), ["file_path", "landed_at"])
+    return loads.select("match_id", "info", F.lit(in_utc(run_time)).alias("loaded_at"))
 
 
 def describe_loads(raw_matches: DataFrame) -> DataFrame:
     """Each raw row's `game_version` and `participant_count` in place of its text; null where that has none."""
-    outline = read_exactly(F.col("info"), "struct<gameVersion string, participants string>")
+    outline = read_exactly("info", "struct<gameVersion string, participants string>")
     return raw_matches.withColumn("outline", once(outline)).selectExpr(
         "match_id",
         "loaded_at",

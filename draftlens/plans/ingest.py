@@ -54,8 +54,7 @@ def land(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Setti
     selection = select(feeds, workspace.identity_cache.resolved(), workspace.ledger.read(), run_time, settings)
     workspace.identity_cache.add_looked_up(ladder.looked_up_pairs(selection.identities), run_time)
     wanted = selection.candidates.where("NOT processed")
-    payloads = history.first_payloads(feeds.match_documents).join(wanted, "match_id", "left_semi")
-    workspace.raw_store.add(payloads, run_time)
+    workspace.raw_store.add(history.first_payloads(feeds.match_documents, wanted), run_time)
     return selection
 
 

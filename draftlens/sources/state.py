@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
-from draftlens.sources.storage import Location, append_parquet, read_parquet
+from draftlens.operators.skew import broadcast_if_small
+from draftlens.sources.storage import Location, append_parquet, materialize, read_parquet
 from draftlens.sources.tables import spread
 
 
@@ -49,21 +50,29 @@ class Ledger:
     def __init__(self, location: Location):
         self.location = location
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The ids stored now, or those of them that are `among` some matches. Ids added later don't show up."""
-        stored = read_parquet(self.location, self.SCHEMA)
-        return stored if among is None else stored.join(among, "match_id", "left_semi")
+    def read(self) -> DataFrame:
+        """The ids stored now. Ids added later don't show up."""
+        return read_parquet(self.location, self.SCHEMA)
 
-    def add(self, matches: DataFrame, among: DataFrame | None = None) -> None:
-        """Add the ids of `matches`, one row per match, that are not stored yet.
+    def lacking(self, matches: DataFrame) -> DataFrame:
+        """The distinct ids of a small batch that are not in the ledger, as a stored frame.
 
-        An anti join has to shuffle the whole ledger even for a few ids. If `among` is given, only its ids are added,
-        and marking it for broadcast turns that shuffle into a scan.
+        Match ids rise with time, so most of the ledger's files lie outside the batch's range and are skipped by their
+        statistics. The rest is scanned for the batch's ids; an anti join with it would have to shuffle it.
         """
-        ids = matches.select("match_id")
-        if among is not None:
-            ids = ids.join(among, "match_id", "left_semi")
-        append_parquet(ids.join(self.read(among), "match_id", "left_anti"), self.location)
+        least, greatest, count = matches.agg(F.min("match_id"), F.max("match_id"), F.count("*")).first()
+        ids = matches.select("match_id").distinct()
+        nearby = self.read().where(F.col("match_id").between(F.lit(least), F.lit(greatest)))
+        known = nearby.join(broadcast_if_small(ids, count), "match_id", "left_semi")
+        return materialize(ids.join(known, "match_id", "left_anti"))
+
+    def add(self, matches: DataFrame) -> None:
+        """Add the ids of `matches`, one row per match, that are not stored yet."""
+        self.add_new(matches.join(self.read(), "match_id", "left_anti"))
+
+    def add_new(self, matches: DataFrame) -> None:
+        """Add distinct ids that the ledger is known to lack."""
+        append_parquet(matches.select("match_id").sortWithinPartitions("match_id"), self.location)
 
 
 class RawStore:

@@ -31,14 +31,14 @@ def read_folder(root: Location) -> DataFrame:
 
 def parse_caches(state_files: DataFrame) -> DataFrame:
     """The cache files with their `entries` as a map; null where the content is not one JSON object."""
-    entries = read_exactly(F.col("content"), "map<string, string>")
+    entries = read_exactly("content", "map<string, string>")
     return state_files.where(F.col("kind") == CACHE).withColumn("entries", once(entries))
 
 
 def parse_ledgers(state_files: DataFrame) -> DataFrame:
     """The ledger files with their `entries` as an array; null where the content is neither of the two forms."""
-    content = F.col("content")
-    ids = F.coalesce(read_exactly(content, "array<string>"), F.map_keys(read_exactly(content, "map<string, string>")))
+    listed, keyed = read_exactly("content", "array<string>"), read_exactly("content", "map<string, string>")
+    ids = f"coalesce({listed}, map_keys({keyed}))"
     return state_files.where(F.col("kind") == LEDGER).withColumn("entries", once(ids))
 
 

@@ -26,8 +26,8 @@ def new_matches(responses: DataFrame, folder: Location, workspace: Workspace, no
     """Land each new match once in the workspace's raw store, under the date that `now` gives for its batch.
 
     The ids already seen are the workspace's own ledger rather than private stream state. So the stream and the batch
-    runs can take turns on one workspace, and retries of one match collapse before they are shuffled. Unless a batch is
-    large, the ledger is only scanned for the batch's ids and never shuffled.
+    runs can take turns on one workspace, and retries of one match collapse before they are shuffled. The ledger is read
+    once per batch, and only in the range of the batch's ids.
     """
     recovered_dates = set()
 
@@ -37,10 +37,10 @@ def new_matches(responses: DataFrame, folder: Location, workspace: Workspace, no
         if run_date not in recovered_dates:
             ingest.recover(workspace, run_date)
             recovered_dates.add(run_date)
-        ids = broadcast_if_small(batch.select("match_id").distinct(), batch.count())
-        unseen = history.first_payloads(batch).join(workspace.ledger.read(among=ids), "match_id", "left_anti")
-        workspace.raw_store.add(unseen, run_time)
-        workspace.ledger.add(workspace.raw_store.read(run_date), among=ids)
+        answered = batch.where("payload IS NOT NULL")
+        unseen = workspace.ledger.lacking(answered)
+        workspace.raw_store.add(history.first_payloads(answered, unseen), run_time)
+        workspace.ledger.add_new(unseen)
 
     return StreamJob(folder, responses, store, workspace.raw_store.read)
 

@@ -22,6 +22,10 @@ CASES = {
     "array": (f"[{document()}]", "not_object"),
     "cut off": (document()[:-1], "not_object"),
     "trailing text": (document() + " x", "not_object"),
+    "reopens an array": (document() + '],"x":[1', "not_object"),
+    "closes an envelope": (document() + '],"closed":true} junk', "not_object"),
+    "opens an envelope": ('{}],"items":[{},' + document(), "not_object"),
+    "a number as key": ('{1.0000000000001: 2, ' + document(gameDuration="900")[1:], "not_object"),
     "two documents": (f"{document()},{document()}", "not_object"),
     "single quotes": (document().replace('"', "'"), "not_object"),
     "not a number": (document(gameDuration=float("nan")), "not_object"),
@@ -57,6 +61,16 @@ def test_numbers_are_cut_toward_zero_whether_quoted_or_not(spark):
     assert rows_of(rows, "slot", "kills") == list(enumerate([7, 7, 7, -7, 100, 2**53 + 1]))
 
 
+def test_a_repeated_key_and_long_fractions_lose_nothing(spark):
+    players = [participant("1.99999999999999999999, é", kills=kills) for kills in ("1", "<a>", "<b>", "-0.5", "12e-1")]
+    text = document(participants=players, gameDuration="<c>").replace('"kills"', '"x": 1, "x": 2, "kills"')
+    for mark, number in (("a", "1e2"), ("b", '"0.99999999999999999999999e1"'), ("c", "899.99999999999999999999")):
+        text = text.replace(f'"<{mark}>"', number)
+    rows = documents.flatten(documents.sound_matches(files(spark, [text])))
+    assert rows_of(rows, "slot", "kills") == list(enumerate([1, 100, 9, 0, 1]))
+    assert set(rows_of(rows, "champion_name", "game_duration")) == {("1.99999999999999999999, é", 899)}
+
+
 def test_valid_rows_leave_out_remakes_and_missing_roles(spark):
     players = [participant(role=role) for role in ("TOP", "", None, MISSING, " ", "OTHER")]
     payloads = [document("remake", players, gameDuration=899), document("game", players, gameDuration=900)]

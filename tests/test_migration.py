@@ -65,3 +65,18 @@ def test_importing_a_collector_twice_changes_nothing_and_stored_pairs_win(spark,
         migration.import_ledgers(state_files.read_folder(root), workspace)
     assert rows_of(workspace.identity_cache.resolved(), "summoner_id", "puuid") == [("a", "stored"), ("b", "from file")]
     assert rows_of(workspace.ledger.read()) == [("M1",), ("M2",)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "parse", "content"),
+    [
+        (state_files.CACHE, state_files.parse_caches, '{"a": "b"}'),
+        (state_files.LEDGER, state_files.parse_ledgers, '{"a": true}'),
+        (state_files.LEDGER, state_files.parse_ledgers, '["a"]'),
+    ],
+)
+def test_a_state_file_with_anything_around_its_value_is_unreadable(spark, kind, parse, content):
+    """The damaged contents are made up."""
+    damaged = [content + '],"x":[1', content + '],"closed":true} junk', f'{content}],"items":[{content},{content}']
+    parsed = parse(frame(spark, "state_files", [("file", kind, text) for text in (content, *damaged)]))
+    assert rows_of(state_files.unreadable(parsed), "content") == sorted(zip(damaged))

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data would take, forced onto small data, and the plans that they rely on."""
 
 import itertools
+import math
 import random
 import re
 from datetime import timedelta
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from draftlens import catalog, portable_sql
 from draftlens.analytics import players
-from draftlens.operators import components, skew
+from draftlens.operators import components, history, skew, warehouse
 from draftlens.operators.distributions import cumulative_counts
-from tests.builders import MONDAY, fact, facts, frame, rows_of
+from draftlens.sources.tables import read_table
+from tests.builders import MONDAY, RUN_TIME, fact, facts, frame, rows_of
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalog.named_queries()
@@ -33,6 +35,8 @@ def plan(spark, result) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "ingest_new_matches",
+        "load_raw_match_table",
         "import_identity_cache",
         "import_processed_ledger",
         "champion_stats_by_tier",
@@ -65,15 +69,13 @@ def test_identical_hot_rows_are_spread_over_the_tasks(spark):
     assert max(sizes) < 500
 
 
-@pytest.mark.parametrize("remainder_edges", [components.REMAINDER_EDGES, 3], ids=["one step", "many steps"])
-def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, monkeypatch, remainder_edges):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder_edges)
+def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     chain, spokes = [f"c{number}" for number in range(150)], [f"s{number}" for number in range(100)]
     edges = [*itertools.pairwise(chain), *(("hub", spoke) for spoke in spokes)]
     edges += [("a", "b"), ("b", "a"), ("a", "b"), ("b", ""), ("loop", "loop"), ("half", None)]
     labelled = components.connected_components(frame(spark, "node string, other string", edges))
-    found = rows_of(labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
-    assert found == [(["", "a", "b"],), (sorted(chain),), (sorted(["hub", *spokes]),)]
+    found = rows_of(labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
+    assert found == [("", ["", "a", "b"]), ("c0", sorted(chain)), ("hub", sorted(["hub", *spokes]))]
 
 
 def test_streaks_that_span_several_partitions(spark, configure):
@@ -133,3 +135,35 @@ def test_copies_are_dropped_before_the_shuffle_by_match_and_text_is_left_behind(
     shuffle = re.search(r"Input .*\nArguments: hashpartitioning\(match_id", text)
     assert text.index("1, Partial") < shuffle.start()
     assert "payload" not in shuffle[0]
+
+
+def steps_above_the_text_scan(result) -> list[str]:
+    """The plan's nodes from the scan that reads `payload` upwards."""
+    lines = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(number for number, line in enumerate(lines) if re.search(r"FileScan parquet \[.*payload", line))
+    steps, depth = [], math.inf
+    for line in reversed(lines[: scan + 1]):
+        if (indent := re.search("[A-Z]", line).start()) < depth:
+            steps.append(line[indent:])
+            depth = indent
+    return steps
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000], ids=["by a Bloom filter", "by the ids"])
+def test_unwanted_texts_are_dropped_before_any_sort_or_shuffle(spark, league_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    responses, landed = read_table(spark, league_dir, "match_documents"), read_table(spark, league_dir, "match_files")
+    one_match = landed.drop("payload").withColumn("match_id", F.lit("M1"))
+    for result in (
+        history.first_payloads(responses, frame(spark, "processed_ledger", [("M1",)])),
+        warehouse.pending_loads(landed, one_match, frame(spark, "raw_matches", []), RUN_TIME),
+    ):
+        heavy = [step for step in steps_above_the_text_scan(result) if re.search("Join|Sort|Exchange|get_json", step)]
+        assert re.match("BroadcastHashJoin .*LeftSemi", heavy[0])
+
+
+def test_the_bloom_filter_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("string(id) AS key")
+    passed = skew.narrow_to(rows, rows.where("key % 10 = 0"), "key")
+    assert passed.where("key % 10 = 0").count() == 5_000
+    assert passed.count() < 5_500
