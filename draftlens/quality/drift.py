@@ -1,30 +1,24 @@
 """Which JSON fields and types the documents of each run carry: what changed when the quality gate trips.
 
-Keys that are not known in advance are beyond `from_json`, and taking a variant apart key by key is several times
-slower than Python's parser. So one small Arrow function names each document's fields, and Spark does the counting.
+Objects are read as maps of text, which takes any key, even a repeated one. That would make a quoted number look like
+a bare one, so every string of the document first gets a tilde in front. A value's first character then tells its type.
 """
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.session import runs_in_tasks
+from draftlens.functions.json_values import STRING_TOKEN, once, read_exactly
 
-# The JSON name of each type that Python's parser returns.
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-    dict: "object",
-}
-_SIGHTINGS = {"run_folder": "string", "level": "string", "field": "string", "json_type": "string", "files": "bigint"}
+_MARKED = f"""regexp_replace(payload, r'"({STRING_TOKEN[1:]})', '"~$1')"""
+_PARTICIPANT_FIELDS = """
+    CASE WHEN startswith(info['~participants'], '[') THEN flatten(transform(
+        filter(from_json(info['~participants'], 'array<string>'), element -> startswith(element, '{')),
+        participant -> map_entries(transform_values(from_json(participant, 'map<string, string>'), (k, v) -> ascii(v)))
+    )) ELSE array() END"""
+_JSON_TYPE = """
+    CASE WHEN e.value IS NULL THEN 'null'
+         ELSE decode(chr(e.value), '~', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'number')
+    END"""
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -32,43 +26,30 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     It covers the keys of `info` and of its participants in every document that has an `info` object, sound or not.
     """
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _SIGHTINGS.items())
-    sightings = files.select("run_folder", F.col("payload").cast("binary")).mapInArrow(_count_fields, schema)
-    counts = sightings.groupBy("run_folder", "level", "field", "json_type").agg(F.sum("files").alias("files"))
+    info = f"{read_exactly('marked', 'struct<`~info` map<string, string>>')}.`~info`"
+    infos = files.select("run_folder", once(_MARKED).alias("marked")).select("run_folder", once(info).alias("info"))
+    # Every document has one field of the level `document`, which so counts the files.
+    levels = infos.where("info IS NOT NULL").selectExpr(
+        "run_folder",
+        f"""explode(map(
+            'document', array(named_struct('field', '', 'json_type', '')),
+            'info', {_typed("map_entries(transform_values(info, (k, v) -> ascii(v)))")},
+            'participant', {_typed(_PARTICIPANT_FIELDS)}
+        )) AS (level, fields)""",
+    )
+    sightings = levels.select("run_folder", "level", F.inline("fields"))
+    counts = sightings.groupBy(*sightings.columns).agg(F.count("*").alias("files"))
     files_used = F.max("files").over(Window.partitionBy("run_folder"))
     first_folder = F.min("run_folder").over(Window.partitionBy("level", "field", "json_type"))
     compared = counts.withColumns({"share": F.col("files") / files_used, "is_new": F.col("run_folder") == first_folder})
     return compared.where("level != 'document'")
 
 
-@runs_in_tasks
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        documents = zip(batch["run_folder"].to_pylist(), batch["payload"].to_pylist(), strict=True)
-        counts = Counter((folder, *field) for folder, payload in documents for field in _typed_fields(payload))
-        # A key can hold an escaped half of a surrogate pair, which UTF-8 has no bytes for.
-        rows = [
-            (folder, level, field.encode(errors="replace").decode(), json_type, files)
-            for (folder, level, field, json_type), files in counts.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(_SIGHTINGS, row, strict=True)) for row in rows])
-
-
-def _typed_fields(payload: bytes | None) -> set[tuple[str, str, str]]:
-    """The (level, field, JSON type) of a document's fields. `info` itself is among them, and so counts the files."""
-    try:
-        info = json.loads(payload.decode(), parse_constant=_reject_constant)["info"]
-        typed_keys = {"info": zip(info, map(type, info.values()), strict=True), "participant": set()}
-    except (ValueError, TypeError, KeyError, AttributeError, RecursionError):
-        return set()
-    participants = info.get("participants")
-    for participant in participants if isinstance(participants, list) else ():
-        if isinstance(participant, dict):
-            typed_keys["participant"].update(zip(participant, map(type, participant.values()), strict=True))
-    fields = {(level, key, _JSON_TYPES[kind]) for level, keys in typed_keys.items() for key, kind in keys}
-    return fields | {("document", "info", "object")}
+def _typed(entries: str) -> str:
+    """The distinct (field, json_type) of entries from a marked key to its value's first character.
 
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    They are made distinct as text, which Spark does by hashing; structs it would compare in pairs.
+    """
+    labels = f"array_distinct(transform({entries}, e -> {_JSON_TYPE} || e.key))"
+    field, json_type = "substring(label, instr(label, '~') + 1)", "substring_index(label, '~', 1)"
+    return f"transform({labels}, label -> named_struct('field', {field}, 'json_type', {json_type}))"

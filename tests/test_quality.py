@@ -46,6 +46,14 @@ def test_drift_shows_a_renamed_field_and_a_changed_type(spark):
     ]
 
 
+def test_drift_names_every_type_in_the_jvm_even_beside_repeated_keys(spark):
+    values = r'"a": "[1]", "b": [], "c": {"x": 1, "x": 2}, "d": false, "e": null, "f": -1e999, "~\"": "true"'
+    fields = drift.schema_drift(files(spark, ['{"info": {' + values + ', "participants": "[{}]"}}']))
+    types = ["string", "array", "object", "boolean", "null", "number", "string", "string"]
+    assert rows_of(fields, "field", "json_type") == list(zip([*"abcdef", "participants", '~"'], types, strict=True))
+    assert "Arrow" not in fields._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_conflict_only_if_their_figures_differ(spark):
     payloads = [document("same"), document("same", note="refetched"), *[document("changed")] * 2]
     landed = files(spark, [*payloads, document("changed", gameDuration=1801), "not a document"])
