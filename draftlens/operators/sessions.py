@@ -1,4 +1,11 @@
-"""Playing sessions: runs of a player's matches in which each starts soon after the one before."""
+"""Playing sessions: runs of a player's matches in which each starts soon after the one before.
+
+Time is cut into slots as long as the longest pause, so all starts within a slot belong to one session. The window over
+a player then sees slots and not matches, and stays small even for the id that all hidden accounts share.
+
+A match can be listed again, even with another start. So a slot's listings are counted apart by the slot in which their
+match was `listed_before`: one adds a match to its session only if that slot lies before the session.
+"""
 
 from datetime import timedelta
 
@@ -8,47 +15,35 @@ from pyspark.sql import functions as F
 from draftlens.functions.clock import micros
 from draftlens.functions.rounding import floor_div
 
-SESSIONS_SCHEMA = "puuid string, first_start timestamp, last_start timestamp, matches bigint"
+SLOTS_SCHEMA = "puuid string, slot bigint, listed_before bigint, first_start bigint, last_start bigint, listings bigint"
 SESSION_GAP = timedelta(hours=2)
 
 
-def sessions(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per player and session with its distinct `matches`. A pause of more than `gap` ends a session.
+def in_slots(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """(puuid, match_id, start, slot) of the dated history rows, with the start in microseconds."""
+    start = F.unix_micros("game_start")
+    dated = history.where("game_start IS NOT NULL")
+    return dated.select("puuid", "match_id", start.alias("start"), floor_div(start, micros(gap)).alias("slot"))
+
+
+def merge_slots(slots: DataFrame) -> DataFrame:
+    """Add up rows of `SLOTS_SCHEMA`, which may give only the starts of a slot, or only a change of its listings."""
+    return slots.groupBy("puuid", "slot", "listed_before").agg(
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("listings").alias("listings"),
+    )
+
 
-    Time is cut into slots as long as the gap, so all starts within a slot belong to one session. The window over a
-    player then sees slots and not matches, and stays small even for the id that all hidden accounts share.
-    """
-    in_order = Window.partitionBy("puuid").orderBy("first_start").rowsBetween(Window.unboundedPreceding, 0)
-    last_before = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def sessions(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per player and session with its distinct `matches`. A pause of more than `gap` ends a session."""
+    so_far = Window.partitionBy("puuid").orderBy("slot")
+    last_before = F.max("last_start").over(so_far.rangeBetween(Window.unboundedPreceding, -1))
     opens = last_before.isNull() | (F.col("first_start") - last_before > micros(gap))
-    marked = _slots(history, gap).withColumn("opening_slot", F.when(opens, F.col("slot")))
-    grouped = marked.withColumn("opening_slot", F.max("opening_slot").over(in_order)).groupBy("puuid", "opening_slot")
+    marked = slots.withColumn("opening_slot", F.when(opens, F.col("slot")))
+    grouped = marked.withColumn("opening_slot", F.max("opening_slot").over(so_far)).groupBy("puuid", "opening_slot")
     return grouped.agg(
         F.timestamp_micros(F.min("first_start")).alias("first_start"),
         F.timestamp_micros(F.max("last_start")).alias("last_start"),
         F.expr("sum(listings) FILTER (WHERE listed_before IS NULL OR listed_before < opening_slot) AS matches"),
     ).drop("opening_slot")
-
-
-def _slots(history: DataFrame, gap: timedelta) -> DataFrame:
-    """The first and last start in microseconds, and the number of `listings`, per player and slot.
-
-    A match can be listed again, even with another start. So listings are counted apart by the slot in which their
-    match was `listed_before`: one adds a match to its session only if that slot lies before the session.
-    """
-    start = F.unix_micros("game_start")
-    listings = (
-        history.where("game_start IS NOT NULL")
-        .groupBy("puuid", "match_id", floor_div(start, micros(gap)).alias("slot"))
-        .agg(F.min(start).alias("first_start"), F.max(start).alias("last_start"))
-    )
-    listed_before = F.lag("slot").over(Window.partitionBy("puuid", "match_id").orderBy("slot"))
-    return (
-        listings.withColumn("listed_before", listed_before)
-        .groupBy("puuid", "slot", "listed_before")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.count("*").alias("listings"),
-        )
-    )

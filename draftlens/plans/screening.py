@@ -11,7 +11,7 @@ from draftlens.sources.versioned import SnapshotTable
 
 
 @contextmanager
-def screening(parsed: DataFrame, quarantine: SnapshotTable, version: int | None = None) -> Iterator[DataFrame]:
+def screening(parsed: DataFrame, quarantine: SnapshotTable) -> Iterator[DataFrame]:
     """Write the malformed ones of the parsed documents to `quarantine`, and yield all of them without their text.
 
     Within the block the parsed fields are cached, so each document is parsed once however many outputs it feeds. Only
@@ -19,7 +19,7 @@ def screening(parsed: DataFrame, quarantine: SnapshotTable, version: int | None
     """
     parsed = parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))).persist()
     try:
-        quarantine.write(documents.malformed(parsed), version)
+        quarantine.write(documents.malformed(parsed))
         yield parsed.drop("payload")
     finally:
         parsed.unpersist()

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
+from draftlens.functions.json_values import bind
 from draftlens.functions.rounding import floor_div
-from draftlens.operators import documents, history
-from draftlens.operators.sessions import SESSION_GAP, SESSIONS_SCHEMA, sessions
-from draftlens.operators.skew import balanced_join, broadcast_if_small
+from draftlens.operators import documents, history, sessions
+from draftlens.operators.sessions import SESSION_GAP
 from draftlens.plans import ingest
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
-from draftlens.sources.storage import Location, read_parquet
-from draftlens.sources.versioned import LogTable, UpsertTable
+from draftlens.sources.storage import Location
+from draftlens.sources.versioned import LogTable
+from draftlens.streaming import novelty
 from draftlens.streaming.job import StreamJob
 
 _MICROS_PER_SECOND = 1_000_000
@@ -110,24 +111,34 @@ def recent_matches(played: DataFrame, folder: Location, settings: Settings = DEF
 def player_sessions(played: DataFrame, folder: Location, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep each player's sessions, which end when no match starts for longer than `gap`.
 
-    A late match can extend any session or join two. So a batch reopens its players' sessions from their earliest new
-    start on, and rebuilds those from the stored history; older sessions and other players' stand as they are. Spark's
-    own session window would need a watermark, and would put all of a player's matches into one task.
+    A late match can extend any session or join two, and Spark's own session window would need a watermark for that and
+    put all of a player's matches into one task. So the state store keeps each time slot's first and last start, and the
+    slots in which each match was listed. A batch stores what it changed there and reads nothing else; neighbouring
+    slots are joined into sessions when the result is read.
     """
-    listings = LogTable(folder / "history", "puuid string, match_id string, game_start timestamp")
-    table = UpsertTable(folder / "result", SESSIONS_SCHEMA, ["puuid"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = read_parquet(listings.write(batch, batch_id), listings.schema)
-        players = arrived.groupBy("puuid").agg(F.min("game_start").alias("earliest"))
-        most_players = arrived.count()
-        stored = table.read(before=batch_id).join(broadcast_if_small(players, most_players), "puuid")
-        settled = F.unix_micros("earliest") - F.unix_micros("last_start") > clock.micros(gap)
-        reopened = stored.where(~settled).select("puuid", "first_start").union(players)
-        horizons = reopened.groupBy("puuid").agg(F.min("first_start").alias("horizon"))
-        theirs = balanced_join(listings.read(), broadcast_if_small(horizons, most_players), ["puuid"])
-        affected = theirs.where("game_start >= horizon")
-        table.write(stored.where(settled).drop("earliest").unionByName(sessions(affected, gap)), batch_id)
-
-    dated = played.where("game_start IS NOT NULL").select("puuid", "match_id", "game_start")
-    return StreamJob(folder, dated, store, table.read)
+    cells = (
+        novelty.stamped(sessions.in_slots(played, gap))
+        .groupingSets([["puuid", "slot"], ["puuid", "match_id"]], "puuid", "slot", "match_id")
+        .agg(
+            F.min("start").alias("earliest"),
+            F.max("start").alias("latest"),
+            F.collect_set(F.struct(novelty.BATCH_TIME, "slot")).alias("sightings"),
+        )
+    )
+    earlier = f"filter(sightings, seen -> seen.{novelty.BATCH_TIME} < array_max(sightings.{novelty.BATCH_TIME}))"
+    recount = f"concat({_listings('sightings', 1)}, {_listings(earlier, -1)})"
+    starts_only = "array(named_struct('slot', own_slot, 'listed_before', bigint(NULL), 'listings', 0L))"
+    changes = cells.withColumnRenamed("slot", "own_slot").selectExpr(
+        "puuid",
+        f"inline(if(own_slot IS NULL, {recount}, {starts_only}))",
+        "if(own_slot IS NULL, NULL, earliest) AS first_start",
+        "if(own_slot IS NULL, NULL, latest) AS last_start",
+    )
+    slots = LogTable(folder / "slots", sessions.SLOTS_SCHEMA, sessions.merge_slots)
+    return StreamJob(folder, changes, slots.write, lambda: sessions.sessions(slots.read(), gap))
+
+
+def _listings(sightings: str, count: int) -> str:
+    """SQL for `count` listings in each slot of a match's `sightings`, each with the slot before it."""
+    listing = f"named_struct('slot', own, 'listed_before', get(slots, place - 1), 'listings', {count}L)"
+    return bind("slots", f"sort_array(array_distinct({sightings}.slot))", f"transform(slots, (own, place) -> {listing})")

@@ -8,15 +8,17 @@ brought it. Within a stream `current_timestamp` is the batch's time, which the c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_TIME = "batch_time"
+
 
 def stamped(stream: DataFrame) -> DataFrame:
-    """Add the column that `is_new` aggregates."""
-    return stream.withColumn("_batch_time", F.current_timestamp())
+    """Add the column `BATCH_TIME`, which `is_new` aggregates."""
+    return stream.withColumn(BATCH_TIME, F.current_timestamp())
 
 
 def is_new() -> Column:
     """An aggregate that is true in the first batch that updates a group, and false in all later ones."""
-    return F.min("_batch_time") == F.max("_batch_time")
+    return F.min(BATCH_TIME) == F.max(BATCH_TIME)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -2,55 +2,65 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import rates
 from draftlens.functions.clock import from_epoch_millis
 from draftlens.operators import documents, facts, reports, stats, warehouse
-from draftlens.plans.screening import screening
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources import report_files
-from draftlens.sources.storage import Location, read_parquet
-from draftlens.sources.versioned import LogTable, SnapshotTable, UpsertTable
+from draftlens.sources.storage import Location, materialize
+from draftlens.sources.versioned import LogTable, SnapshotTable
 from draftlens.streaming import novelty
 from draftlens.streaming.job import StreamJob
 
-_COPY_COLUMNS = ("match_id", "landed_at", "file_path", "patch", "game_duration", "participants")
+# A copy of a match, with the fields that decide which one counts first.
+_COPY = ("landed_at", "file_path", novelty.BATCH_TIME, "patch", "game_duration", "participants")
 
 
 def champion_stats(files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep champion statistics that count each match once, from its last-landed sound file.
 
-    The copy that counts is stored per match. When a later one arrives, the earlier copy's sums are taken out of the
-    tally and the new one's put in, so a batch aggregates only the matches that it mentions.
+    The state store keeps each match's latest copy and the batches that brought one. When a copy takes over, its sums
+    enter the tally and it is logged under its batch. The copy that it replaces, if any, is looked up in the logs of
+    just those batches and its sums are taken out. So a batch of new matches reads no stored match at all.
     """
-    copy_schema = documents.sound_matches(files).selectExpr(*_COPY_COLUMNS, "0 AS change").schema.toNullable().toDDL()
-    copies = UpsertTable(folder / "copies", copy_schema, ["match_id"])
+    parsed, sound = novelty.stamped(documents.parse_documents(files)), F.isnull("reason")
+    set_aside = F.when(~sound, F.struct("file_path", "run_folder", "reason", "payload")).alias("set_aside")
+    updates = parsed.groupBy("match_id", set_aside).agg(
+        F.max(F.when(sound, F.struct(*_COPY))).alias("copy"), F.collect_set(novelty.BATCH_TIME).alias("batches")
+    )
+    copies = LogTable(folder / "copies", updates.select("match_id", "copy.*").schema.toNullable().toDDL())
     quarantine = LogTable(folder / "quarantine", documents.MALFORMED_SCHEMA)
     counted = SnapshotTable(folder / "tally", stats.TALLY_SCHEMA)
     result = SnapshotTable(folder / "result", stats.STATS_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with screening(documents.parse_documents(batch), quarantine, batch_id) as parsed:
-            counting = copies.read(before=batch_id).where("change >= 0")
-            written = copies.write(_copy_changes(parsed.where("reason IS NULL"), counting), batch_id)
-        rows = documents.keep_valid(documents.flatten(read_parquet(written, copy_schema)), settings)
+        batch = materialize(batch)
+        quarantine.write(batch.where("set_aside IS NOT NULL").select("set_aside.*"), batch_id)
+        winners = batch.where(F.col("copy")[novelty.BATCH_TIME] == F.array_max("batches"))
+        entering, leaving = winners.select("match_id", "copy.*"), _replaced(winners, copies.read(before=batch_id))
+        copies.write(entering, batch_id)
+        changes = entering.withColumn("change", F.lit(1)).unionByName(leaving.withColumn("change", F.lit(-1)))
+        rows = documents.keep_valid(documents.flatten(changes), settings)
         difference = stats.scale(stats.tally(rows, by=["change"]), "change")
         counted.write(stats.add_tallies(counted.read(before=batch_id), difference), batch_id)
         result.write(stats.champion_stats(counted.read()), batch_id)
 
-    return StreamJob(folder, files, store, result.read)
+    return StreamJob(folder, updates, store, result.read)
 
 
-def _copy_changes(arrived: DataFrame, counting: DataFrame) -> DataFrame:
-    """The copies of the `arrived` matches with their `change`: 1 if one counts now, -1 if no longer, 0 if still."""
-    challengers = facts.latest_copies(arrived.selectExpr(*_COPY_COLUMNS, "0 AS counted"))
-    holders = counting.join(arrived.select("match_id").distinct(), "match_id", "left_semi")
-    rivals = challengers.union(holders.selectExpr(*_COPY_COLUMNS, "1 AS counted"))
-    latest_first = Window.partitionBy("match_id").orderBy(F.desc("landed_at"), F.desc("file_path"), F.desc("counted"))
-    judged = rivals.withColumn("counts", (F.row_number().over(latest_first) == 1).cast("int"))
-    return judged.where("counts + counted > 0").selectExpr(*_COPY_COLUMNS, "counts - counted AS change")
+def _replaced(winners: DataFrame, logged: DataFrame) -> DataFrame:
+    """The copies that counted before the `winners`. Parquet's statistics skip what other batches logged."""
+    earlier = winners.select(F.explode(F.array_remove("batches", F.array_max("batches"))).alias("time"))
+    times = [F.timestamp_micros(F.lit(row[0])) for row in earlier.select(F.unix_micros("time")).distinct().collect()]
+    in_those_batches = logged.where(F.col(novelty.BATCH_TIME).isin(times))
+    return facts.first_of_each(
+        in_those_batches.join(winners.where("size(batches) > 1"), "match_id", "left_semi"),
+        ["match_id"],
+        F.desc(novelty.BATCH_TIME),
+    )
 
 
 def leaderboard(files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:

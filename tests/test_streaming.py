@@ -4,6 +4,7 @@ The payloads, sound or not, are made up for the tests.
 """
 
 import dataclasses
+import json
 import os
 from datetime import timedelta
 from functools import partial
@@ -12,28 +13,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from draftlens.operators.documents import MALFORMED_SCHEMA
 from draftlens.sources.storage import Location
 from draftlens.sources.tables import SCHEMAS, read_stream
+from draftlens.sources.versioned import LogTable
 from draftlens.streaming import ingestion, queries, statistics
-from tests.builders import MONDAY, RUN_TIME, arrow_table, document, file_rows, participant, rows_of, series
+from tests.builders import MONDAY, RUN_TIME, arrow_table, document, file_rows, info, participant, rows_of, series
 from tests.comparison import fetch
 
 
 @pytest.fixture
 def run_with_crash(spark, tmp_path):
-    """Feed batches of one table to a job, and yield its result after each. The second batch is stored twice.
+    """Feed batches of its tables to a job, and yield its result after each. The second batch is stored twice.
 
     Each batch's file is dated a month before the previous one, as a file that is moved in late would be.
     """
 
-    def run(build, table, batches):
-        source = tmp_path / "source"
-        source.mkdir()
-        for number, rows in enumerate(batches):
-            pq.write_table(arrow_table(SCHEMAS[table], rows), source / f"{number}.parquet")
-            written_at = (RUN_TIME - timedelta(days=30 * number)).timestamp()
-            os.utime(source / f"{number}.parquet", (written_at, written_at))
-            job = build(read_stream(spark, str(source), table), Location(spark, str(tmp_path / "job")))
+    def run(build, tables, batches):
+        names = tables.split()
+        for number, batch in enumerate(batches):
+            for name, rows in zip(names, batch if len(names) > 1 else [batch], strict=True):
+                (tmp_path / name).mkdir(exist_ok=True)
+                pq.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / f"{name}/{number}.parquet")
+                written_at = (RUN_TIME - timedelta(days=30 * number)).timestamp()
+                os.utime(tmp_path / f"{name}/{number}.parquet", (written_at, written_at))
+            streams = (read_stream(spark, str(tmp_path / name), name) for name in names)
+            job = build(*streams, Location(spark, str(tmp_path / "job")))
             if number == 1:
                 crashing = dataclasses.replace(job, store=partial(store_and_crash, job))
                 with pytest.raises(StreamingQueryException, match="crashed before the commit"):
@@ -116,3 +121,52 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, run_with_crash):
     (hours,) = run_with_crash(ingestion.malformed_monitor, "match_documents", [[("A", None, RUN_TIME)]])
     assert rows_of(hours.drop("hour_start")) == [(1, 1, 0, None, False)]
     assert spark.conf.getAll == settings
+
+
+def test_a_fetch_is_on_time_up_to_exactly_six_hours_whichever_side_comes_first(run_with_crash):
+    cutoff = RUN_TIME - timedelta(days=7)
+
+    def played(*match_ids):
+        return [("p", match_id, 420, cutoff) for match_id in match_ids]
+
+    def fetched(match_id, seconds, payload="x"):
+        return match_id, payload, cutoff + timedelta(seconds=seconds)
+
+    unwanted = [("p", "too old", 420, cutoff - timedelta(seconds=1)), ("p", "unranked", 450, cutoff)]
+    batches = [
+        (played("border", "failed") + unwanted, [fetched("over", 21_601), fetched("border", 50_000)]),
+        (played("over", "early"), [fetched("border", 21_600.9), fetched("failed", 1, None)]),
+        ([("q", "over", 420, RUN_TIME)], [fetched("early", -0.5), fetched("unranked", 1)]),
+    ]
+    job = partial(ingestion.fetch_backlog, run_time=RUN_TIME)
+    *_, backlog = run_with_crash(job, "match_history match_documents", batches)
+    assert rows_of(backlog, "match_id", "wait_seconds", "status") == [
+        ("border", 21_600, "on_time"),
+        ("early", -1, "on_time"),
+        ("failed", None, "waiting"),
+        ("over", 21_601, "late"),
+    ]
+
+
+def test_a_group_enters_the_mart_with_its_twentieth_row_and_a_reload_is_no_new_match(run_with_crash):
+    def loads(champion, numbers):
+        return [(f"M{n}", json.dumps(info([participant(champion, win=n < 5)])), MONDAY) for n in numbers]
+
+    batches = [loads("Ash", range(12)), loads("Ash", range(8, 16)), loads("Birch", range(16, 25))]
+    results = run_with_crash(statistics.mart, "raw_matches", batches)
+    seen = [rows_of(result, "champion_name", "games_played", "win_rate", "pick_rate") for result in results]
+    assert seen == [[], [("Ash", 20, 0.25, 0.625)], [("Ash", 20, 0.25, 0.4)]]
+
+
+def test_a_copy_that_replaced_another_can_be_replaced_by_a_remake(run_with_crash, spark, tmp_path):
+    copies = [document("A", [participant("First")]), document("A", [participant("Second")]), document("A", [None])]
+    first, second, broken, remake = file_rows([*copies, document("A", gameDuration=60)])
+    results = run_with_crash(statistics.champion_stats, "match_files", [[first], [second, broken], [second], [remake]])
+    assert [rows_of(result, "champion_name", "games_played") for result in results] == [
+        [("First", 1)],
+        [("Second", 1)],
+        [("Second", 1)],
+        [],
+    ]
+    quarantine = LogTable(Location(spark, str(tmp_path / "job/quarantine")), MALFORMED_SCHEMA)
+    assert rows_of(quarantine.read(), "reason") == [("bad_participant",)]
