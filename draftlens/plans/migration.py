@@ -52,15 +52,16 @@ def import_ledgers(files: DataFrame, workspace: Workspace) -> DataFrame:
 def compact_files(root: Location, table: Location, run_folders: Sequence[str] | None = None) -> DataFrame:
     """Copy the non-empty files of run folders, byte for byte, into a table partitioned by run folder, and return it.
 
-    Files that the table holds already are skipped, and the source is left as it is. Without `run_folders` all dated
-    ones are taken; name a few at a time for a store whose file listing is too large for one job.
+    Files that the table holds already are not even opened, and the source is left as it is. Without `run_folders` all
+    dated ones are taken.
     """
     run_folders = match_files.dated_folders(root) if run_folders is None else list(run_folders)
-    stored = read_parquet(table, match_files.SCHEMA).where(F.col("run_folder").isin(run_folders))
-    fresh = match_files.read_folders(root, run_folders).join(stored, "file_path", "left_anti")
+    stored = read_parquet(table, match_files.SCHEMA, partitioned=True).where(F.col("run_folder").isin(run_folders))
+    listed = match_files.list_files(root, run_folders).where("size > 0")
+    fresh = match_files.read_files(root, listed.join(stored, "file_path", "left_anti"))
     # Rebalancing gives a small run one file and splits a large run over as many tasks as it needs.
     append_parquet(fresh.hint("rebalance", "run_folder"), table, "run_folder")
-    return read_parquet(table, match_files.SCHEMA)
+    return read_parquet(table, match_files.SCHEMA, partitioned=True)
 
 
 def _with_origin(stored: DataFrame, earlier: DataFrame, offers: DataFrame, key: str) -> DataFrame:

@@ -3,23 +3,28 @@
 import posixpath
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from draftlens.session import runs_in_tasks
-from draftlens.sources.storage import Location, empty_frame
+from draftlens.sources.storage import Location
 from draftlens.sources.tables import SCHEMAS
 
 SCHEMA = SCHEMAS["match_files"]
 
 # A run folder is dated if its whole name has this shape. It is valid both as a glob and as a regular expression.
 _DATED = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark reckons 4 MB for opening a file, so a split holds only some 30 documents: far too little work for a task.
-_SPLITS_PER_TASK = 64
+_LISTING = pa.schema(
+    {"file_path": pa.string(), "run_folder": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
+_CONTENTS_SCHEMA = "file_path string, run_folder string, landed_at timestamp, payload binary"
+_FILES_PER_BATCH = 1_024
+_READING_TASKS_PER_CORE = 2
 
 
 class NoRunFolderError(FileNotFoundError):
@@ -44,20 +49,25 @@ def latest_dated(files: DataFrame) -> str | None:
     return files.where(is_dated()).agg(F.max("run_folder")).first()[0]
 
 
+def list_files(root: Location, run_folders: Sequence[str]) -> DataFrame:
+    """(file_path, run_folder, landed_at, size) of every match file of the run folders, each listed by a task.
+
+    Spark's own readers would list them on the driver, and pass over empty files and names that start with `_` or `.`.
+    """
+    folders = root.spark.range(len(run_folders), numPartitions=max(1, len(run_folders)))
+    return folders.mapInArrow(partial(_list_batches, root.arrow_uri, list(run_folders)), from_arrow_schema(_LISTING))
+
+
+def read_files(root: Location, listed: DataFrame) -> DataFrame:
+    """The `listed` files with their whole text, whether that is one line or many. All tasks share the reading."""
+    spread = listed.repartition(_READING_TASKS_PER_CORE * root.spark.sparkContext.defaultParallelism, "file_path")
+    contents = spread.drop("size").mapInArrow(partial(_read_batches, root.arrow_uri), _CONTENTS_SCHEMA)
+    return contents.withColumn("payload", F.col("payload").cast("string"))
+
+
 def read_folders(root: Location, run_folders: Sequence[str]) -> DataFrame:
-    """One row per non-empty match file of the run folders, with its whole text, whether that is one line or many."""
-    spark = root.spark
-    folders = [folder.path for folder in (root / _matches_folder(name) for name in run_folders) if folder.exists()]
-    if not folders:
-        return empty_frame(spark, SCHEMA)
-    scan = spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.json")
-    tasks = max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return scan.coalesce(tasks).select(
-        F.substring_index("path", "/", -4).alias("file_path"),
-        F.expr("split_part(path, '/', -3) AS run_folder"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("payload"),
-    )
+    """One row per non-empty match file of the run folders."""
+    return read_files(root, list_files(root, run_folders).where("size > 0"))
 
 
 def read_latest_folder(root: Location) -> DataFrame:
@@ -65,7 +75,7 @@ def read_latest_folder(root: Location) -> DataFrame:
     folders = dated_folders(root)
     if not folders:
         raise NoRunFolderError
-    return read_folders(root, folders[-1:]).unionByName(_empty_files(root, folders[-1]), allowMissingColumns=True)
+    return read_files(root, list_files(root, folders[-1:]))
 
 
 def write_files(files: DataFrame, root: Location) -> None:
@@ -78,28 +88,33 @@ def write_files(files: DataFrame, root: Location) -> None:
     contents.mapInArrow(writer, "written int").write.format("noop").mode("append").save()
 
 
-def _matches_folder(run_folder: str) -> str:
-    return f"raw/{run_folder}/matches"
+@runs_in_tasks
+def _list_batches(root_uri: str, run_folders: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
+    for run_folder in (run_folders[number] for batch in batches for number in batch["id"].to_pylist()):
+        folder = f"raw/{run_folder}/matches"
+        listing = file_system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
+        rows = (
+            (f"{folder}/{file.base_name}", run_folder, file.mtime, file.size)
+            for file in listing
+            if file.is_file and file.base_name.endswith(".json")
+        )
+        for some in batched(rows, _FILES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), _LISTING)
 
 
-def _empty_files(root: Location, run_folder: str) -> DataFrame:
-    """The files of zero bytes. Spark's readers pass over them, yet they have to count as malformed."""
-    folder = _matches_folder(run_folder)
-    lister = partial(_list_empty_files, (root / folder).arrow_uri)
-    names = root.spark.range(1, numPartitions=1).mapInArrow(lister, "name string")
-    return names.select(
-        F.concat(F.lit(f"{folder}/"), "name").alias("file_path"),
-        F.lit(run_folder).alias("run_folder"),
-        F.lit("").alias("payload"),
-    )
+@runs_in_tasks
+def _read_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
 
+    def content(file_path: str) -> bytes:
+        with file_system.open_input_file(f"{root}/{file_path}") as file:
+            return file.read()
 
-@runs_in_tasks
-def _list_empty_files(folder_uri: str, _batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(folder_uri)
-    listing = file_system.get_file_info(FileSelector(folder, allow_not_found=True))
-    names = [file.base_name for file in listing if file.size == 0 and file.extension == "json"]
-    yield pa.record_batch({"name": pa.array(names, pa.string())})
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            yield files.append_column("payload", pa.array(map(content, files["file_path"].to_pylist()), pa.binary()))
 
 
 @runs_in_tasks

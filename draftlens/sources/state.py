@@ -90,7 +90,7 @@ class RawStore:
     def read(self, run_date: date | None = None) -> DataFrame:
         """The stored payloads of all dates, or of one date without listing the others."""
         if run_date is None:
-            return read_parquet(self.location, self.SCHEMA)
+            return read_parquet(self.location, self.SCHEMA, partitioned=True)
         stored = read_parquet(self.location / f"run_date={run_date}", self.SCHEMA)
         return stored.withColumn("run_date", F.lit(run_date))
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.session import is_local, setting
 
+# Readers that discover partitions see the subfolders of `append_parquet` as a column of this name.
+APPEND = "append"
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -153,21 +156,26 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) WHERE false")
 
 
-def read_parquet(location: Location, schema: str) -> DataFrame:
-    """Read a Parquet folder, taking a missing one as empty."""
+def read_parquet(location: Location, schema: str, partitioned: bool = False) -> DataFrame:
+    """Read a Parquet folder, taking a missing one as empty. If it is `partitioned`, subfolders name a column."""
     if not location.exists():
         return empty_frame(location.spark, schema)
-    return location.spark.read.schema(schema).parquet(location.path)
+    return location.spark.read.schema(schema).parquet(location.path, recursiveFileLookup=not partitioned).drop(APPEND)
 
 
-def append_parquet(rows: DataFrame, location: Location, *partition_by: str) -> None:
-    """Add `rows` to a Parquet folder as new files.
+def append_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> None:
+    """Add `rows` to a Parquet folder, or to each of its partitions, as one new subfolder `append=<id>`.
 
-    Spark's append mode works in a temporary folder that all writes to the table share. It would publish what the
-    finished tasks of a killed job left there together with that job's retry, and so double those rows.
+    The subfolder is written aside and then renamed into place, which is one call however many files it has. Spark's
+    append mode works in a temporary folder that all writes to the table share. It would publish what the finished
+    tasks of a killed job left there together with that job's retry, and so double those rows.
     """
-    depth = len(partition_by) + 1
+    name = f"{APPEND}=a{uuid.uuid4().hex}"
     with location.staging() as staging:
-        rows.write.partitionBy(*partition_by).parquet((staging / "rows").path)
-        for file in staging.glob("*/" * depth + "part-*"):
-            file.move_to(location / "/".join(file.path.split("/")[-depth:]))
+        written = staging / "rows"
+        rows.write.parquet(written.path, partitionBy=partition_by)
+        if partition_by is None:
+            written.move_to(location / name)
+        else:
+            for partition in written.glob(f"{partition_by}=*"):
+                partition.move_to(location / partition.name / name)

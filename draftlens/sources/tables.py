@@ -4,6 +4,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.sources.storage import APPEND
+
 SCHEMAS = {
     "ladder_pages": (
         "request_tier string, page int, pos int, tier string, summoner_id string, puuid string, "
@@ -22,7 +24,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").drop(APPEND)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str = "match_files") -> DataFrame:
@@ -36,7 +38,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_batch_bytes: int
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return reader.parquet(path).drop(APPEND)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from draftlens.sources.storage import Location
 from draftlens.streaming.job import StreamJob
@@ -37,24 +39,24 @@ def replay(
 
 
 class _Feed:
-    """A table's rows as files that move, one batch at a time, into a folder that a stream follows."""
+    """A table's rows as one folder per batch. Each in turn moves to where a stream looks, so it arrives all at once."""
 
     def __init__(self, table: DataFrame, folder: Location, batches: int):
         spark = table.sparkSession
-        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet((folder / "waiting").path)
-        files = (folder / "waiting").glob("part-*")
-        borders = [len(files) * number // batches for number in range(batches + 1)]
-        self._upcoming = enumerate(files[start:end] for start, end in zip(borders, borders[1:], strict=False))
+        sizes = dict(table.groupBy(F.spark_partition_id()).count().collect())
+        *firsts, total = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
+        # The low 33 bits of this id count the rows of a partition.
+        row_number = F.lit(firsts)[F.spark_partition_id()] + F.monotonically_increasing_id() % (1 << 33)
+        numbered = table.withColumn("batch", F.floor(row_number * batches / max(total, 1)))
+        rows_per_file = math.ceil(total / (batches * spark.sparkContext.defaultParallelism))
+        numbered.write.option("maxRecordsPerFile", rows_per_file).parquet((folder / "waiting").path, partitionBy="batch")
+        self._upcoming = iter(range(batches))
         self._folder = folder
         (folder / "arrived").create()
         self.stream = spark.readStream.schema(table.schema).parquet((folder / "arrived/*").path)
 
     def deliver_next(self) -> None:
-        """Let the next batch's files arrive. They are gathered first, so that the stream sees all of them at once."""
-        number, files = next(self._upcoming)
-        gathered = self._folder / f"gathered/{number}"
-        gathered.create()
-        for file in files:
-            file.move_to(gathered / file.name)
-        gathered.move_to(self._folder / f"arrived/{number}")
+        """Let the next batch arrive, unless it has no rows."""
+        number = next(self._upcoming)
+        if (waiting := self._folder / f"waiting/batch={number}").exists():
+            waiting.move_to(self._folder / f"arrived/{number}")

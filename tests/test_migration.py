@@ -27,7 +27,7 @@ def test_compaction_keeps_every_byte_and_doubles_nothing(spark, root, tmp_path):
     migration.compact_files(root, table)
     stored = migration.compact_files(root, table)
     assert rows_of(stored, "file_path", "run_folder", "payload") == [(*row[:2], row[3]) for row in kept]
-    assert len(table.glob("run_folder=*/part-*")) == 2
+    assert len(table.glob("run_folder=*/append=*/part-*")) == 2
 
 
 def test_no_files_give_an_empty_typed_table(spark, root, tmp_path):

@@ -46,6 +46,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
         assert rows_of(table.read()) == sorted(expected)
 
 
+def test_an_append_of_many_files_takes_one_rename_per_partition(spark, folder, monkeypatch):
+    moves, move_to = [], storage.Location.move_to
+    monkeypatch.setattr(storage.Location, "move_to", lambda *call: moves.append(call) or move_to(*call))
+    rows = spark.range(40, numPartitions=20).selectExpr("if(id % 2 = 0, 'a', 'b') AS key", "id AS value")
+    for _ in range(2):
+        storage.append_parquet(rows, folder / "plain")
+        storage.append_parquet(rows, folder / "by key", "key")
+    assert len(moves) == 6
+    for stored in (storage.read_parquet(folder / "plain", SCHEMA), storage.read_parquet(folder / "by key", SCHEMA, True)):
+        assert sorted(stored.columns) == rows.columns
+        assert rows_of(stored, "key", "value") == rows_of(rows.union(rows))
+
+
 def test_staging_removes_only_its_own_folder(folder):
     (folder / "kept").create()
     with pytest.raises(InterruptedError), folder.staging() as staging:
