@@ -18,7 +18,10 @@ from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources import match_files, report_files, state_files
 from draftlens.sources.storage import Location
-from draftlens.sources.tables import Feeds, read_for_parsing, read_table
+from draftlens.sources.tables import SCHEMAS, Feeds, read_for_parsing, read_table
+
+# The queries build their models here, away from those of any real workspace.
+REHEARSAL = "draftlens_rehearsal"
 
 
 def weekly_meta_refresh(
@@ -208,19 +211,21 @@ def stage_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging view and the mart table, and return the mart."""
-    scan_raw_table(spark, data_dir)
-    return warehouse.build_models(Workspace.scratch(spark))
+    """Build the staging view and the mart table in the database `draftlens_rehearsal`, and return the mart."""
+    workspace, raw_table = Workspace.scratch(spark), f"{REHEARSAL}.{warehouse.RAW_TABLE}"
+    warehouse.reset_database(REHEARSAL, workspace)
+    warehouse.register_table(raw_table, SCHEMAS["raw_matches"], Location(spark, data_dir) / "raw_matches.parquet")
+    return warehouse.build_models(workspace, raw_table, database=REHEARSAL)
 
 
 def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both models, then ask them by SQL how many of each patch's staged games the mart covers."""
     build_warehouse_models(spark, data_dir)
+    staging, mart = f"{REHEARSAL}.{warehouse.STAGING_VIEW}", f"{REHEARSAL}.{warehouse.MART_TABLE}"
     return spark.sql(f"""
         SELECT patch, staged_games, coalesce(mart_games, 0) AS mart_games
-        FROM (SELECT patch, count(*) AS staged_games FROM {warehouse.STAGING_VIEW} GROUP BY patch)
-        LEFT JOIN (SELECT patch, sum(games_played) AS mart_games FROM {warehouse.MART_TABLE} GROUP BY patch)
-            USING (patch)
+        FROM (SELECT patch, count(*) AS staged_games FROM {staging} GROUP BY patch)
+        LEFT JOIN (SELECT patch, sum(games_played) AS mart_games FROM {mart} GROUP BY patch) USING (patch)
     """)
 
 

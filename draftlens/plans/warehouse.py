@@ -8,7 +8,7 @@ from draftlens.operators import documents, facts, warehouse
 from draftlens.plans.screening import screening
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULTS, Settings
-from draftlens.sources.storage import read_parquet
+from draftlens.sources.storage import Location, read_parquet
 
 RAW_TABLE, STAGING_VIEW, MART_TABLE = "raw_matches", "stg_matches", "fct_champion_stats"
 
@@ -33,28 +33,58 @@ def load_raw_table(files: DataFrame, workspace: Workspace, run_time: datetime) -
     return read_parquet(written, "match_id string").join(known, "match_id", "left").fillna("inserted", "action")
 
 
-def create_staging_view(spark: SparkSession, source: str = RAW_TABLE, settings: Settings = DEFAULTS) -> DataFrame:
-    """Expose the staging model over the catalog's `source` as a view, which is permanent if the source is."""
-    scope = "TEMPORARY" if spark.catalog.getTable(source).isTemporary else ""
-    # A temporary view from an earlier call would hide a permanent one of the same name.
-    spark.catalog.dropTempView(STAGING_VIEW)
-    spark.sql(f"CREATE OR REPLACE {scope} VIEW {STAGING_VIEW} AS {warehouse.staging_sql(source, settings)}")
-    return spark.table(STAGING_VIEW)
+def create_staging_view(
+    spark: SparkSession, source: str = RAW_TABLE, settings: Settings = DEFAULTS, database: str | None = None
+) -> DataFrame:
+    """Expose the staging model over the catalog's `source` as a view in `database`, by default the current one.
 
-
-def build_models(workspace: Workspace, source: str = RAW_TABLE, settings: Settings = DEFAULTS) -> DataFrame:
-    """Create the staging view and rebuild the mart table in the current database, and return the table.
-
-    The new mart is written beside the old one and the table is then pointed at it, so queries never see a gap.
+    Over a temporary source the view can only be temporary too, and so lies in no database.
+    """
+    name, scope = _qualified(STAGING_VIEW, database), ""
+    if spark.catalog.getTable(source).isTemporary:
+        name, scope = STAGING_VIEW, "TEMPORARY"
+    elif database is None:
+        # A temporary view from an earlier call would hide a permanent one of the same name.
+        spark.catalog.dropTempView(STAGING_VIEW)
+    spark.sql(f"CREATE OR REPLACE {scope} VIEW {name} AS {warehouse.staging_sql(source, settings)}")
+    return spark.table(name)
+
+
+def build_models(
+    workspace: Workspace, source: str = RAW_TABLE, settings: Settings = DEFAULTS, database: str | None = None
+) -> DataFrame:
+    """Create the staging view and rebuild the mart table in `database` or the current one, and return the table.
+
+    The new mart is written beside the old one and the table is then pointed at it, so queries never see a gap. A
+    table of that name that is not this workspace's is left alone, and FileExistsError is raised.
     """
-    spark = workspace.spark
-    staged = create_staging_view(spark, source, settings)
+    spark, table = workspace.spark, _qualified(MART_TABLE, database)
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if exists := spark.catalog.tableExists(table):
+        described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        if Location(spark, described.get("Location", ".")).parent.absolute != workspace.mart.location.absolute:
+            raise FileExistsError(f"{table} belongs to another workspace; drop it or name another database.")
+    staged = create_staging_view(spark, source, settings, database)
     folder = workspace.mart.write(warehouse.with_sort_position(warehouse.mart(staged, settings)))
-    location = folder.absolute.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {MART_TABLE} ({warehouse.MART_SCHEMA}) USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {MART_TABLE} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(MART_TABLE)
-    return spark.table(MART_TABLE)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        spark.catalog.refreshTable(table)
+    else:
+        register_table(table, warehouse.MART_SCHEMA, folder)
+    return spark.table(table)
+
+
+def reset_database(database: str, workspace: Workspace) -> None:
+    """Create a database for trial runs, or take the last trial's registered tables out of it."""
+    workspace.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(workspace.root / database)}")
+    for table in (RAW_TABLE, MART_TABLE):
+        workspace.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+
+
+def register_table(name: str, schema: str, folder: Location) -> None:
+    """Enter existing Parquet files in the catalog. Dropping such a table leaves its files."""
+    folder.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_literal(folder)}")
 
 
 def build_facts(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,3 +92,11 @@ def build_facts(files: DataFrame, workspace: Workspace, settings: Settings = DEF
     with screening(documents.parse_documents(files, documents.DETAILS), workspace.quarantine) as parsed:
         workspace.facts.write(facts.fact_rows(parsed.where("reason IS NULL"), settings))
     return workspace.facts.read()
+
+
+def _qualified(name: str, database: str | None) -> str:
+    return name if database is None else f"{database}.{name}"
+
+
+def _literal(folder: Location) -> str:
+    return "'" + folder.absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from draftlens.plans.warehouse import MART_TABLE
 from draftlens.plans.workspace import Workspace
 from draftlens.session import session_builder
 from tests import league
@@ -40,8 +41,10 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture
-def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))
+def workspace(spark, tmp_path) -> Iterator[Workspace]:
+    """An empty workspace. Any mart that it enters in the catalog is taken out again."""
+    yield Workspace(spark, str(tmp_path / "workspace"))
+    spark.sql(f"DROP TABLE IF EXISTS {MART_TABLE}")
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from draftlens.operators.warehouse import stage
-from draftlens.plans import warehouse
+from draftlens.plans import queries, warehouse
 from draftlens.plans.season import SeasonTotals
 from draftlens.plans.workspace import Workspace
 from draftlens.sources.versioned import SnapshotTable
@@ -55,7 +55,25 @@ def test_models_answer_sql_and_a_rebuild_replaces_the_mart(spark, workspace):
 
 def test_the_workspace_path_may_be_relative(spark, tmp_path):
     raw_matches(spark, [info([participant()])] * 20).createOrReplaceTempView("some_matches")
-    assert warehouse.build_models(Workspace(spark, os.path.relpath(tmp_path)), "some_matches").count() == 1
+    workspace = Workspace(spark, os.path.relpath(tmp_path / "it's here"))
+    for _ in range(2):
+        assert warehouse.build_models(workspace, "some_matches", database="relative").count() == 1
+
+
+def test_neither_a_named_query_nor_another_workspace_replaces_a_live_mart(spark, workspace, league_dir):
+    raw_matches(spark, [info([participant()])] * 20).write.saveAsTable("live_matches")
+    live = warehouse.build_models(workspace, "live_matches")
+    rows, stored_files = rows_of(live), live.inputFiles()
+
+    rehearsed = rows_of(queries.build_warehouse_models(spark, league_dir))
+    assert queries.materialize_models(spark, league_dir).count() > 0
+    with pytest.raises(FileExistsError, match="another workspace"):
+        warehouse.build_models(Workspace.scratch(spark), "live_matches")
+
+    assert rows_of(spark.table("draftlens_rehearsal.fct_champion_stats")) == rehearsed != rows
+    assert rows_of(spark.table("fct_champion_stats")) == rows
+    assert spark.table("fct_champion_stats").inputFiles() == stored_files
+    assert spark.table("stg_matches").count() == 20
 
 
 def test_a_load_writes_only_new_and_changed_matches(spark, workspace):
