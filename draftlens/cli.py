@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(action: Callable, *folders: str) -> argparse.ArgumentParser:
         sub = subparsers.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action, workspace=None, settings=DEFAULTS)
+        sub.set_defaults(action=action, workspace=None, settings=DEFAULTS, patch=None)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run, UTC without a zone")
@@ -60,12 +60,15 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--dry-run", action="store_true", help="ingest nothing and republish the newest run")
     daily = command(Commands.daily, "tables", "workspace")
     daily.add_argument("task", choices=["ingest", "transform", "output"])
-    command(Commands.replay, "files", "workspace")
-    command(Commands.backfill, "tables", "workspace")
+    replay = command(Commands.replay, "files", "workspace")
+    backfill = command(Commands.backfill, "tables", "workspace")
+    for publishing in (weekly, daily, replay, backfill):
+        publishing.add_argument("--patch", help="the patch to report on, such as 21.9; by default the newest")
     season = command(Commands.season, "tables", "workspace")
     season.add_argument("--since", default="", metavar="YYYY-MM-DD", help="the first run folder to read")
     warehouse = command(Commands.warehouse, "tables", "workspace")
     warehouse.add_argument("--source", help="name of a raw table in the catalog")
+    warehouse.add_argument("--database", help="where to build the models; by default the current database")
     command(Commands.facts, "tables", "workspace")
     analyze = command(Commands.analyze, "workspace")
     analyze.add_argument("--only", nargs="+", choices=analyses.available(), metavar="NAME", help="%(choices)s")

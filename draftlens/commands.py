@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -35,7 +36,7 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark, self.options = spark, options
         self.run_time = options.run_time or datetime.now(UTC)
-        self.settings = options.settings
+        self.settings = replace(options.settings, patch=options.patch or options.settings.patch)
         self.workspace = Workspace(spark, options.workspace) if options.workspace else None
 
     def weekly(self) -> dict:
@@ -76,7 +77,8 @@ class Commands:
             warehouse.adopt_raw_table(self._table("raw_matches"), self.workspace)
             warehouse.load_raw_table(self._documents(), self.workspace, self.run_time)
             self.workspace.raw_table.read().createOrReplaceTempView(source := warehouse.RAW_TABLE)
-        return {"mart_rows": warehouse.build_models(self.workspace, source, self.settings).count()}
+        mart = warehouse.build_models(self.workspace, source, self.settings, self.options.database)
+        return {"mart_rows": mart.count()}
 
     def facts(self) -> dict:
         """Rebuild the participant fact table."""

@@ -99,9 +99,12 @@ def valid_rows(documents: DataFrame, details: Sequence[str] = (), settings: Sett
     return keep_valid(flatten(sound_matches(documents, details)), settings)
 
 
-def malformed_share(parsed: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
-    """Count documents and malformed ones per group. A group has `passed` unless their share is above the limit."""
-    counts = parsed.groupBy(*by).agg(F.count("*").alias("files"), F.count("reason").alias("malformed"))
+def malformed_share(parsed: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS, *also: str) -> DataFrame:
+    """Count documents and malformed ones per group. A group has `passed` unless their share is above the limit.
+
+    `also` are further SQL aggregates to compute in the same pass.
+    """
+    counts = parsed.groupBy(*by).agg(*map(F.expr, ("count(*) AS files", "count(reason) AS malformed", *also)))
     share = F.try_divide("malformed", "files")
     passed = F.coalesce(share <= settings.max_malformed, F.lit(True))
     return counts.withColumns({"malformed_ratio": share, "passed": passed})

@@ -19,9 +19,10 @@ def eligible(
 ) -> DataFrame:
     """The statistics of one patch that have a known role and enough games to be listed.
 
-    Unless `patch` names one, it is the newest of each group of `by`. That is chosen before the minimum of games
-    applies, so a patch's first matches empty the lists rather than leave the old ones standing.
+    Unless `patch` or the settings name one, it is the newest of each group of `by`. That is chosen before the minimum
+    of games applies, so a patch's first matches empty the lists rather than leave the old ones standing.
     """
+    patch = settings.patch if patch is None else patch
     newest = F.max(release_order(F.col("patch"))).over(Window.partitionBy(*by))["patch"]
     marked = champion_stats.withColumn("_listed_patch", newest if patch is None else F.lit(patch))
     listed = F.col("team_position").isin(*settings.roles) & (F.col("games_played") >= settings.min_games)

@@ -70,7 +70,8 @@ def render_summary(
     """The text of the summary report; there is none without a current patch."""
     scope = {"region": settings.region, "tiers": list(settings.tiers), "last_updated": utc_stamp(run_time)}
     summaries = overview.where("patch IS NOT NULL").withColumns({name: F.lit(value) for name, value in scope.items()})
-    return summaries.select(*by, F.lit(SUMMARY).alias("report"), F.to_json(F.struct(*_SUMMARY_FIELDS)).alias("json"))
+    text = _text(F.struct(*_SUMMARY_FIELDS), settings)
+    return summaries.select(*by, F.lit(SUMMARY).alias("report"), text.alias("json"))
 
 
 def render_lists(champion_stats: DataFrame, reports: Sequence[str] = LISTS, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,7 +127,11 @@ def _list_text(report: str, settings: Settings) -> Column:
     def ordered_records(role: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("team_position") == role, entry)))["record"].alias(role)
 
-    return F.to_json(F.struct(*map(ordered_records, settings.roles))).alias(report)
+    return _text(F.struct(*map(ordered_records, settings.roles)), settings).alias(report)
+
+
+def _text(report: Column, settings: Settings) -> Column:
+    return F.to_json(report, {"pretty": str(settings.indent_reports)})
 
 
 def _declare(fields: dict[str, str]) -> str:

@@ -1,5 +1,6 @@
 """From raw match documents to the three published reports, behind a data-quality gate."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,15 +16,18 @@ from draftlens.sources import match_files, report_files
 from draftlens.sources.storage import Location, materialize
 from draftlens.sources.versioned import SnapshotTable
 
+logger = logging.getLogger(__name__)
+
 VERDICT_SCHEMA = (
     "files bigint, malformed bigint, valid_rows bigint, patch string, total_matches bigint, "
-    "total_champions_tracked bigint, failure string"
+    "total_champions_tracked bigint, empty_roles array<string>, removed_rows bigint, failure string"
 )
-_VERDICT_COUNTS = ("files", "malformed", "valid_rows", "patch", "total_matches", "total_champions_tracked")
+_FINDINGS = ("files", "malformed", "valid_rows", "patch", "total_matches", "total_champions_tracked", "empty_roles")
+_PARSED_ROWS = "sum(size(participants)) FILTER (WHERE reason IS NULL) AS parsed_rows"
 _FAILURE = """
     CASE WHEN NOT passed THEN format_string('%d of %d documents failed to parse', malformed, files)
          WHEN valid_rows IS NULL THEN 'no data: there is no valid participant row'
-         WHEN patch IS NULL THEN 'no data: no match has a numeric patch'
+         WHEN patch IS NULL THEN concat('no data: no match has ', coalesce('patch ' || named_patch, 'a numeric patch'))
     END AS failure"""
 
 
@@ -44,10 +48,12 @@ class Transformed:
     verdicts: DataFrame
 
     def require_passing(self) -> dict:
-        """The counts and current patch of a single batch. Raises `BatchRejectedError` if it may not be published."""
+        """The counts and reported patch of a single batch. Raises `BatchRejectedError` if it may not be published."""
         verdict = self.verdicts.first().asDict()
         if failure := verdict.pop("failure"):
             raise BatchRejectedError(failure)
+        for role in verdict["empty_roles"]:
+            logger.warning("The list for %s is empty: no champion has enough games on patch %s", role, verdict["patch"])
         return verdict
 
 
@@ -68,8 +74,8 @@ def transform(
         counted = materialize(stats.tally(rows, by, overall=True))
         # A batch's tally has one row per pick and patch. Once it is together, no step to its reports needs a shuffle.
         counted = counted.repartition(*by) if by else counted.coalesce(1)
-        gate = documents.malformed_share(parsed, by, settings)
-        verdicts = materialize(_verdicts(gate, stats.overview(counted, by), by))
+        gate = documents.malformed_share(parsed, by, settings, _PARSED_ROWS)
+        verdicts = materialize(_verdicts(gate, stats.overview(counted, by, settings), by, settings))
     return Transformed(stats.champion_stats(counted, by), verdicts)
 
 
@@ -107,7 +113,8 @@ def publish_ungated(
     """Replace one report from the sound documents, whatever the share of malformed ones."""
     rows = documents.valid_rows(files, settings=settings)
     if report == reports.SUMMARY:
-        texts = reports.render_summary(stats.overview(stats.tally(rows, overall=True)), run_time, settings=settings)
+        overview = stats.overview(stats.tally(rows, overall=True), settings=settings)
+        texts = reports.render_summary(overview, run_time, settings=settings)
     else:
         texts = reports.render_lists(stats.champion_stats(stats.tally(rows)), [report], settings)
     return report_files.publish(texts, folder)
@@ -126,8 +133,11 @@ def backfill(
     return publish(transformed, workspace.past_reports, run_time, by, settings)
 
 
-def _verdicts(gate: DataFrame, overview: DataFrame, by: Sequence[str]) -> DataFrame:
+def _verdicts(gate: DataFrame, overview: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Merge each batch's gate row with its overview, which a batch without valid rows lacks, and judge the batch."""
     findings = gate.unionByName(overview, allowMissingColumns=True)
-    merged = findings.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in (*_VERDICT_COUNTS, "passed")))
-    return merged.selectExpr(*by, *_VERDICT_COUNTS, _FAILURE)
+    merged = findings.groupBy(*by).agg(
+        *(F.expr(f"max({name}) AS {name}") for name in (*_FINDINGS, "parsed_rows", "passed")),
+        F.lit(settings.patch).cast("string").alias("named_patch"),
+    )
+    return merged.selectExpr(*by, *_FINDINGS, "parsed_rows - valid_rows AS removed_rows", _FAILURE)

@@ -40,6 +40,11 @@ def run(
         batch, ingest_counts = ingest_batch(feeds, workspace, run_time, archive, settings)
         counts = {"ingest": ingest_counts}
         logger.info("ingest: %s", ingest_counts)
+        if ingest_counts["ids_new"] and not ingest_counts["documents_saved"]:
+            raise refresh.BatchRejectedError(
+                f"no data: none of the {ingest_counts['ids_new']} new matches has a document. If an earlier attempt "
+                "landed this run's matches and then stopped, publish them with --dry-run."
+            )
     refreshed = refresh.run(batch, workspace, run_time, settings)
     for stage, stage_counts in refreshed.counts.items():
         logger.info("%s: %s", stage, stage_counts)

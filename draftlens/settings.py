@@ -28,6 +28,8 @@ class Settings:
         min_games: Games that a champion needs to be listed in a report.
         mart_min_games: Games that a champion needs to be listed in the warehouse mart.
         top_n: Length of each role's list in the top champions report.
+        patch: The patch that the reports cover, if not the newest.
+        indent_reports: Write the reports over many lines, which makes their changes easy to compare.
     """
 
     region: str = "EUW"
@@ -42,6 +44,8 @@ class Settings:
     min_games: int = 10
     mart_min_games: int = 20
     top_n: int = 2
+    patch: str | None = None
+    indent_reports: bool = False
 
 
 DEFAULTS = Settings()

@@ -112,6 +112,14 @@ def test_a_weekly_run_without_a_usable_batch_fails_but_keeps_what_it_landed(spar
     assert not workspace.reports.exists()
 
 
+def test_a_retry_after_ingestion_points_to_the_dry_run_which_publishes(spark, workspace):
+    fetched = feeds(spark, {"A": document("A"), "B": None})
+    ingest.run(fetched, workspace, RUN_TIME)
+    with pytest.raises(refresh.BatchRejectedError, match="none of the 1 new matches has a document.*--dry-run"):
+        weekly.run(fetched, workspace, RUN_TIME)
+    assert weekly.run(None, workspace, RUN_TIME, dry_run=True).counts["transform"]["total_matches"] == 1
+
+
 def test_each_daily_task_can_be_retried(spark, workspace):
     fetched, archive = feeds(spark, {"A": document("A")}), files(spark, [document("A"), document("B")])
     with pytest.raises(FileNotFoundError, match="transform task"):

@@ -9,7 +9,7 @@ from draftlens.operators.queries import nest_by_role
 from draftlens.plans import queries, refresh
 from draftlens.plans.workspace import Workspace
 from draftlens.portable_sql import expand
-from draftlens.settings import ROLES
+from draftlens.settings import ROLES, Settings
 from draftlens.sources import match_files
 from draftlens.sources.storage import Location
 from tests.builders import RUN_TIME, document, file_rows, files, frame, rows_of, series
@@ -134,3 +134,28 @@ def test_replay_fails_without_a_dated_folder(spark, workspace, tmp_path):
     (tmp_path / "raw/debug").mkdir(parents=True)
     with pytest.raises(match_files.NoRunFolderError):
         refresh.replay_latest_folder(Location(spark, str(tmp_path)), workspace, RUN_TIME)
+
+
+def test_files_with_names_that_spark_would_hide_are_read_too(spark, tmp_path):
+    (tmp_path / "raw/2026-02-25/matches/folder.json").mkdir(parents=True)
+    for name, text in {"A.json": "a", "_B.json": "b", ".é :%.json": "c", "empty.json": "", "notes.txt": "d"}.items():
+        (tmp_path / "raw/2026-02-25/matches" / name).write_text(text)
+    found = match_files.read_latest_folder(Location(spark, str(tmp_path)))
+    assert rows_of(found, "payload") == [("",), ("a",), ("b",), ("c",)]
+
+
+def test_a_new_patch_s_empty_lists_are_reported_and_an_older_patch_can_be_named(spark, workspace, caplog):
+    landed = files(spark, [*series("Ash", 5, 10), document("new", gameVersion="21.10.1"), document(gameDuration=60)])
+    counts = refresh.run(landed, workspace, RUN_TIME).counts["transform"]
+    assert (counts["patch"], counts["empty_roles"], counts["removed_rows"]) == ("21.10", list(ROLES), 10)
+    assert "The list for TOP is empty" in caplog.text
+
+    counts = refresh.run(landed, workspace, RUN_TIME, Settings(patch="21.9", indent_reports=True)).counts["transform"]
+    reports = published(workspace.reports)
+    assert counts["empty_roles"] == list(ROLES[1:])
+    assert (reports["meta_summary.json"]["patch"], reports["meta_summary.json"]["total_champions_tracked"]) == ("21.9", 1)
+    assert [reports[f"{name}.json"]["TOP"][0]["games"] for name in ("top_champions", "champions_by_role")] == [10, 10]
+    assert Path(workspace.reports.path, "meta_summary.json").read_text().startswith('{\n  "patch"')
+
+    with pytest.raises(refresh.BatchRejectedError, match="no match has patch 1.1"):
+        refresh.run(landed, workspace, RUN_TIME, Settings(patch="1.1"))
