@@ -19,7 +19,7 @@ from draftlens.sources.storage import store_table
 _BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 # Each rule has this many cutoffs to choose from; the rung above them turns it off.
-_RUNGS = 24
+_RUNGS = 48
 # In a proposal, losing a good document weighs as much as missing this many bad ones.
 _COST_OF_GOOD = 4
 # A rule that gains less than this may owe it to one chance document.
