@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from draftlens.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -20,9 +18,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if (path := Path(data_dir, f"{name}.parquet")).exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}{'/*.parquet' * path.is_dir()}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}{'/*.parquet' * path.is_dir()}')")
     return connection
 
 
