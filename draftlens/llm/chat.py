@@ -43,7 +43,10 @@ _DIGESTS = pa.schema(
 
 
 def format_conversations(
-    turns: DataFrame, parts: str | None = None, template: Template = DEFAULT_TEMPLATE, segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    parts: str | None = None,
+    template: Template = DEFAULT_TEMPLATE,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """(conv_id, segment, text, loss_spans, attachments, attachment_tokens) from rows of (conv_id, turn, role, text).
 

@@ -91,9 +91,9 @@ def _train(distinct: DataFrame, cosine: float, index: IndexSettings) -> Quantise
 def _cells(coded: DataFrame, block: int) -> DataFrame:
     """Each list as a grid of member blocks by visitor blocks, so that a crowded list is shared among tasks."""
     visits = coded.select("*", F.posexplode("lists").alias("probe", "list")).drop("lists")
-    blocks = (F.ceil(F.count_if(F.col("probe") == 0) / block).alias("member_blocks"),
-              F.ceil(F.count("*") / block).alias("visitor_blocks"))
-    grids = store_table(visits.groupBy(*_LIST).agg(*blocks).where("member_blocks > 0"))
+    member_blocks = F.ceil(F.count_if(F.col("probe") == 0) / block).alias("member_blocks")
+    visitor_blocks = F.ceil(F.count("*") / block).alias("visitor_blocks")
+    grids = store_table(visits.groupBy(*_LIST).agg(member_blocks, visitor_blocks).where("member_blocks > 0"))
     visits = visits.join(broadcast_if_small(grids), list(_LIST))
 
     def placed(rows: DataFrame, side: str, other: str) -> DataFrame:
@@ -126,7 +126,8 @@ def _encode(quantiser: Quantiser, embeddings: pa.Array) -> pa.Array:
 
 
 def _search_cells(quantiser: Quantiser, cosine: float, batches: Batches) -> Batches:
-    return summary_batches(_search(pa.concat_batches(list(cell)), quantiser, cosine) for cell in groups(batches, *_CELL))
+    cells = (pa.concat_batches(list(slices)) for slices in groups(batches, *_CELL))
+    return summary_batches(_search(cell, quantiser, cosine) for cell in cells)
 
 
 def _search(cell: pa.RecordBatch, quantiser: Quantiser, cosine: float) -> np.ndarray:

@@ -19,8 +19,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style template noscript title svg iframe object canvas audio video".split())
 _CONTROLS = frozenset("button select textarea label".split())
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
-_CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
-              "tr": {"td", "th", "tr"}}
+_CLOSED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which the class, id or role of an element commonly marks adverts and other page furniture.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
@@ -131,7 +137,8 @@ class _LineParser(HTMLParser):
         element.marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
         element.landmark |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         inline_advert = element.tag not in _BLOCKS and bool(element.marks & _ADVERT_WORDS)
-        element.hidden |= inline_advert or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        invisible = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        element.hidden |= inline_advert or invisible
         if element.tag == "a" and "href" in attributes:
             element.in_link = True
             self._links += 1

@@ -152,4 +152,5 @@ def _numbered(docs: DataFrame, seed: int) -> DataFrame:
     sizes = sliced.groupBy(*group, "slice").count()
     ahead = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
     within = F.row_number().over(Window.partitionBy(*group, "slice").orderBy(draw, "doc_id"))
-    return sliced.join(sizes.withColumn("ahead", ahead), [*group, "slice"]).withColumn("number", F.col("ahead") + within)
+    placed = sliced.join(sizes.withColumn("ahead", ahead), [*group, "slice"])
+    return placed.withColumn("number", F.col("ahead") + within)

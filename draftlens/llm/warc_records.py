@@ -81,7 +81,8 @@ class ByteRange:
                 return None
             end += len(data) - len(inflater.unused_data)
         head, _, rest = bytes(content).partition(_BLANK_LINE)
-        headers = {name.lower(): " ".join(value.split()) for name, value in _FIELD.findall(head.decode(errors="replace"))}
+        fields = _FIELD.findall(head.decode(errors="replace"))
+        headers = {name.lower(): " ".join(value.split()) for name, value in fields}
         block = rest.removesuffix(_BLANK_LINE)
         whole = _VERSION.match(head) and headers.get("content-length") == str(len(block))
         return Record(offset, end, headers, block) if whole else None

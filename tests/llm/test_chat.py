@@ -50,7 +50,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 
 def test_odd_rows_and_a_long_conversation_read_back_in_order(spark):
-    long = [(7, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(25)] + [(7, 25, "user", "x" * 10**6)]
+    long = [(7, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(25)]
+    long.append((7, 25, "user", "x" * 10**6))
     odd = [(1, None, "user", "a"), (1, 0, None, None), *[(1, 0, "assistant", "b")] * 5, (1, 0, "assistant", "c")]
     conversations = {None: [(None, -3, "assistant", "")], 1: odd, 7: long}
     turns = frame(spark, SCHEMAS["conversations"], [row for rows in conversations.values() for row in rows[::-1]])

@@ -14,7 +14,8 @@ from tests.llm.builders import link_summary
 
 def table(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def unit(vectors):
@@ -31,7 +32,8 @@ def compare(spark, vectors, labels, index):
     vectors = vectors.astype(np.float32)
     units = unit(vectors.astype(float))
     pairs = np.argwhere(np.triu((units @ units.T >= 0.93) & (labels[:, None] == labels), 1))
-    found = link_vectors(table(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True)), 0.93, index)
+    rows = zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True)
+    found = link_vectors(table(spark, rows), 0.93, index)
     summary = {row.vec_id: (row.component_id, row.n_links) for row in found.collect()}
     return summary, link_summary(range(len(labels)), pairs.tolist())
 
@@ -48,7 +50,8 @@ def test_recall_of_pairs_close_to_the_threshold_and_no_false_link(spark):
 def test_a_crowded_list_is_split_without_losing_or_doubling_a_link(spark, as_if_large):
     chance = np.random.default_rng(2)
     centre = np.repeat(unit(chance.normal(size=(1, 30))), 300, axis=0)
-    vectors = np.vstack((turned(chance, centre, chance.uniform(0.93, 1, 300)), centre[:60], chance.normal(size=(300, 30))))
+    crowd = turned(chance, centre, chance.uniform(0.93, 1, 300))
+    vectors = np.vstack((crowd, centre[:60], chance.normal(size=(300, 30))))
     found, truth = compare(spark, vectors, chance.integers(2, size=660), IndexSettings(sample=40, recall=1, block=16))
     assert found == truth
 
@@ -57,7 +60,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 0) for number, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 1), (23, [1.0, 2.0, 0.0], 0)]
-    rows += [(30, [1.0, 2.0], 0), (30, [1.0, 2.0], 0), (31, [1e30, 2e30], 0), (32, [1.0, 2.0], 0), (None, [1.0, 2.0], 0)]
+    rows += [(30, [1.0, 2.0], 0), (30, [1.0, 2.0], 0), (31, [1e30, 2e30], 0)]
+    rows += [(32, [1.0, 2.0], 0), (None, [1.0, 2.0], 0)]
     vectors = table(spark, rows).withColumns({name: F.lit("mine") for name in ("id", "kept", "list")})
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(12), 20, 21, 22, 23)]
     assert rows_of(link_vectors(vectors)) == [*alone, (30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)]

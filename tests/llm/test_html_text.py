@@ -20,14 +20,16 @@ LAYOUTS = {
         <header><h1>Site</h1><p>{noise}</p></header><nav>{menu}</nav>
         <main><article><header><h1>{title}</h1></header>{lead}<aside><p>{noise}</p></aside>{rest}</article>
         <section id="comments"><article><p>{long}</p></article></section></main><footer><p>{noise}</p></footer>""",
-    "named divs": """<body class="has-sidebar"><div class="cookie-banner"><p>{long}</p></div><div id="topNav">{menu}</div>
+    "named divs": """<body class="has-sidebar"><div class="cookie-banner"><p>{long}</p></div>
+        <div id="topNav">{menu}</div>
         <div class="page with-sidebar"><div class="post"><h1>{title}</h1>{lead}<div class="ad-slot">{noise}</div>{rest}
         <form><label>{noise}</label><input></form></div><div class="sidebar"><p>{long}</p></div></div>
         <div class="comment-list"><div><p>{long}</p></div></div>""",
     "unnamed divs": """<div><div>{menu}</div><div>{noise}</div><div><div><h1>{title}</h1>{lead}{rest}</div>
         <div><h3>More</h3>{menu}<p>{noise}</p></div></div>
         <div><div><b>reader</b><p>{long}</p></div><div><b>other</b><p>{long}</p></div></div><div>{noise}</div></div>""",
-    "table": """<table><tr><td colspan=2>{noise}<tr><td>{menu}<td><h1>{title}</h1>{lead}{rest}<tr><td>{noise}</table>""",
+    "table": """<table><tr><td colspan=2>{noise}<tr><td>{menu}<td><h1>{title}</h1>{lead}{rest}
+        <tr><td>{noise}</table>""",
     "sections in a form": """<form>{menu}<div><h1>{title}</h1><section>{lead}</section><section>{rest}</section></div>
         <div hidden><p>{long}</p></div></form>""",
     "flat": """<body>{menu}<h1>{title}</h1>{lead}{rest}<div><a href="/">Home</a> | <a href="/b">Back</a></div>""",
@@ -69,7 +71,8 @@ def test_references_inline_tags_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
-MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <h1> <a href=x> </a> <nav> <article> <main> <br> </html> < & text".split(" ")
+TAGS = "p /p div /div li td tr h1 /a nav article main br /html".split()
+MARKUP = [*(f"<{tag}>" for tag in TAGS), "<a href=x>", "<", "&", "text"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)

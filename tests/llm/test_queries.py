@@ -48,6 +48,7 @@ def test_piece_ids(spark, data_dir, texts):
 
 
 def test_source_mix(spark, data_dir):
-    sources = rows_of(queries.source_mix(spark, data_dir).groupBy("source", "source_size", "target").agg(F.sum("taken")))
+    planned = queries.source_mix(spark, data_dir)
+    sources = rows_of(planned.groupBy("source", "source_size", "target").agg(F.sum("taken")))
     assert sum(target for _, _, target, _ in sources) == pytest.approx(1.5 * sum(size for _, size, _, _ in sources))
     assert all(taken == pytest.approx(target, rel=0.001) and target <= 2 * size for _, size, target, taken in sources)
