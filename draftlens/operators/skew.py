@@ -87,4 +87,5 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, column: str, wanted_count: int
     word = F.pmod(F.xxhash64(column), F.lit(min(wanted_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({bit}, `{column}`) & 63)" for bit in range(_BITS_PER_KEY)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

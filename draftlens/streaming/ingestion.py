@@ -141,4 +141,5 @@ def player_sessions(played: DataFrame, folder: Location, gap: timedelta = SESSIO
 def _listings(sightings: str, count: int) -> str:
     """SQL for `count` listings in each slot of a match's `sightings`, each with the slot before it."""
     listing = f"named_struct('slot', own, 'listed_before', get(slots, place - 1), 'listings', {count}L)"
-    return bind("slots", f"sort_array(array_distinct({sightings}.slot))", f"transform(slots, (own, place) -> {listing})")
+    slots = f"sort_array(array_distinct({sightings}.slot))"
+    return bind("slots", slots, f"transform(slots, (own, place) -> {listing})")

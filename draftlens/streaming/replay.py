@@ -49,7 +49,8 @@ class _Feed:
         row_number = F.lit(firsts)[F.spark_partition_id()] + F.monotonically_increasing_id() % (1 << 33)
         numbered = table.withColumn("batch", F.floor(row_number * batches / max(total, 1)))
         rows_per_file = math.ceil(total / (batches * spark.sparkContext.defaultParallelism))
-        numbered.write.option("maxRecordsPerFile", rows_per_file).parquet((folder / "waiting").path, partitionBy="batch")
+        writer = numbered.write.partitionBy("batch").option("maxRecordsPerFile", rows_per_file)
+        writer.parquet((folder / "waiting").path)
         self._upcoming = iter(range(batches))
         self._folder = folder
         (folder / "arrived").create()

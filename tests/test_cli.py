@@ -64,8 +64,9 @@ def test_a_rejected_batch_ends_with_a_failure_status(spark, tmp_path, caplog):
 
 
 def test_a_named_patch_reaches_the_reports(command, tmp_path):
-    tables = write_tables(tmp_path / "tables", match_files=file_rows([document("A"), document("B", gameVersion="21.8")]))
-    assert command("weekly", "--dry-run", patch="21.8", tables=tables, workspace=tmp_path)["transform"]["patch"] == "21.8"
+    landed = file_rows([document("A"), document("B", gameVersion="21.8")])
+    folders = {"tables": write_tables(tmp_path / "tables", match_files=landed), "workspace": tmp_path / "workspace"}
+    assert command("weekly", "--dry-run", patch="21.8", **folders)["transform"]["patch"] == "21.8"
 
 
 def test_the_list_of_queries(capsys):

@@ -153,7 +153,7 @@ def test_a_new_patch_s_empty_lists_are_reported_and_an_older_patch_can_be_named(
     counts = refresh.run(landed, workspace, RUN_TIME, Settings(patch="21.9", indent_reports=True)).counts["transform"]
     reports = published(workspace.reports)
     assert counts["empty_roles"] == list(ROLES[1:])
-    assert (reports["meta_summary.json"]["patch"], reports["meta_summary.json"]["total_champions_tracked"]) == ("21.9", 1)
+    assert [reports["meta_summary.json"][key] for key in ("patch", "total_champions_tracked")] == ["21.9", 1]
     assert [reports[f"{name}.json"]["TOP"][0]["games"] for name in ("top_champions", "champions_by_role")] == [10, 10]
     assert Path(workspace.reports.path, "meta_summary.json").read_text().startswith('{\n  "patch"')
 

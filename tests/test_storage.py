@@ -54,7 +54,8 @@ def test_an_append_of_many_files_takes_one_rename_per_partition(spark, folder, m
         storage.append_parquet(rows, folder / "plain")
         storage.append_parquet(rows, folder / "by key", "key")
     assert len(moves) == 6
-    for stored in (storage.read_parquet(folder / "plain", SCHEMA), storage.read_parquet(folder / "by key", SCHEMA, True)):
+    for name in ("plain", "by key"):
+        stored = storage.read_parquet(folder / name, SCHEMA, partitioned=name == "by key")
         assert sorted(stored.columns) == rows.columns
         assert rows_of(stored, "key", "value") == rows_of(rows.union(rows))
 

@@ -29,8 +29,8 @@ def test_staging_takes_whole_numbers_in_any_form_and_nothing_that_is_not_json(sp
     def text(name, kills):
         return json.dumps(info([participant(name, kills=0)])).replace('"kills": 0', f'"x": 1, "x": 2, "kills": {kills}')
 
-    sound = [text("quoted", '"1"'), text("exponent", "1e2"), text("point", "7.0"), text("near", "7.00000000000000000001")]
-    sound.append(json.dumps(info([5, participant("beside a number", kills="2")])))
+    sound = [text("quoted", '"1"'), text("exponent", "1e2"), text("point", "7.0")]
+    sound += [text("near", "7.00000000000000000001"), json.dumps(info([5, participant("beside a number", kills="2")]))]
     broken = [text("broken", 1) + suffix for suffix in ('],"x":[1', '],"closed":true} junk', " x")]
     staged = stage(frame(spark, "raw_matches", [("M", game, MONDAY) for game in sound + broken]))
     expected = [("beside a number", 2), ("exponent", 100), ("near", None), ("point", 7), ("quoted", 1)]

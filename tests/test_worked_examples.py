@@ -91,7 +91,8 @@ def test_a_core_needs_one_team_in_five_hundred(answer):
 def test_a_pool_takes_a_player_s_first_seat_and_breaks_ties_by_name(answer):
     first = [participant("B", "JUNGLE", puuid="p", deaths=0), participant("B", "JUNGLE", puuid="p")]
     second = [participant("A", "TOP", win=False, puuid="p", deaths=0), participant("nobody's")]
-    assert_same_rows(answer("player_champion_pools", matches(first, second)), [("p", 2, 2, 0.5, 16.0, "A", "JUNGLE", 0.5)])
+    found = answer("player_champion_pools", matches(first, second))
+    assert_same_rows(found, [("p", 2, 2, 0.5, 16.0, "A", "JUNGLE", 0.5)])
 
 
 def test_experience_bands_start_at_exactly_so_many_earlier_games(answer):
@@ -111,8 +112,9 @@ def test_equal_ratios_share_a_percentile(answer):
 
 def test_partners_share_three_matches_and_exactly_a_fifth_is_enough(answer):
     together = {"ab": 3, "a": 12, "bc": 3, "de": 3, "d": 13, "fg": 2}
-    lineups = [[participant(puuid=p, teamId=100) for p in pair] for pair, times in together.items() for _ in range(times)]
-    assert_same_rows(answer("premade_groups", matches(*lineups)), [("a", 1, "a", 3), ("b", 2, "a", 3), ("c", 1, "a", 3)])
+    lineups = [[participant(puuid=p, teamId=100) for p in pair] for pair, n in together.items() for _ in range(n)]
+    found = answer("premade_groups", matches(*lineups))
+    assert_same_rows(found, [("a", 1, "a", 3), ("b", 2, "a", 3), ("c", 1, "a", 3)])
 
 
 def test_identity_clusters_cross_tables_but_not_kinds_of_id(answer):
@@ -136,7 +138,8 @@ def test_reach_names_the_least_of_the_nearest_starters(answer):
 
 
 def test_a_shift_compares_numerically_adjacent_patches_with_ten_games_each(answer):
-    runs = [("A", "21.8", 9, 9), ("A", "21.9", 2, 10), ("A", "21.10", 8, 10), ("B", "21.8", 5, 10), ("B", "21.10", 5, 10)]
+    runs = [("A", "21.8", 9, 9), ("A", "21.9", 2, 10), ("A", "21.10", 8, 10)]
+    runs += [("B", "21.8", 5, 10), ("B", "21.10", 5, 10)]
     payloads = [text for name, patch, wins, total in runs for text in series(name, wins, total, gameVersion=patch)]
     shift = ("A", "TOP", "21.10", "21.9", 10, 10, 0.6, -0.5, 0.6 / math.sqrt(0.05))
     assert_same_rows(answer("patch_over_patch_shift", payloads), [shift])
@@ -199,7 +202,8 @@ def test_exactly_half_of_the_games_is_half(answer):
 def test_rates_shrink_by_their_noise_and_wholly_if_noise_explains_them(answer):
     """For TOP the prior's variance is (20 × 0.16 - 2 × 0.25) / 20 = 0.135, so a row's weight is 1.35 / 1.6."""
     payloads = series("A", 9, 10) + series("B", 1, 10) + series("C", 6, 10, "JUNGLE") + series("D", 4, 10, "JUNGLE")
-    shrunk = [("A", "TOP", 0.9, 0.8375), ("B", "TOP", 0.1, 0.1625), ("C", "JUNGLE", 0.6, 0.5), ("D", "JUNGLE", 0.4, 0.5)]
+    shrunk = [("A", "TOP", 0.9, 0.8375), ("B", "TOP", 0.1, 0.1625)]
+    shrunk += [("C", "JUNGLE", 0.6, 0.5), ("D", "JUNGLE", 0.4, 0.5)]
     expected = [(name, role, "21.9", 10, raw, 0.5, rate) for name, role, raw, rate in shrunk]
     assert_same_rows(answer("shrunk_win_rates", payloads), expected)
 
@@ -267,7 +271,8 @@ def test_the_request_budget_is_paced_at_a_hundred_in_two_minutes(answer):
 
 def test_an_empty_id_is_no_id(answer):
     ids = [("s", "p"), ("", "p"), ("s", ""), ("", None)]
-    found = answer("classify_identities", ladder_pages=[("CHALLENGER", 1, n, None, *pair) for n, pair in enumerate(ids)])
+    ladder = [("CHALLENGER", 1, pos, None, *pair) for pos, pair in enumerate(ids)]
+    found = answer("classify_identities", ladder_pages=ladder)
     routes = [("s", "inline"), ("p", "inline"), ("s", "needs_lookup"), (None, "dropped")]
     assert_same_rows(found, [("CHALLENGER", 1, pos, *route) for pos, route in enumerate(routes)])
 
@@ -275,7 +280,8 @@ def test_an_empty_id_is_no_id(answer):
 def test_every_model_test_counts_its_failing_rows(answer):
     crowded = json.dumps(info([participant(MISSING, deaths="n/a")] * 20))
     odd = json.dumps(info([participant(role="top", win=None)], gameVersion="22"))
-    found = answer("warehouse_model_tests", raw_matches=[("M", crowded, MONDAY), ("M", odd, MONDAY), ("N", None, MONDAY)])
+    loaded = [("M", crowded, MONDAY), ("M", odd, MONDAY), ("N", None, MONDAY)]
+    found = answer("warehouse_model_tests", raw_matches=loaded)
     staged = {"champion_name": 20, "win": 1, "kills": 0, "deaths": 20, "assists": 0, "patch": 1}
     expected = [("raw_matches", "unique_match_id", 3, 2), ("raw_matches", "not_null_info", 3, 1)]
     expected += [("stg_matches", f"not_null_{name}", 21, failures) for name, failures in staged.items()]
