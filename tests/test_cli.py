@@ -27,7 +27,8 @@ def folders(tmp_path) -> dict:
 
 
 def test_a_weekly_run_and_its_move_to_another_workspace(command, folders, tmp_path):
-    counts = command("weekly", settings='{"min_games": 2, "top_n": 1}', **folders)
+    settings = '{"min_games": 2, "top_n": 1}'
+    counts = command("weekly", settings=settings, **folders)
     assert (counts["ingest"]["documents_saved"], counts["output"]) == (2, {"reports": 3})
     top = json.loads((folders["workspace"] / "reports/top_champions.json").read_text())
     assert [record["champion"] for record in top["TOP"]] == ["Top100"]
@@ -35,7 +36,7 @@ def test_a_weekly_run_and_its_move_to_another_workspace(command, folders, tmp_pa
     exported, moved = tmp_path / "exported", tmp_path / "moved"
     command("export", workspace=folders["workspace"], files=exported)
     assert command("import-files", files=exported, workspace=moved) == {"cached_ids": 2, "processed_ids": 2}
-    assert command("replay", files=exported, workspace=moved)["transform"] == counts["transform"]
+    assert command("replay", files=exported, workspace=moved, settings=settings)["transform"] == counts["transform"]
     assert command("compact", files=exported, tables=tmp_path / "archive") == {"documents": 2}
     assert command("facts", tables=tmp_path / "archive", workspace=moved) == {"fact_rows": 20}
     stored = command("analyze", only="side_advantage", workspace=moved)["side_advantage"]
