@@ -290,11 +290,9 @@ def test_planted_shifts_are_dated_and_a_spike_is_not_one(spark):
 
 def test_a_spike_at_either_end_is_no_shift_but_two_days_of_history_can_show_one(spark):
     def games(day):
-        spikes = {name: 300 if day == peak else 50 for name, peak in (("First", 0), ("Second", 1), ("Last", 39))}
-        return [("TOP", *pick) for pick in (*spikes.items(), ("Rest", 1_000 - sum(spikes.values())))] + [
-            ("JUNGLE", "Early", 100 if day < 2 else 20),
-            ("JUNGLE", "Heir", 100 if day < 2 else 180),
-        ]
+        shares = {role: 300 if day == peak else 50 for role, peak in (("TOP", 0), ("MIDDLE", 1), ("BOTTOM", 39))}
+        spikes = [(role, *pick) for role, share in shares.items() for pick in (("Fad", share), ("Rest", 1_000 - share))]
+        return [*spikes, ("JUNGLE", "Early", 100 if day < 2 else 20), ("JUNGLE", "Heir", 100 if day < 2 else 180)]
 
     rows = [
         fact(day, champion_name=name, team_position=role, win=game % 2 == 0, game_start=MONDAY + timedelta(days=day))
