@@ -52,6 +52,11 @@ class Location:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def file_size(self) -> int | None:
+        """The size of this file in bytes, or None if it is a folder."""
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return status.getLen() if status.isFile() else None
+
     def create(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._hadoop_path)
