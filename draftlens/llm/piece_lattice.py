@@ -9,91 +9,132 @@ if BPE would merge it: its right part is that survivor, and its left part has no
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm.corpus import let
-from draftlens.llm.piece_model import PieceModel
+from draftlens.llm.piece_model import LONGEST_PIECE, PieceModel
 from draftlens.session import shuffle_partitions
 
-# `absorbed` has the earlier survivors at a node's position, each with the score of the edge that replaced it.
-_ABSORBED = "array<struct<length: int, score: double>>"
-_NODE = f"struct<start: int, end: int, id: int, length: int, score: double, absorbed: {_ABSORBED}>"
-_STRETCH = 256
+_EdgesByEnd = Callable[[Column], Column]
+_Fold = Callable[[Column, Column], Column]
+
+_STRETCH = 64
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """The rows of `words` with the `ids` of their `word`, UTF-8 from a `WordSplitter`. Each is worked out once."""
-    # Edges name their word by 128 bits of hash; carrying the word itself would take the square of its length.
+    # Edges name their word by 128 bits of hash; if each carried it, a word would take the square of its length.
     key = {"key": F.xxhash64("word"), "check": F.xxhash64(F.lit(1), "word")}
-    keyed = words.withColumns(key).repartition(shuffle_partitions(words.sparkSession), *key)
+    distinct = words.select("word").distinct().withColumns(key)
+    distinct = distinct.repartition(shuffle_partitions(words.sparkSession), *key)
     longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
-    ends = keyed.select(*key, "word").distinct().withColumn("end", F.expr("explode(sequence(1, length(word)))"))
+    ends = distinct.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
     spans = ends.withColumn("start", F.expr(f"explode(sequence(end - 1, greatest(end - {longest}, 0), -1))"))
-    substrings = spans.select(*key, "start", "end", F.expr("substring(word, start + 1, end - start) AS piece"))
+    substrings = spans.withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     edges = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece")
-    edge = F.struct("end", "length", "start", "id", "score", "tail")
-    lattices = edges.groupBy(*key).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    paths = lattices.select(*key, let(F.col("edges"), lambda bound: _viterbi(bound, model)).alias("ids"))
-    return keyed.join(paths, list(key), "left").select(*words.columns, F.coalesce("ids", _unknown(model)).alias("ids"))
+    edges = edges.selectExpr(*key, "if(start = 0, word, NULL) AS word", "struct(end, length, id, score, tail) AS edge")
+    lattices = edges.groupBy(*key).agg(F.max("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    paths = lattices.select("word", let(F.col("edges"), lambda bound: _best_path(bound, model)).alias("ids"))
+    return words.join(paths, "word", "left").withColumn("ids", F.coalesce("ids", _unknown(model)))
+
+
+def _best_path(edges: Column, model: PieceModel) -> Column:
+    """The edges that end with a character start with that character alone, which is how they are found."""
+
+    def walk(firsts: Column) -> Column:
+        def ending(place: Column) -> Column:
+            following = F.coalesce(F.get(firsts, place + 1), F.size(edges))
+            return F.slice(edges, firsts[place] + 1, following - firsts[place])
+
+        return _viterbi(ending, F.size(firsts), model)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda number: edges[number]["length"] == 1), walk)
+
+
+def _viterbi(ending: _EdgesByEnd, characters: Column, model: PieceModel) -> Column:
+    places = F.sequence(F.lit(0), characters - 1)
+    forward = _longest_merges if model.merges else _best_sums
+
+    def backward(lengths: Column) -> Column:
+        def follow(path: Column, place: Column) -> Column:
+            reached = F.element_at(path, -1) - lengths[F.element_at(path, -1)]
+            return F.when(place == reached, F.concat(path, F.array(place))).otherwise(path)
+
+        def survivor(place: Column) -> Column:
+            return F.filter(ending(place), lambda edge: edge["length"] == lengths[place])[0]["id"]
 
+        return F.transform(F.reverse(_grow(F.reverse(places), characters - 1, follow, visible=1)), survivor)
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    def relax(nodes: Column, edge: Column) -> Column:
-        def node(origin: Column, absorbed: Column) -> Column:
-            fields = edge["start"], edge["end"], edge["id"], edge["length"]
-            return _node(*fields, origin["score"] + edge["score"], absorbed)
+    return let(F.slice(forward(ending, places), 2, characters), backward)
 
-        survivor, origin = F.element_at(nodes, -1), F.element_at(nodes, -1 - edge["length"])
-        if model.merges:
-            wins = _would_merge(nodes, edge)
-            entry = F.struct(survivor["length"].alias("length"), edge["score"].alias("score"))
-            replacement = node(origin, F.concat(survivor["absorbed"], F.array(entry)))
-        else:
-            wins, replacement = origin["score"] + edge["score"] >= survivor["score"], node(origin, nothing)
-        opened = F.concat(nodes, node(survivor, nothing))
-        replaced = F.concat(F.slice(nodes, 1, F.size(nodes) - 1), replacement)
-        return F.when(edge["length"] == 1, opened).when(wins, replaced).otherwise(nodes)
 
-    def follow(path: Column, node: Column) -> Column:
-        return F.when(node["end"] == F.element_at(path, -1)["start"], F.concat(path, F.array(node))).otherwise(path)
+def _best_sums(ending: _EdgesByEnd, places: Column) -> Column:
+    """The length of the unigram survivor after no character, after one, and so on."""
 
-    nothing, zero = F.array().cast(_ABSORBED), F.lit(0)
-    beginning = _node(zero, F.lit(-1), zero, zero, F.lit(0.0), nothing)
-    survivors = _grow(edges, beginning, relax, visible=pc.max(model.pieces["length"]).as_py() + 1)
-    path = let(F.reverse(survivors), lambda backwards: _grow(backwards, F.slice(backwards, 1, 1), follow, visible=1))
-    return F.reverse(path["id"])
+    def node(score: Column, length: Column) -> Column:
+        return F.struct(score.alias("score"), length.alias("length"))
 
+    def advance(nodes: Column, place: Column) -> Column:
+        def through(edge: Column) -> Column:
+            return node(F.element_at(nodes, -edge["length"])["score"] + edge["score"], edge["length"])
 
-def _would_merge(nodes: Column, edge: Column) -> Column:
-    left, head = F.element_at(nodes, -1 - edge["tail"]), edge["length"] - edge["tail"]
-    still_free = F.exists(left["absorbed"], lambda part: (part["length"] == head) & (part["score"] < edge["score"]))
-    return (F.element_at(nodes, -1)["length"] == edge["tail"]) & ((left["length"] == head) | still_free)
+        return F.concat(nodes, F.array(F.array_max(F.transform(ending(place), through))))
 
+    return _grow(places, node(F.lit(0.0), F.lit(0)).cast("struct<score: double, length: int>"), advance)["length"]
 
-def _node(*fields: Column) -> Column:
-    names = ("start", "end", "id", "length", "score", "absorbed")
-    return F.array(F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True))))
 
+def _longest_merges(ending: _EdgesByEnd, places: Column) -> Column:
+    """The same for BPE. A position's state has a bit for the length of each edge that has been its survivor."""
 
-def _grow(items: Column, nodes: Column, step: Callable[[Column, Column], Column], visible: int) -> Column:
-    """Fold `step` over `items` into a list of nodes, of which a step may use only the last `visible`.
+    def advance(states: Column, place: Column) -> Column:
+        def merge(state: Column, edge: Column) -> Column:
+            left, head = F.element_at(states, -edge["tail"]), edge["length"] - edge["tail"]
 
-    Each step copies its list. Setting the older nodes aside after every stretch keeps a very long word linear.
+            def absorbs_later(rival: Column) -> Column:
+                survived = F.getbit(left, rival["length"]) == 1
+                return (rival["tail"] == head) & (rival["score"] < edge["score"]) & survived
+
+            free = _tops_at(left, head) | F.exists(ending(place - edge["tail"]), absorbs_later)
+            merged = state + F.call_function("shiftleft", one, edge["length"])
+            return F.when(_tops_at(state, edge["tail"]) & free, merged).otherwise(state)
+
+        return F.concat(states, F.array(F.aggregate(ending(place), one + one, merge)))
+
+    one = F.lit(1).cast("bigint")
+    return F.transform(_grow(places, one, advance), lambda state: F.length(F.bin(state)) - 1)
+
+
+def _tops_at(state: Column, length: Column) -> Column:
+    return F.call_function("shiftright", state, length) == 1
+
+
+def _grow(items: Column, first: Column, step: _Fold, visible: int = LONGEST_PIECE) -> Column:
+    """Fold `step` over `items` into a list that starts with `first`, and of which a step sees the last `visible`.
+
+    Spark copies the list at every step. Setting its older part aside after every stretch of items, and again after
+    every stretch of stretches, keeps that cheap even for a word of a million characters.
     """
 
-    def add_stretch(parts: Column, first: Column) -> Column:
-        def set_aside(grown: Column) -> Column:
+    def at_once(start: Column, some: Column) -> Column:
+        return F.aggregate(some, start, step)
+
+    def in_stretches(size: int, fold: _Fold, start: Column, some: Column) -> Column:
+        def add_stretch(grown: Column, offset: Column) -> Column:
             settled = F.greatest(F.size(grown) - visible, F.lit(0))
-            return F.array(F.slice(grown, 1, settled), F.slice(grown, settled + 1, visible))
+            recent = let(F.slice(some, offset, size), partial(fold, F.slice(grown, settled + 1, visible)))
+            return F.concat(F.slice(grown, 1, settled), recent)
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(some), F.lit(size)), start, add_stretch)
 
-        grown = F.aggregate(F.slice(items, first, _STRETCH), F.element_at(parts, -1), step)
-        return F.concat(F.slice(parts, 1, F.size(parts) - 1), let(grown, set_aside))
+    def fold_all(bound: Column) -> Column:
+        stretched = in_stretches(_STRETCH**2, partial(in_stretches, _STRETCH, at_once), F.array(first), bound)
+        return F.when(F.size(bound) > _STRETCH, stretched).otherwise(at_once(F.array(first), bound))
 
-    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_STRETCH))
-    return F.flatten(F.aggregate(firsts, F.array(nodes).cast(f"array<array<{_NODE}>>"), add_stretch))
+    return let(items, fold_all)
 
 
 def _unknown(model: PieceModel) -> Column:

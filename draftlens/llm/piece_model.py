@@ -6,28 +6,34 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from draftlens.llm.batches import offsets_of
+from draftlens.llm.batches import chunks, lists, offsets_of
 
 # Field numbers and values of the model's protocol buffer.
-_PIECES, _TRAINER_SPEC, _TYPE = 1, 2, 3
+_PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC, _TYPE, _CHARACTER_MAP = 1, 2, 3, 3, 2
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 
 # Models write a space as this sign. Here it stays a space, which takes a third of the bytes.
 _SPACE_SIGN = "▁"
 
-PIECE_SCHEMA = pa.schema(
+# The lattice notes the lengths of pieces as bits of a 64-bit integer.
+LONGEST_PIECE = 62
+
+_SPLIT_BYTES = 256 << 10
+_PIECE_SCHEMA = pa.schema(
     {"piece": pa.binary(), "id": pa.int32(), "score": pa.float64(), "length": pa.int32(), "tail": pa.int32()}
 )
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """`pieces` has each piece's length in characters and, for BPE, the `tail`: the length of its last merge's right part.
+    """`pieces` has each piece's length in characters and, for BPE, that of its last merge's right part: its `tail`.
 
     `surfaces` has the bytes that each id decodes to. `byte_ids` is empty if unknown characters become `unknown_id`.
+    The last two fields tell whether normalising puts a space before a text, and whether that is all it does.
     """
 
     serialized: bytes
@@ -37,6 +43,7 @@ class PieceModel:
     byte_ids: list[int]
     unknown_id: int
     adds_space: bool
+    only_adds_space: bool
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -49,6 +56,8 @@ class PieceModel:
         ids = {text: number for number, text in enumerate(texts) if kinds[number] == _NORMAL}
         if model_type not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & {*kinds} or {*"".join(ids)} - {*ids}:
             raise ValueError(f"{path} is not a plain unigram or BPE model.")
+        if max(map(len, ids)) > LONGEST_PIECE:
+            raise ValueError(f"{path} has pieces of more than {LONGEST_PIECE} characters.")
         scores = {text: processor.get_score(number) for text, number in ids.items()}
         tails = {text: _last_merge(text, scores) if model_type == _BPE else 0 for text in ids}
         pieces = [
@@ -60,16 +69,37 @@ class PieceModel:
         byte_ids = sorted(filter(processor.is_byte, range(len(texts))), key=texts.__getitem__)
         for value, number in enumerate(byte_ids):
             surfaces[number] = bytes([value])
+        maps_characters = any(_fields(fields.get(_NORMALIZER_SPEC, [b""])[0]).get(_CHARACTER_MAP, ()))
         return cls(
             serialized,
             merges=model_type == _BPE,
-            pieces=pa.Table.from_pylist(pieces, PIECE_SCHEMA),
+            pieces=pa.Table.from_pylist(pieces, _PIECE_SCHEMA),
             surfaces=pa.array(surfaces, pa.binary()),
             byte_ids=byte_ids,
             unknown_id=processor.unk_id(),
             adds_space=processor.normalize("a").startswith(_SPACE_SIGN),
+            only_adds_space=not maps_characters and processor.normalize("a  b ") == "▁a▁▁b▁",
         )
 
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; that of a null list is null.
+
+        Control ids give nothing. Null ids and those outside the vocabulary count as unknown, and bytes that are no
+        UTF-8 become U+FFFD. This undoes encoding up to the model's normalisation, which at least makes "▁" a space.
+        """
+        ids, offsets = rows.flatten().fill_null(-1).to_numpy(), offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        joined = pc.binary_join(lists(offsets, self.surfaces.take(ids)), pa.scalar(b"")).to_pylist()
+        silent, literal = pc.binary_length(self.surfaces).to_numpy() == 0, {self.unknown_id, *self.byte_ids}
+
+        def finish(text: bytes, start: int) -> str:
+            if self.adds_space and text and next(i for i in ids[start:] if not silent[i]) not in literal:
+                text = text.removeprefix(b" ")
+            return text.decode(errors="replace")
+
+        texts = [finish(text, start) for text, start in zip(joined, offsets, strict=False)]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+
 
 class WordSplitter:
     """Normalises texts and cuts them between any two characters that stand side by side in no piece.
@@ -79,7 +109,10 @@ class WordSplitter:
     """
 
     def __init__(self, model: PieceModel):
-        self._processor = SentencePieceProcessor(model_proto=model.serialized)
+        if model.only_adds_space:
+            self._normalise = " {}".format
+        else:
+            self._normalise = SentencePieceProcessor(model_proto=model.serialized).normalize
         pieces = model.pieces["piece"].cast(pa.string()).to_pylist()
         numbers = {character: number for number, character in enumerate(sorted({*"".join(pieces)}), start=1)}
         self._numbers = np.zeros(0x110000, np.uint16)
@@ -90,7 +123,12 @@ class WordSplitter:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts as UTF-8, and the offsets of each text's words among them."""
-        normalised = [self._processor.normalize(text or "") for text in texts.to_pylist()]
+        parts = (self._split(part["text"]) for part in chunks([pa.record_batch({"text": texts})], size=_SPLIT_BYTES))
+        words, counts = zip(*parts, strict=True)
+        return pa.concat_arrays(words), offsets_of(np.concatenate(counts))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        normalised = [self._normalise(text) if text else "" for text in texts.to_pylist()]
         whole = "".join(normalised).replace(_SPACE_SIGN, " ")
         text_starts = offsets_of(np.array([len(text) for text in normalised]))
         numbers = self._numbers[np.frombuffer(whole.encode("utf-32-le"), "<u4")]
@@ -100,7 +138,7 @@ class WordSplitter:
         cuts, data = np.flatnonzero(cut), whole.encode() + b" "
         character_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         buffers = [None, pa.py_buffer(character_starts[cuts].astype(np.int32)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)
+        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), np.diff(np.searchsorted(cuts, text_starts))
 
 
 def _last_merge(piece: str, scores: dict[str, float]) -> int | None:

@@ -44,13 +44,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base check and the rules calibrated for its language."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, and a digest of those that it keeps."""
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", corpus.words()), 256).alias("kept_sha256"))
+    digest = F.sha2(F.concat_ws(" ", corpus.words()), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
     model = PieceModel.load(corpus.tokenizer_file(PIECE_MODEL))
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
-    decoded = F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256")
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model, round_trip=True)
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decoded)
 
 

@@ -8,69 +8,53 @@ frequent, is shuffled more than once per bucket, and no vocabulary that grows wi
 from functools import partial
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus, parcels, piece_lattice
-from draftlens.llm.batches import Batches, chunks, concatenate_lists, gathered, groups, lists, offsets_of, runs
+from draftlens.llm.batches import Batches, concatenate_lists, gathered, groups
 from draftlens.llm.piece_model import PieceModel, WordSplitter
 from draftlens.sources.storage import store_table
 
 BUCKET_BYTES = 128 << 20
 
 _TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-_IDS_PER_STEP = 1 << 20
+_LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
-def encode(docs: DataFrame, model: PieceModel, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, round_trip: bool = False, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, ids) for every row of `docs`, also where ids are null or repeated. Further columns are ignored.
 
-    A null or empty text has no ids. `bucket_bytes` sets the memory a task needs and has no bearing on the result.
+    A null or empty text has no ids. With `round_trip` the same tasks add the text that the ids stand for as `decoded`.
+    `bucket_bytes` sets the memory a task needs and has no bearing on the result.
     """
-    buckets = parcels.bucket_count(corpus.total_bytes(docs), bucket_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    corpus.use_small_batches(spark)
+    buckets = parcels.bucket_count(corpus.total_bytes(docs), bucket_bytes, spark.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text", bucket).mapInArrow(_pack, parcels.SCHEMA)
+    texts = docs.select("doc_id", "text", bucket).mapInArrow(partial(_pack, _TEXTS), parcels.SCHEMA)
     words = parcels.deliver(texts, buckets).mapInArrow(partial(_distinct_words, model), "bucket bigint, word binary")
-    lexicons = store_table(piece_lattice.segment(store_table(words), model))
-    both = lexicons.unionByName(texts, allowMissingColumns=True)
-    lexicon_first = parcels.deliver(both, buckets, F.col("parcel").isNotNull())
-    return lexicon_first.mapInArrow(partial(_assemble, model), "doc_id bigint, ids array<int>")
+    segmented = piece_lattice.segment(store_table(words), model)
+    lexicons = store_table(segmented.mapInArrow(partial(_pack, _LEXICON), parcels.SCHEMA))
+    both = lexicons.withColumn("is_text", F.lit(False)).union(texts.withColumn("is_text", F.lit(True)))
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
+    return parcels.deliver(both, buckets, F.col("is_text")).mapInArrow(partial(_assemble, model, round_trip), schema)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of ids; that of a null array is null.
+    """The text of an array of ids, as `PieceModel.decode` defines it."""
 
-    Control ids give nothing. Null ids and those outside the vocabulary count as unknown, and bytes that are no UTF-8
-    become U+FFFD. Decoding undoes encoding up to the model's normalisation, which at least turns "▁" into a space.
-    """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-    sizes = pc.binary_length(surfaces).to_numpy()
-    loses_space = pc.starts_with(surfaces, " ").to_numpy(zero_copy_only=False) & model.adds_space
-    loses_space[[unknown_id, *model.byte_ids]] = False
-
-    def decode_some(rows: pa.ListArray, counts: np.ndarray) -> pa.Array:
-        values, offsets = rows.flatten().fill_null(unknown_id).to_numpy(), offsets_of(counts)
-        values = np.where((values >= 0) & (values < len(surfaces)), values, unknown_id)
-        joined = pc.binary_join(lists(offsets, surfaces.take(values)), pa.scalar(b"")).to_pylist()
-        visible = np.append(np.flatnonzero(sizes[values]), len(values))
-        skips = np.append(loses_space[values], False)[visible[np.searchsorted(visible, offsets[:-1])]]
-        texts = [text[skip:].decode(errors="replace") for text, skip in zip(joined, skips.tolist(), strict=True)]
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
-
-    def decode_all(rows: pa.Array) -> pa.Array:
-        counts = rows.value_lengths().fill_null(0).to_numpy()
-        steps = runs(offsets_of(counts)[:-1] // _IDS_PER_STEP)
-        return pa.chunked_array([decode_some(rows[a:b], counts[a:b]) for a, b in steps], pa.string()).combine_chunks()
+    def decode_ids(rows: pa.Array) -> pa.Array:
+        return model.decode(rows)
 
-    return F.arrow_udf(decode_all, "string")(ids)
+    return F.arrow_udf(decode_ids, "string")(ids)
 
 
-def _pack(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        yield parcels.pack(chunk.select(_TEXTS.names).cast(_TEXTS), chunk["bucket"].to_numpy())
+def _pack(schema: pa.Schema, batches: Batches) -> Batches:
+    for chunk in gathered(batches):
+        yield parcels.pack(chunk.select(schema.names).cast(schema), chunk["bucket"].to_numpy())
 
 
 def _distinct_words(model: PieceModel, batches: Batches) -> Batches:
@@ -82,23 +66,19 @@ def _distinct_words(model: PieceModel, batches: Batches) -> Batches:
         yield pa.record_batch({"bucket": pa.repeat(first["bucket"][0], len(words)), "word": words})
 
 
-def _assemble(model: PieceModel, batches: Batches) -> Batches:
-    splitter = WordSplitter(model)
-    for bucket in groups(batches, "bucket"):
-        lexicon, packed = _read_lexicon(bucket)
-        for chunk in gathered(parcels.unpack(packed, _TEXTS)):
+def _assemble(model: PieceModel, round_trip: bool, batches: Batches) -> Batches:
+    """Each bucket's lexicon arrives just before its texts. A bucket of empty texts has none, and needs none."""
+    splitter, lexicon = WordSplitter(model), pa.RecordBatch.from_pylist([], _LEXICON)
+    for group in groups(batches, "bucket", "is_text"):
+        first = next(group)
+        if not first["is_text"][0].as_py():
+            lexicon = pa.concat_batches(list(parcels.unpack(chain([first], group), _LEXICON)))
+            continue
+        for chunk in gathered(parcels.unpack(chain([first], group), _TEXTS)):
             words, offsets = splitter.split(chunk["text"])
             encoded = words.dictionary_encode()
             codes = pc.index_in(lexicon["word"], encoded.dictionary)
-            ids = lexicon["ids"].take(pc.sort_indices(codes)[: len(codes) - codes.null_count]).take(encoded.indices)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": concatenate_lists(ids, offsets)})
-
-
-def _read_lexicon(bucket: Batches) -> tuple[pa.RecordBatch, Batches]:
-    """The words and ids with which a bucket starts, and the parcels that follow them."""
-    entries = []
-    for rows in bucket:
-        entries.append(rows[: rows["parcel"].null_count].select(["word", "ids"]))
-        if len(entries[-1]) < len(rows):
-            break
-    return pa.concat_batches(entries), chain([rows[len(entries[-1]) :]], bucket)
+            by_code = lexicon["ids"].take(pc.sort_indices(codes)[: len(codes) - codes.null_count])
+            ids = concatenate_lists(by_code.take(encoded.indices), offsets)
+            rows = pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
+            yield rows.append_column("decoded", model.decode(ids)) if round_trip else rows

@@ -33,7 +33,7 @@ def assert_like_the_library(spark, model, texts, **options):
 def test_bpe_ids_equal_the_library_s_and_decode_to_the_text(spark, model):
     chance = random.Random(1)
     pieces = [piece.decode() for piece in model.pieces["piece"].to_pylist()]
-    texts = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", "if (x) {\r\n\treturn;\r\n}", "𓀀𓀁a𓀂", "a" * 30_000, "=" * 999]
+    texts = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", "if (x) {\r\n\treturn;\r\n}", "𓀀𓀁a𓀂", "a" * 100_000, "=" * 999]
     texts += [" " * run + "x" for run in range(50)] + ["".join(chance.choices("etaoinsh", k=20_000))]
     texts += ["".join(chance.choices(pieces, k=60)) for _ in range(300)]
     assert assert_like_the_library(spark, model, texts, bucket_bytes=20_000) == [text or "" for text in texts]
