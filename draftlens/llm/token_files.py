@@ -42,6 +42,7 @@ def write_tokens(
     are treated as in `one_per_id`. The tokenizer's JSON file is read here and travels with the tasks.
     """
     spark = docs.sparkSession
+    corpus.use_small_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
@@ -87,7 +88,7 @@ def _by_shard(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def _write_shard(folder: str, definition: str, end_id: int, width: int, frame_bytes: int, batches: Batches) -> Batches:
-    parts = chunks(batches, size=2 * CHUNK_BYTES)
+    parts = chunks(batches)
     if (first := next(parts, None)) is None:
         return
     encoder, doc_ids, counts = WordEncoder(definition), [], []
@@ -133,6 +134,5 @@ def _read_shard(reader: SeekableReader, shard_start: int, wanted: list[int] | No
             ids = pa.array([part.tobytes() for part in parts], pa.binary())
         else:
             ids = lists(offsets_of(counts[low:high]), np.concatenate(parts))
-        yield pa.record_batch(
-            {"doc_id": doc_ids[low:high], "start": shard_start + starts[low:high], "n_tokens": counts[low:high], "ids": ids}
-        )
+        places = {"start": shard_start + starts[low:high], "n_tokens": counts[low:high]}
+        yield pa.record_batch({"doc_id": doc_ids[low:high], **places, "ids": ids})

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from draftlens.llm.batches import Words, concatenate_lists, lists, offsets_of
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
 _PROBE = "  It's 12\tÉtés,  naïve\n\n(words) 中文\r\n\v\fend. "
 
