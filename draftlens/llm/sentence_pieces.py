@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus, parcels, piece_lattice
-from draftlens.llm.batches import Batches, concatenate_lists, gathered, groups
+from draftlens.llm.batches import Batches, chunks, concatenate_lists, gathered, groups
 from draftlens.llm.piece_model import PieceModel, WordSplitter
 from draftlens.sources.storage import store_table
 
 BUCKET_BYTES = 128 << 20
 
+# Words, ids and decoded pieces take some fifty times the bytes of their text.
+_ASSEMBLY_BYTES = 1 << 20
 _TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 _LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
@@ -74,7 +76,8 @@ def _assemble(model: PieceModel, round_trip: bool, batches: Batches) -> Batches:
         if not first["is_text"][0].as_py():
             lexicon = pa.concat_batches(list(parcels.unpack(chain([first], group), _LEXICON)))
             continue
-        for chunk in gathered(parcels.unpack(chain([first], group), _TEXTS)):
+        texts = chunks(parcels.unpack(chain([first], group), _TEXTS), size=_ASSEMBLY_BYTES // 2)
+        for chunk in gathered(texts, _ASSEMBLY_BYTES):
             words, offsets = splitter.split(chunk["text"])
             encoded = words.dictionary_encode()
             codes = pc.index_in(lexicon["word"], encoded.dictionary)
