@@ -11,19 +11,20 @@ a third of all shingles or less, and no link is lost by that. Shingles are compa
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus
 from draftlens.llm.batches import Batches, HashedWords, chunks, groups, lists, offsets_of, ranges
 from draftlens.llm.links import SUMMARY_SCHEMA, copy_classes, label_records, summarise, summary_batches
 from draftlens.llm.prefix_tree import similar_pairs
+from draftlens.operators.components import connected_components
 from draftlens.operators.skew import HotKeys, balanced_join, broadcast_if_small
 from draftlens.session import shuffle_partitions
 from draftlens.sources.storage import store_table
@@ -70,25 +71,27 @@ def link_documents(
     in `one_per_id`. `block_shingles` sets the memory a task needs and has no bearing on the result.
 
     Exact copies cost no comparisons. The links within a group of different but similar texts are all counted, which
-    takes time in the square of its size; that work is spread over cells, and no pair ever leaves a task.
+    takes time in the square of its size; that work is spread over cells, and no pair ever leaves a task. Use
+    `group_documents` where the counts are not needed.
     """
-    texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text"), "id")
-    records = store_table(texts.mapInArrow(partial(_digests, similarity), _DIGEST_SCHEMA))
-    classes = copy_classes(records)
-    candidates = broadcast_if_small(_candidates(texts, records, classes, similarity))
-    sets = store_table(texts.join(candidates, "id").mapInArrow(partial(_full_sets, similarity), _SET_SCHEMA))
-    placed = sets.join(broadcast_if_small(_placements(_blocks(sets, block_shingles))), "id")
-    cells = placed.select("stored_block", "probe_block", "block", "id", "copies", "shingles")
-    cells = cells.repartition(shuffle_partitions(docs.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
-    summaries = cells.mapInArrow(partial(_join_cells, similarity.percent), SUMMARY_SCHEMA)
-    labelled = label_records(records, classes, summaries)
-    return labelled.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
+    return _join(docs, similarity, block_shingles, count_links=True)
+
+
+def group_documents(
+    docs: DataFrame, similarity: Similarity = NEAR_COPIES, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The same as `link_documents` without `n_links`, in linear time even for a huge group of near copies.
+
+    Each block of such a group is first joined with its first block. The sets that turn out to be connected by that are
+    then compared with all other sets, but no more with each other.
+    """
+    return _join(docs, similarity, block_shingles, count_links=False).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
-    """The document with the least id of each group that `link_documents` finds, with all its columns."""
+    """The document with the least id of each group that `group_documents` finds, with all its columns."""
     docs = corpus.one_per_id(docs, "doc_id")
-    later = store_table(link_documents(docs, similarity).where("doc_id != component_id").select("doc_id"))
+    later = store_table(group_documents(docs, similarity).where("doc_id != component_id").select("doc_id"))
     return docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -97,6 +100,25 @@ _SET_SCHEMA = "id bigint, copies bigint, n_shingles int, prefix_length int, lead
 _CELL = ("stored_block", "probe_block")
 
 
+def _join(docs: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool) -> DataFrame:
+    corpus.use_small_batches(docs.sparkSession)
+    texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text"), "id")
+    records = store_table(texts.mapInArrow(partial(_digests, similarity), _DIGEST_SCHEMA))
+    classes = copy_classes(records)
+    candidates = broadcast_if_small(_candidates(texts, records, classes, similarity))
+    sets = store_table(texts.join(candidates, "id").mapInArrow(partial(_full_sets, similarity), _SET_SCHEMA))
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        return _cells(sets, meetings).mapInArrow(partial(_join_cells, similarity.percent), SUMMARY_SCHEMA)
+
+    blocks, summaries = _blocks(_homes(sets), block_shingles), []
+    if not count_links and not (crowded := blocks.where("blocks > 1")).isEmpty():
+        summaries.append(store_table(compare(_first_block_meetings(crowded))))
+        blocks = _blocks(_rehoused(blocks, summaries[0]), block_shingles)
+    labelled = label_records(records, classes, reduce(DataFrame.union, summaries, compare(_meetings(blocks))))
+    return labelled.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
+
+
 def _candidates(texts: DataFrame, records: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, copies) of the distinct sets, but for those whose whole prefix is shingles that no other document has."""
     leads = texts.mapInArrow(partial(_leads, similarity), "id bigint, shingle bigint")
@@ -106,11 +128,11 @@ def _candidates(texts: DataFrame, records: DataFrame, classes: DataFrame, simila
     return store_table(classes.join(alone, "id", "left_anti").select("id", "copies"))
 
 
-def _blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """(id, block, prefix) of the sets whose prefix meets another.
+def _homes(sets: DataFrame) -> DataFrame:
+    """(id, n_shingles, prefix, home, connected) of the sets whose prefix meets another.
 
     A set's home is the shingle of its prefix that most prefixes have. Similar sets mostly agree on it, and the holders
-    of the n-th most common shingle have at most n homes. Each home is cut into as many blocks as its sets fill.
+    of the n-th most common shingle have at most n homes.
     """
     lead = F.explode(F.slice("shingles", 1, F.col("lead_length"))).alias("shingle")
     leads = sets.select("id", "n_shingles", F.expr("lead_length - prefix_length AS surplus"), lead)
@@ -123,19 +145,57 @@ def _blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
 
     prefix = "explode(slice(shared, 1, greatest(size(shared) - surplus, 0))) AS shingle"
     prefixes = store_table(shared_rarest_first(leads).selectExpr("id", "n_shingles", prefix))
-    homed = store_table(shared_rarest_first(prefixes).withColumn("home", F.element_at("shared", -1)))
+    homed = shared_rarest_first(prefixes).withColumnRenamed("shared", "prefix")
+    return store_table(homed.withColumns({"home": F.element_at("prefix", -1), "connected": F.lit(False)}))
+
+
+def _rehoused(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Move the largest known component of each home to a `connected` home of its own."""
+    components = connected_components(summaries.selectExpr("id AS node", "root AS other"))
+    labelled = store_table(blocks.join(components.withColumnRenamed("node", "id"), "id", "left"))
+    sizes = labelled.where("component IS NOT NULL").groupBy("home", "component").count()
+    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    moves = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    home = F.when(moves, F.xxhash64("home")).otherwise(F.col("home")).alias("home")
+    moved = balanced_join(labelled, largest, ["home"], "left")
+    return store_table(moved.select("id", "n_shingles", "prefix", home, moves.alias("connected")))
+
+
+def _blocks(homed: DataFrame, block_shingles: int) -> DataFrame:
+    """Cut each home into as many `blocks` as its sets fill, and give each set its `block`."""
     load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     homes = homed.groupBy("home").agg(F.ceil(load / block_shingles).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
-    return store_table(balanced_join(homed, homes, ["home"]).select("id", block, F.col("shared").alias("prefix")))
+    block = _block("home", F.pmod(F.xxhash64("id"), "blocks"))
+    return store_table(balanced_join(homed, homes, ["home"]).withColumn("block", block))
 
 
-def _placements(blocks: DataFrame) -> DataFrame:
-    """(id, block, stored_block, probe_block): each set in every cell of two blocks that share a prefix shingle."""
-    reach = blocks.select("block", F.explode("prefix").alias("shingle")).distinct()
-    partners = reach.join(reach.withColumnRenamed("block", "partner"), "shingle").select("block", "partner").distinct()
+def _block(home: str, number: Column) -> Column:
+    return F.xxhash64(home, number.cast("bigint"))
+
+
+def _first_block_meetings(blocks: DataFrame) -> DataFrame:
+    """(id, block, partner), such that each block meets the first one of its home and no other."""
+    last = F.when(F.col("block") == _block("home", F.lit(0)), F.col("blocks") - 1).otherwise(0)
+    numbered = blocks.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    return numbered.withColumn("partner", _block("home", F.col("number")))
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """(id, block, partner): each set with the blocks of every home in which one of its prefix shingles occurs."""
+    postings = blocks.withColumn("shingle", F.explode("prefix")).drop("prefix")
+    reach = store_table(postings.selectExpr("shingle", "home AS other_home", "blocks AS other_blocks").distinct())
+    met = balanced_join(postings, reach, ["shingle"]).where("NOT (connected AND home = other_home)")
+    homes = met.select("id", "block", "other_home", "other_blocks").distinct()
+    numbered = homes.withColumn("number", F.expr("explode(sequence(0, other_blocks - 1))"))
+    return numbered.withColumn("partner", _block("other_home", F.col("number")))
+
+
+def _cells(sets: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The sets of each pair of blocks that meet, next to each other."""
     cell = ("least(block, partner) AS stored_block", "greatest(block, partner) AS probe_block")
-    return store_table(blocks.join(partners, "block").selectExpr("id", "block", *cell))
+    placements = broadcast_if_small(store_table(meetings.selectExpr("id", "block", *cell)))
+    placed = sets.select("id", "copies", "shingles").join(placements, "id")
+    return placed.repartition(shuffle_partitions(sets.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
 
 
 def _shingle_sets(similarity: Similarity, batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -153,9 +213,8 @@ def _digests(similarity: Similarity, batches: Batches) -> Batches:
     for chunk, sets in _shingle_sets(similarity, batches):
         sizes = np.array([len(shingles) for shingles in sets])
         digests = pa.array([xxhash.xxh3_128_digest(row) if len(row) else None for row in sets], pa.binary())
-        yield pa.record_batch(
-            {"id": chunk["id"], "n_shingles": sizes, "prefix_length": similarity.prefix_length(sizes), "digest": digests}
-        )
+        lengths = {"n_shingles": sizes, "prefix_length": similarity.prefix_length(sizes)}
+        yield pa.record_batch({"id": chunk["id"], **lengths, "digest": digests})
 
 
 def _leads(similarity: Similarity, batches: Batches) -> Batches:

@@ -60,8 +60,9 @@ def similar_pairs(
     of the stored sets together. The overlap with an edge is counted once for every set below it, and a probe leaves a
     subtree as soon as the shorter of the two remainders could not make up what its overlap lacks.
     """
-    sets = _Sets(elements, sizes)
-    found = [np.empty((2, 0), np.int64), *_walk(_build(sets, stored), sets, probes, percent)]
+    sets, found = _Sets(elements, sizes), [np.empty((2, 0), np.int64)]
+    if len(stored):
+        found += _walk(_build(sets, stored), sets, probes, percent)
     return tuple(np.concatenate(found, axis=1))
 
 

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from draftlens.llm import prefix_tree
-from draftlens.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
+from draftlens.llm import jaccard_join, prefix_tree
+from draftlens.llm.jaccard_join import Similarity, drop_near_duplicates, group_documents, link_documents
 from tests.builders import rows_of
 from tests.llm.builders import ODD_TEXTS, documents, edited, link_summary, prose, words_of
 
@@ -36,13 +36,26 @@ def corpus():
     return list(zip(chance.sample(range(-999, 999), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1 << 18), (5, 80, 2_000), (1, 30, 9_000)])
-def test_components_and_link_counts_equal_brute_force(spark, as_if_large, width, percent, block):
-    rows = corpus()
+def brute_force(rows, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     summary = link_summary(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b], percent)])
-    found = link_documents(documents(spark, rows), Similarity(width, percent), block)
-    assert rows_of(found) == sorted((doc_id, len(sets[doc_id]), *summary[doc_id]) for doc_id in sets)
+    return sorted((doc_id, len(sets[doc_id]), *summary[doc_id]) for doc_id in sets)
+
+
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1 << 18), (5, 80, 2_000), (1, 30, 9_000)])
+def test_components_and_link_counts_equal_brute_force(spark, as_if_large, width, percent, block):
+    found = link_documents(documents(spark, corpus()), Similarity(width, percent), block)
+    assert rows_of(found) == brute_force(corpus(), width, percent)
+
+
+def test_grouping_is_exact_without_comparing_a_huge_group_with_itself(spark, monkeypatch):
+    chance, placed, cells = random.Random(4), [], jaccard_join._cells
+    monkeypatch.setattr(jaccard_join, "_cells", lambda *call: placed.append(call[1].count()) or cells(*call))
+    template = prose(chance, 60)
+    rows = corpus() + [(doc_id, f"{template} signed{doc_id}") for doc_id in range(1_000, 1_600)]
+    found = group_documents(documents(spark, rows), block_shingles=5_000)
+    assert rows_of(found) == [row[:3] for row in brute_force(rows, 5, 80)]
+    assert sum(placed) < 4 * len(rows)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
