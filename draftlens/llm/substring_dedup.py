@@ -78,6 +78,7 @@ class _Routing:
 def _find_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
+    corpus.use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     partitions = shuffle_partitions(docs.sparkSession)
     routing = _Routing(window, parcels.bucket_count(corpus.total_bytes(texts), bucket_bytes, partitions))
@@ -89,7 +90,8 @@ def _find_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     routing = replace(routing, crowded_slots=tuple(row.slot for row in crowded.collect()))
 
     delivered = parcels.deliver(texts.mapInArrow(partial(_send, routing), parcels.SCHEMA), partitions)
-    repeats = delivered.mapInArrow(partial(_sort_buckets, window, bucket_bytes), "doc_id bigint, start int, windows int")
+    sort = partial(_sort_buckets, window, bucket_bytes)
+    repeats = delivered.mapInArrow(sort, "doc_id bigint, start int, windows int")
     return store_table(repeats.select("doc_id", "start", (F.expr("start + windows") + window - 1).alias("end")))
 
 
@@ -138,8 +140,9 @@ class _Windows:
     def runs(self, chosen: np.ndarray, *keys: np.ndarray, with_text: bool) -> tuple[pa.RecordBatch, np.ndarray]:
         """The chosen windows as runs of neighbours with equal `keys`, and the first window of each run."""
         index = np.flatnonzero(chosen)
-        heads = run_starts(self.doc_ids[index], self.places[index] - np.arange(len(index)),
-                           self.places[index] - self.starts[index], *(key[index] for key in keys))
+        # Along a run, a window's place keeps step both with its number and with its start in the document.
+        in_step = self.places[index] - np.arange(len(index)), self.places[index] - self.starts[index]
+        heads = run_starts(self.doc_ids[index], *in_step, *(key[index] for key in keys))
         firsts, sizes = index[heads], np.diff(heads, append=len(index))
         text = pa.nulls(len(firsts), pa.string())
         if with_text:
@@ -150,10 +153,10 @@ class _Windows:
 
 
 def _slot_loads(routing: _Routing, batches: Batches) -> Batches:
-    for batch in batches:
-        slots = [routing.slots(_Windows(chunk, routing.window).minimisers()) for chunk in chunks([batch])]
-        counts = pc.value_counts(pa.chunked_array(slots, pa.int64()))
-        yield pa.record_batch(counts.flatten(), names=["slot", "windows"])
+    counts = [pc.value_counts(routing.slots(_Windows(chunk, routing.window).minimisers())) for chunk in chunks(batches)]
+    if counts:
+        loads = pa.Table.from_struct_array(pa.chunked_array(counts)).group_by("values", use_threads=False)
+        yield from loads.aggregate([("counts", "sum")]).rename_columns(["slot", "windows"]).to_batches()
 
 
 def _send(routing: _Routing, batches: Batches) -> Batches:
