@@ -36,6 +36,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "consent gdpr notice alert popup modal dialog newsletter subscribe signup login search comment comments replies "
     "reply disqus".split()
 )
+_ARTICLE_WORDS = frozenset("article post entry story".split())
+_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,6 +53,7 @@ class Element:
     classes: str = ""
     marks: frozenset[str] = frozenset()
     landmark: bool = False
+    names_article: bool = False
     hidden: bool = False
     in_link: bool = False
     block: "Element | None" = None
@@ -134,7 +137,9 @@ class _LineParser(HTMLParser):
     def _read_attributes(self, element: Element, attributes: dict[str, str]) -> None:
         element.classes = attributes.get("class", "")
         names = f"{element.classes} {attributes.get('id', '')} {attributes.get('role', '')}"
-        element.marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_FLAG.sub("", names))}
+        element.marks |= words & _FURNITURE_WORDS
+        element.names_article = bool(words & _ARTICLE_WORDS)
         element.landmark |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         inline_advert = element.tag not in _BLOCKS and bool(element.marks & _ADVERT_WORDS)
         invisible = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.llm.corpus import use_small_batches
 from draftlens.llm.html_lines import HEADINGS, PROSE, Element, Line, parse
 
 _SIGMA_LINES = 1.0
 _RADIUS = 3
 # Dense text counts this many times over beside the page's title, and again inside an article or main element.
-_PRIOR = 3
+_PRIOR = 8
 _MENU_LINK_SHARE = 0.7
 _WHOLE_PAGE = ("html", "body")
 
@@ -28,6 +29,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py()) for html in htmls), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 
@@ -66,8 +68,8 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
 def _outside_furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     """Which lines lie in no element that is marked as furniture.
 
-    A mark doesn't count on a wrapper of the article itself, such as a form around the whole page or a class named
-    "with-sidebar". The heading in an article's own header belongs to the article.
+    A mark doesn't count on a wrapper of the article itself, such as a form around the whole page. The heading in an
+    article's own header belongs to the article.
     """
     titled, with_prose, wrappers = set(), set(), set()
     for block in reversed(blocks):
@@ -79,7 +81,7 @@ def _outside_furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
             wrappers.update((block, block.parent))
     furniture, in_article, title_only = set(), set(), set()
     for block in blocks:
-        if block.landmark or block.parent in in_article:
+        if block.landmark or block.names_article or block.parent in in_article:
             in_article.add(block)
         marked = bool(block.marks) and block not in wrappers
         own_header = block in in_article and block.marks == {"header"}
@@ -105,7 +107,13 @@ def _region(lines: list[Line], blocks: list[Element], weights: np.ndarray, usabl
         if block.tag == "p":
             with_paragraphs.add(block.parent)
     titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]]
-    titled = {holder[lines[number].block] for number in titles}
+    titled = set()
+    for title in titles:
+        # The body can have an element of its own, which then opens with a paragraph just below the title.
+        below = (line.block for line in lines[title + 1 : title + 1 + _RADIUS])
+        bodies = (block.parent for block in below if block.tag == "p" and block.first == block.parent.first)
+        titled.update((holder[lines[title].block], *bodies))
+        votes[holder[lines[title].block]] += 1
     core = max(votes, key=lambda block: votes[block] * _PRIOR ** ((block in titled) + (landmark[block] is not None)))
 
     kinds = Counter((block.parent, block.tag, block.classes) for block in votes)

@@ -32,6 +32,8 @@ LAYOUTS = {
         <tr><td>{noise}</table>""",
     "sections in a form": """<form>{menu}<div><h1>{title}</h1><section>{lead}</section><section>{rest}</section></div>
         <div hidden><p>{long}</p></div></form>""",
+    "title apart": """<div class="layout has-sidebar"><div>{menu}</div><div><div class="entry-header"><h1>{title}</h1>
+        <span>by someone</span></div><div>{lead}{rest}</div></div><div><h4>Readers</h4><p>{long}<p>{long}</div>""",
     "flat": """<body>{menu}<h1>{title}</h1>{lead}{rest}<div><a href="/">Home</a> | <a href="/b">Back</a></div>""",
 }
 
@@ -82,6 +84,12 @@ def test_any_markup_gives_some_text(tokens):
     assert text == " ".join(text.split())
 
 
+def test_a_short_article_is_not_outweighed_by_its_comments():
+    chance = random.Random(1)
+    story, comments = prose(chance, 30), f"<p>{prose(chance, 40)}</p>" * 4
+    assert main_text(f"<div><h1>News</h1><p>{story}</p></div><div><h3>Readers</h3>{comments}</div>") == f"News {story}"
+
+
 def test_smoothing_carries_a_dense_region_over_a_short_line():
     ratios = np.array([0.2, 0.2, 0.2, 5, 5, 1, 5, 5, 0.2, 0.2, 0.2])
     dense = upper_cluster(smooth(ratios))
