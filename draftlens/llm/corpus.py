@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.batches import CHUNK_BYTES
+from draftlens.sources.storage import Location
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -24,9 +25,13 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of `<data_dir>/<name>.parquet`, with numbers as wide as they were stored."""
-    columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+    """The declared columns of `<data_dir>/<name>.parquet`, with numbers as wide as they were stored.
+
+    A table that is one small file would be a single task's work, so it is dealt out to all cores.
+    """
+    location, cores = Location(spark, data_dir) / f"{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(location.path).select(*(field.split()[0] for field in SCHEMAS[name].split(", ")))
+    return table.repartition(cores) if 0 < (location.file_size() or 0) < cores * CHUNK_BYTES else table
 
 
 def use_small_batches(spark: SparkSession) -> None:

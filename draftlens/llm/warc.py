@@ -50,6 +50,7 @@ def write_archives(
     revisits of it. A null html is an empty payload. A null or empty url is replaced by the record's id, and characters
     that a header cannot hold are percent-encoded. Further columns are ignored, and ids are treated as in `one_per_id`.
     """
+    corpus.use_small_batches(pages.sparkSession)
     payload = corpus.text_or_empty("html").cast("binary").alias("payload")
     pages = corpus.one_per_id(pages.select("page_id", "url", payload), "page_id")
     large = pages.where(F.length("payload") >= least_revisit_bytes)
@@ -78,7 +79,7 @@ def read_archives(
     state. A damaged archive fails the job.
     """
     files = (read_manifest(spark, path) if files is None else files).where("size > 0")
-    starts = files.select("file", F.explode(F.sequence(F.lit(0), F.expr("size - 1"), F.lit(split_bytes))).alias("start"))
+    starts = files.selectExpr("file", f"explode(sequence(0, size - 1, {split_bytes})) AS start")
     read = partial(_read_ranges, Location(spark, path).arrow_uri, split_bytes)
     return one_per_task(starts).mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -106,7 +107,7 @@ def _write_archive(folder: str, date: str, batches: Batches) -> Batches:
 
 
 def _page_record(date: str, page_id: int, url: str | None, payload: bytes, original: int | None) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": f"<{_RECORD_ID}{page_id}>",
@@ -116,9 +117,9 @@ def _page_record(date: str, page_id: int, url: str | None, payload: bytes, origi
         "Content-Type": "application/http; msgtype=response",
     }
     if original is None:
-        return compress_record(headers, http + payload)
+        return compress_record(headers, http.encode() + payload)
     reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_RECORD_ID}{original}>"}
-    return compress_record(headers | reference, http)
+    return compress_record(headers | reference, http.encode())
 
 
 def _read_ranges(folder: str, split_bytes: int, batches: Batches) -> Batches:
