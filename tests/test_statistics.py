@@ -4,6 +4,7 @@ import pytest
 
 from draftlens import Settings
 from draftlens.operators import ranking, stats
+from draftlens.settings import ROLES
 from tests.builders import fact, facts, frame, rows_of
 
 
@@ -35,7 +36,8 @@ def test_the_overview_counts_matches_on_all_patches_and_champions_on_the_current
         fact(2, patch="21.10", team_position="OTHER"),
         fact(3, patch="22", champion_name="Cedar"),
     ]
-    assert rows_of(stats.overview(stats.tally(facts(spark, games), overall=True))) == [("21.10", 3, 1, 4)]
+    overview = stats.overview(stats.tally(facts(spark, games), overall=True))
+    assert rows_of(overview) == [("21.10", 3, 1, list(ROLES), 4)]
 
 
 @pytest.fixture
