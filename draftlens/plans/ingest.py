@@ -88,7 +88,7 @@ def account(
 ) -> dict[str, int]:
     """Store a finished run's dead letters and return its counts."""
     run_date = clock.run_date(run_time)
-    statuses = selection.statuses(workspace.raw_store.read(run_date).select("match_id"))
+    statuses = materialize(selection.statuses(workspace.raw_store.read(run_date).select("match_id")))
     skipped = metrics.dead_letters(selection.entries, selection.identities, feeds.match_history, statuses)
     workspace.dead_letters(run_date).write(skipped)
     return dict(sorted(metrics.ingest_metrics(selection.entries, selection.identities, statuses, settings).collect()))

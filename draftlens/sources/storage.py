@@ -1,5 +1,7 @@
 """Paths on the cluster's file system, and the shared folder for intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -111,7 +113,7 @@ class Location:
 def shared_folder(spark: SparkSession) -> Location:
     """This application's part of `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -122,7 +124,9 @@ def shared_folder(spark: SparkSession) -> Location:
     elif current is None:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
+        folder = tempfile.mkdtemp(prefix="draftlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return Location(spark, context.getCheckpointDir())
 
 
