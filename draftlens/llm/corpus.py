@@ -72,7 +72,8 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     named = rows.where(F.col(key).isNotNull())
     if named.groupBy(key).count().where("count > 1").count() == 0:
         return named
-    return named.groupBy(key).agg(F.max(F.struct("*")).alias("greatest")).select("greatest.*")
+    ordered = F.struct(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+    return named.groupBy(key).agg(F.max_by(F.struct("*"), ordered).alias("greatest")).select("greatest.*")
 
 
 def total_bytes(rows: DataFrame, column: str = "text") -> int:
