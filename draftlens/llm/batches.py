@@ -1,6 +1,8 @@
 """What tasks do with Arrow batches: cut them to size, walk their groups, and split and hash their words."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -17,6 +19,24 @@ CHUNK_BYTES = 4 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators keep it, and an idle worker would hold it beside a busy JVM."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def releases_memory(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Have a function over a task's batches `release_memory` when it is done."""
+
+    @wraps(task)
+    def run(*arguments) -> Batches:
+        yield from task(*arguments)
+        release_memory()
+
+    return run
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Batches:
     """Slices of whole rows that hold about `size` bytes of `column` each."""
     for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus
-from draftlens.llm.batches import Batches, HashedWords, chunks, groups, lists, offsets_of, ranges
+from draftlens.llm.batches import Batches, HashedWords, chunks, groups, lists, offsets_of, ranges, releases_memory
 from draftlens.llm.links import SUMMARY_SCHEMA, copy_classes, label_records, summarise, summary_batches
 from draftlens.llm.prefix_tree import similar_pairs
 from draftlens.operators.components import connected_components
@@ -209,6 +209,7 @@ def _shingle_sets(similarity: Similarity, batches: Batches) -> Iterator[tuple[pa
         yield chunk, [np.concatenate((row[:1], row[1:][row[1:] != row[:-1]])) for row in ascending]
 
 
+@releases_memory
 def _digests(similarity: Similarity, batches: Batches) -> Batches:
     for chunk, sets in _shingle_sets(similarity, batches):
         sizes = np.array([len(shingles) for shingles in sets])
@@ -217,6 +218,7 @@ def _digests(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"id": chunk["id"], **lengths, "digest": digests})
 
 
+@releases_memory
 def _leads(similarity: Similarity, batches: Batches) -> Batches:
     for chunk, sets in _shingle_sets(similarity, batches):
         leads = [shingles[: similarity.lead_length(shingles)] for shingles in sets]
@@ -224,6 +226,7 @@ def _leads(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"id": ids, "shingle": np.concatenate(leads)})
 
 
+@releases_memory
 def _full_sets(similarity: Similarity, batches: Batches) -> Batches:
     for chunk, sets in _shingle_sets(similarity, batches):
         sizes = np.array([len(shingles) for shingles in sets])
@@ -239,6 +242,7 @@ def _full_sets(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
+@releases_memory
 def _join_cells(percent: int, batches: Batches) -> Batches:
     return summary_batches(_join_cell(pa.concat_batches(list(cell)), percent) for cell in groups(batches, *_CELL))
 

@@ -23,6 +23,8 @@ _EdgesByEnd = Callable[[Column], Column]
 _Fold = Callable[[Column, Column], Column]
 
 _STRETCH = 64
+# A task sorts dozens of edges for each of its words, so it gets fewer rows than the session's shuffles give it.
+_FINER_PARTITIONS = 4
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -30,7 +32,7 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     # Edges name their word by 128 bits of hash; if each carried it, a word would take the square of its length.
     key = {"key": F.xxhash64("word"), "check": F.xxhash64(F.lit(1), "word")}
     distinct = words.select("word").distinct().withColumns(key)
-    distinct = distinct.repartition(shuffle_partitions(words.sparkSession), *key)
+    distinct = distinct.repartition(_FINER_PARTITIONS * shuffle_partitions(words.sparkSession), *key)
     longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
     ends = distinct.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
     spans = ends.withColumn("start", F.expr(f"explode(sequence(end - 1, greatest(end - {longest}, 0), -1))"))
@@ -109,6 +111,7 @@ def _longest_merges(ending: _EdgesByEnd, places: Column) -> Column:
 
 
 def _tops_at(state: Column, length: Column) -> Column:
+    """Whether a position's latest survivor has this length. It never has a single character's tail of 0."""
     return F.call_function("shiftright", state, length) == 1
 
 
@@ -116,7 +119,7 @@ def _grow(items: Column, first: Column, step: _Fold, visible: int = LONGEST_PIEC
     """Fold `step` over `items` into a list that starts with `first`, and of which a step sees the last `visible`.
 
     Spark copies the list at every step. Setting its older part aside after every stretch of items, and again after
-    every stretch of stretches, keeps that cheap even for a word of a million characters.
+    every stretch of stretches, keeps that cheap even for a very long word.
     """
 
     def at_once(start: Column, some: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus, parcels, piece_lattice
-from draftlens.llm.batches import Batches, chunks, concatenate_lists, gathered, groups
+from draftlens.llm.batches import Batches, chunks, concatenate_lists, gathered, groups, releases_memory
 from draftlens.llm.piece_model import PieceModel, WordSplitter
 from draftlens.sources.storage import store_table
 
@@ -54,11 +54,13 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.arrow_udf(decode_ids, "string")(ids)
 
 
+@releases_memory
 def _pack(schema: pa.Schema, batches: Batches) -> Batches:
     for chunk in gathered(batches):
         yield parcels.pack(chunk.select(schema.names).cast(schema), chunk["bucket"].to_numpy())
 
 
+@releases_memory
 def _distinct_words(model: PieceModel, batches: Batches) -> Batches:
     splitter = WordSplitter(model)
     for bucket in groups(batches, "bucket"):
@@ -68,6 +70,7 @@ def _distinct_words(model: PieceModel, batches: Batches) -> Batches:
         yield pa.record_batch({"bucket": pa.repeat(first["bucket"][0], len(words)), "word": words})
 
 
+@releases_memory
 def _assemble(model: PieceModel, round_trip: bool, batches: Batches) -> Batches:
     """Each bucket's lexicon arrives just before its texts. A bucket of empty texts has none, and needs none."""
     splitter, lexicon = WordSplitter(model), pa.RecordBatch.from_pylist([], _LEXICON)

@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus, parcels
-from draftlens.llm.batches import Batches, HashedWords, Words, chunks, groups, lists, offsets_of, ranges, run_starts
+from draftlens.llm.batches import (
+    Batches,
+    HashedWords,
+    Words,
+    chunks,
+    groups,
+    lists,
+    offsets_of,
+    ranges,
+    release_memory,
+    releases_memory,
+    run_starts,
+)
 from draftlens.session import shuffle_partitions
 from draftlens.sources.storage import store_table
 
@@ -152,6 +164,7 @@ class _Windows:
         return pa.record_batch([self.doc_ids[firsts], self.starts[firsts], sizes, text], schema=_RUN), firsts
 
 
+@releases_memory
 def _slot_loads(routing: _Routing, batches: Batches) -> Batches:
     counts = [pc.value_counts(routing.slots(_Windows(chunk, routing.window).minimisers())) for chunk in chunks(batches)]
     if counts:
@@ -159,6 +172,7 @@ def _slot_loads(routing: _Routing, batches: Batches) -> Batches:
         yield from loads.aggregate([("counts", "sum")]).rename_columns(["slot", "windows"]).to_batches()
 
 
+@releases_memory
 def _send(routing: _Routing, batches: Batches) -> Batches:
     """Settle the repeats within each chunk, so that a passage leaves it at most once, and send off the rest."""
     for chunk in chunks(batches):
@@ -170,6 +184,7 @@ def _send(routing: _Routing, batches: Batches) -> Batches:
         yield parcels.pack(pa.concat_batches([settled, super_kmers]), addresses % routing.buckets)
 
 
+@releases_memory
 def _sort_buckets(window: int, bucket_bytes: int, batches: Batches) -> Batches:
     for bucket in groups(batches, "bucket"):
         for repeats in _sort_bucket(parcels.unpack(bucket, _RUN), window, 2 * _EXPANSION * bucket_bytes):
@@ -210,4 +225,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         remainders.append("".join(kept).rstrip(" \t\n\v\f\r"))
     texts = pc.replace_with_mask(texts, spans.is_valid(), pa.array(remainders, texts.type))
     n_words = pa.chunked_array(counts, pa.int64()).combine_chunks()
+    release_memory()
     return pa.StructArray.from_arrays([texts, n_words, pa.array(removed)], ["text", "n_words", "n_removed"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from draftlens.llm import corpus, parcels
-from draftlens.llm.batches import CHUNK_BYTES, Batches, chunks, lists, offsets_of, runs
+from draftlens.llm.batches import CHUNK_BYTES, Batches, chunks, lists, offsets_of, releases_memory, runs
 from draftlens.llm.seekable import SeekableReader, SeekableWriter
 from draftlens.llm.shards import create_shard, new_folder, one_per_task, open_shard, publish, read_manifest
 from draftlens.llm.word_encoder import WordEncoder
@@ -87,6 +87,7 @@ def _by_shard(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
     return located.groupBy("first_doc_id").agg(F.collect_set("doc_id").alias("wanted"))
 
 
+@releases_memory
 def _write_shard(folder: str, definition: str, end_id: int, width: int, frame_bytes: int, batches: Batches) -> Batches:
     parts = chunks(batches)
     if (first := next(parts, None)) is None:
@@ -110,6 +111,7 @@ def _write_shard(folder: str, definition: str, end_id: int, width: int, frame_by
     )
 
 
+@releases_memory
 def _read_shards(folder: str, packed: bool, batches: Batches) -> Batches:
     for request in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_shard(folder, request["file"]) as file:
