@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")("doc.text", "spans")
     names = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     columns = [F.col("cut" if name == "text" else "doc")[name].alias(name) for name in names]
-    return joined.select("doc", cut.alias("cut")).select(*columns, "cut.n_words", "cut.n_removed")
+    # Out of a generator, the cut is not made a second time for a later filter on its counts.
+    return joined.select("doc", F.explode(F.array(cut)).alias("cut")).select(*columns, "cut.n_words", "cut.n_removed")
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

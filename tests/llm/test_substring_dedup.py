@@ -58,6 +58,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     ]
 
 
+def test_a_filter_on_the_counts_does_not_repeat_the_cut(spark):
+    touched = substring_dedup.remove_repeats(documents(spark, [(1, "a a")]), 1).where("n_removed > 0")
+    assert touched._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert substring_dedup.remove_repeats(documents(spark, [])).collect() == []
 
