@@ -56,11 +56,19 @@ def is_object(text: str) -> str:
     return f"{read_exactly(text, 'struct<unused string>')} IS NOT NULL"
 
 
-def keeping_digits(text: str) -> str:
-    """JSON text with its long fractions in quotes. Spark reads a bare one as a double even where text is asked for."""
-    before = rf"""\G((?:{STRING_TOKEN}|(?!{_LONG_FRACTION})[^"])*+)"""
-    quoted = rf"""regexp_replace({text}, r'{before}({_LONG_FRACTION})(?=\s*+[,\]}}])', '$1"$2"')"""
-    return rf"if({text} RLIKE r'\.[0-9]{{12}}', {quoted}, {text})"
+def read_outline(text: str, data_type: str) -> str:
+    """Parse `text` as a struct whose leaves are strings; null unless it is exactly one JSON object.
+
+    A part with the wrong shape is null and the others stay. An array of objects should be declared as one of strings
+    and then go through `read_objects`, since one element of another kind would make all of it null.
+    """
+    outline = f"from_json({_masking_quoted_objects(_keeping_digits(text))}, '{data_type}', {STRICT})"
+    return f"CASE WHEN {is_object(text)} THEN {outline} END"
+
+
+def read_objects(elements: str, data_type: str) -> str:
+    """Parse each element of an array from `read_outline` as a struct of strings; null where it is no object."""
+    return f"transform({elements}, element -> if(startswith(element, '{{'), from_json(element, '{data_type}'), NULL))"
 
 
 def whole_part(text: str) -> str:
@@ -78,6 +86,18 @@ def truth_value(text: str) -> str:
     return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
+def _keeping_digits(text: str) -> str:
+    """JSON text with its long fractions in quotes. Spark reads a bare one as a double even where text is asked for."""
+    before = rf"""\G((?:{STRING_TOKEN}|(?!{_LONG_FRACTION})[^"])*+)"""
+    quoted = rf"""regexp_replace({text}, r'{before}({_LONG_FRACTION})(?=\s*+[,\]}}])', '$1"$2"')"""
+    return rf"if({text} RLIKE r'\.[0-9]{{12}}', {quoted}, {text})"
+
+
+def _masking_quoted_objects(text: str) -> str:
+    """JSON text in which no string in an array starts with a brace. Without its quotes it would pass for an object."""
+    return rf"""regexp_replace({text}, r'([\[,]\s*+")(?:\{{|\\u007[bB])', '$1_')"""
+
+
 def _cut_at_point(text: str, accept: str) -> str:
     """Digits are cut as text, since a cast to any number type would round them first."""
     sign, whole, fraction, exponent = (f"regexp_extract({text}, {_NUMBER}, {group})" for group in range(1, 5))

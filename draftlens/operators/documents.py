@@ -113,18 +113,13 @@ def malformed_share(parsed: DataFrame, by: Sequence[str] = (), settings: Setting
 def _document(participant_fields: Sequence[_Field]) -> str:
     """The payload as a typed struct; null unless it is one JSON object.
 
-    Nearly every document fits the declared types and takes one pass. One with a quoted number or a fraction is read a
-    second time, with every scalar as text. What fails that too is malformed, and is only read again to say why.
+    Nearly every document fits the declared types and takes one pass. One with a quoted number, a fraction or a part
+    of the wrong shape is read again, with every scalar as text.
     """
     typed = _document_type(_keys(_MATCH_FIELDS), f"struct<{_keys(participant_fields)}>")
-    match_keys = _keys(_MATCH_FIELDS, as_type="string")
-    textual = _document_type(match_keys, f"struct<{_keys(participant_fields, as_type='string')}>")
-    misshapen = f"from_json(payload, '{_document_type(match_keys, 'variant')}', {json_values.STRICT})"
-    outline = f"""coalesce(
-        {json_values.bind("text", json_values.keeping_digits("payload"), json_values.read_exactly("text", textual))},
-        CASE WHEN {json_values.is_object("payload")} THEN try_cast({misshapen} AS {textual}) END
-    )"""
-    participants = f"transform(outline.info.participants, p -> named_struct({_converted('p', participant_fields)}))"
+    outline = json_values.read_outline("payload", _document_type(_keys(_MATCH_FIELDS, "string"), "string"))
+    objects = json_values.read_objects("outline.info.participants", f"struct<{_keys(participant_fields, 'string')}>")
+    participants = f"transform({objects}, p -> named_struct({_converted('p', participant_fields)}))"
     info = f"named_struct({_converted('outline.info', _MATCH_FIELDS)}, 'participants', {participants})"
     document = f"named_struct('metadata', outline.metadata, 'info', if(outline.info IS NULL, NULL, {info}))"
     lenient = json_values.bind("outline", outline, f"if(outline IS NULL, NULL, {document})")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.clock import in_utc
-from draftlens.functions.json_values import is_object, keeping_digits, once, read_exactly, truth_value, whole_number
+from draftlens.functions.json_values import once, read_exactly, read_objects, read_outline, truth_value, whole_number
 from draftlens.operators import facts, stats
 from draftlens.operators.skew import broadcast_if_small, narrow_to
 from draftlens.settings import DEFAULTS, Settings
@@ -22,19 +22,24 @@ MART_SCHEMA = f"{stats.STATS_SCHEMA}, sort_position int"
 _MART_PLACES = {"win_rate": 4, "pick_rate": 4, "avg_kda": 2}
 
 
-def _info_type(number: str, flag: str) -> str:
+def _info_type(number: str, participant: str) -> str:
+    return f"struct<gameDuration {number}, gameVersion string, participants array<{participant}>>"
+
+
+def _participant_type(number: str, flag: str) -> str:
     scores = f"win {flag}, kills {number}, deaths {number}, assists {number}"
-    participants = f"array<struct<championName string, teamPosition string, {scores}>>"
-    return f"struct<gameDuration {number}, gameVersion string, participants {participants}>"
+    return f"struct<championName string, teamPosition string, {scores}>"
 
 
 def staging_sql(source: str, settings: Settings = DEFAULTS) -> str:
     """The staging model over the table or view named `source`, as SQL text that the catalog can keep as a view.
 
-    It reads JSON as `documents` does: in one typed pass where all values fit, once more with scalars as text where
-    they don't, and as a variant where even the shape is wrong.
+    It reads JSON as `documents` does: in one typed pass where all values fit, and again with scalars as text where
+    they don't.
     """
-    textual = _info_type("string", "string")
+    typed = read_exactly("info", _info_type("bigint", _participant_type("bigint", "boolean")))
+    textual = read_outline("info", _info_type("string", "string"))
+    objects = read_objects("textual.participants", _participant_type("string", "string"))
     scores = ", ".join(f"{whole_number(f'p.{name}')} AS {name}" for name in ("kills", "deaths", "assists"))
     converted = f"struct(p.championName, p.teamPosition, {truth_value('p.win')} AS win, {scores})"
     return f"""
@@ -50,15 +55,12 @@ def staging_sql(source: str, settings: Settings = DEFAULTS) -> str:
             gameDuration AS game_duration,
             CASE WHEN contains(gameVersion, '.') THEN substring_index(gameVersion, '.', 2) END AS patch
         FROM {source}
-        LATERAL VIEW explode(array({read_exactly("info", _info_type("bigint", "boolean"))})) AS typed
-        LATERAL VIEW explode(array(CASE WHEN typed IS NULL THEN coalesce(
-            {read_exactly(keeping_digits("info"), textual)},
-            CASE WHEN {is_object("info")} THEN try_cast(try_parse_json(info) AS {textual}) END
-        ) END)) AS textual
+        LATERAL VIEW explode(array({typed})) AS typed
+        LATERAL VIEW explode(array(CASE WHEN typed IS NULL THEN {textual} END)) AS textual
         LATERAL VIEW inline(array(coalesce(typed, struct(
             {whole_number("textual.gameDuration")} AS gameDuration,
             textual.gameVersion,
-            transform(textual.participants, p -> {converted}) AS participants
+            transform({objects}, p -> {converted}) AS participants
         )))) game
         LATERAL VIEW explode(participants) AS player
         WHERE gameDuration >= {settings.min_duration} AND player.teamPosition != ''

@@ -71,6 +71,14 @@ def test_a_repeated_key_and_long_fractions_lose_nothing(spark):
     assert set(rows_of(rows, "champion_name", "game_duration")) == {("1.99999999999999999999, é", 899)}
 
 
+def test_a_participant_that_is_no_object_is_bad_even_beside_a_repeated_key(spark):
+    others = (7, "text", [participant()], json.dumps(participant()))
+    texts = [document(participants=[participant(), other]) for other in others]
+    texts.append(texts[-1].replace('"{', r'"\u007b'))
+    texts += [text.replace('"kills"', '"x": 1, "x": 2, "kills"', 1) for text in texts]
+    assert rows_of(documents.parse_documents(files(spark, texts)), "reason") == [("bad_participant",)] * 10
+
+
 def test_valid_rows_leave_out_remakes_and_missing_roles(spark):
     players = [participant(role=role) for role in ("TOP", "", None, MISSING, " ", "OTHER")]
     payloads = [document("remake", players, gameDuration=899), document("game", players, gameDuration=900)]

@@ -37,6 +37,13 @@ def test_staging_takes_whole_numbers_in_any_form_and_nothing_that_is_not_json(sp
     assert rows_of(staged, "champion_name", "kills") == expected
 
 
+def test_staging_skips_only_the_participants_that_are_no_objects(spark):
+    players = [5, "text", None, [participant("nested")], json.dumps(participant("quoted")), participant('{"kept"}')]
+    text = json.dumps(info(players)).replace('"kills"', '"x": 1, "x": 2, "kills"')
+    staged = stage(frame(spark, "raw_matches", [("M", text, MONDAY)]))
+    assert rows_of(staged, "champion_name", "kills") == [('{"kept"}', 3)]
+
+
 def test_models_answer_sql_and_a_rebuild_replaces_the_mart(spark, workspace):
     def games(champion, count):
         return [info([participant(champion, win=game == 0)]) for game in range(count)]
