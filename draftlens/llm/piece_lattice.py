@@ -19,7 +19,6 @@ from draftlens.llm.corpus import let
 from draftlens.llm.piece_model import LONGEST_PIECE, PieceModel
 from draftlens.session import shuffle_partitions
 
-_EdgesByEnd = Callable[[Column], Column]
 _Fold = Callable[[Column, Column], Column]
 
 _STRETCH = 64
@@ -40,41 +39,43 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     edges = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece")
     edges = edges.selectExpr(*key, "if(start = 0, word, NULL) AS word", "struct(end, length, id, score, tail) AS edge")
     lattices = edges.groupBy(*key).agg(F.max("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
-    paths = lattices.select("word", let(F.col("edges"), lambda bound: _best_path(bound, model)).alias("ids"))
+    ending = let(F.col("edges"), _by_end)
+    paths = lattices.select("word", let(ending, lambda bound: _viterbi(bound, model)).alias("ids"))
     return words.join(paths, "word", "left").withColumn("ids", F.coalesce("ids", _unknown(model)))
 
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """The edges that end with a character start with that character alone, which is how they are found."""
+def _by_end(edges: Column) -> Column:
+    """For each character, the edges that end with it. They start with that character alone, and are found by that."""
 
-    def walk(firsts: Column) -> Column:
-        def ending(place: Column) -> Column:
-            following = F.coalesce(F.get(firsts, place + 1), F.size(edges))
-            return F.slice(edges, firsts[place] + 1, following - firsts[place])
+    def cut(firsts: Column) -> Column:
+        def ending(first: Column, place: Column) -> Column:
+            return F.slice(edges, first + 1, F.coalesce(F.get(firsts, place + 1), F.size(edges)) - first)
 
-        return _viterbi(ending, F.size(firsts), model)
+        return F.transform(firsts, ending)
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda number: edges[number]["length"] == 1), walk)
+    return let(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda number: edges[number]["length"] == 1), cut)
 
 
-def _viterbi(ending: _EdgesByEnd, characters: Column, model: PieceModel) -> Column:
+def _viterbi(ending: Column, model: PieceModel) -> Column:
+    """The ids on the best path, from the edges `ending` with each character."""
+    characters = F.size(ending)
     places = F.sequence(F.lit(0), characters - 1)
     forward = _longest_merges if model.merges else _best_sums
 
     def backward(lengths: Column) -> Column:
         def follow(path: Column, place: Column) -> Column:
             reached = F.element_at(path, -1) - lengths[F.element_at(path, -1)]
-            return F.when(place == reached, F.concat(path, F.array(place))).otherwise(path)
+            return F.when(place == reached, F.array_append(path, place)).otherwise(path)
 
         def survivor(place: Column) -> Column:
-            return F.filter(ending(place), lambda edge: edge["length"] == lengths[place])[0]["id"]
+            return F.filter(ending[place], lambda edge: edge["length"] == lengths[place])[0]["id"]
 
         return F.transform(F.reverse(_grow(F.reverse(places), characters - 1, follow, visible=1)), survivor)
 
     return let(F.slice(forward(ending, places), 2, characters), backward)
 
 
-def _best_sums(ending: _EdgesByEnd, places: Column) -> Column:
+def _best_sums(ending: Column, places: Column) -> Column:
     """The length of the unigram survivor after no character, after one, and so on."""
 
     def node(score: Column, length: Column) -> Column:
@@ -84,12 +85,12 @@ def _best_sums(ending: _EdgesByEnd, places: Column) -> Column:
         def through(edge: Column) -> Column:
             return node(F.element_at(nodes, -edge["length"])["score"] + edge["score"], edge["length"])
 
-        return F.concat(nodes, F.array(F.array_max(F.transform(ending(place), through))))
+        return F.array_append(nodes, F.array_max(F.transform(ending[place], through)))
 
     return _grow(places, node(F.lit(0.0), F.lit(0)).cast("struct<score: double, length: int>"), advance)["length"]
 
 
-def _longest_merges(ending: _EdgesByEnd, places: Column) -> Column:
+def _longest_merges(ending: Column, places: Column) -> Column:
     """The same for BPE. A position's state has a bit for the length of each edge that has been its survivor."""
 
     def advance(states: Column, place: Column) -> Column:
@@ -100,11 +101,11 @@ def _longest_merges(ending: _EdgesByEnd, places: Column) -> Column:
                 survived = F.getbit(left, rival["length"]) == 1
                 return (rival["tail"] == head) & (rival["score"] < edge["score"]) & survived
 
-            free = _tops_at(left, head) | F.exists(ending(place - edge["tail"]), absorbs_later)
+            free = _tops_at(left, head) | F.exists(ending[place - edge["tail"]], absorbs_later)
             merged = state + F.call_function("shiftleft", one, edge["length"])
             return F.when(_tops_at(state, edge["tail"]) & free, merged).otherwise(state)
 
-        return F.concat(states, F.array(F.aggregate(ending(place), one + one, merge)))
+        return F.array_append(states, F.aggregate(ending[place], one + one, merge))
 
     one = F.lit(1).cast("bigint")
     return F.transform(_grow(places, one, advance), lambda state: F.length(F.bin(state)) - 1)

@@ -8,8 +8,8 @@ frequent, is shuffled more than once per bucket, and no vocabulary that grows wi
 from functools import partial
 from itertools import chain
 
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +79,12 @@ def _assemble(model: PieceModel, round_trip: bool, batches: Batches) -> Batches:
         if not first["is_text"][0].as_py():
             lexicon = pa.concat_batches(list(parcels.unpack(chain([first], group), _LEXICON)))
             continue
+        known = pd.Index(lexicon["word"].to_numpy(zero_copy_only=False))
         texts = chunks(parcels.unpack(chain([first], group), _TEXTS), size=_ASSEMBLY_BYTES // 2)
         for chunk in gathered(texts, _ASSEMBLY_BYTES):
             words, offsets = splitter.split(chunk["text"])
             encoded = words.dictionary_encode()
-            codes = pc.index_in(lexicon["word"], encoded.dictionary)
-            by_code = lexicon["ids"].take(pc.sort_indices(codes)[: len(codes) - codes.null_count])
+            by_code = lexicon["ids"].take(known.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False)))
             ids = concatenate_lists(by_code.take(encoded.indices), offsets)
             rows = pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
             yield rows.append_column("decoded", model.decode(ids)) if round_trip else rows
