@@ -7,7 +7,7 @@ build the fact table once and pass it to the functions that the queries call.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.analytics import champions, estimates, matchups, membership, networks, players, trends
+from draftlens.analytics import backtest, champions, estimates, matchups, membership, networks, players, trends
 from draftlens.operators import documents, facts, history, ladder, ranking
 from draftlens.operators import queries as steps
 from draftlens.operators.inputs import read_facts, read_identities
@@ -27,6 +27,11 @@ def weekly_leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_moves(read_facts(spark, data_dir))
 
 
+def backtest_top_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each week's top champions go on winning in the next, for six minimums of games."""
+    return backtest.follow_top_champions(read_facts(spark, data_dir))
+
+
 def rolling_champion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's win rate, pick rate and KDA over the trailing seven days, day by day."""
     return trends.rolling_trend(read_facts(spark, data_dir))

@@ -6,11 +6,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 
 from draftlens import catalog
 from draftlens.commands import STREAM_INPUTS, Commands
 from draftlens.plans import analyses
+from draftlens.plans.catch_up import DAILY_RUN_TIME
+from draftlens.plans.erasure import StatisticsChangedError
 from draftlens.plans.refresh import BatchRejectedError
 from draftlens.session import build_session
 from draftlens.settings import DEFAULTS, Settings
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logger.setLevel(logging.INFO)
         try:
             outcome = options.action(Commands(build_session(f"draftlens {options.command}", options.local), options))
-        except (BatchRejectedError, FileNotFoundError, FileExistsError) as error:
+        except (BatchRejectedError, StatisticsChangedError, FileNotFoundError, FileExistsError) as error:
             logger.error("%s failed: %s", options.command, error)
             return 1
     print(json.dumps(outcome, indent=2, default=str))
@@ -64,11 +66,26 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(Commands.backfill, "tables", "workspace")
     for publishing in (weekly, daily, replay, backfill):
         publishing.add_argument("--patch", help="the patch to report on, such as 21.9; by default the newest")
+    patches = command(Commands.patches, "tables", "workspace")
+    patches.add_argument("--only", nargs="+", metavar="PATCH", help="such as 21.8 21.9")
+    catch_up = command(Commands.catch_up, "tables", "workspace")
+    for end in ("first", "last"):
+        catch_up.add_argument(f"--{end}", required=True, type=date.fromisoformat, help=f"date of the {end} missed run")
+    catch_up.add_argument("--at", type=time.fromisoformat, default=DAILY_RUN_TIME, help="the runs' UTC time of day")
+    command(Commands.repair, "tables", "workspace")
+    mending = command(Commands.replay_quarantine, "tables", "workspace")
+    mending.add_argument("--renamed", required=True, action="append", nargs=2, metavar=("USUAL", "NEW"))
+    maintain = command(Commands.maintain, "workspace")
+    maintain.add_argument("--cutoff", type=date.fromisoformat, help="the first date to keep; by default all are kept")
+    command(Commands.migrate, "workspace")
+    erase = command(Commands.erase, "workspace")
+    erase.add_argument("--puuids", required=True, help="a text file, or a folder of them, with one puuid per line")
     season = command(Commands.season, "tables", "workspace")
     season.add_argument("--since", default="", metavar="YYYY-MM-DD", help="the first run folder to read")
     warehouse = command(Commands.warehouse, "tables", "workspace")
     warehouse.add_argument("--source", help="name of a raw table in the catalog")
     warehouse.add_argument("--database", help="where to build the models; by default the current database")
+    command(Commands.history, "tables", "workspace")
     command(Commands.facts, "tables", "workspace")
     analyze = command(Commands.analyze, "workspace")
     analyze.add_argument("--only", nargs="+", choices=analyses.available(), metavar="NAME", help="%(choices)s")

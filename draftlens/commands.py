@@ -9,11 +9,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens import catalog
-from draftlens.plans import analyses, daily, migration, refresh, season, warehouse, weekly
+from draftlens.plans import (
+    analyses,
+    catch_up,
+    daily,
+    erasure,
+    maintenance,
+    migration,
+    patch_reports,
+    recovery,
+    refresh,
+    repair,
+    season,
+    warehouse,
+    weekly,
+)
+from draftlens.plans.mart_history import MartHistory
 from draftlens.plans.workspace import Workspace
 from draftlens.sources import match_files, state_files
 from draftlens.sources.storage import Location, empty_frame
-from draftlens.sources.tables import SCHEMAS, Feeds, read_stream, read_table
+from draftlens.sources.tables import SCHEMAS, Feeds, read_for_parsing, read_stream, read_table
 from draftlens.streaming import ingestion, statistics
 
 # The tables that each streaming job follows, in the order of its arguments.
@@ -64,6 +79,42 @@ class Commands:
         published = refresh.backfill(self._documents(), self.workspace, self.run_time, self.settings)
         return {"reports": len(published), "failed_runs": dict(self.workspace.failed_runs.read().collect())}
 
+    def patches(self) -> dict:
+        """Publish the three reports of --only some patches, or of all numeric ones, each in a folder of its own."""
+        files, named = self._documents(), self.options.only
+        return patch_reports.run(files, named, self.workspace, self.run_time, self.settings).counts
+
+    def catch_up(self) -> dict:
+        """Make up the daily ingestion runs from --first through --last, each as of its own time."""
+        options, feeds = self.options, Feeds.read(self.spark, self.options.tables)
+        outcome = catch_up.run(feeds, self.workspace, options.first, options.last, options.at, self.settings)
+        return _counts(outcome, "status")
+
+    def repair(self) -> dict:
+        """Restore the matches whose files are all malformed or gone, from fetched documents or the raw table."""
+        responses, archive = self._table("match_documents"), self._table("match_files")
+        loads = self._table("raw_matches").unionByName(self.workspace.raw_table.read())
+        return _counts(repair.run(responses, loads, self.workspace, self.run_time, archive, self.settings), "source")
+
+    def replay_quarantine(self) -> dict:
+        """Mend the quarantined documents in which the source renamed a field, and republish their runs' reports."""
+        renames, archive = dict(self.options.renamed), self._table("match_files")
+        replayed = recovery.replay_quarantine(renames, self.workspace, self.run_time, archive, self.settings)
+        return {"runs": [run.asDict() for run in replayed.runs.orderBy("run_folder").collect()]}
+
+    def maintain(self) -> dict:
+        """Retire the runs before --cutoff to the archive, merge all appends, and list the folders that may expire."""
+        return maintenance.run(self.workspace, self.options.cutoff and str(self.options.cutoff))
+
+    def migrate(self) -> dict:
+        """Bring the raw store, ledger and cache of an earlier layout up to date."""
+        return {"merged_appends": maintenance.merge_appends(self.workspace)}
+
+    def erase(self) -> dict:
+        """Erase the players in the text file --puuids from the stored documents and the identity cache."""
+        puuids = self.spark.read.text(self.options.puuids).toDF("puuid")
+        return erasure.run(puuids, self.workspace, self.settings).counts
+
     def season(self) -> dict:
         """Merge the runs from --since on into the season totals."""
         totals, files = season.SeasonTotals(self.workspace, self.settings), self._documents()
@@ -80,6 +131,12 @@ class Commands:
         mart = warehouse.build_models(self.workspace, source, self.settings, self.options.database)
         return {"mart_rows": mart.count()}
 
+    def history(self) -> dict:
+        """Merge the raw table's new load days into the mart's history."""
+        history = MartHistory(self.workspace, self.settings)
+        history.merge(read_for_parsing(self.spark, self.options.tables, "raw_matches"))
+        return history.read().selectExpr("count(*) AS versions", "count(valid_to) AS closed").first().asDict()
+
     def facts(self) -> dict:
         """Rebuild the participant fact table."""
         return {"fact_rows": warehouse.build_facts(self._documents(), self.workspace, self.settings).count()}
@@ -160,3 +217,7 @@ class Commands:
 
     def _documents(self) -> DataFrame:
         return self.workspace.all_documents(self._table("match_files"))
+
+
+def _counts(rows: DataFrame, column: str) -> dict[str, int]:
+    return dict(sorted(rows.groupBy(column).count().collect()))

@@ -40,6 +40,12 @@ _DETAIL_FIELDS = (
 )
 DETAILS = tuple(field.column for field in _DETAIL_FIELDS)
 MALFORMED_SCHEMA = "file_path string, run_folder string, reason string, payload string"
+# All that champion statistics need of a participant, and where it came from.
+FLAT_SCHEMA = (
+    "file_path string, slot int, match_id string, champion_name string, team_position string, win boolean, "
+    "kills bigint, deaths bigint, assists bigint, game_duration bigint, patch string"
+)
+FLAT_COLUMNS = tuple(definition.split()[0] for definition in FLAT_SCHEMA.split(","))
 
 # Why a document is malformed; the first reason that applies is the one given.
 _REASON = """
@@ -77,6 +83,11 @@ def sound_matches(documents: DataFrame, details: Sequence[str] = ()) -> DataFram
     return parse_documents(documents, details).where("reason IS NULL").drop("reason", "payload")
 
 
+def without_sound_text(parsed: DataFrame) -> DataFrame:
+    """The parsed documents with a `payload` only where it is still needed: in the malformed ones."""
+    return parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """The parsed match files that have to be set aside, with their reason and text."""
     return parsed.where("reason IS NOT NULL").select("file_path", "run_folder", "reason", "payload")

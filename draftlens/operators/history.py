@@ -1,11 +1,13 @@
 """Choosing the matches to fetch, and the document to keep for each."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.clock import lookback_start
+from draftlens.functions.clock import in_utc, lookback_start, micros
+from draftlens.functions.rounding import floor_div
 from draftlens.operators.skew import balanced_join, broadcast_if_small, narrow_to
 from draftlens.settings import DEFAULTS, Settings
 
@@ -25,14 +27,14 @@ def of_players(history: DataFrame, players: DataFrame) -> DataFrame:
     return balanced_join(history, players, ["puuid"], "left_semi")
 
 
-def newest_per_player(history: DataFrame, limit: int) -> DataFrame:
-    """Each player's `limit` newest distinct matches, with their `recency` from 1.
+def newest_per_player(history: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each player's `limit` newest distinct matches in each group of `by`, with their `recency` from 1.
 
     Spark applies the limit in every task before it shuffles by player, so even an id that holds most of the history
     sends only a few rows per task.
     """
-    played = history.groupBy("puuid", "match_id").agg(F.max("game_start").alias("game_start"))
-    newest_first = Window.partitionBy("puuid").orderBy(F.desc("game_start"), F.desc("match_id"))
+    played = history.groupBy(*by, "puuid", "match_id").agg(F.max("game_start").alias("game_start"))
+    newest_first = Window.partitionBy(*by, "puuid").orderBy(F.desc("game_start"), F.desc("match_id"))
     return played.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= limit)
 
 
@@ -44,6 +46,23 @@ def recent_matches(
     return newest.join(players, "puuid", "left_semi")
 
 
+def recent_by_day(
+    history: DataFrame, players: DataFrame, first_run: datetime, days: int, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`recent_matches` for so many daily runs, each with its `run_time` and blind to matches that start from then on.
+
+    A row goes only to the runs whose lookback covers it, so the work doesn't grow with the square of the `days`.
+    """
+    first_run, day = in_utc(first_run), micros(timedelta(days=1))
+    last_run, origin = first_run + timedelta(days=days - 1), F.unix_micros(F.lit(first_run))
+    seen = recent_ranked(history, first_run, settings).where(F.col("game_start") < last_run)
+    last_blind_run = floor_div(F.unix_micros("game_start") - origin, day)
+    by_run = seen.withColumn("run", F.explode(F.sequence(last_blind_run, last_blind_run + settings.lookback_days)))
+    timed = by_run.withColumn("run_time", F.timestamp_micros(origin + F.col("run") * day))
+    visible = timed.where(F.col("run").between(0, days - 1) & (F.col("game_start") < F.col("run_time")))
+    return newest_per_player(visible, settings.matches_per_player, ["run_time"]).join(players, "puuid", "left_semi")
+
+
 def distinct_matches(recent: DataFrame) -> DataFrame:
     """One row per match, with the number of players it is `listed_by` and its latest `game_start`."""
     return recent.groupBy("match_id").agg(F.count("*").alias("listed_by"), F.max("game_start").alias("game_start"))
@@ -55,16 +74,21 @@ def mark_processed(matches: DataFrame, ledger: DataFrame) -> DataFrame:
     return matches.join(known, "match_id", "left").fillna(False, "processed")
 
 
-def first_payloads(documents: DataFrame, wanted: DataFrame, wanted_count: int | None = None) -> DataFrame:
-    """The earliest successful response for each of the distinct, stored `wanted` matches, ties by text.
+def first_responses(documents: DataFrame, wanted: DataFrame, wanted_count: int | None = None) -> DataFrame:
+    """The distinct, stored `wanted` matches with `fetched_at` and `payload` of their earliest success, ties by text.
 
     Other matches' responses are dropped as they are read, and retries collapse before the shuffle. So the cost follows
     what is wanted and not the whole feed. `wanted_count` is an upper bound, if one is known.
     """
     wanted_count = wanted.count() if wanted_count is None else wanted_count
     answered = narrow_to(documents.where("payload IS NOT NULL"), wanted, "match_id", wanted_count)
-    firsts = answered.groupBy("match_id").agg(F.min(F.struct("fetched_at", "payload"))["payload"].alias("payload"))
-    return firsts.join(broadcast_if_small(wanted.select("match_id"), wanted_count), "match_id")
+    firsts = answered.groupBy("match_id").agg(F.min(F.struct("fetched_at", "payload")).alias("first"))
+    return firsts.select("match_id", "first.*").join(broadcast_if_small(wanted, wanted_count), "match_id")
+
+
+def first_payloads(documents: DataFrame, wanted: DataFrame, wanted_count: int | None = None) -> DataFrame:
+    """(match_id, payload) of the `first_responses`."""
+    return first_responses(documents, wanted.select("match_id"), wanted_count).drop("fetched_at")
 
 
 def with_status(candidates: DataFrame, available: DataFrame) -> DataFrame:

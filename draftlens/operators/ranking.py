@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.patches import release_order
@@ -15,7 +15,7 @@ _PUBLIC_NAMES = {"champion_name": "champion", "games_played": "games"}
 
 
 def eligible(
-    champion_stats: DataFrame, patch: str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
+    champion_stats: DataFrame, patch: Column | str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The statistics of one patch that have a known role and enough games to be listed.
 
@@ -36,7 +36,7 @@ def rank_by_win_rate(champion_stats: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def leaderboard(
-    champion_stats: DataFrame, patch: str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
+    champion_stats: DataFrame, patch: Column | str | None = None, by: Sequence[str] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every `eligible` champion with its rank in its role."""
     return rank_by_win_rate(eligible(champion_stats, patch, by, settings), by)

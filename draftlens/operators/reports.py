@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from draftlens.functions.clock import utc_stamp
+from draftlens.functions.json_text import indented
 from draftlens.operators import ranking
 from draftlens.settings import DEFAULTS, Settings
 
@@ -55,9 +57,10 @@ def render(
     run_time: datetime,
     by: Sequence[str] = (),
     settings: Settings = DEFAULTS,
+    patch: Column | None = None,
 ) -> DataFrame:
-    """The `json` text of each `report`, for every group of `by` that `overview` has."""
-    records = ranking.as_records(ranking.leaderboard(champion_stats, by=by, settings=settings))
+    """The `json` text of each `report`, for every group of `by` that `overview` has. `patch` may give each its own."""
+    records = ranking.as_records(ranking.leaderboard(champion_stats, patch, by, settings))
     # The summary row also keeps a group alive that has no eligible champion; its lists are then all empty.
     rows = records.unionByName(render_summary(overview, run_time, by, settings), allowMissingColumns=True)
     texts = rows.groupBy(*by).agg(F.max("json").alias(SUMMARY), *(_list_text(report, settings) for report in LISTS))
@@ -70,7 +73,7 @@ def render_summary(
     """The text of the summary report; there is none without a current patch."""
     scope = {"region": settings.region, "tiers": list(settings.tiers), "last_updated": utc_stamp(run_time)}
     summaries = overview.where("patch IS NOT NULL").withColumns({name: F.lit(value) for name, value in scope.items()})
-    text = _text(F.struct(*_SUMMARY_FIELDS), settings)
+    text = _text(F.struct(*_SUMMARY_FIELDS), _SUMMARY_FIELDS, settings)
     return summaries.select(*by, F.lit(SUMMARY).alias("report"), text.alias("json"))
 
 
@@ -127,12 +130,13 @@ def _list_text(report: str, settings: Settings) -> Column:
     def ordered_records(role: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("team_position") == role, entry)))["record"].alias(role)
 
-    return _text(F.struct(*map(ordered_records, settings.roles)), settings).alias(report)
+    layout = dict.fromkeys(settings.roles, f"array<struct<{_declare(fields)}>>")
+    return _text(F.struct(*map(ordered_records, settings.roles)), layout, settings).alias(report)
 
 
-def _text(report: Column, settings: Settings) -> Column:
-    return F.to_json(report, {"pretty": str(settings.indent_reports)})
+def _text(report: Column, fields: dict[str, str], settings: Settings) -> Column:
+    return indented(report, StructType.fromDDL(_declare(fields))) if settings.indent_reports else F.to_json(report)
 
 
 def _declare(fields: dict[str, str]) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())

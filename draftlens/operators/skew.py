@@ -81,11 +81,21 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, column: str, wanted_count: int
     It spares a later, exact join the wide rows that it would drop. Keys that are too many to broadcast are sent as a
     Bloom filter of bounded size. Without `wanted_count` they are counted, so pass a stored frame.
     """
-    wanted_count = wanted.count() if wanted_count is None else wanted_count
+    return _screen(rows, wanted, column, wanted.count() if wanted_count is None else wanted_count, "left_semi")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
+    """Left-join wide `rows` to a stored `lookup` that few of them match. They are read twice, and only those move."""
+    count = lookup.count()
+    joined = narrow_to(rows, lookup, column, count).join(lookup, column, "left")
+    return joined.unionByName(_screen(rows, lookup, column, count, "left_anti"), allowMissingColumns=True)
+
+
+def _screen(rows: DataFrame, wanted: DataFrame, column: str, wanted_count: int, how: str) -> DataFrame:
     if is_small(wanted, wanted_count):
-        return rows.join(F.broadcast(wanted.select(column)), column, "left_semi")
+        return rows.join(F.broadcast(wanted.select(column)), column, how)
     word = F.pmod(F.xxhash64(column), F.lit(min(wanted_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({bit}, `{column}`) & 63)" for bit in range(_BITS_PER_KEY)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)

@@ -112,25 +112,29 @@ def patch_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def patch_overviews(picks: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS, *also: str) -> DataFrame:
+    """Each patch's number of champions and its `empty_roles`, from a tally or statistics, and `also` any others."""
+    listed_roles = F.collect_set(F.when(F.col("games_played") >= settings.min_games, F.col("team_position")))
+    return picks.groupBy(*by, "patch").agg(
+        F.size(F.collect_set("champion_name")).cast("bigint").alias("total_champions_tracked"),
+        F.array_except(F.lit(list(settings.roles)), listed_roles).alias("empty_roles"),
+        *map(F.expr, also),
+    )
+
+
 def overview(counted: DataFrame, by: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """One row per group of an `overall` tally: the reported patch (null without one) and the headline counts.
 
     That is the patch which the settings name, or else the newest. `total_matches` and `valid_rows` cover all patches;
     `total_champions_tracked` and the `empty_roles`, in which no champion has enough games, only the reported one.
     """
-    listed_roles = F.collect_set(F.when(F.col("games_played") >= settings.min_games, F.col("team_position")))
-    per_patch = counted.groupBy(*by, "patch").agg(
-        F.size(F.collect_set("champion_name")).cast("bigint").alias("champions"),
-        F.array_except(F.lit(list(settings.roles)), listed_roles).alias("empty_roles"),
-        F.max("matches").alias("matches"),
-        F.max("games_played").alias("games"),
-    )
+    per_patch = patch_overviews(counted, by, settings, "max(matches) AS matches", "max(games_played) AS games")
     patch, all_patches = F.col("patch"), F.col("patch").isNull()
     release = release_order(patch) if settings.patch is None else F.when(patch == settings.patch, 1)
     return per_patch.groupBy(*by).agg(
         F.max_by("patch", release).alias("patch"),
         F.max(F.when(all_patches, F.col("matches"))).alias("total_matches"),
-        F.max_by("champions", release).alias("total_champions_tracked"),
+        F.max_by("total_champions_tracked", release).alias("total_champions_tracked"),
         F.max_by("empty_roles", release).alias("empty_roles"),
         F.max(F.when(all_patches, F.col("games"))).alias("valid_rows"),
     )

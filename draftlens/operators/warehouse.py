@@ -4,6 +4,7 @@ They differ from the reports on purpose. Staging has no defaults and no quaranti
 row stays. The mart counts picks per team rather than per match, asks for more games, and rounds halves up.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -73,9 +74,9 @@ def stage(raw_matches: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return raw_matches.sparkSession.sql(template, raw=raw_matches)
 
 
-def mart_from_tally(counted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The mart's rounded statistics for every champion, role and patch with enough games."""
-    listed = stats.champion_stats(counted, teams=2).where(F.col("games_played") >= settings.mart_min_games)
+def mart_from_tally(counted: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """The mart's rounded statistics for every champion, role and patch with enough games, in each group of `by`."""
+    listed = stats.champion_stats(counted, by, teams=2).where(F.col("games_played") >= settings.mart_min_games)
     return round_for_mart(listed)
 
 

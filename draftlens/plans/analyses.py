@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from draftlens.analytics import champions, estimates, matchups, networks, players, trends
+from draftlens.analytics import backtest, champions, estimates, matchups, networks, players, trends
 from draftlens.models import adjusted, archetypes, change_points, ratings, recommendations, strength
 from draftlens.operators.facts import teams
 from draftlens.plans.workspace import Workspace
@@ -19,6 +19,7 @@ def available(settings: Settings = DEFAULTS) -> dict[str, Callable[[DataFrame],
     return {
         "patch_over_patch_shift": partial(trends.patch_shift, settings=settings),
         "weekly_leaderboard_moves": partial(trends.weekly_moves, settings=settings),
+        "backtest_top_champions": partial(backtest.follow_top_champions, settings=settings),
         "rolling_champion_trend": trends.rolling_trend,
         "champion_stats_cube": champions.stats_cube,
         "win_rate_by_game_length": champions.win_rate_by_length,

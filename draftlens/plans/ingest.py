@@ -4,8 +4,10 @@ A run has two halves, `land` and `record`. Payloads are stored before their ids
 what is there already, so a run can stop anywhere and simply be started again.
 """
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,43 +39,41 @@ class Selection:
         return history.with_status(self.candidates, available)
 
 
-def select(
+def preview(
     feeds: Feeds, cache: DataFrame, ledger: DataFrame, run_time: datetime, settings: Settings = DEFAULTS
 ) -> Selection:
-    """Work out a run's players and candidate matches without changing any state."""
-    entries = ladder.assemble(feeds.ladder_pages, settings)
-    identities = materialize(ladder.resolve_identities(entries, cache, feeds.player_directory, settings))
-    recent = history.recent_matches(feeds.match_history, ladder.tracked_players(identities), run_time, settings)
-    candidates = materialize(history.mark_processed(history.distinct_matches(recent), ledger))
-    return Selection(entries, identities, candidates)
+    """Work out a run's players and candidate matches from a cache and a ledger that are plain tables."""
+    return _select(feeds, cache, partial(history.mark_processed, ledger=ledger), run_time, settings)
 
 
 def land(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:
-    """First half of a run: cache the looked-up ids and store a payload for each new match that has one."""
-    recover(workspace, clock.run_date(run_time))
-    selection = select(feeds, workspace.identity_cache.resolved(), workspace.ledger.read(), run_time, settings)
+    """First half of a run: cache the looked-up ids and store a payload for each new match that has one.
+
+    A run of another day that stopped between its halves is finished first, so that its matches don't land again.
+    """
+    record(workspace, leaving=[clock.run_date(run_time)])
+    selection = _select(feeds, workspace.identity_cache.resolved(), workspace.ledger.mark, run_time, settings)
     workspace.identity_cache.add_looked_up(ladder.looked_up_pairs(selection.identities), run_time)
     wanted = selection.candidates.where("NOT processed")
     workspace.raw_store.add(history.first_payloads(feeds.match_documents, wanted), run_time)
     return selection
 
 
-def record(workspace: Workspace, run_date: date) -> None:
-    """Second half of a run: enter what is stored under its date in the ledger. Skipped ids stay open for a retry."""
-    workspace.ledger.add(workspace.raw_store.read(run_date))
-
+def record(workspace: Workspace, leaving: Collection[date] = ()) -> None:
+    """Second half of a run: enter in the ledger what was landed and not yet entered, `leaving` out some dates.
 
-def recover(workspace: Workspace, run_date: date) -> None:
-    """Finish the last earlier day's run in case it stopped between its halves, so that its matches don't land again."""
-    earlier_dates = [day for day in workspace.raw_store.run_dates() if day < run_date]
-    if earlier_dates:
-        record(workspace, earlier_dates[-1])
+    Skipped ids stay open for a retry. If nothing is waiting, nothing is read.
+    """
+    store, left_out = workspace.raw_store, set(map(str, leaving))
+    if waiting := [append for append in store.unrecorded() if append.partition not in left_out]:
+        workspace.ledger.add(store.table.scan(waiting))
+        store.table.settle(waiting)
 
 
 def run(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:
     """One whole ingestion run."""
     selection = land(feeds, workspace, run_time, settings)
-    record(workspace, clock.run_date(run_time))
+    record(workspace)
     return selection
 
 
@@ -92,3 +92,16 @@ def account(
     skipped = metrics.dead_letters(selection.entries, selection.identities, feeds.match_history, statuses)
     workspace.dead_letters(run_date).write(skipped)
     return dict(sorted(metrics.ingest_metrics(selection.entries, selection.identities, statuses, settings).collect()))
+
+
+def _select(
+    feeds: Feeds,
+    cache: DataFrame,
+    mark_processed: Callable[[DataFrame], DataFrame],
+    run_time: datetime,
+    settings: Settings,
+) -> Selection:
+    entries = ladder.assemble(feeds.ladder_pages, settings)
+    identities = materialize(ladder.resolve_identities(entries, cache, feeds.player_directory, settings))
+    recent = history.recent_matches(feeds.match_history, ladder.tracked_players(identities), run_time, settings)
+    return Selection(entries, identities, materialize(mark_processed(history.distinct_matches(recent))))

@@ -25,9 +25,7 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
     `origin` tells whether a pair was in the `table` or came from a `file`, `files` how many files name the id, and
     `conflict` whether all these together offer more than one puuid.
     """
-    parsed = state_files.parse_caches(files)
-    workspace.unreadable_state(state_files.CACHE).write(state_files.unreadable(parsed))
-    offers = state_files.offered_pairs(parsed)
+    offers = state_files.offered_pairs(_screened(state_files.parse_caches(files), state_files.CACHE, workspace))
     earlier = workspace.identity_cache.read()
     workspace.identity_cache.add_imported(offers.selectExpr("summoner_id", "least_puuid AS puuid"))
     return _with_origin(workspace.identity_cache.read(), earlier, offers, "summoner_id").selectExpr(
@@ -41,9 +39,7 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 def import_ledgers(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Merge JSON ledger files into the stored ledger, and return it with each id's `origin` and number of `files`."""
-    parsed = state_files.parse_ledgers(files)
-    workspace.unreadable_state(state_files.LEDGER).write(state_files.unreadable(parsed))
-    offers = state_files.offered_ids(parsed)
+    offers = state_files.offered_ids(_screened(state_files.parse_ledgers(files), state_files.LEDGER, workspace))
     earlier = workspace.ledger.read()
     workspace.ledger.add(offers)
     return _with_origin(workspace.ledger.read(), earlier, offers, "match_id")
@@ -64,6 +60,13 @@ def compact_files(root: Location, table: Location, run_folders: Sequence[str] |
     return read_parquet(table, match_files.SCHEMA, partitioned=True)
 
 
+def _screened(parsed: DataFrame, kind: str, workspace: Workspace) -> DataFrame:
+    """Set the unreadable state files aside, and return the others."""
+    set_aside = workspace.unreadable_state(kind)
+    set_aside.write(state_files.unreadable(parsed))
+    return state_files.without_files(parsed, set_aside.read())
+
+
 def _with_origin(stored: DataFrame, earlier: DataFrame, offers: DataFrame, key: str) -> DataFrame:
     known = earlier.selectExpr(key, "'table' AS origin")
     return stored.join(known, key, "left").join(offers, key, "left").fillna({"origin": "file", "files": 0})

@@ -5,15 +5,33 @@ published, read back. The folder itself is never changed, which makes these a sa
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
 from draftlens.operators import documents, ladder, metrics, reports
+from draftlens.operators import queries as steps
+from draftlens.operators.erasure import traces
+from draftlens.operators.inputs import read_identities
 from draftlens.operators.warehouse import describe_loads
-from draftlens.plans import daily, ingest, migration, refresh, season, warehouse, weekly
+from draftlens.plans import (
+    catch_up,
+    daily,
+    erasure,
+    ingest,
+    maintenance,
+    migration,
+    patch_reports,
+    recovery,
+    refresh,
+    repair,
+    season,
+    warehouse,
+    weekly,
+)
+from draftlens.plans.mart_history import MartHistory
 from draftlens.plans.workspace import Workspace
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources import match_files, report_files, state_files
@@ -68,6 +86,56 @@ def update_processed_ledger(spark: SparkSession, data_dir: str, run_time: dateti
     return workspace.ledger.read()
 
 
+def fetch_list_from_ledger(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The fetch list as a run makes it: the candidates go to the stored ledger's buckets, and the ledger stays put."""
+    workspace = migration.seed_state(Workspace.scratch(spark), ledger=read_table(spark, data_dir, "processed_ledger"))
+    return workspace.ledger.unprocessed(steps.distinct_match_ids(spark, data_dir, run_time))
+
+
+def backfill_missed_ingests(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, first: date | None = None
+) -> DataFrame:
+    """The daily runs that an outage missed, by default the last five, and what became of each one's candidates."""
+    last, workspace = clock.in_utc(run_time), _seeded_workspace(spark, data_dir)
+    first = first or clock.lookback_start(last, days=4).date()
+    return catch_up.run(Feeds.read(spark, data_dir), workspace, first, last.date(), last.time())
+
+
+def repair_raw_store(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Each match whose files are all malformed or gone, and whether the service or the warehouse could restore it."""
+    workspace = migration.seed_state(Workspace.scratch(spark), ledger=read_table(spark, data_dir, "processed_ledger"))
+    responses, raw_matches = read_table(spark, data_dir, "match_documents"), read_table(spark, data_dir, "raw_matches")
+    return repair.run(responses, raw_matches, workspace, run_time, read_table(spark, data_dir, "match_files"))
+
+
+def maintain_stores(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-16", appends: int = 3) -> DataFrame:
+    """What each store holds after old runs were retired and all appends merged, with a stop and a restart halfway."""
+    workspace = Workspace.scratch(spark)
+
+    def part(name: str, number: int) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        return table.where(F.pmod(F.xxhash64(table.columns[0]), F.lit(appends)) == number)
+
+    for number in range(appends):
+        workspace.raw_store.add_files(part("match_files", number))
+        migration.seed_state(workspace, part("identity_cache", number), part("processed_ledger", number))
+    maintenance.archive_runs(workspace, cutoff)
+    restarted = Workspace(spark, workspace.root.path)
+    maintenance.run(restarted, cutoff)
+    return maintenance.inventory(restarted)
+
+
+def erase_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored file still says of its players after those who are cached but off the ladder were erased."""
+    cache = read_table(spark, data_dir, "identity_cache")
+    workspace = migration.seed_state(Workspace.scratch(spark), cache)
+    workspace.raw_store.add_files(read_table(spark, data_dir, "match_files"))
+    tracked = ladder.tracked_players(read_identities(spark, data_dir))
+    erased = erasure.run(cache.select("puuid").distinct().join(tracked, "puuid", "left_anti"), workspace)
+    described = traces(workspace.raw_store.as_files()).join(erased.actions, "file_path", "left")
+    return described.fillna("kept", "action").select("file_path", "action", "players", "listed_players", "fields")
+
+
 def resume_stopped_ingest(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """A recovery drill: a run that stops before its ledger update, its restart, and one more run.
 
@@ -149,6 +217,28 @@ def backfill_run_reports(spark: SparkSession, data_dir: str, run_time: datetime
     return reports.contents(texts, ["run_folder"])
 
 
+def publish_patch_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, patches: Sequence[str] | None = None
+) -> DataFrame:
+    """The contents of the three reports of every numeric patch, each published in a folder of its own."""
+    published = patch_reports.run(read_for_parsing(spark, data_dir), patches, Workspace.scratch(spark), run_time).files
+    texts = report_files.read(spark, published).withColumnRenamed("folder", "report_patch")
+    return reports.contents(texts, ["report_patch"])
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The republished reports of the runs that get documents back once `gameLength` is read as `gameDuration`."""
+    workspace, files = Workspace.scratch(spark), read_table(spark, data_dir, "match_files")
+    dated = read_for_parsing(spark, data_dir).where(match_files.is_dated())
+    workspace.quarantine.write(documents.malformed(documents.parse_documents(dated)))
+    replayed = recovery.replay_quarantine({"gameDuration": "gameLength"}, workspace, run_time, files)
+    texts = report_files.read(spark, replayed.files).withColumnRenamed("folder", "run_folder")
+    failed = replayed.runs.where("failure IS NOT NULL")
+    notices = failed.selectExpr("run_folder", "'failed' AS report", "'ALL' AS team_position", "0 AS rank")
+    rows = reports.contents(texts, ["run_folder"]).unionByName(notices, allowMissingColumns=True)
+    return rows.join(replayed.runs.drop("failure"), "run_folder")
+
+
 def write_top_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of a newly published `top_champions.json`."""
     return _publish(spark, data_dir, reports.TOP_CHAMPIONS, DEFAULT_RUN_TIME)
@@ -239,6 +329,18 @@ def load_raw_match_table(spark: SparkSession, data_dir: str, run_time: datetime
     )
 
 
+def snapshot_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the mart's rows, after the last load day was merged in, and merged again as a retry would."""
+    load_day, raw_matches = clock.utc_day("loaded_at"), read_for_parsing(spark, data_dir, "raw_matches")
+    last_day = read_table(spark, data_dir, "raw_matches").agg(F.max(load_day)).first()[0]
+    history = MartHistory(Workspace.scratch(spark))
+    history.merge(raw_matches.where(load_day < F.lit(last_day)))
+    history.merge(raw_matches)
+    history.merge(raw_matches)
+    history.register()
+    return history.read()
+
+
 def _seeded_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     cache, ledger = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "processed_ledger")
     return migration.seed_state(Workspace.scratch(spark), cache, ledger)
@@ -249,7 +351,7 @@ def _preview(
 ) -> tuple[ingest.Selection, DataFrame]:
     """A run's selection and the status that each candidate would get, without landing anything."""
     cache, ledger = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "processed_ledger")
-    selection = ingest.select(feeds, cache, ledger, run_time)
+    selection = ingest.preview(feeds, cache, ledger, run_time)
     available = feeds.match_documents.where("payload IS NOT NULL").select("match_id").distinct()
     return selection, selection.statuses(available)
 

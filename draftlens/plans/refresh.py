@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from draftlens.operators import documents, reports, stats
 from draftlens.plans.screening import screening
 from draftlens.plans.workspace import Workspace
+from draftlens.quality.reports import role_warnings
 from draftlens.settings import DEFAULTS, Settings
 from draftlens.sources import match_files, report_files
 from draftlens.sources.storage import Location, materialize
@@ -27,7 +28,7 @@ _PARSED_ROWS = "sum(size(participants)) FILTER (WHERE reason IS NULL) AS parsed_
 _FAILURE = """
     CASE WHEN NOT passed THEN format_string('%d of %d documents failed to parse', malformed, files)
          WHEN valid_rows IS NULL THEN 'no data: there is no valid participant row'
-         WHEN patch IS NULL THEN concat('no data: no match has ', coalesce('patch ' || named_patch, 'a numeric patch'))
+         WHEN patch IS NULL THEN 'no data: no match has ' || needed_patch
     END AS failure"""
 
 
@@ -47,13 +48,17 @@ class Transformed:
     champion_stats: DataFrame
     verdicts: DataFrame
 
-    def require_passing(self) -> dict:
+    def verdict(self) -> dict:
         """The counts and reported patch of a single batch. Raises `BatchRejectedError` if it may not be published."""
         verdict = self.verdicts.first().asDict()
         if failure := verdict.pop("failure"):
             raise BatchRejectedError(failure)
-        for role in verdict["empty_roles"]:
-            logger.warning("The list for %s is empty: no champion has enough games on patch %s", role, verdict["patch"])
+        return verdict
+
+    def require_passing(self) -> dict:
+        """The `verdict`, after a warning for each list that the batch leaves empty."""
+        verdict = self.verdict()
+        warn_of_empty_lists(verdict["empty_roles"], verdict["patch"])
         return verdict
 
 
@@ -65,17 +70,33 @@ class Refreshed:
     files: list[Location]
 
 
+def warn_of_empty_lists(roles: Sequence[str], patch: str) -> None:
+    """Log that no champion is listed for these roles."""
+    for role in roles:
+        logger.warning("The list for %s is empty: no champion has enough games on patch %s", role, patch)
+
+
 def transform(
-    files: DataFrame, quarantine: SnapshotTable, by: Sequence[str] = (), settings: Settings = DEFAULTS
+    files: DataFrame,
+    quarantine: SnapshotTable | None,
+    by: Sequence[str] = (),
+    settings: Settings = DEFAULTS,
+    needs_patch: bool = True,
 ) -> Transformed:
-    """Screen and aggregate documents. Each group of `by` is a batch of its own; without `by` all are one batch."""
-    with screening(documents.parse_documents(files), quarantine) as parsed:
+    """Screen and aggregate documents. Each group of `by` is a batch of its own; without `by` all are one batch.
+
+    Malformed documents go to `quarantine`, if there is one. A batch that `needs_patch` fails without a match on the
+    patch that the settings name, or else on a numeric one.
+    """
+    needed_patch = "a numeric patch" if settings.patch is None else f"patch {settings.patch}"
+    with screening(documents.parse_documents(files), quarantine and quarantine.write) as parsed:
         rows = documents.keep_valid(documents.flatten(parsed.where("reason IS NULL")), settings)
         counted = materialize(stats.tally(rows, by, overall=True))
         # A batch's tally has one row per pick and patch. Once it is together, no step to its reports needs a shuffle.
         counted = counted.repartition(*by) if by else counted.coalesce(1)
         gate = documents.malformed_share(parsed, by, settings, _PARSED_ROWS)
-        verdicts = materialize(_verdicts(gate, stats.overview(counted, by, settings), by, settings))
+        overview = stats.overview(counted, by, settings)
+        verdicts = materialize(_verdicts(gate, overview, by, needed_patch if needs_patch else None))
     return Transformed(stats.champion_stats(counted, by), verdicts)
 
 
@@ -125,19 +146,24 @@ def backfill(
 ) -> list[Location]:
     """Rebuild the reports of every dated run folder from that folder alone, all folders in one pass.
 
-    A run that fails validation publishes nothing and is listed in `workspace.failed_runs`; the others go on.
+    A run that fails validation publishes nothing and is listed in `workspace.failed_runs`; the others go on. Lists
+    that a run leaves empty are logged, and `workspace.role_warnings` compares each run's with the one before.
     """
     by = ["run_folder"]
     transformed = transform(files.where(match_files.is_dated()), workspace.quarantine, by, settings)
     workspace.failed_runs.write(transformed.verdicts.where("failure IS NOT NULL").select(*by, "failure"))
+    workspace.role_warnings.write(role_warnings(transformed.champion_stats, transformed.verdicts, settings))
+    for row in workspace.role_warnings.read().where("warning IS NOT NULL").collect():
+        logger.warning("Run %s, patch %s: %s is %s", row.run_folder, row.patch, row.team_position, row.warning)
     return publish(transformed, workspace.past_reports, run_time, by, settings)
 
 
-def _verdicts(gate: DataFrame, overview: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+def _verdicts(gate: DataFrame, overview: DataFrame, by: Sequence[str], needed_patch: str | None) -> DataFrame:
     """Merge each batch's gate row with its overview, which a batch without valid rows lacks, and judge the batch."""
     findings = gate.unionByName(overview, allowMissingColumns=True)
     merged = findings.groupBy(*by).agg(
         *(F.expr(f"max({name}) AS {name}") for name in (*_FINDINGS, "parsed_rows", "passed")),
-        F.lit(settings.patch).cast("string").alias("named_patch"),
+        F.lit(needed_patch).cast("string").alias("needed_patch"),
     )
-    return merged.selectExpr(*by, *_FINDINGS, "parsed_rows - valid_rows AS removed_rows", _FAILURE)
+    removed_rows = "zeroifnull(parsed_rows) - zeroifnull(valid_rows) AS removed_rows"
+    return merged.selectExpr(*by, *_FINDINGS, removed_rows, _FAILURE)

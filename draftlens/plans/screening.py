@@ -1,25 +1,24 @@
 """Setting malformed documents aside, the first step of every job that stores what it derives from them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from draftlens.operators import documents
-from draftlens.sources.versioned import SnapshotTable
 
 
 @contextmanager
-def screening(parsed: DataFrame, quarantine: SnapshotTable) -> Iterator[DataFrame]:
-    """Write the malformed ones of the parsed documents to `quarantine`, and yield all of them without their text.
+def screening(parsed: DataFrame, set_aside: Callable[[DataFrame], object] | None) -> Iterator[DataFrame]:
+    """Hand the malformed ones of the parsed documents to `set_aside`, and yield all of them without their text.
 
     Within the block the parsed fields are cached, so each document is parsed once however many outputs it feeds. Only
     malformed documents keep their text there. The cache keeps its lineage: what a lost executor held is parsed again.
     """
-    parsed = parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))).persist()
+    parsed = documents.without_sound_text(parsed).persist()
     try:
-        quarantine.write(documents.malformed(parsed))
+        if set_aside is not None:
+            set_aside(documents.malformed(parsed))
         yield parsed.drop("payload")
     finally:
         parsed.unpersist()

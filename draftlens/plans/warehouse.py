@@ -27,7 +27,7 @@ def load_raw_table(files: DataFrame, workspace: Workspace, run_time: datetime) -
     table = workspace.raw_table
     stored = table.read()
     identified = documents.parse_documents(files).select(*files.columns, "match_id", "reason")
-    with screening(identified, workspace.quarantine) as parsed:
+    with screening(identified, workspace.quarantine.write) as parsed:
         written = table.write(warehouse.pending_loads(files, parsed.where("reason IS NULL"), stored, run_time))
     known = stored.selectExpr("match_id", "'updated' AS action")
     return read_parquet(written, "match_id string").join(known, "match_id", "left").fillna("inserted", "action")
@@ -68,7 +68,7 @@ def build_models(
     staged = create_staging_view(spark, source, settings, database)
     folder = workspace.mart.write(warehouse.with_sort_position(warehouse.mart(staged, settings)))
     if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {folder.sql_literal}")
         spark.catalog.refreshTable(table)
     else:
         register_table(table, warehouse.MART_SCHEMA, folder)
@@ -77,26 +77,22 @@ def build_models(
 
 def reset_database(database: str, workspace: Workspace) -> None:
     """Create a database for trial runs, or take the last trial's registered tables out of it."""
-    workspace.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(workspace.root / database)}")
+    workspace.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {(workspace.root / database).sql_literal}")
     for table in (RAW_TABLE, MART_TABLE):
         workspace.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
 
 
 def register_table(name: str, schema: str, folder: Location) -> None:
     """Enter existing Parquet files in the catalog. Dropping such a table leaves its files."""
-    folder.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_literal(folder)}")
+    folder.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {folder.sql_literal}")
 
 
 def build_facts(files: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the participant fact table from match files, and return it."""
-    with screening(documents.parse_documents(files, documents.DETAILS), workspace.quarantine) as parsed:
+    with screening(documents.parse_documents(files, documents.DETAILS), workspace.quarantine.write) as parsed:
         workspace.facts.write(facts.fact_rows(parsed.where("reason IS NULL"), settings))
     return workspace.facts.read()
 
 
 def _qualified(name: str, database: str | None) -> str:
     return name if database is None else f"{database}.{name}"
-
-
-def _literal(folder: Location) -> str:
-    return "'" + folder.absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"

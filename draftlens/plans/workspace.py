@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from draftlens.operators.documents import MALFORMED_SCHEMA
+from draftlens.operators.documents import FLAT_SCHEMA, MALFORMED_SCHEMA
 from draftlens.operators.facts import FACTS_SCHEMA
 from draftlens.operators.warehouse import MART_SCHEMA
+from draftlens.quality.reports import ROLE_WARNINGS_SCHEMA
+from draftlens.sources.appends import RunTable
 from draftlens.sources.state import IdentityCache, Ledger, RawStore
 from draftlens.sources.storage import Location, scratch_folder
 from draftlens.sources.tables import SCHEMAS, spread
@@ -23,13 +26,19 @@ class Workspace:
         self.identity_cache = IdentityCache(self.root / "state/identity_cache")
         self.ledger = Ledger(self.root / "state/processed_ledger")
         self.quarantine = SnapshotTable(self.root / "quarantine/documents", MALFORMED_SCHEMA)
+        self.recovered = RunTable(self.root / "recovered", "file_path string, payload string, run_folder string")
+        self.archive = RunTable(self.root / "archive/participants", f"{FLAT_SCHEMA}, run_folder string")
+        self.retired_malformed = RunTable(self.root / "archive/malformed", MALFORMED_SCHEMA)
+        self.lost_matches = SnapshotTable(self.root / "repair/lost_matches", "match_id string, issue string")
         self.facts = SnapshotTable(self.root / "warehouse/match_player_facts", FACTS_SCHEMA)
         self.raw_table = UpsertTable(self.root / "warehouse/raw_matches", SCHEMAS["raw_matches"], ["match_id"])
         self.mart = SnapshotTable(self.root / "warehouse/fct_champion_stats", MART_SCHEMA)
         self.analyses = self.root / "analyses"
         self.reports = self.root / "reports"
+        self.patch_reports = self.root / "patch_reports"
         self.past_reports = self.root / "backfill/reports"
         self.failed_runs = SnapshotTable(self.root / "backfill/failed_runs", "run_folder string, failure string")
+        self.role_warnings = SnapshotTable(self.root / "backfill/role_warnings", ROLE_WARNINGS_SCHEMA)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -38,8 +47,24 @@ class Workspace:
 
     def all_documents(self, archive: DataFrame | None = None) -> DataFrame:
         """Everything in the raw store, plus `archive`: a `match_files` table of documents landed by other means."""
-        stored = self.raw_store.as_files().drop("stored_id")
-        return stored if archive is None else stored.unionByName(spread(archive))
+        return self.stored_documents(archive).drop("stored_id")
+
+    def stored_documents(self, archive: DataFrame | None = None) -> DataFrame:
+        """The same with the `stored_id` that the raw store has for a document."""
+        stored = self.raw_store.as_files()
+        if archive is not None:
+            stored = stored.unionByName(spread(archive), allowMissingColumns=True)
+        return self.as_mended(stored)
+
+    def as_mended(self, files: DataFrame) -> DataFrame:
+        """Match files with the recovered payloads in place of their originals. Only runs that have any are joined."""
+        if not (run_folders := self.recovered.partitions()):
+            return files
+        has_mended = F.col("run_folder").isin(run_folders)
+        mended = self.recovered.read().withColumnRenamed("payload", "mended")
+        joined = files.where(has_mended).join(mended, ["run_folder", "file_path"], "left")
+        replaced = joined.withColumn("payload", F.coalesce("mended", "payload")).drop("mended")
+        return files.where(~has_mended).unionByName(replaced)
 
     def dead_letters(self, run_date: date) -> SnapshotTable:
         """What the ingestion run of that date skipped."""

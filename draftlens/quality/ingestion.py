@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators import history
 from draftlens.settings import DEFAULTS, Settings
+from draftlens.sources.match_files import named_id
 from draftlens.sources.storage import materialize
 
 # What the game's services allow one access key, as (requests, seconds). Both limits apply at once.
@@ -22,9 +23,12 @@ _LEDGER_ISSUES = {
 
 
 def ledger_issues(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per match and way in which ledger and parsed files disagree. A file's match is the one in its name."""
-    named_id = F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.json\z", "")
-    mentions = parsed.select(named_id.alias("match_id"), "run_folder", F.isnull("reason").alias("sound"))
+    """One row per match and way in which ledger and parsed files disagree.
+
+    A file's match is its `stored_id` if it has one, and otherwise the one in its name.
+    """
+    match_id = F.coalesce("stored_id", named_id()) if "stored_id" in parsed.columns else named_id()
+    mentions = parsed.select(match_id.alias("match_id"), "run_folder", F.isnull("reason").alias("sound"))
     matches = (
         mentions.unionByName(ledger, allowMissingColumns=True)
         .groupBy("match_id")

@@ -9,8 +9,8 @@ from draftlens.operators import queries as steps
 from draftlens.operators.documents import parse_documents, sound_matches
 from draftlens.operators.inputs import read_identities
 from draftlens.operators.warehouse import stage
-from draftlens.plans import ingest
-from draftlens.quality import documents, drift, ingestion, warehouse
+from draftlens.plans import ingest, refresh
+from draftlens.quality import documents, drift, ingestion, reports, warehouse
 from draftlens.settings import DEFAULT_RUN_TIME
 from draftlens.sources.match_files import is_dated
 from draftlens.sources.tables import Feeds, read_for_parsing, read_table
@@ -21,6 +21,12 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.schema_drift(read_for_parsing(spark, data_dir).where(is_dated()))
 
 
+def empty_role_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a dated run's reports leave a role's list empty or wipe a filled one, and how many rows it filters out."""
+    runs = refresh.transform(read_for_parsing(spark, data_dir).where(is_dated()), None, ["run_folder"])
+    return reports.role_warnings(runs.champion_stats, runs.verdicts)
+
+
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable matches that don't have ten different players, two full teams and one winner."""
     return documents.integrity_issues(sound_matches(read_for_parsing(spark, data_dir), ["puuid", "team_id"]))
@@ -52,7 +58,7 @@ def history_cap_coverage(spark: SparkSession, data_dir: str, run_time: datetime
 def fetch_request_budget(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The requests that a run needs from the game's services, and how long their rate limits make that take."""
     cache, ledger = read_table(spark, data_dir, "identity_cache"), read_table(spark, data_dir, "processed_ledger")
-    selection = ingest.select(Feeds.read(spark, data_dir), cache, ledger, run_time)
+    selection = ingest.preview(Feeds.read(spark, data_dir), cache, ledger, run_time)
     return ingestion.request_budget(selection.entries, selection.identities, selection.candidates)
 
 

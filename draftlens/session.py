@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +17,8 @@ _TUNING = {
     "spark.ui.enabled": "false",
     # A run has more generated classes than the default cache of 100 holds, and retries and micro-batches reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # At the default of 64 MB, the copies of a batch in the JVM and in Python take several hundred MB per core.
+    ARROW_BATCH_BYTES: "4m",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,6 +43,12 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
     return builder.master(f"local[{local_cores}]").config(map=local)
 
 
+def adopt_tuning(spark: SparkSession, key: str) -> None:
+    """Give a session that was built elsewhere one of the settings of `build_session`, unless it has its own value."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, _TUNING[key])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

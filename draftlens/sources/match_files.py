@@ -1,7 +1,10 @@
 """The collectors' file layout: one JSON document per match at `raw/<run folder>/matches/<match id>.json`."""
 
+import math
+import os
 import posixpath
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -12,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from draftlens.session import runs_in_tasks
-from draftlens.sources.storage import Location
+from draftlens.sources.storage import Location, read_parquet, scratch_folder, store_table
 from draftlens.sources.tables import SCHEMAS
 
 SCHEMA = SCHEMAS["match_files"]
+# What one reading task takes on. Opening a file counts like reading `_OPENING_BYTES` more.
+TASK_BYTES = 128 << 20
 
 # A run folder is dated if its whole name has this shape. It is valid both as a glob and as a regular expression.
 _DATED = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -24,7 +29,8 @@ _LISTING = pa.schema(
 )
 _CONTENTS_SCHEMA = "file_path string, run_folder string, landed_at timestamp, payload binary"
 _FILES_PER_BATCH = 1_024
-_READING_TASKS_PER_CORE = 2
+_FILES_PER_PAGE = 100_000
+_OPENING_BYTES = 16 << 10
 
 
 class NoRunFolderError(FileNotFoundError):
@@ -39,6 +45,16 @@ def is_dated(run_folder: Column | str = "run_folder") -> Column:
     return F.regexp_like(run_folder, F.lit(rf"^{_DATED}\z"))
 
 
+def is_dated_name(run_folder: str) -> bool:
+    """`is_dated` for one name."""
+    return re.fullmatch(_DATED, run_folder) is not None
+
+
+def named_id(file_path: Column | str = "file_path") -> Column:
+    """The match id that a file's name gives."""
+    return F.regexp_replace(F.substring_index(file_path, "/", -1), r"\.json\z", "")
+
+
 def dated_folders(root: Location) -> list[str]:
     """The names of the dated run folders under `root`, oldest first."""
     return [folder.name for folder in (root / "raw").glob(_DATED, folders_only=True)]
@@ -50,18 +66,40 @@ def latest_dated(files: DataFrame) -> str | None:
 
 
 def list_files(root: Location, run_folders: Sequence[str]) -> DataFrame:
-    """(file_path, run_folder, landed_at, size) of every match file of the run folders, each listed by a task.
+    """(file_path, run_folder, landed_at, size) of every match file of the run folders. No listing is ever held whole.
 
-    Spark's own readers would list them on the driver, and pass over empty files and names that start with `_` or `.`.
+    A folder on a mounted file system is streamed by a task, and any other is listed by `list_in_pages`. Spark's own
+    readers would hold all names at once, and pass over empty files and names that start with `_` or `.`.
     """
+    if not (mount := root.arrow_uri).startswith("/"):
+        return list_in_pages(root, run_folders)
     folders = root.spark.range(len(run_folders), numPartitions=max(1, len(run_folders)))
-    return folders.mapInArrow(partial(_list_batches, root.arrow_uri, list(run_folders)), from_arrow_schema(_LISTING))
+    return folders.mapInArrow(partial(_list_batches, mount, list(run_folders)), from_arrow_schema(_LISTING))
+
+
+def list_in_pages(root: Location, run_folders: Sequence[str], files_per_page: int = _FILES_PER_PAGE) -> DataFrame:
+    """The same listing for HDFS and object stores, whose paged listings only Hadoop's client offers and tasks lack.
+
+    Each page is stored in the shared folder before the next is fetched.
+    """
+    spark, pages = root.spark, scratch_folder(root.spark, "listing")
+    rows = (row for name in run_folders for row in _match_rows(name, (root / f"raw/{name}/matches").files()))
+    for number, page in enumerate(_in_batches(rows, files_per_page)):
+        spark.createDataFrame(pa.table(page)).write.parquet((pages / f"page-{number}").path)
+    return read_parquet(pages, from_arrow_schema(_LISTING).toDDL())
+
 
+def read_files(root: Location, listed: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The `listed` files with their whole text, whether that is one line or many.
 
-def read_files(root: Location, listed: DataFrame) -> DataFrame:
-    """The `listed` files with their whole text, whether that is one line or many. All tasks share the reading."""
-    spread = listed.repartition(_READING_TASKS_PER_CORE * root.spark.sparkContext.defaultParallelism, "file_path")
-    contents = spread.drop("size").mapInArrow(partial(_read_batches, root.arrow_uri), _CONTENTS_SCHEMA)
+    They are dealt to as many tasks as their sizes ask for, so a lost task costs about `task_bytes` of reading. Any
+    frame with the columns of `list_files` will do, such as an object store's inventory report.
+    """
+    listed = store_table(listed)
+    work = listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(math.ceil(work / task_bytes), root.spark.sparkContext.defaultParallelism)
+    spread = listed.drop("size").repartition(tasks, "file_path")
+    contents = spread.mapInArrow(partial(_read_batches, root.arrow_uri), _CONTENTS_SCHEMA)
     return contents.withColumn("payload", F.col("payload").cast("string"))
 
 
@@ -89,18 +127,27 @@ def write_files(files: DataFrame, root: Location) -> None:
 
 
 @runs_in_tasks
-def _list_batches(root_uri: str, run_folders: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(root_uri)
-    for run_folder in (run_folders[number] for batch in batches for number in batch["id"].to_pylist()):
-        folder = f"raw/{run_folder}/matches"
-        listing = file_system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
-        rows = (
-            (f"{folder}/{file.base_name}", run_folder, file.mtime, file.size)
-            for file in listing
-            if file.is_file and file.base_name.endswith(".json")
-        )
-        for some in batched(rows, _FILES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some, strict=True)), _LISTING)
+def _list_batches(mount: str, run_folders: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in (run_folders[number] for batch in batches for number in batch["id"].to_pylist()):
+        yield from _in_batches(_match_rows(name, _mounted_files(f"{mount}/raw/{name}/matches")), _FILES_PER_BATCH)
+
+
+def _mounted_files(folder: str) -> Iterator[tuple[str, int, int]]:
+    """Like `Location.files`, in a task."""
+    if os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
+
+
+def _match_rows(run_folder: str, files: Iterable[tuple[str, int, int]]) -> Iterator[tuple]:
+    for name, size, changed_ms in files:
+        if name.endswith(".json"):
+            yield f"raw/{run_folder}/matches/{name}", run_folder, changed_ms * 1_000, size
+
+
+def _in_batches(rows: Iterable[tuple], size: int) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*some, strict=True)), _LISTING) for some in batched(rows, size))
 
 
 @runs_in_tasks

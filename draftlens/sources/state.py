@@ -1,112 +1,237 @@
-"""What ingestion remembers between runs. All three stores only grow, and adding the same rows twice adds nothing."""
+"""What ingestion remembers between runs. Adding the same rows twice adds nothing.
 
+Each store merges its smallest appends as it goes, so the files that a read opens don't grow with the number of runs.
+"""
+
+from collections.abc import Collection
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import clock
-from draftlens.operators.skew import broadcast_if_small
-from draftlens.sources.storage import Location, append_parquet, materialize, read_parquet
+from draftlens.operators import history
+from draftlens.sources import bucketed, match_files
+from draftlens.sources.appends import MAX_APPENDS, Append, AppendTable, Manifest, to_merge
+from draftlens.sources.storage import Location, materialize
 from draftlens.sources.tables import spread
 
+# A ledger gets enough buckets to hold this many ids in each, and more once its buckets outgrow that many bytes.
+BUCKET_IDS = 4_000_000
+MAX_BUCKET_BYTES = 256 << 20
+
+# Even a small ledger has a bucket per core, up to this many, since a join with it has as many tasks.
+_STARTING_BUCKETS = 64
+
 
 class IdentityCache:
-    """Permanent player ids (puuids) by summoner id. Pairs never expire."""
+    """Permanent player ids (puuids) by summoner id. Pairs never expire, and each id is stored once.
+
+    Imported pairs without a real puuid lie apart from the others. A lookup that supersedes one rewrites only those.
+    """
 
     SCHEMA = "summoner_id string, puuid string, added_at timestamp"
 
     def __init__(self, location: Location):
-        self.location = location
+        self.table = AppendTable(location, self.SCHEMA, "kind")
 
     def read(self) -> DataFrame:
         """One row per summoner id. `added_at` is the time of the run that looked it up, null if it was imported."""
-        stored = read_parquet(self.location, self.SCHEMA)
+        stored = self.table.read()
+        if not self._unsorted():
+            return stored
         best = F.max(F.struct("puuid", "added_at"))
         return stored.groupBy("summoner_id").agg(best.alias("pair")).select("summoner_id", "pair.*")
 
     def resolved(self) -> DataFrame:
-        """The stored pairs that have a real puuid. An id has one of these at most, so reading takes no shuffle."""
-        return read_parquet(self.location, self.SCHEMA).where("puuid != ''")
+        """The stored pairs that have a real puuid."""
+        return self.table.read().where("puuid != ''")
 
     def add_imported(self, pairs: DataFrame) -> None:
         """Add pairs from another cache, one per summoner id, unless the id is stored already."""
-        self._append(pairs, read_parquet(self.location, self.SCHEMA), None)
+        self.compact(MAX_APPENDS - 1)
+        self._add(self._fresh(pairs, self.read(), None))
 
     def add_looked_up(self, pairs: DataFrame, run_time: datetime) -> None:
         """Add a run's lookups, one per summoner id. They supersede an empty stored puuid but never a real one."""
-        self._append(pairs, self.resolved(), clock.in_utc(run_time))
-
-    def _append(self, pairs: DataFrame, settled: DataFrame, added_at: datetime | None) -> None:
+        self.compact(MAX_APPENDS - 1)
+        blanks = self.table.manifest().of(["blank"])
+        still_blank = self.table.scan(blanks).join(pairs, "summoner_id", "left_anti")
+        self._add(self._fresh(pairs, self.resolved(), clock.in_utc(run_time)).union(still_blank), blanks)
+
+    def compact(self, max_appends: int = MAX_APPENDS) -> int:
+        """Merge appends until at most `max_appends` of each kind are left, and return how many were merged."""
+        if unsorted := self._unsorted():
+            self._add(self.read(), self.table.manifest().appends)
+            return len(unsorted)
+        if crowded := to_merge(self.table.manifest().appends, max_appends):
+            self._add(self.table.scan(crowded).hint("rebalance"), crowded)
+        return len(crowded)
+
+    def _unsorted(self) -> list[Append]:
+        """Appends from before there was a manifest. They may hold an id's empty puuid beside its real one."""
+        return self.table.manifest().of([""])
+
+    def _add(self, pairs: DataFrame, replacing: Collection[Append] = ()) -> None:
+        self.table.add(pairs.withColumn("kind", F.expr("if(puuid != '', 'resolved', 'blank')")), replacing)
+
+    @staticmethod
+    def _fresh(pairs: DataFrame, settled: DataFrame, added_at: datetime | None) -> DataFrame:
         fresh = pairs.select("summoner_id", "puuid").join(settled, "summoner_id", "left_anti")
-        append_parquet(fresh.withColumn("added_at", F.lit(added_at).cast("timestamp")), self.location)
+        return fresh.withColumn("added_at", F.lit(added_at).cast("timestamp"))
 
 
 class Ledger:
-    """The ids of the matches whose documents have been saved."""
+    """The ids of the matches whose documents have been saved, bucketed by id so that no join ever shuffles them."""
 
     SCHEMA = "match_id string"
 
     def __init__(self, location: Location):
-        self.location = location
+        self.table = AppendTable(location, self.SCHEMA)
 
     def read(self) -> DataFrame:
         """The ids stored now. Ids added later don't show up."""
-        return read_parquet(self.location, self.SCHEMA)
+        return self._scan(self.table.manifest())
+
+    def mark(self, matches: DataFrame) -> DataFrame:
+        """Add `processed`: whether the ledger holds the match. Only `matches` are shuffled, to the ledger's buckets."""
+        return history.mark_processed(*self._aligned(matches))
+
+    def unprocessed(self, matches: DataFrame) -> DataFrame:
+        """The rows of `matches` whose id the ledger lacks. Only they are shuffled, to the ledger's buckets."""
+        matches, stored = self._aligned(matches)
+        return matches.join(stored, "match_id", "left_anti")
 
     def lacking(self, matches: DataFrame) -> DataFrame:
-        """The distinct ids of a small batch that are not in the ledger, as a stored frame.
+        """The distinct ids of a batch that are not in the ledger, as a stored frame.
 
-        Match ids rise with time, so most of the ledger's files lie outside the batch's range and are skipped by their
-        statistics. The rest is scanned for the batch's ids; an anti join with it would have to shuffle it.
+        Only pages that can hold one of the batch's ids are read, so the cost follows the batch and not the ledger.
         """
-        least, greatest, count = matches.agg(F.min("match_id"), F.max("match_id"), F.count("*")).first()
-        ids = matches.select("match_id").distinct()
-        nearby = self.read().where(F.col("match_id").between(F.lit(least), F.lit(greatest)))
-        known = nearby.join(broadcast_if_small(ids, count), "match_id", "left_semi")
-        return materialize(ids.join(known, "match_id", "left_anti"))
+        ids = materialize(matches.select("match_id").distinct())
+        aligned, stored = self._aligned(ids)
+        return materialize(aligned.join(stored.where(bucketed.near(ids, "match_id")), "match_id", "left_anti"))
 
     def add(self, matches: DataFrame) -> None:
-        """Add the ids of `matches`, one row per match, that are not stored yet."""
-        self.add_new(matches.join(self.read(), "match_id", "left_anti"))
+        """Add the ids of `matches` that are not stored yet."""
+        self.add_new(self.unprocessed(matches.select("match_id")))
 
     def add_new(self, matches: DataFrame) -> None:
-        """Add distinct ids that the ledger is known to lack."""
-        append_parquet(matches.select("match_id").sortWithinPartitions("match_id"), self.location)
+        """Add ids that the ledger is known to lack."""
+        self.compact(MAX_APPENDS - 1)
+        ids = matches.select("match_id")
+        self._add(ids, self.table.manifest().buckets or self._buckets_for(ids))
+
+    def compact(self, max_appends: int = MAX_APPENDS) -> int:
+        """Merge appends until at most `max_appends` are left, and return how many were merged.
+
+        A ledger without buckets, or with too few for its size, is merged whole into new ones.
+        """
+        manifest = self.table.manifest()
+        if sum(append.size for append in manifest.appends) > (manifest.buckets or 0) * MAX_BUCKET_BYTES:
+            ids = self.table.read()
+            self._add(ids, max(self._buckets_for(ids), 2 * (manifest.buckets or 0)), manifest.appends)
+            return len(manifest.appends)
+        if crowded := to_merge(manifest.appends, max_appends):
+            self._add(self._scan(Manifest(tuple(crowded), manifest.buckets)), manifest.buckets, crowded)
+        return len(crowded)
+
+    def _scan(self, manifest: Manifest) -> DataFrame:
+        if manifest.buckets is None:
+            return self.table.scan(manifest.appends)
+        folders = [append.path for append in manifest.appends]
+        return bucketed.scan(self.table.location, folders, self.SCHEMA, "match_id", manifest.buckets)
+
+    def _aligned(self, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides of a bucket-wise join. Left to itself, Spark would shuffle whichever has fewer partitions."""
+        manifest = self.table.manifest()
+        if manifest.buckets is None:
+            return matches, self._scan(manifest)
+        return matches.repartition(manifest.buckets, "match_id"), self._scan(manifest).hint("merge")
+
+    def _add(self, ids: DataFrame, buckets: int, replacing: Collection[Append] = ()) -> None:
+        distinct, folder = ids.repartition(buckets, "match_id").distinct(), self.table.location
+        self.table.commit(lambda: [bucketed.append(distinct, folder, "match_id", buckets)], replacing, buckets=buckets)
+
+    @staticmethod
+    def _buckets_for(ids: DataFrame) -> int:
+        cores = ids.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, _STARTING_BUCKETS), ids.count() // BUCKET_IDS + 1)
 
 
 class RawStore:
-    """Match documents exactly as they were fetched, partitioned by run date."""
+    """Match documents exactly as they were fetched, in one partition per run.
 
-    SCHEMA = "match_id string, payload string, landed_at timestamp, run_date date"
+    A run is named by its date or, if its files were imported, by their folder. What is landed stays `unrecorded`
+    until its ids are in the ledger, so that whichever job comes next can finish a run that stopped in between.
+    """
+
+    SCHEMA = "match_id string, payload string, landed_at timestamp, file_path string, run_date string"
 
     def __init__(self, location: Location):
-        self.location = location
+        self.table = AppendTable(location, self.SCHEMA, "run_date")
+
+    def run_folders(self) -> list[str]:
+        """The names of all runs that hold something, in ascending order."""
+        return self.table.partitions()
 
     def run_dates(self) -> list[date]:
         """The dates on which something was landed, oldest first."""
-        return [date.fromisoformat(folder.name.partition("=")[2]) for folder in self.location.glob("run_date=*")]
-
-    def read(self, run_date: date | None = None) -> DataFrame:
-        """The stored payloads of all dates, or of one date without listing the others."""
-        if run_date is None:
-            return read_parquet(self.location, self.SCHEMA, partitioned=True)
-        stored = read_parquet(self.location / f"run_date={run_date}", self.SCHEMA)
-        return stored.withColumn("run_date", F.lit(run_date))
-
-    def as_files(self, run_date: date | None = None) -> DataFrame:
-        """The stored payloads in the shape of the `match_files` table, plus `stored_id`, ready to be parsed."""
-        return spread(self.read(run_date)).selectExpr(
-            "concat('raw/', run_date, '/matches/', match_id, '.json') AS file_path",
-            "CAST(run_date AS STRING) AS run_folder",
+        dates = []
+        for name in filter(match_files.is_dated_name, self.run_folders()):
+            with suppress(ValueError):
+                dates.append(date.fromisoformat(name))
+        return dates
+
+    def read(self, *runs: date | str) -> DataFrame:
+        """(match_id, payload, landed_at, run_date) of the named runs, or of all. A stray run has no date."""
+        run_date = F.when(match_files.is_dated("run_date"), F.col("run_date").try_cast("date"))
+        return self._stored(runs).select("match_id", "payload", "landed_at", run_date.alias("run_date"))
+
+    def as_files(self, *runs: date | str) -> DataFrame:
+        """The same in the shape of the `match_files` table, plus `stored_id`, ready to be parsed."""
+        return self._as_files(spread(self._stored(runs)))
+
+    def add(self, payloads: DataFrame, run_time: datetime) -> None:
+        """Store `payloads`, one row per match, under the run's date, beside what that date already holds."""
+        stored = self.read(clock.run_date(run_time))
+        fresh = payloads.select("match_id", "payload").join(stored, "match_id", "left_anti")
+        self.add_new(fresh.withColumn("landed_at", F.lit(clock.in_utc(run_time))))
+
+    def add_new(self, payloads: DataFrame) -> None:
+        """Store matches that are known to be new, each under the date of its `landed_at`, all dates in one step."""
+        run_date = clock.utc_day("landed_at").cast("string").alias("run_date")
+        self._add(payloads.select("match_id", "payload", "landed_at", run_date), unrecorded=True)
+
+    def add_files(self, files: DataFrame, *runs: date | str, unrecorded: bool = False) -> None:
+        """Store a `match_files` table under its own paths and run folders. Naming those spares reading the others."""
+        keys = ["run_folder", "file_path"]
+        fresh = files.join(self._as_files(self._stored(runs)).select(keys), keys, "left_anti")
+        match_id = F.col("match_id") if "match_id" in files.columns else match_files.named_id().alias("match_id")
+        rows = fresh.select(match_id, "payload", "landed_at", "file_path", F.col("run_folder").alias("run_date"))
+        self._add(rows.hint("rebalance", "run_date"), unrecorded)
+
+    def unrecorded(self) -> list[Append]:
+        """The appends whose ids may not have reached the ledger."""
+        return [append for append in self.table.manifest().appends if append.pending]
+
+    def compact(self, max_appends: int = MAX_APPENDS) -> int:
+        """Merge appends until no run has more than `max_appends`, and return how many were merged."""
+        return self.table.compact(max_appends)
+
+    def _add(self, rows: DataFrame, unrecorded: bool) -> None:
+        self.compact(MAX_APPENDS - 1)
+        self.table.add(rows, pending=unrecorded)
+
+    def _stored(self, runs: Collection[date | str]) -> DataFrame:
+        return self.table.read(set(map(str, runs)) or None)
+
+    @staticmethod
+    def _as_files(stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(
+            "coalesce(file_path, concat('raw/', run_date, '/matches/', match_id, '.json')) AS file_path",
+            "run_date AS run_folder",
             "landed_at",
             "payload",
             "match_id AS stored_id",
         )
-
-    def add(self, payloads: DataFrame, run_time: datetime) -> None:
-        """Store `payloads`, one row per match, under the run's date, beside what that date already holds."""
-        run_date = clock.run_date(run_time)
-        fresh = payloads.select("match_id", "payload").join(self.read(run_date), "match_id", "left_anti")
-        stamped = fresh.withColumns({"landed_at": F.lit(clock.in_utc(run_time)), "run_date": F.lit(run_date)})
-        append_parquet(stamped, self.location, "run_date")

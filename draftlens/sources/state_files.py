@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.json_values import once, read_exactly
-from draftlens.sources.storage import Location, empty_frame
+from draftlens.operators.skew import broadcast_if_small
+from draftlens.sources import json_pieces
+from draftlens.sources.storage import Location, empty_frame, store_table
 from draftlens.sources.tables import SCHEMAS
 
 CACHE, LEDGER = "identity_cache", "processed_ledger"
@@ -18,15 +20,18 @@ ENTRIES_PER_FILE = 100_000
 _STEMS = {CACHE: "cache/puuids", LEDGER: "cache/processed_matches"}
 
 
-def read_folder(root: Location) -> DataFrame:
-    """The state files under a collector's root, or those that were exported there, as a `state_files` table."""
-    files = empty_frame(root.spark, SCHEMAS["state_files"])
-    for kind, stem in _STEMS.items():
-        paths = [location.path for location in (root / f"{stem}.json", root / stem) if location.exists()]
-        if paths:
-            texts = root.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-            files = files.union(texts.select("_metadata.file_path", F.lit(kind), "value"))
-    return files
+def read_folder(root: Location, block_bytes: int = json_pieces.BLOCK_BYTES) -> DataFrame:
+    """The state files under a collector's root, or those that were exported there, as a `state_files` table.
+
+    A file larger than `block_bytes` is read by many tasks and gives one row per piece, all under its path.
+    """
+    paths = [place.path for stem in _STEMS.values() for place in (root / f"{stem}.json", root / stem) if place.exists()]
+    if not paths:
+        return empty_frame(root.spark, SCHEMAS["state_files"])
+    listed = root.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = listed.selectExpr(f"substring(path, {len(root.absolute) + 2}) AS file_path", "length AS size")
+    kind = F.when(F.col("file_path").startswith(_STEMS[CACHE]), CACHE).otherwise(LEDGER).alias("kind")
+    return store_table(json_pieces.read_pieces(root, files, block_bytes).select("file_path", kind, "content"))
 
 
 def parse_caches(state_files: DataFrame) -> DataFrame:
@@ -43,10 +48,15 @@ def parse_ledgers(state_files: DataFrame) -> DataFrame:
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
-    """The parsed state files that have to be set aside."""
+    """The parsed state files, or pieces of them, that have to be set aside."""
     return parsed.where("entries IS NULL").drop("entries")
 
 
+def without_files(parsed: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The parsed rows but for those of the stored files `set_aside`: one broken piece spoils its whole file."""
+    return parsed.join(broadcast_if_small(set_aside.select("file_path")), "file_path", "left_anti")
+
+
 def offered_pairs(caches: DataFrame) -> DataFrame:
     """Per summoner id, the least and the greatest puuid that parsed caches offer, and how many `files` offer one."""
     pairs = caches.select("file_path", F.explode("entries").alias("summoner_id", "puuid"))
@@ -63,8 +73,8 @@ def offered_pairs(caches: DataFrame) -> DataFrame:
 
 def offered_ids(ledgers: DataFrame) -> DataFrame:
     """Each match id of the parsed ledgers, with the number of `files` that list it."""
-    ids = ledgers.select(F.explode(F.array_distinct("entries")).alias("match_id"))
-    return ids.where("match_id IS NOT NULL").groupBy("match_id").agg(F.count("*").alias("files"))
+    ids = ledgers.select("file_path", F.explode("entries").alias("match_id"))
+    return ids.where("match_id IS NOT NULL").groupBy("match_id").agg(F.count_distinct("file_path").alias("files"))
 
 
 def export_ledger(ledger: DataFrame, root: Location, entries_per_file: int = ENTRIES_PER_FILE) -> Location:

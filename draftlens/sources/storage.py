@@ -5,7 +5,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from draftlens.session import is_local, setting
 
 # Readers that discover partitions see the subfolders of `append_parquet` as a column of this name.
 APPEND = "append"
+# How the names of folders for work in progress start.
+STAGING = "_staging-"
+
+_scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
 
 
 class Location:
@@ -50,6 +55,11 @@ class Location:
         uri = self._qualified_path.toUri()
         return uri.getPath() if uri.getScheme() == "file" else uri.toString().replace("s3a://", "s3://", 1)
 
+    @property
+    def sql_literal(self) -> str:
+        """The path in full, quoted for a SQL statement."""
+        return "'" + self.absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -59,6 +69,32 @@ class Location:
         status = self._file_system.getFileStatus(self._hadoop_path)
         return status.getLen() if status.isFile() else None
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def read_bytes(self) -> bytes:
+        """The whole of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, or replace it whole."""
+        # A local file gets no checksum file beside it, since that could not be replaced in the same step.
+        file_system = self._file_system.getRawFileSystem() if self._is_local else self._file_system
+        with self.parent.staging() as staging:
+            with closing(file_system.create((staging / self.name)._hadoop_path)) as stream:
+                stream.write(bytearray(content))
+            (staging / self.name).move_to(self)
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Name, size and epoch milliseconds of the last change of each file in this folder, fetched page by page."""
+        if self.exists():
+            entries = self._file_system.listStatusIterator(self._hadoop_path)
+            while entries.hasNext():
+                if (entry := entries.next()).isFile():
+                    yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+
     def create(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -72,23 +108,28 @@ class Location:
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. A file at `target` is replaced whole, so readers never see part of one."""
         target.parent.create()
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            # HDFS refuses to rename onto an existing file unless it is told to overwrite.
+        may_rename = self._is_local or not target.exists()
+        if not (may_rename and self._renamer.rename(self._hadoop_path, target._hadoop_path)):
+            # Other file systems refuse to rename onto an existing file unless they are told to overwrite.
             rename = self._hadoop_class("Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
             context = self._hadoop_class("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
             context.rename(self._hadoop_path, target._hadoop_path, options)
 
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """An unused name below this folder."""
+        return OwnFolder(self, prefix)
+
     @contextmanager
     def staging(self) -> Iterator["Location"]:
         """A new hidden subfolder for work in progress, removed again on leaving the block."""
-        folder = self / f"_staging-{uuid.uuid4().hex}"
+        folder = self.new_folder(STAGING)
         folder.create()
         try:
             yield folder
         finally:
-            folder._file_system.delete(folder._hadoop_path, True)
+            folder.remove()
 
     def _hadoop_class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -105,11 +146,33 @@ class Location:
     def _qualified_path(self):
         return self._file_system.makeQualified(self._hadoop_path)
 
+    @property
+    def _is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
+    @property
+    def _renamer(self):
+        """Hadoop's own local file system replaces a file in one step. Hive's, which may stand in for it, can't."""
+        if self._is_local:
+            return self._hadoop_class("LocalFileSystem")(self._file_system.getRawFileSystem())
+        return self._file_system
+
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._configuration)
 
 
+class OwnFolder(Location):
+    """A folder under a name that this program made up. No other kind is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._file_system.delete(self._hadoop_path, True)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """This application's part of `spark.checkpoint.dir`, which every executor can reach.
 
@@ -130,9 +193,25 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused path in the shared folder."""
-    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    folder = shared_folder(spark).new_folder(f"{label}-")
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and stored tables that a block makes when it ends. Frames over them die with it."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -141,13 +220,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_table(frame: DataFrame) -> DataFrame:
+def store_table(frame: DataFrame, folder: Location | None = None) -> DataFrame:
     """Like `materialize`, for a large result: it is compressed, and later steps read only the columns they use.
 
-    Nothing can need the shuffle files that went into it any more, so their disk space is given back at once.
+    It goes to a scratch folder unless a new `folder` is given. Nothing can need the shuffle files that went into it
+    any more, so their disk space is given back at once.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = folder or scratch_folder(spark, "table")
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         frame.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder.path)
@@ -172,19 +252,18 @@ def read_parquet(location: Location, schema: str, partitioned: bool = False) ->
     return location.spark.read.schema(schema).parquet(location.path, recursiveFileLookup=not partitioned).drop(APPEND)
 
 
-def append_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> None:
-    """Add `rows` to a Parquet folder, or to each of its partitions, as one new subfolder `append=<id>`.
+def append_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> list[OwnFolder]:
+    """Add `rows` to a Parquet folder, or to each of its partitions, as one new subfolder `append=<id>`. Returns those.
 
     The subfolder is written aside and then renamed into place, which is one call however many files it has. Spark's
     append mode works in a temporary folder that all writes to the table share. It would publish what the finished
     tasks of a killed job left there together with that job's retry, and so double those rows.
     """
-    name = f"{APPEND}=a{uuid.uuid4().hex}"
+    appended = []
     with location.staging() as staging:
         written = staging / "rows"
         rows.write.parquet(written.path, partitionBy=partition_by)
-        if partition_by is None:
-            written.move_to(location / name)
-        else:
-            for partition in written.glob(f"{partition_by}=*"):
-                partition.move_to(location / partition.name / name)
+        for part in written.glob(f"{partition_by}=*") if partition_by else [written]:
+            appended.append((location / part.name if partition_by else location).new_folder(f"{APPEND}=a"))
+            part.move_to(appended[-1])
+    return appended

@@ -55,8 +55,9 @@ class SnapshotTable:
 class LogTable(SnapshotTable):
     """A table whose versions hold only what they add, so that a write costs no more than its own rows.
 
-    Reading combines the versions with `merge`, which must accept its own output as input. To keep reads short, all
-    that precedes every `fold_every`-th version is merged into a *fold*, which is then read in place of it.
+    Reading combines the versions with `merge`, which must accept its own output as input. To keep reads short, every
+    `fold_every` versions are merged into a *fold* that is then read in their place, every `fold_every` folds into a
+    larger one, and so on. So a row is rewritten once per tier. A fold keeps only what `shrink` leaves of its rows.
     """
 
     def __init__(
@@ -65,29 +66,43 @@ class LogTable(SnapshotTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         fold_every: int = FOLD_EVERY,
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         super().__init__(location, schema)
         self._merge = merge
         self._fold_every = fold_every
-        self._folds = SnapshotTable(location / "folds", schema)
+        self._shrink = shrink
 
     def read(self, before: int | None = None) -> DataFrame:
         """The merged rows of all versions, or of those before version `before`."""
-        return self._merge(self._scan(self._parts(before)))
+        return self._combine(self._parts(0, before))
 
     def write(self, rows: DataFrame, version: int | None = None) -> Location:
         """Add `rows` as the next version, or as `version`, and return the folder that holds just them."""
-        version = self.next_version() if version is None else version
-        if version > 0 and version % self._fold_every == 0:
-            self._folds.write(self.read(before=version), version - 1)
+        version, span = self.next_version() if version is None else version, 1
+        while version > 0 and version % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        if span > 1:
+            folded = self._shrink(self._combine(self._parts(version - span, version)))
+            SnapshotTable(self.location / f"folds-{span}", self.schema).write(folded, version - 1)
         return super().write(rows, version)
 
-    def _parts(self, before: int | None) -> list[Location]:
-        """The last fold and the versions after it."""
-        folds = self._folds.versions(before)
-        folded = max(folds, default=-1)
-        later = [folder for number, folder in self.versions(before).items() if number > folded]
-        return [folds[folded], *later] if folds else later
+    def _combine(self, parts: Sequence[Location]) -> DataFrame:
+        return self._merge(self._scan(parts))
+
+    def _parts(self, since: int, before: int | None) -> list[Location]:
+        """The fewest folds and versions that cover these versions, oldest first."""
+        covers = [(number, number, folder) for number, folder in self.versions(before).items()]
+        for tier in self.location.glob("folds*"):
+            # The folds of a tier that names no span reach back to the first version.
+            span, folds = tier.name.partition("-")[2], SnapshotTable(tier, self.schema).versions(before)
+            covers += [(last + 1 - int(span) if span else 0, last, folder) for last, folder in folds.items()]
+        parts = []
+        for first, last, folder in sorted(covers, key=lambda cover: (cover[0], -cover[1])):
+            if first >= since:
+                parts.append(folder)
+                since = last + 1
+        return parts
 
 
 class UpsertTable(LogTable):
@@ -97,9 +112,7 @@ class UpsertTable(LogTable):
         super().__init__(location, schema, fold_every=fold_every)
         self._keys = list(keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest rows of each key, now or before version `before` was written."""
-        parts = self._parts(before)
+    def _combine(self, parts: Sequence[Location]) -> DataFrame:
         base = self._scan(parts[:1])
         if len(parts) < 2:
             return base

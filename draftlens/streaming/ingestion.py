@@ -27,21 +27,20 @@ def new_matches(responses: DataFrame, folder: Location, workspace: Workspace, no
     """Land each new match once in the workspace's raw store, under the date that `now` gives for its batch.
 
     The ids already seen are the workspace's own ledger rather than private stream state. So the stream and the batch
-    runs can take turns on one workspace, and retries of one match collapse before they are shuffled. The ledger is read
-    once per batch, and only in the range of the batch's ids.
+    runs can take turns on one workspace, and retries of one match collapse before they are shuffled. A batch reads no
+    stored payload, and of the ledger only the pages that can hold its ids. Both stores merge their small appends as
+    they go, so a batch costs the same however long the stream has run.
     """
-    recovered_dates = set()
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        run_time = now()
-        run_date = clock.run_date(run_time)
-        if run_date not in recovered_dates:
-            ingest.recover(workspace, run_date)
-            recovered_dates.add(run_date)
+        ingest.record(workspace)
         answered = batch.where("payload IS NOT NULL")
         unseen = workspace.ledger.lacking(answered)
-        workspace.raw_store.add(history.first_payloads(answered, unseen), run_time)
-        workspace.ledger.add_new(unseen)
+        if count := unseen.count():
+            payloads = history.first_payloads(answered, unseen, count)
+            workspace.raw_store.add_new(payloads.withColumn("landed_at", F.lit(clock.in_utc(now()))))
+            workspace.ledger.add_new(unseen)
+            workspace.raw_store.table.settle(workspace.raw_store.unrecorded())
 
     return StreamJob(folder, responses, store, workspace.raw_store.read)
 

@@ -17,6 +17,8 @@ from draftlens.streaming.job import StreamJob
 
 # A copy of a match, with the fields that decide which one counts first.
 _COPY = ("landed_at", "file_path", novelty.BATCH_TIME, "patch", "game_duration", "participants")
+# A filter on more batches than this would skip too little to be worth its length.
+_MAX_NAMED_BATCHES = 256
 
 
 def champion_stats(files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
@@ -24,14 +26,16 @@ def champion_stats(files: DataFrame, folder: Location, settings: Settings = DEFA
 
     The state store keeps each match's latest copy and the batches that brought one. When a copy takes over, its sums
     enter the tally and it is logged under its batch. The copy that it replaces, if any, is looked up in the logs of
-    just those batches and its sums are taken out. So a batch of new matches reads no stored match at all.
+    just those batches and its sums are taken out. So a batch of new matches reads no stored match at all. Malformed
+    files go past the state store, straight to the quarantine.
     """
-    parsed, sound = novelty.stamped(documents.parse_documents(files)), F.isnull("reason")
-    set_aside = F.when(~sound, F.struct("file_path", "run_folder", "reason", "payload")).alias("set_aside")
-    updates = parsed.groupBy("match_id", set_aside).agg(
-        F.max(F.when(sound, F.struct(*_COPY))).alias("copy"), F.collect_set(novelty.BATCH_TIME).alias("batches")
-    )
-    copies = LogTable(folder / "copies", updates.select("match_id", "copy.*").schema.toNullable().toDDL())
+    parsed = _shared(documents.without_sound_text(documents.parse_documents(files)), "file_path")
+    matches = novelty.stamped(parsed.where("reason IS NULL")).groupBy("match_id")
+    latest = matches.agg(F.max(F.struct(*_COPY)).alias("copy"), F.collect_set(novelty.BATCH_TIME).alias("batches"))
+    set_aside = documents.malformed(parsed).select(F.struct("*").alias("set_aside"))
+    updates = latest.unionByName(set_aside, allowMissingColumns=True)
+    copy_schema = updates.select("match_id", "copy.*").schema.toNullable().toDDL()
+    copies = LogTable(folder / "copies", copy_schema, shrink=_last_logged)
     quarantine = LogTable(folder / "quarantine", documents.MALFORMED_SCHEMA)
     counted = SnapshotTable(folder / "tally", stats.TALLY_SCHEMA)
     result = SnapshotTable(folder / "result", stats.STATS_SCHEMA)
@@ -51,16 +55,25 @@ def champion_stats(files: DataFrame, folder: Location, settings: Settings = DEFA
     return StreamJob(folder, updates, store, result.read)
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` behind a shuffle that several branches can read, so that they are computed once for all of them.
+
+    Packed into one value, they give the optimizer no column or filter by which to tell the branches apart.
+    """
+    return rows.select(key, F.array(F.struct("*")).alias("packed")).repartition(key).select(F.inline("packed"))
+
+
 def _replaced(winners: DataFrame, logged: DataFrame) -> DataFrame:
     """The copies that counted before the `winners`. Parquet's statistics skip what other batches logged."""
     earlier = winners.select(F.explode(F.array_remove("batches", F.array_max("batches"))).alias("time"))
-    times = [F.timestamp_micros(F.lit(row[0])) for row in earlier.select(F.unix_micros("time")).distinct().collect()]
-    in_those_batches = logged.where(F.col(novelty.BATCH_TIME).isin(times))
-    return facts.first_of_each(
-        in_those_batches.join(winners.where("size(batches) > 1"), "match_id", "left_semi"),
-        ["match_id"],
-        F.desc(novelty.BATCH_TIME),
-    )
+    times = earlier.select(F.unix_micros("time")).distinct().take(_MAX_NAMED_BATCHES + 1)
+    if len(times) <= _MAX_NAMED_BATCHES:
+        logged = logged.where(F.col(novelty.BATCH_TIME).isin([F.timestamp_micros(F.lit(time)) for (time,) in times]))
+    return _last_logged(logged.join(winners.where("size(batches) > 1"), "match_id", "left_semi"))
+
+
+def _last_logged(copies: DataFrame) -> DataFrame:
+    return facts.first_of_each(copies, ["match_id"], F.desc(novelty.BATCH_TIME))
 
 
 def leaderboard(files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:

@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -40,6 +42,26 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stopping_at(monkeypatch) -> Callable:
+    """A block that has to be cut short, as by a killed process, at the given call of an object's method."""
+
+    @contextmanager
+    def block(owner: object, method: str, call: int = 1) -> Iterator[None]:
+        original, calls = getattr(owner, method), count(1)
+
+        def stop_or_go(*arguments, **options):
+            if next(calls) == call:
+                raise InterruptedError
+            return original(*arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, method, stop_or_go)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Iterator[Workspace]:
     """An empty workspace. Any mart that it enters in the catalog is taken out again."""

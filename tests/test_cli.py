@@ -54,6 +54,20 @@ def test_the_jobs_over_the_whole_store(command, folders):
     assert command("warehouse", settings='{"mart_min_games": 3}', **folders) == {"mart_rows": 10}
 
 
+def test_the_jobs_that_mend_and_tidy_a_workspace(command, folders, tmp_path):
+    workspace = folders["workspace"]
+    assert command("catch-up", first="2026-03-02", last="2026-03-03", **folders) == {"saved": 2, "skipped": 2}
+    assert command("patches", only="21.9", **folders)["output"]["reports"] == 3
+    assert command("replay-quarantine", "--renamed", "gameDuration", "gameLength", **folders) == {"runs": []}
+    assert command("repair", **folders) == {}
+    assert command("history", **folders) == {"versions": 0, "closed": 0}
+    assert command("migrate", workspace=workspace) == {"merged_appends": {"raw": 0, "ledger": 0, "cache": 0}}
+    assert command("maintain", cutoff="2026-04-01", workspace=workspace)["retired_runs"] == []
+    (tmp_path / "puuids.txt").write_text("TOP-100\np-A\n")
+    erased = command("erase", puuids=tmp_path / "puuids.txt", workspace=workspace)
+    assert (erased["raw"]["redacted"], erased["cache"]["deleted"]) == (2, 1)
+
+
 def test_a_named_query(command, folders):
     assert command("query", "current_patch", tables=folders["tables"]) == {"first_rows": [{"patch": "21.9"}]}
 

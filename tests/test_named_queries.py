@@ -21,6 +21,9 @@ ON_GENERATED_TABLES = (
     "import_identity_cache",
     "import_processed_ledger",
     "document_schema_drift",
+    "repair_raw_store",
+    "replay_quarantine",
+    "erase_players",
 )
 # These count, iterate or publish, and so have to do something sensible when there is nothing.
 ON_EMPTY_TABLES = (
@@ -36,6 +39,14 @@ ON_EMPTY_TABLES = (
     "identity_clusters",
     "ladder_reach_hops",
     "stream_leaderboard",
+    "backfill_missed_ingests",
+    "repair_raw_store",
+    "empty_role_warnings",
+    "replay_quarantine",
+    "maintain_stores",
+    "erase_players",
+    "snapshot_mart_history",
+    "backtest_top_champions",
 )
 
 

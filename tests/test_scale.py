@@ -47,6 +47,9 @@ def plan(spark, result) -> str:
         "identity_clusters",
         "ladder_reach_hops",
         "stream_player_sessions",
+        "backfill_missed_ingests",
+        "repair_raw_store",
+        "erase_players",
     ],
 )
 def test_shuffled_and_salted_joins_change_no_result(spark, league_dir, name):
@@ -167,3 +170,11 @@ def test_the_bloom_filter_passes_every_wanted_key_and_few_others(spark):
     passed = skew.narrow_to(rows, rows.where("key % 10 = 0"), "key")
     assert passed.where("key % 10 = 0").count() == 5_000
     assert passed.count() < 5_500
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000], ids=["by a Bloom filter", "by the ids"])
+def test_a_sparse_left_join_equals_a_plain_one(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(5_000).selectExpr("nullif(id % 2500, 7) AS key", "id AS value")
+    lookup = spark.range(0, 3_000, 10).selectExpr("id AS key", "-id AS found")
+    assert rows_of(skew.sparse_left_join(rows, lookup, "key")) == rows_of(rows.join(lookup, "key", "left"))

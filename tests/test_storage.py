@@ -37,6 +37,15 @@ def test_a_log_counts_a_repeated_version_once_across_its_folds(spark, folder):
     assert [rows_of(table.read(before)) for before in (2, 3, None)] == [[("a", 11)], [("a", 111)], [("a", 11_111)]]
 
 
+def test_a_fold_rewrites_only_its_own_tier(spark, folder):
+    table = LogTable(folder, SCHEMA, fold_every=2, shrink=lambda rows: rows.where("key != 'outdated'"))
+    for version in range(7):
+        table.write(frame(spark, SCHEMA, [("kept", version), ("outdated", version)]))
+    assert rows_of(SnapshotTable(folder / "folds-2", SCHEMA).read(), "value") == [(4,), (5,)]
+    assert rows_of(table.read()) == [*(("kept", version) for version in range(7)), ("outdated", 6)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
     table = UpsertTable(folder, SCHEMA, ["key"], fold_every=3)
     expected = []
@@ -68,6 +77,14 @@ def test_staging_removes_only_its_own_folder(folder):
     assert [child.name for child in folder.glob("*")] == ["kept"]
 
 
+def test_a_scope_removes_the_tables_that_were_stored_in_it_and_no_others(spark):
+    earlier = storage.store_table(spark.range(3))
+    with storage.scratch_scope():
+        (file, *_) = storage.store_table(earlier).inputFiles()
+    assert not storage.Location(spark, file).exists()
+    assert earlier.count() == 3
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     stored = storage.materialize(frame(spark, SCHEMA, [("a", 1)]))
     assert rows_of(stored) == [("a", 1)]

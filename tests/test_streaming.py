@@ -18,7 +18,19 @@ from draftlens.sources.storage import Location
 from draftlens.sources.tables import SCHEMAS, read_stream
 from draftlens.sources.versioned import LogTable
 from draftlens.streaming import ingestion, queries, statistics
-from tests.builders import MONDAY, RUN_TIME, arrow_table, document, file_rows, info, participant, rows_of, series
+from tests.builders import (
+    MONDAY,
+    RUN_TIME,
+    arrow_table,
+    document,
+    file_rows,
+    frame,
+    info,
+    participant,
+    rows_of,
+    series,
+    write_tables,
+)
 from tests.comparison import fetch
 
 
@@ -84,6 +96,25 @@ def test_a_later_copy_replaces_what_an_earlier_one_contributed(run_with_crash):
     assert seen == [[("Older", 1, 1.0)], both, both]
 
 
+def test_files_are_parsed_once_and_no_text_enters_the_state(spark, tmp_path):
+    data_dir = write_tables(tmp_path, match_files=file_rows([document(), "{}", None]))
+    arriving = read_stream(spark, f"{data_dir}/match_files.parquet", "match_files")
+    query = statistics.champion_stats(arriving, Location(spark, str(tmp_path / "job"))).start(availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress[0].numInputRows == 3
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+    assert "payload" not in spark.read.load(str(tmp_path / "job/checkpoint"), "statestore").schema.simpleString()
+
+
+def test_a_batch_that_stops_before_the_ledger_is_finished_by_its_retry(spark, workspace, stopping_at):
+    batch = frame(spark, "match_documents", [("A", "a", RUN_TIME)])
+    job = ingestion.new_matches(batch, workspace.root, workspace, lambda: RUN_TIME)
+    with stopping_at(workspace.ledger, "add_new"):
+        job.store(batch, 0)
+    job.store(batch, 0)
+    assert rows_of(job.result(), "match_id") == rows_of(workspace.ledger.read()) == [("A",)]
+
+
 def test_the_leaderboard_moves_on_to_a_new_patch_and_never_back(run_with_crash):
     old, new = file_rows(series("Ash", 5, 10)), file_rows(series("Birch", 4, 5, gameVersion="21.10.1"))
     results = run_with_crash(statistics.leaderboard, "match_files", [old, new, new + old])
