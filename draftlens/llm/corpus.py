@@ -21,8 +21,6 @@ SCHEMAS = {
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of `<data_dir>/<name>.parquet`, with numbers as wide as they were stored.
@@ -34,15 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if 0 < (location.file_size() or 0) < cores * CHUNK_BYTES else table
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, have Spark hand text to Python one chunk at a time.
-
-    At its default of 64 MB, the copies of a batch on both sides take several hundred MB per core outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

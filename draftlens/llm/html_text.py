@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.corpus import use_small_batches
 from draftlens.llm.html_lines import HEADINGS, PROSE, Element, Line, parse
 
 _SIGMA_LINES = 1.0
@@ -29,7 +28,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py()) for html in htmls), pa.string())
 
-    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 

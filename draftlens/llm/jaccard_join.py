@@ -101,7 +101,6 @@ _CELL = ("stored_block", "probe_block")
 
 
 def _join(docs: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool) -> DataFrame:
-    corpus.use_small_batches(docs.sparkSession)
     texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text"), "id")
     records = store_table(texts.mapInArrow(partial(_digests, similarity), _DIGEST_SCHEMA))
     classes = copy_classes(records)

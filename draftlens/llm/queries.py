@@ -1,22 +1,25 @@
 """Each operator applied to its whole table in a folder of corpus tables, with digests of what it produced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.llm import (
+    centroids,
     corpus,
     embedding_dedup,
     html_text,
     jaccard_join,
     mixing,
+    periodic_runs,
     quality_rules,
     sentence_pieces,
     substring_dedup,
+    suffix_dedup,
     token_files,
     warc,
 )
-from draftlens.llm.corpus import read_table
 from draftlens.llm.piece_model import PieceModel
+from draftlens.session import ARROW_BATCH_BYTES, adopt_tuning
 from draftlens.sources.storage import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -25,10 +28,16 @@ END_ID = 2
 SOURCE_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A query's table. A session that doesn't say how large Arrow batches may be gets the size of `build_session`."""
+    adopt_tuning(spark, ARROW_BATCH_BYTES)
+    return corpus.read_table(spark, data_dir, name)
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back from them."""
     path = scratch_folder(spark, "tokens").path
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_input(spark, data_dir, "documents")
     token_files.write_tokens(docs, path, corpus.tokenizer_file(WORD_TOKENIZER), END_ID)
     stored = token_files.read_tokens(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -37,12 +46,12 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     similarity = jaccard_join.Similarity(shingle_words=3, percent=90)
-    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"), similarity)
+    return jaccard_join.link_documents(read_input(spark, data_dir, "documents"), similarity)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base check and the rules calibrated for its language."""
-    judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    judged = quality_rules.judge(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
@@ -50,39 +59,39 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, and a digest of those that it keeps."""
-    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
+    cut = substring_dedup.remove_repeats(read_input(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     digest = F.sha2(F.concat_ws(" ", corpus.words()), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and its source's target."""
-    return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
+    return mixing.plan_mix(read_input(spark, data_dir, "documents"), SOURCE_MIX)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    extracted = html_text.extract_text(read_table(spark, data_dir, "pages"))
+    extracted = html_text.extract_text(read_input(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
     model = PieceModel.load(corpus.tokenizer_file(PIECE_MODEL))
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model, round_trip=True)
+    encoded = sentence_pieces.encode(read_input(spark, data_dir, "documents"), model, round_trip=True)
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decoded)
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of one label whose cosine is at least 0.93."""
-    return embedding_dedup.link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+    return embedding_dedup.link_vectors(read_input(spark, data_dir, "embeddings"), cosine=0.93)
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, and describe each record as read back from them."""
     path = scratch_folder(spark, "archives").path
-    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    warc.write_archives(read_input(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path).select(
         warc.page_id("record_id").alias("page_id"),
         "payload_bytes",
@@ -90,3 +99,50 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         warc.page_id("refers_to").alias("refers_to"),
     )
+
+
+def duplicate_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 400-byte strings that occur twice, and a digest of those that it keeps."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(corpus.text_or_empty()).cast("bigint")
+    return suffix_dedup.remove_duplicates(docs, min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all of them and of the collapsed text."""
+
+    def longest_first(run: Column) -> Column:
+        return F.struct((-run["length"]).alias("shortness"), run.alias("run"))
+
+    longest = F.array_min(F.transform("runs", longest_first))["run"]
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), min_words=6, min_repeats=4)
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among sixteen and its squared distance, with the inertias and a digest of its centroid."""
+    method = centroids.KMeans(clusters=16, iterations=3, dimensions=64, scale=64, seed=1)
+    clustering = centroids.cluster_vectors(read_input(spark, data_dir, "embeddings"), method)
+    # This has one row per cluster.
+    clusters = clustering.clusters().select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    joined = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

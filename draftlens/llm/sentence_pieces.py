@@ -33,7 +33,6 @@ def encode(docs: DataFrame, model: PieceModel, round_trip: bool = False, bucket_
     `bucket_bytes` sets the memory a task needs and has no bearing on the result.
     """
     spark = docs.sparkSession
-    corpus.use_small_batches(spark)
     buckets = parcels.bucket_count(corpus.total_bytes(docs), bucket_bytes, spark.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket")
     texts = docs.select("doc_id", "text", bucket).mapInArrow(partial(_pack, _TEXTS), parcels.SCHEMA)

@@ -91,7 +91,6 @@ class _Routing:
 def _find_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
-    corpus.use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     partitions = shuffle_partitions(docs.sparkSession)
     routing = _Routing(window, parcels.bucket_count(corpus.total_bytes(texts), bucket_bytes, partitions))

@@ -42,7 +42,6 @@ def write_tokens(
     are treated as in `one_per_id`. The tokenizer's JSON file is read here and travels with the tasks.
     """
     spark = docs.sparkSession
-    corpus.use_small_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")

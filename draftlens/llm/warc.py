@@ -50,7 +50,6 @@ def write_archives(
     revisits of it. A null html is an empty payload. A null or empty url is replaced by the record's id, and characters
     that a header cannot hold are percent-encoded. Further columns are ignored, and ids are treated as in `one_per_id`.
     """
-    corpus.use_small_batches(pages.sparkSession)
     payload = corpus.text_or_empty("html").cast("binary").alias("payload")
     pages = corpus.one_per_id(pages.select("page_id", "url", payload), "page_id")
     large = pages.where(F.length("payload") >= least_revisit_bytes)
