@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of corpus tables, and works on all that the stage
 before it kept. All but the last return the columns of `documents`; further input columns are dropped. An empty table
-passes through every stage. Each operator's docstring says what becomes of nulls and repeated ids.
+passes through every stage, and a very long text is worked on whole by each. Each operator's docstring says what becomes
+of nulls and repeated ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from draftlens.llm import corpus, jaccard_join, mixing, quality_rules, sentence_pieces, substring_dedup
 from draftlens.llm.piece_model import PieceModel
 from draftlens.llm.queries import PIECE_MODEL, SOURCE_MIX
-from draftlens.sources.storage import store_table
+from draftlens.session import ARROW_BATCH_BYTES, adopt_tuning
+from draftlens.sources.storage import scratch_folder, scratch_scope, store_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,29 +23,29 @@ PASSAGE_WORDS = 50
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base check, such as null and empty ones, or the rules calibrated on `labels`."""
-    return quality_rules.keep_good(docs.select(*COLUMNS), corpus.read_table(spark, sf_dir, "labels"))
+    return quality_rules.keep_good(_input(spark, docs), corpus.read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents linked by 80% of their five-word shingles."""
-    return jaccard_join.drop_near_duplicates(docs.select(*COLUMNS))
+    return jaccard_join.drop_near_duplicates(_input(spark, docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage only where it first occurs, and drop the documents that lose all their words by that."""
-    cut = substring_dedup.remove_repeats(docs.select(*COLUMNS), window=PASSAGE_WORDS)
+    cut = substring_dedup.remove_repeats(_input(spark, docs), window=PASSAGE_WORDS)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where("n_removed = 0 OR n_removed < n_words").withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share. A repeated document keeps its id."""
-    return mixing.mix(docs.select(*COLUMNS), SOURCE_MIX)
+    return mixing.mix(_input(spark, docs), SOURCE_MIX)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens) for every row, repeats included."""
-    encoded = sentence_pieces.encode(docs, PieceModel.load(corpus.tokenizer_file(PIECE_MODEL)))
+    encoded = sentence_pieces.encode(_input(spark, docs), PieceModel.load(corpus.tokenizer_file(PIECE_MODEL)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
@@ -57,8 +59,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir))
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    A finished stage frees its own intermediate tables and the result before it, so only the last result stays.
+    """
+    docs, earlier = corpus.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = store_table(stage(spark, docs, sf_dir), folder)
+        if earlier is not None:
+            earlier.remove()
+        earlier = folder
     return docs
+
+
+def _input(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's columns. A session that doesn't say how large Arrow batches may be gets the size of `build_session`."""
+    adopt_tuning(spark, ARROW_BATCH_BYTES)
+    return docs.select(*COLUMNS)
