@@ -4,7 +4,6 @@ import re
 from datetime import date
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from draftlens.plans import ingest, maintenance
@@ -48,7 +47,8 @@ def test_a_batch_with_one_very_old_id_reads_no_more_of_a_ten_times_larger_ledger
             lacking = ledger.lacking(materialize(ids(spark, size - 3, size + new_ids).union(ids(spark, 7, 8))))
             assert lacking.count() == new_ids
             costs[size, new_ids] = scanned(lacking)
-    assert all(0 < rows <= 4 * 256 and files <= 4 for rows, files in costs.values())
+    # Each of the four buckets may have to read its first page and its last, of 256 ids each.
+    assert all(0 < rows <= 4 * 2 * 256 and files <= 4 for rows, files in costs.values()), costs
 
 
 def test_bloom_filters_turn_away_unknown_ids_from_the_middle_of_the_ledger(spark, workspace, configure, monkeypatch):
