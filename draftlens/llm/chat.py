@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from draftlens.llm.batches import Batches
 from draftlens.llm.chat_template import Flattener, Part, Template, parse, unescape
 
-SEGMENT_TURNS = 1024
 DEFAULT_TEMPLATE = Template()
 
 _ROWS_PER_STEP = 256
@@ -23,7 +22,6 @@ _ATTACHMENT = pa.struct({"kind": pa.string(), "uri": pa.string(), "offset": pa.i
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
-        "segment": pa.list_(pa.int64()),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
         "attachments": pa.list_(_ATTACHMENT),
@@ -43,43 +41,35 @@ _DIGESTS = pa.schema(
 
 
 def format_conversations(
-    turns: DataFrame,
-    parts: str | None = None,
-    template: Template = DEFAULT_TEMPLATE,
-    segment_turns: int = SEGMENT_TURNS,
+    turns: DataFrame, parts: str | None = None, template: Template = DEFAULT_TEMPLATE
 ) -> DataFrame:
-    """(conv_id, segment, text, loss_spans, attachments, attachment_tokens) from rows of (conv_id, turn, role, text).
+    """(conv_id, text, loss_spans, attachments, attachment_tokens) from rows of (conv_id, turn, role, text).
 
-    `parts` names a column to use in place of `text`: an array of structs with any fields of `Part`. A conversation is
-    one row, unless it runs past `segment_turns`. It then goes on in further rows, in the order of `segment`, which
-    different tasks build. Rows are ordered by turn, a null one first, then by role and content; repeated rows all
-    stay. A null role or text is empty, null parts are skipped, and a null conv_id is a conversation. Further columns
-    are ignored.
+    `parts` names a column to use in place of `text`: an array of structs with any fields of `Part`. Rows are ordered
+    by turn, a null one first, then by role and content; the turn only sets the order, and repeated rows all stay. A
+    null role or text is empty, null parts are skipped, and a null conv_id is a conversation. Further columns are
+    ignored, and an empty table stays empty.
+
+    The turns are shuffled once. A conversation is one text however long it is, so a task has to hold that text.
     """
     content = F.col(parts) if parts else F.array(F.struct("text"))
-    stretch = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0)).alias("stretch")
-    rows = turns.select(F.col("conv_id").cast("bigint"), stretch, "turn", "role", content.alias("parts"))
-    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions(*rows.columns)
-    return ordered.mapInArrow(partial(_format, template, segment_turns), from_arrow_schema(_FORMATTED))
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", content.alias("parts"))
+    ordered = rows.repartition("conv_id").sortWithinPartitions(*rows.columns)
+    return ordered.mapInArrow(partial(_format, template), from_arrow_schema(_FORMATTED))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests by which to check the output against its source, from nothing but the formatted text and its mask.
 
     `turns_sha256` covers role, newline, content and newline of every turn; `loss_sha256` and `loss_chars` cover the
-    unescaped text under the mask. The segments of a conversation stream through one task, as a hash has to.
+    unescaped text under the mask.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(_digest_all, from_arrow_schema(_DIGESTS))
+    return formatted.select("conv_id", "text", "loss_spans").mapInArrow(_digest_all, from_arrow_schema(_DIGESTS))
 
 
-def _format(template: Template, segment_turns: int, batches: Batches) -> Batches:
-    segments = (
-        {"conv_id": conv_id, "segment": [stretch, number], **_flatten(template, some)}
-        for (conv_id, stretch), turns in groupby(_rows(batches), itemgetter("conv_id", "stretch"))
-        for number, some in enumerate(batched(turns, segment_turns))
-    )
-    return _batches(segments, _FORMATTED)
+def _format(template: Template, batches: Batches) -> Batches:
+    conversations = groupby(_rows(batches), itemgetter("conv_id"))
+    return _batches(({"conv_id": conv_id, **_flatten(template, turns)} for conv_id, turns in conversations), _FORMATTED)
 
 
 def _flatten(template: Template, turns: Iterable[dict]) -> dict:
@@ -96,21 +86,15 @@ def _flatten(template: Template, turns: Iterable[dict]) -> dict:
 
 
 def _digest_all(batches: Batches) -> Batches:
-    return _batches((_digest(*group) for group in groupby(_rows(batches), itemgetter("conv_id"))), _DIGESTS)
-
-
-def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
-    turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for segment in segments:
-        turns = parse(segment["text"])
-        learned = "".join(unescape(segment["text"][span["start"] : span["end"]]) for span in segment["loss_spans"])
-        turns_hash.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
-        loss_hash.update(learned.encode())
-        n_turns += len(turns)
-        loss_chars += len(learned)
-        formatted_chars += len(segment["text"])
-    values = conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars
+    return _batches((_digest(**row) for row in _rows(batches)), _DIGESTS)
+
+
+def _digest(conv_id: int | None, text: str, loss_spans: list[dict]) -> dict:
+    turns = parse(text)
+    said = "".join(f"{role}\n{content}\n" for role, content in turns)
+    learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
+    turns_digest, loss_digest = (hashlib.sha256(part.encode()).hexdigest() for part in (said, learned))
+    values = conv_id, len(turns), turns_digest, len(learned), loss_digest, len(text)
     return dict(zip(_DIGESTS.names, values, strict=True))
 
 

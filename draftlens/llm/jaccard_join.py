@@ -68,7 +68,8 @@ def link_documents(
 
     Words are compared with A-Z in lower case. A text shorter than a shingle has its whole word sequence as its only
     one. A null or wordless text has none and links with nothing. Further columns are ignored, and ids are treated as
-    in `one_per_id`. `block_shingles` sets the memory a task needs and has no bearing on the result.
+    in `one_per_id`. `block_shingles` sets the memory a task needs and has no bearing on the result. A very long text
+    is one set like any other, and an empty table stays empty.
 
     Exact copies cost no comparisons. The links within a group of different but similar texts are all counted, which
     takes time in the square of its size; that work is spread over cells, and no pair ever leaves a task. Use

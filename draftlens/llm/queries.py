@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import (
     centroids,
+    chat,
     corpus,
     embedding_dedup,
     html_text,
@@ -46,7 +47,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     similarity = jaccard_join.Similarity(shingle_words=3, percent=90)
-    return jaccard_join.link_documents(read_input(spark, data_dir, "documents"), similarity)
+    return jaccard_join.group_documents(read_input(spark, data_dir, "documents"), similarity)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,11 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and digest each as read back from its formatted text."""
+    return chat.read_back(chat.format_conversations(turns))
+
+
 def duplicate_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to 400-byte strings that occur twice, and a digest of those that it keeps."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")

@@ -20,7 +20,5 @@ WITH RECURSIVE lowered AS (
     UNION
     SELECT reach.doc_id, other FROM reach JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from draftlens.llm import chat
+from draftlens.llm import chat, queries
 from draftlens.llm.chat_template import CONTROL_STRINGS, Flattener, Part, Template, escape, parse, unescape
 from draftlens.llm.corpus import SCHEMAS
+from draftlens.portable_sql import statement
 from tests.builders import frame, rows_of
+from tests.comparison import assert_matches_sql
 
 FRAGMENTS = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "|image|>", "\n", "é😀", "assistant"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -50,21 +52,37 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 
 def test_odd_rows_and_a_long_conversation_read_back_in_order(spark):
-    long = [(7, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(25)]
-    long.append((7, 25, "user", "x" * 10**6))
+    long = [(7, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(5_000)]
+    long.append((7, 10**12, "user", "x" * 10**6))
     odd = [(1, None, "user", "a"), (1, 0, None, None), *[(1, 0, "assistant", "b")] * 5, (1, 0, "assistant", "c")]
     conversations = {None: [(None, -3, "assistant", "")], 1: odd, 7: long}
     turns = frame(spark, SCHEMAS["conversations"], [row for rows in conversations.values() for row in rows[::-1]])
-    formatted = chat.format_conversations(turns.withColumns({"parts": F.lit(1), "stretch": F.lit(1)}), segment_turns=4)
-    assert rows_of(formatted.groupBy("conv_id").count()) == [(None, 1), (1, 2), (7, 7)]
+    formatted = chat.format_conversations(turns.withColumn("parts", F.lit(1)))
+    beginnings = formatted.select("conv_id", F.regexp_count("text", F.lit("<s>")))
+    assert rows_of(beginnings) == [(None, 1), (1, 1), (7, 1)]
 
+    marks = {"user": "[INST][/INST]", "assistant": "[RESP]</s>", None: "[ROLE][SAYS][/ROLE]"}
     expected = []
     for conv_id, rows in conversations.items():
         said = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in rows)
         learned = "".join(text for *_, role, text in rows if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (said, learned)]
-        expected.append((conv_id, len(rows), digests[0], len(learned), digests[1]))
-    assert rows_of(chat.read_back(formatted).drop("formatted_chars")) == expected
+        length = len("<s>") + sum(len(marks[role] + (text or "")) for *_, role, text in rows)
+        expected.append((conv_id, len(rows), digests[0], len(learned), digests[1], length))
+    assert rows_of(chat.read_back(formatted)) == expected
+
+
+def test_turn_numbers_only_set_the_order_and_the_text_is_shuffled_once(spark):
+    said = [(1, 0, "user", "Q"), (1, 1, "assistant", "A"), (2, 1_000, "user", "Q"), (2, 2_000, "assistant", "A")]
+    turns = frame(spark, SCHEMAS["conversations"], said)
+    assert rows_of(chat.format_conversations(turns), "text") == [("<s>[INST]Q[/INST][RESP]A</s>",)] * 2
+    assert queries.chat_digests(turns)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_generated_conversations_against_sql(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    digests = queries.chat_digests(queries.read_input(spark, data_dir, "conversations"))
+    assert assert_matches_sql(digests, data_dir, statement("chat_digests")) > 0
 
 
 def test_an_empty_table(spark):
