@@ -11,6 +11,7 @@ from html.parser import HTMLParser
 # Groups of HTML elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
+CELLS = frozenset("td th caption summary address".split())
 _BLOCKS = PROSE | frozenset(
     "address article aside body caption center details dialog div fieldset footer form header hgroup hr html legend "
     "main menu nav section summary table tbody td tfoot th thead tr".split()
@@ -28,23 +29,37 @@ _CLOSED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words by which the class, id or role of an element commonly marks adverts and other page furniture.
+# Words by which the class, id or role of an element commonly marks the parts of a page around its article, adverts,
+# reader comments and other inserts. A name means furniture if its other words only say where or what shape that is.
+PAGE_PARTS = frozenset(
+    "nav navbar navigation menu toolbar topbar header masthead banner footer contentinfo sidebar aside complementary "
+    "widget form".split()
+)
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer "
-    "contentinfo copyright sidebar aside complementary widget related recommended share sharing social cookie cookies "
-    "consent gdpr notice alert popup modal dialog newsletter subscribe signup login search comment comments replies "
-    "reply disqus".split()
+_COMMENT_WORDS = frozenset("comment comments replies reply disqus".split())
+_INSERT_WORDS = frozenset(
+    "breadcrumb breadcrumbs pagination pager copyright related recommended share sharing social cookie cookies consent "
+    "gdpr notice alert popup modal dialog newsletter subscribe signup login search".split()
+)
+_FURNITURE_WORDS = PAGE_PARTS | _ADVERT_WORDS | _COMMENT_WORDS | _INSERT_WORDS
+_LAYOUT_WORDS = frozenset(
+    "site page global main primary secondary top bottom left right side mid middle inline inner outer sticky mobile "
+    "area bar block body box button buttons card column container icons item items link links list panel row section "
+    "slot text thread tools unit wrap wrapper zone article articles post posts entry story stories user reader".split()
 )
+_TOPIC_WORDS = frozenset("advertising navigation copyright sharing social cookies consent search form".split())
 _ARTICLE_WORDS = frozenset("article post entry story".split())
-_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, which holds the lines from `first` up to `end`. `marks` are its signs of being page furniture."""
+    """An element, which holds the lines from `first` up to `end`.
+
+    `marks` are the words by which its tag or a whole name calls it page furniture. It is only `suspect` if such a word
+    is part of a name that says something else too, as in `related-work`.
+    """
 
     tag: str
     parent: "Element | None"
@@ -52,12 +67,23 @@ class Element:
     end: int = 0
     classes: str = ""
     marks: frozenset[str] = frozenset()
+    suspect: bool = False
     landmark: bool = False
     names_article: bool = False
     hidden: bool = False
     in_link: bool = False
     block: "Element | None" = None
 
+    @property
+    def lines(self) -> int:
+        """How many lines it holds."""
+        return self.end - self.first
+
+    @property
+    def kind(self) -> tuple:
+        """What it has in common with the siblings that are set like it."""
+        return self.parent, self.tag, self.classes
+
 
 @dataclass(slots=True)
 class Line:
@@ -136,10 +162,9 @@ class _LineParser(HTMLParser):
 
     def _read_attributes(self, element: Element, attributes: dict[str, str]) -> None:
         element.classes = attributes.get("class", "")
-        names = f"{element.classes} {attributes.get('id', '')} {attributes.get('role', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_FLAG.sub("", names))}
-        element.marks |= words & _FURNITURE_WORDS
-        element.names_article = bool(words & _ARTICLE_WORDS)
+        for attribute in ("class", "id", "role"):
+            for name in attributes.get(attribute, "").split():
+                _read_name(element, {word.lower() for word in _NAME_WORD.findall(name)}, is_id=attribute == "id")
         element.landmark |= attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         inline_advert = element.tag not in _BLOCKS and bool(element.marks & _ADVERT_WORDS)
         invisible = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -164,3 +189,14 @@ class _LineParser(HTMLParser):
             self.lines.append(Line(text, self._tags, self._links, self._link_chars, block or self._open[-1].block))
             self._tags = 0
         self._parts, self._links, self._link_chars = [], 0, 0
+
+
+def _read_name(element: Element, words: set[str], is_id: bool) -> None:
+    """The id of a heading or a section is mostly made from its title, and so tells its topic and not its purpose."""
+    element.names_article |= bool(words & _ARTICLE_WORDS)
+    if not (marks := words & _FURNITURE_WORDS) or (is_id and element.tag in HEADINGS):
+        return
+    if words - marks - _LAYOUT_WORDS or (is_id and element.tag == "section" and marks <= _TOPIC_WORDS):
+        element.suspect = True
+    else:
+        element.marks |= marks

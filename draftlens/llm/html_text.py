@@ -1,29 +1,39 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and the lines are clustered into dense and sparse ones.
-The dense lines show where the article is. Its region is then widened to the element that holds them, so that a
-heading or a short last paragraph, sparse as it is, stays with its article.
+Runs of dense lines are the content regions. The article is the element with the weightiest regions, and of that
+element the regions stay, together with the headings, paragraphs and cells between and around them.
+
+Markup helps where ratios can't tell, as between an article and a long comment. A tag or a whole name that means page
+furniture rules its element out. A mere word inside a longer name never does so for a dense region.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.html_lines import HEADINGS, PROSE, Element, Line, parse
+from draftlens.llm.batches import runs
+from draftlens.llm.html_lines import CELLS, PAGE_PARTS, PROSE, Element, Line, parse
 
 _SIGMA_LINES = 1.0
 _RADIUS = 3
-# Dense text counts this many times over beside the page's title, and again inside an article or main element.
+# A region counts this many times over beside the page's title, again inside an article or main element, and as many
+# times less under a suspect name.
 _PRIOR = 8
 _MENU_LINK_SHARE = 0.7
+_MENU_LINKS = 3
 _WHOLE_PAGE = ("html", "body")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Every row of `pages` with the `main_text` of its html as `text`, which replaces any column of that name."""
+    """Every row of `pages` with the `main_text` of its html as `text`, which replaces any column of that name.
+
+    Ids play no part, and an empty table stays empty. A very long page is read whole, in one pass.
+    """
 
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py()) for html in htmls), pa.string())
@@ -38,15 +48,28 @@ def main_text(html: str | None) -> str:
     goes.
     """
     lines, blocks = parse(html or "")
-    usable = _outside_furniture(lines, blocks)
+    wrappers = _wrappers(blocks)
+    usable = _outside_furniture(lines, blocks, wrappers)
     prose_chars = np.array([max(len(line.text) - line.link_chars, 0) for line in lines]) * usable
     if not prose_chars.any():
         return ""
     ratios = prose_chars / np.array([max(line.tags, 1) for line in lines])
+    dense = in_regions(ratios)
+    article, span = _article(lines, blocks, prose_chars * dense, usable, wrappers)
+    numbers = [number for number in span if usable[number]]
+    content = _content([lines[number] for number in numbers], dense[numbers], article, blocks)
+    return " ".join(line.text for line in _without_menus(content, article))
+
+
+def in_regions(ratios: np.ndarray) -> np.ndarray:
+    """Which lines lie in a content region. Smoothing blurs a region's ends, so those are cut back to dense lines."""
     # On a logarithmic scale, one huge paragraph cannot make all others look sparse.
-    dense = upper_cluster(smooth(np.log1p(ratios)) * (ratios > 0))
-    start, end = _region(lines, blocks, prose_chars * dense, usable)
-    return " ".join(lines[i].text for i in range(start, end) if usable[i] and not _is_menu(lines[i]))
+    levels = np.log1p(ratios)
+    dense, dense_alone = upper_cluster(smooth(levels) * (levels > 0)), upper_cluster(levels)
+    for start, end in runs(dense):
+        if len(own := start + np.flatnonzero(dense_alone[start:end])):
+            dense[start : own[0]] = dense[own[-1] + 1 : end] = False
+    return dense
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -63,21 +86,24 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return upper
 
 
-def _outside_furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Which lines lie in no element that is marked as furniture.
+def _wrappers(blocks: list[Element]) -> set[Element]:
+    """The elements around the article, on which no name or tag counts, such as a form around the whole page."""
+    titled = _holding(blocks, lambda block: block.tag == "h1")
+    with_prose = _holding(blocks, lambda block: block.tag == "p" or block.landmark)
+    first_landmark = next((block for block in blocks if block.landmark), None)
+    around_landmark = _holding(blocks, lambda block: block is first_landmark)
 
-    A mark doesn't count on a wrapper of the article itself, such as a form around the whole page. The heading in an
-    article's own header belongs to the article.
-    """
-    titled, with_prose, wrappers = set(), set(), set()
-    for block in reversed(blocks):
-        for holders, holds in ((titled, block.tag == "h1"), (with_prose, block.tag == "p" or block.landmark)):
-            if holds or block in holders:
-                holders.update((block, block.parent))
-        around_article = block in titled and block in with_prose and not block.marks & {"header", "masthead", "banner"}
-        if around_article or block.tag == "main" or block in wrappers:
-            wrappers.update((block, block.parent))
-    furniture, in_article, title_only = set(), set(), set()
+    def wraps(block: Element) -> bool:
+        if titled:
+            return block in titled and block in with_prose and not block.marks & {"header", "masthead", "banner"}
+        return block in around_landmark and block.tag in ("div", "form") and block.marks <= PAGE_PARTS
+
+    return {*filter(wraps, blocks), *_holding(blocks, lambda block: block.tag == "main" or (titled and wraps(block)))}
+
+
+def _outside_furniture(lines: list[Line], blocks: list[Element], wrappers: set[Element]) -> np.ndarray:
+    """Which lines lie in no element that is marked as furniture. The prose in an article's own header is its own."""
+    furniture, in_article, in_own_header = set(), set(), set()
     for block in blocks:
         if block.landmark or block.names_article or block.parent in in_article:
             in_article.add(block)
@@ -85,23 +111,23 @@ def _outside_furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
         own_header = block in in_article and block.marks == {"header"}
         if block.parent in furniture or (marked and not own_header):
             furniture.add(block)
-        elif marked or block.parent in title_only:
-            title_only.add(block)
-    furniture.update(block for block in title_only if block.tag not in HEADINGS)
+        elif marked or block.parent in in_own_header:
+            in_own_header.add(block)
+    furniture.update(block for block in in_own_header if block.tag not in PROSE)
     return np.array([line.block not in furniture for line in lines], bool)
 
 
-def _region(lines: list[Line], blocks: list[Element], weights: np.ndarray, usable: np.ndarray) -> tuple[int, int]:
-    """The lines of the element that holds most dense text, by `weights`, together with the title just above it."""
-    holder, landmark = {}, {None: None}
-    for block in blocks:
-        passes_on = block.parent and not block.landmark and (block.tag in PROSE or block.end - block.first <= 1)
-        holder[block] = holder[block.parent] if passes_on else block
-        landmark[block] = block if block.landmark else landmark[block.parent]
+def _article(
+    lines: list[Line], blocks: list[Element], weights: np.ndarray, usable: np.ndarray, wrappers: set[Element]
+) -> tuple[Element, range]:
+    """The element whose regions have most of the dense lines' `weights`, and its lines with the title just above."""
+    holder = _innermost(blocks, lambda it: not it.parent or it.landmark or (it.tag not in PROSE and it.lines > 1))
+    landmark = _innermost(blocks, lambda block: block.landmark)
+    suspect = _innermost(blocks, lambda block: block.suspect and not block.landmark and block not in wrappers)
     votes, with_paragraphs = Counter(), set()
     for number in np.flatnonzero(weights):
         block = lines[number].block
-        votes[holder[block]] += weights[number]
+        votes[holder[block]] += weights[number] / (_PRIOR if suspect[block] else 1)
         if block.tag == "p":
             with_paragraphs.add(block.parent)
     titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and usable[number]]
@@ -114,18 +140,16 @@ def _region(lines: list[Line], blocks: list[Element], weights: np.ndarray, usabl
         votes[holder[lines[title].block]] += 1
     core = max(votes, key=lambda block: votes[block] * _PRIOR ** ((block in titled) + (landmark[block] is not None)))
 
-    kinds = Counter((block.parent, block.tag, block.classes) for block in votes)
+    kinds = Counter(block.kind for block in votes)
     while core.parent and core.tag != "article":
-        one_of_several = kinds[core.parent, core.tag, core.classes] > 1 and (core.classes or core.tag != "div")
+        one_of_several = kinds[core.kind] > 1 and (core.classes or core.tag != "div")
         embedded = core.parent in with_paragraphs and core.parent.tag not in _WHOLE_PAGE
         if not (one_of_several or embedded or (landmark[core.parent] and landmark[core.parent].tag == "article")):
             break
         core = core.parent
 
-    start, end = core.first, core.end
-    if core.tag in _WHOLE_PAGE:
-        start, end = _dense_stretch(lines, weights)
-    return max((title for title in titles if start - _RADIUS <= title <= start), default=start), end
+    start, end = _dense_stretch(lines, weights) if core.tag in _WHOLE_PAGE else (core.first, core.end)
+    return core, range(max((title for title in titles if start - _RADIUS <= title <= start), default=start), end)
 
 
 def _dense_stretch(lines: list[Line], weights: np.ndarray) -> tuple[int, int]:
@@ -134,13 +158,68 @@ def _dense_stretch(lines: list[Line], weights: np.ndarray) -> tuple[int, int]:
     prose = [number for number in dense if lines[number].block.tag in PROSE]
     dense = prose if 2 * weights[prose].sum() > weights.sum() else dense
     start, end = dense[0], dense[-1] + 1
-    while start > 0 and lines[start - 1].block.tag in PROSE and not _is_menu(lines[start - 1]):
+    while start > 0 and lines[start - 1].block.tag in PROSE and not _is_links(lines[start - 1]):
         start -= 1
-    while end < len(lines) and lines[end].block.tag in PROSE and not _is_menu(lines[end]):
+    while end < len(lines) and lines[end].block.tag in PROSE and not _is_links(lines[end]):
         end += 1
     return start, end
 
 
-def _is_menu(line: Line) -> bool:
-    linked_prose = line.links < 3 and (line.block.tag in HEADINGS or line.block.tag in ("p", "td"))
+def _content(lines: list[Line], dense: np.ndarray, article: Element, blocks: list[Element]) -> list[Line]:
+    """The article's dense lines, and the sparse ones that are prose, cells or plainly set like a dense one.
+
+    An element with a suspect name needs a dense line that is set like the others, or a section's paragraph, to stay.
+    """
+    around = _holding(blocks, lambda block: block is article)
+    suspect = _innermost(blocks, lambda block: block.suspect and block not in around)
+    regions = [line.block for line, is_dense in zip(lines, dense, strict=True) if is_dense]
+    body_tags = {"p", *(block.tag for block in regions if not suspect[block])}
+    in_sections = (line.block for line in lines if line.block.tag == "p" and line.block.parent.tag == "section")
+    cleared = {None, *(suspect[block] for block in (*regions, *in_sections) if block.tag in body_tags)}
+    kinds = {block.kind for block in regions}
+
+    def belongs(line: Line) -> bool:
+        block = line.block
+        return block.tag in PROSE or block.tag in CELLS or block is article or (block.kind in kinds and line.tags <= 2)
+
+    kept = (line for line, is_dense in zip(lines, dense, strict=True) if is_dense or belongs(line))
+    return [line for line in kept if suspect[line.block] in cleared]
+
+
+def _without_menus(lines: list[Line], article: Element) -> list[Line]:
+    """Drop bars and lists of links. A list that has other items, few, or paragraphs on both sides is no menu."""
+    items, paragraphs = defaultdict(list), defaultdict(list)
+    for line in lines:
+        if line.block.tag in ("li", "p"):
+            (items if line.block.tag == "li" else paragraphs)[line.block.parent].append(line)
+
+    def is_menu(listing: Element) -> bool:
+        beside = paragraphs[listing.parent] if article.tag not in _WHOLE_PAGE else []
+        enclosed = beside and beside[0].block.first < listing.first < beside[-1].block.first
+        linked = sum(map(_is_links, items[listing]))
+        return linked >= max(_MENU_LINKS, _MENU_LINK_SHARE * len(items[listing])) and not enclosed
+
+    own_lists = {listing for listing in items if not is_menu(listing)}
+    return [line for line in lines if line.block.parent in own_lists or not _is_links(line)]
+
+
+def _is_links(line: Line) -> bool:
+    linked_prose = line.links < _MENU_LINKS and line.block.tag != "li" and line.block.tag in PROSE | CELLS
     return line.link_chars > _MENU_LINK_SHARE * (len(line.text) - 3 * max(line.links - 1, 0)) > 0 and not linked_prose
+
+
+def _holding(blocks: list[Element], test: Callable[[Element], object]) -> set[Element]:
+    """The elements that pass a test, and all that lie around one."""
+    found = set()
+    for block in reversed(blocks):
+        if block in found or test(block):
+            found.update((block, block.parent))
+    return found - {None}
+
+
+def _innermost(blocks: list[Element], test: Callable[[Element], object]) -> dict[Element | None, Element | None]:
+    """For each element, itself or the nearest around it that passes a test, if any does."""
+    found = {None: None}
+    for block in blocks:
+        found[block] = block if test(block) else found[block.parent]
+    return found

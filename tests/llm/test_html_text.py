@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from draftlens.llm import html_text, queries
 from draftlens.llm.corpus import SCHEMAS, read_table
 from draftlens.llm.html_text import extract_text, main_text, smooth, upper_cluster
 from tests.builders import frame, rows_of
@@ -90,6 +91,43 @@ def test_a_short_article_is_not_outweighed_by_its_comments():
     assert main_text(f"<div><h1>News</h1><p>{story}</p></div><div><h3>Readers</h3>{comments}</div>") == f"News {story}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{0}</p><p>{1}</p></article></div>',
+        '<div class="content-sidebar-wrap"><div><h2>Title</h2><p>{0}</p><p>{1}</p></div></div>',
+        '<div class="sidebar-right"><article><h2>Title</h2><p>{0}</p><p>{1}</p></article></div>',
+        '<h1>Title</h1><article class="post tag-cookies"><p>{0}</p><p>{1}</p></article>',
+        '<article><h1>Title</h1><p>{0}</p><section id="related-work"><h2>Related work</h2><p>{1}</section></article>',
+        '<article><h1>Title</h1><p>{0}</p><section id="advertising"><h2>Advertising</h2><p>None.</section></article>',
+        '<article><h1>Title</h1><p>{0}</p><div class="social-impact"><p>{1}</p></div></article>',
+        '<article><h1>Title</h1><p>{0}</p><h2 id="social-history">Social history</h2><p>{1}</p></article>',
+        "<article><header><h1>Title</h1><p>A lead.</p></header><p>{0}</p><p>{1}</p></article>",
+        '<article><h1>Title</h1><p>{0}</p><ul><li>plain item</li><li><a href="/">linked item</a></li></ul></article>',
+        "<article><h1>Title</h1><p>{0}</p><ol>" + '<li><a href="/">source</a>' * 5 + "</ol><p>{1}</p></article>",
+        "<article><h1>Title</h1><p>{0}</p><table>" + "<tr><th>a<td>1" * 9 + "</table></article>",
+    ],
+    ids=range(12),
+)
+def test_no_word_inside_a_name_and_no_link_costs_the_article_its_text(page):
+    article = page.format(*(prose(random.Random(seed), 50) for seed in (1, 2)))
+    furniture = f'<div class="cookie-notice"><p>{prose(random.Random(3), 40)}</p></div>'
+    whole = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert main_text(article) == main_text(f"<nav>Home</nav>{furniture}{article}<div>Imprint</div>") == whole
+
+
+def test_without_telling_tags_or_names_smoothing_and_clustering_decide(monkeypatch):
+    first, second = (prose(random.Random(seed), 70) for seed in (1, 2))
+    chrome = "".join(f"<div><span>{word}</span> <span><b>|</b></span></div>" for word in "Home News Print Top".split())
+    page = f"<div>{chrome}<div>{first}</div><div><b><i>So</i></b> <i>it</i> is.</div><div>{second}</div>{chrome}</div>"
+    assert main_text(page) == f"{first} So it is. {second}"
+    with monkeypatch.context() as patch:
+        patch.setattr(html_text, "smooth", lambda values: values)
+        assert main_text(page) == f"{first} {second}"
+    monkeypatch.setattr(html_text, "upper_cluster", lambda values: values > 0)
+    assert main_text(page).startswith("Home | News")
+
+
 def test_smoothing_carries_a_dense_region_over_a_short_line():
     ratios = np.array([0.2, 0.2, 0.2, 5, 5, 1, 5, 5, 0.2, 0.2, 0.2])
     dense = upper_cluster(smooth(ratios))
@@ -99,7 +137,9 @@ def test_smoothing_carries_a_dense_region_over_a_short_line():
 
 
 def test_generated_pages_give_their_article_element(spark, data_root):
-    for row in extract_text(read_table(spark, str(data_root / "sf0.1"), "pages")).collect():
+    data_dir = str(data_root / "sf0.1")
+    for row in queries.page_texts(spark, data_dir).join(read_table(spark, data_dir, "pages"), "page_id").collect():
+        assert row.n_chars == len(row.text)
         article = re.sub(r"</?b>", "", re.search(r"<article>(.*)</article>", row.html, re.DOTALL)[1])
         assert row.text == " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
 
