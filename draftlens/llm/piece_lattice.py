@@ -6,10 +6,13 @@ last piece of the best segmentation of the word up to there. Following the survi
 For a unigram model the survivor is the edge with the highest summed score. The scores of a BPE model are merge
 priorities, and their sums would give other ids than the model was trained with. There an edge replaces the survivor
 if BPE would merge it: its right part is that survivor, and its left part has not been absorbed by a better merge.
+
+A step looks back no further than the longest piece. So edges are grouped by word and by a stretch of fixed length, and
+the fold's state is carried from one stretch to the next. Nearly every word ends within its first.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -18,30 +21,53 @@ from pyspark.sql import functions as F
 from draftlens.llm.corpus import let
 from draftlens.llm.piece_model import LONGEST_PIECE, PieceModel
 from draftlens.session import shuffle_partitions
+from draftlens.sources.storage import store_table
+
+# The bytes of a word whose edges are held at once. A run of dashes has some sixteen edges per byte.
+STRETCH_BYTES = 32 << 10
 
 _Fold = Callable[[Column, Column], Column]
 
-_STRETCH = 64
+_BLOCK = 64
+_LENGTHS = LONGEST_PIECE + 1
 # A task sorts dozens of edges for each of its words, so it gets fewer rows than the session's shuffles give it.
 _FINER_PARTITIONS = 4
 
 
-def segment(words: DataFrame, model: PieceModel) -> DataFrame:
+def segment(words: DataFrame, model: PieceModel, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """The rows of `words` with the `ids` of their `word`, UTF-8 from a `WordSplitter`. Each is worked out once."""
+    spark = words.sparkSession
+    # The pieces are a vocabulary, which doesn't grow with the corpus.
+    pieces = F.broadcast(spark.createDataFrame(model.pieces))
+    longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
+    start = "1L" if model.merges else "named_struct('score', 0D, 'length', 0)"
+    untouched = ("0 AS done", f"array({start}) AS states", "array()::array<int> AS survivors")
+    unfinished = words.select("word").distinct().selectExpr("word", *untouched)
+    advanced = let(let(F.col("edges"), _by_end), partial(_advance, model, stretch_bytes))
+    partitions, finished = _FINER_PARTITIONS * shuffle_partitions(spark), []
+    while partitions:
+        lattices = _lattices(unfinished, pieces, longest, stretch_bytes, partitions)
+        folded = store_table(lattices.select("word", F.inline(F.array(advanced))))
+        finished.append(folded.where("ids IS NOT NULL").select("word", "ids"))
+        unfinished = folded.where("states IS NOT NULL").drop("ids")
+        partitions = min(partitions, unfinished.count())
+    paths = reduce(DataFrame.union, finished)
+    return words.join(paths, "word", "left").withColumn("ids", F.coalesce("ids", _unknown(model)))
+
+
+def _lattices(unfinished: DataFrame, pieces: DataFrame, longest: int, stretch_bytes: int, partitions: int) -> DataFrame:
+    """Each word that has any with the `edges` that end in its next stretch, or at most a piece before it."""
     # Edges name their word by 128 bits of hash; if each carried it, a word would take the square of its length.
     key = {"key": F.xxhash64("word"), "check": F.xxhash64(F.lit(1), "word")}
-    distinct = words.select("word").distinct().withColumns(key)
-    distinct = distinct.repartition(_FINER_PARTITIONS * shuffle_partitions(words.sparkSession), *key)
-    longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
-    ends = distinct.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
+    words = unfinished.withColumns(key | {"first_end": F.expr(f"greatest(done - {longest}, 0) + 1")})
+    last_end = f"least(done + {stretch_bytes}, length(word))"
+    ends = words.repartition(partitions, *key).withColumn("end", F.expr(f"explode(sequence(first_end, {last_end}))"))
     spans = ends.withColumn("start", F.expr(f"explode(sequence(end - 1, greatest(end - {longest}, 0), -1))"))
-    substrings = spans.withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-    edges = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece")
-    edges = edges.selectExpr(*key, "if(start = 0, word, NULL) AS word", "struct(end, length, id, score, tail) AS edge")
-    lattices = edges.groupBy(*key).agg(F.max("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
-    ending = let(F.col("edges"), _by_end)
-    paths = lattices.select("word", let(ending, lambda bound: _viterbi(bound, model)).alias("ids"))
-    return words.join(paths, "word", "left").withColumn("ids", F.coalesce("ids", _unknown(model)))
+    edges = spans.withColumn("piece", F.expr("substring(word, start + 1, end - start)")).join(pieces, "piece")
+    carried = f"if(length = 1 AND start < first_end, struct({', '.join(unfinished.columns)}), NULL) AS carried"
+    by_word = edges.selectExpr(*key, carried, "struct(end, length, id, score, tail) AS edge").groupBy(*key)
+    lattices = by_word.agg(F.any_value("carried", True).alias("carried"), F.collect_list("edge").alias("edges"))
+    return lattices.select("carried.*", F.sort_array("edges").alias("edges"))
 
 
 def _by_end(edges: Column) -> Column:
@@ -56,27 +82,52 @@ def _by_end(edges: Column) -> Column:
     return let(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda number: edges[number]["length"] == 1), cut)
 
 
-def _viterbi(ending: Column, model: PieceModel) -> Column:
-    """The ids on the best path, from the edges `ending` with each character."""
-    characters = F.size(ending)
-    places = F.sequence(F.lit(0), characters - 1)
-    forward = _longest_merges if model.merges else _best_sums
+def _advance(model: PieceModel, stretch_bytes: int, ending: Column) -> Column:
+    """Fold a word's next stretch, from the edges `ending` with each character: (done, states, survivors, ids).
+
+    A finished word has only its `ids`. Any other has its last `states`, and its `survivors` so far as id and length in
+    one number each.
+    """
+    done = F.col("done") + stretch_bytes
+    places = F.filter(F.sequence(F.lit(0), F.size(ending) - 1), lambda place: ending[place][0]["end"] > F.col("done"))
+
+    def survivor(place: Column, state: Column) -> Column:
+        def survives(edge: Column) -> Column:
+            return _tops_at(state, edge["length"]) if model.merges else edge["length"] == state["length"]
+
+        def choose(chosen: Column, edge: Column) -> Column:
+            return F.when(survives(edge), edge["id"] * _LENGTHS + edge["length"]).otherwise(chosen)
+
+        return F.aggregate(ending[place], F.lit(0), choose)
+
+    def conclude(states: Column) -> Column:
+        new = F.zip_with(places, F.slice(states, F.size("states") + 1, F.size(places)), survivor)
+        survivors, goes_on = F.concat("survivors", new), F.length("word") > done
+        last_states = F.slice(states, F.greatest(F.size(states) - LONGEST_PIECE + 1, F.lit(1)), LONGEST_PIECE)
+        return F.struct(
+            done.alias("done"),
+            F.when(goes_on, last_states).alias("states"),
+            F.when(goes_on, survivors).alias("survivors"),
+            F.when(~goes_on, let(survivors, _best_path)).alias("ids"),
+        )
+
+    return let((_longest_merges if model.merges else _best_sums)(ending, places, F.col("states")), conclude)
 
-    def backward(lengths: Column) -> Column:
-        def follow(path: Column, place: Column) -> Column:
-            reached = F.element_at(path, -1) - lengths[F.element_at(path, -1)]
-            return F.when(place == reached, F.array_append(path, place)).otherwise(path)
 
-        def survivor(place: Column) -> Column:
-            return F.filter(ending[place], lambda edge: edge["length"] == lengths[place])[0]["id"]
+def _best_path(survivors: Column) -> Column:
+    """The ids of the survivors that lead back from a word's last character to its first."""
 
-        return F.transform(F.reverse(_grow(F.reverse(places), characters - 1, follow, visible=1)), survivor)
+    def follow(path: Column, place: Column) -> Column:
+        reached = F.element_at(path, -1) - survivors[F.element_at(path, -1)] % _LENGTHS
+        return F.when(place == reached, F.array_append(path, place)).otherwise(path)
 
-    return let(F.slice(forward(ending, places), 2, characters), backward)
+    last = F.size(survivors) - 1
+    path = _grow(F.sequence(last, F.lit(0)), F.array(last), follow, visible=1)
+    return F.transform(F.reverse(path), lambda place: (survivors[place] / _LENGTHS).cast("int"))
 
 
-def _best_sums(ending: Column, places: Column) -> Column:
-    """The length of the unigram survivor after no character, after one, and so on."""
+def _best_sums(ending: Column, places: Column, earlier: Column) -> Column:
+    """The `earlier` unigram states, then one for each place: the best summed score, and its survivor's length."""
 
     def node(score: Column, length: Column) -> Column:
         return F.struct(score.alias("score"), length.alias("length"))
@@ -87,10 +138,10 @@ def _best_sums(ending: Column, places: Column) -> Column:
 
         return F.array_append(nodes, F.array_max(F.transform(ending[place], through)))
 
-    return _grow(places, node(F.lit(0.0), F.lit(0)).cast("struct<score: double, length: int>"), advance)["length"]
+    return _grow(places, earlier, advance)
 
 
-def _longest_merges(ending: Column, places: Column) -> Column:
+def _longest_merges(ending: Column, places: Column, earlier: Column) -> Column:
     """The same for BPE. A position's state has a bit for the length of each edge that has been its survivor."""
 
     def advance(states: Column, place: Column) -> Column:
@@ -108,7 +159,7 @@ def _longest_merges(ending: Column, places: Column) -> Column:
         return F.array_append(states, F.aggregate(ending[place], one + one, merge))
 
     one = F.lit(1).cast("bigint")
-    return F.transform(_grow(places, one, advance), lambda state: F.length(F.bin(state)) - 1)
+    return _grow(places, earlier, advance)
 
 
 def _tops_at(state: Column, length: Column) -> Column:
@@ -117,26 +168,26 @@ def _tops_at(state: Column, length: Column) -> Column:
 
 
 def _grow(items: Column, first: Column, step: _Fold, visible: int = LONGEST_PIECE) -> Column:
-    """Fold `step` over `items` into a list that starts with `first`, and of which a step sees the last `visible`.
+    """Fold `step` over `items` to extend the list `first`, of which a step sees the last `visible`.
 
-    Spark copies the list at every step. Setting its older part aside after every stretch of items, and again after
-    every stretch of stretches, keeps that cheap even for a very long word.
+    Spark copies the list at every step. Setting its older part aside after every block of items, and again after
+    every block of blocks, keeps that cheap even for a very long word.
     """
 
     def at_once(start: Column, some: Column) -> Column:
         return F.aggregate(some, start, step)
 
-    def in_stretches(size: int, fold: _Fold, start: Column, some: Column) -> Column:
-        def add_stretch(grown: Column, offset: Column) -> Column:
+    def in_blocks(size: int, fold: _Fold, start: Column, some: Column) -> Column:
+        def add_block(grown: Column, offset: Column) -> Column:
             settled = F.greatest(F.size(grown) - visible, F.lit(0))
             recent = let(F.slice(some, offset, size), partial(fold, F.slice(grown, settled + 1, visible)))
             return F.concat(F.slice(grown, 1, settled), recent)
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(some), F.lit(size)), start, add_stretch)
+        return F.aggregate(F.sequence(F.lit(1), F.size(some), F.lit(size)), start, add_block)
 
     def fold_all(bound: Column) -> Column:
-        stretched = in_stretches(_STRETCH**2, partial(in_stretches, _STRETCH, at_once), F.array(first), bound)
-        return F.when(F.size(bound) > _STRETCH, stretched).otherwise(at_once(F.array(first), bound))
+        blockwise = in_blocks(_BLOCK**2, partial(in_blocks, _BLOCK, at_once), first, bound)
+        return F.when(F.size(bound) > _BLOCK, blockwise).otherwise(at_once(first, bound))
 
     return let(items, fold_all)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from draftlens.llm import corpus, parcels, piece_lattice
 from draftlens.llm.batches import Batches, chunks, concatenate_lists, gathered, groups, releases_memory
 from draftlens.llm.piece_model import PieceModel, WordSplitter
-from draftlens.sources.storage import store_table
+from draftlens.sources.storage import scratch_folder, scratch_scope, store_table
 
 BUCKET_BYTES = 128 << 20
 
@@ -26,19 +26,28 @@ _TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 _LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
-def encode(docs: DataFrame, model: PieceModel, round_trip: bool = False, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model: PieceModel,
+    round_trip: bool = False,
+    bucket_bytes: int = BUCKET_BYTES,
+    stretch_bytes: int = piece_lattice.STRETCH_BYTES,
+) -> DataFrame:
     """(doc_id, ids) for every row of `docs`, also where ids are null or repeated. Further columns are ignored.
 
     A null or empty text has no ids. With `round_trip` the same tasks add the text that the ids stand for as `decoded`.
-    `bucket_bytes` sets the memory a task needs and has no bearing on the result.
+    A very long text is encoded whole, and so is a very long word, in one more pass for every `stretch_bytes` of it.
+    That and `bucket_bytes` set the memory a task needs and have no bearing on the result. An empty table stays empty.
     """
     spark = docs.sparkSession
     buckets = parcels.bucket_count(corpus.total_bytes(docs), bucket_bytes, spark.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket")
     texts = docs.select("doc_id", "text", bucket).mapInArrow(partial(_pack, _TEXTS), parcels.SCHEMA)
     words = parcels.deliver(texts, buckets).mapInArrow(partial(_distinct_words, model), "bucket bigint, word binary")
-    segmented = piece_lattice.segment(store_table(words), model)
-    lexicons = store_table(segmented.mapInArrow(partial(_pack, _LEXICON), parcels.SCHEMA))
+    folder = scratch_folder(spark, "lexicons")
+    with scratch_scope():
+        segmented = piece_lattice.segment(store_table(words), model, stretch_bytes)
+        lexicons = store_table(segmented.mapInArrow(partial(_pack, _LEXICON), parcels.SCHEMA), folder)
     both = lexicons.withColumn("is_text", F.lit(False)).union(texts.withColumn("is_text", F.lit(True)))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
     return parcels.deliver(both, buckets, F.col("is_text")).mapInArrow(partial(_assemble, model, round_trip), schema)

@@ -39,6 +39,13 @@ def test_bpe_ids_equal_the_library_s_and_decode_to_the_text(spark, model):
     assert assert_like_the_library(spark, model, texts, bucket_bytes=20_000) == [text or "" for text in texts]
 
 
+def test_the_fold_carries_on_across_stretches_even_inside_a_character(spark, model):
+    chance = random.Random(3)
+    texts = ["-" * length for length in range(20, 110)] + ["─" * 33, "=-" * 40, "ество" * 9]
+    texts += ["".join(chance.choices(letters, k=50)) for letters in ("etaoinsh", "еноат") for _ in range(40)]
+    assert_like_the_library(spark, model, texts, stretch_bytes=23)
+
+
 def test_unigram_ids_equal_the_library_s(spark, tmp_path):
     """The model is written by hand, with scores that add up exactly and often tie."""
     chance = random.Random(2)
@@ -51,7 +58,8 @@ def test_unigram_ids_equal_the_library_s(spark, tmp_path):
     entries = [entry(piece, -chance.randrange(4, 20) / 4, 1) for piece in (*"▁abé", *chance.sample(longer, 60))]
     (tmp_path / "model").write_bytes(entry("<unk>", 0, 2) + entry("<s>", 0, 3) + b"".join(entries))
     texts = ["".join(chance.choices("aabbéé ?", k=length)) for length in (*range(100), 3_000)]
-    assert_like_the_library(spark, PieceModel.load(str(tmp_path / "model")), [*texts, "ab" * 700, "a▁b"])
+    unigram = PieceModel.load(str(tmp_path / "model"))
+    assert_like_the_library(spark, unigram, [*texts, "ab" * 700, "a▁b"], stretch_bytes=401)
 
 
 def test_every_row_is_encoded_whatever_its_id(spark, model):
