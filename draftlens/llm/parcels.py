@@ -5,6 +5,8 @@ That takes half the bytes that Spark's own shuffle compression leaves, and the J
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.batches import Batches, runs
+from draftlens.llm.batches import CHUNK_BYTES, Batches, gathered, groups, releases_memory, runs
 
 SCHEMA = "bucket bigint, parcel binary"
+# The most parcels that one chunk is cut into. With more, each would be too small to compress.
+FAN_OUT = 1024
 
 
 def bucket_count(size: int, bucket_size: int, partitions: int) -> int:
@@ -44,3 +48,40 @@ def unpack(parcels: Iterable[pa.RecordBatch], schema: pa.Schema) -> Batches:
     for batch in parcels:
         for parcel in batch["parcel"]:
             yield pa.ipc.read_record_batch(pa.py_buffer(decompressor.decompress(parcel.as_buffer())), schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to any number of `buckets`, in as many hops as it takes to keep the parcels large.
+
+    The first hop goes to a range of buckets. Tasks that each hold much of one range repack it for narrower ones.
+    """
+
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def widths(self) -> list[int]:
+        """How many buckets a parcel may be for in each hop."""
+        hops = max(math.ceil(math.log(self.buckets, self.fan_out)), 1)
+        return [math.ceil(self.buckets ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
+    def pack(self, rows: pa.RecordBatch, buckets: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """The parcels of a hop. Until the last, each row carries its bucket along."""
+        width = self.widths[hop]
+        return pack(rows if width == 1 else rows.append_column("bucket", pa.array(buckets)), buckets // width)
+
+    def deliver(self, parcels: DataFrame, schema: pa.Schema, partitions: int) -> DataFrame:
+        """Take the first hop's parcels, of rows with this `schema`, the rest of the way, and `deliver` them."""
+        for hop, width in enumerate(self.widths[:-1], start=1):
+            lane = F.pmod(F.xxhash64("parcel"), F.lit(math.ceil(partitions * width / self.buckets)))
+            relays = parcels.repartition(partitions, "bucket", lane).sortWithinPartitions("bucket")
+            parcels = relays.mapInArrow(partial(self.repack, schema, hop), SCHEMA)
+        return deliver(parcels, partitions)
+
+    @releases_memory
+    def repack(self, schema: pa.Schema, hop: int, parcels: Batches) -> Batches:
+        """The parcels of a hop from those of the hop before, which are sorted by range."""
+        for arrivals in groups(parcels, "bucket"):
+            for rows in gathered(unpack(arrivals, schema.append(pa.field("bucket", pa.int64()))), 4 * CHUNK_BYTES):
+                yield self.pack(rows.drop_columns("bucket"), rows["bucket"].to_numpy(), hop)

@@ -30,6 +30,7 @@ from draftlens.llm.batches import (
     releases_memory,
     run_starts,
 )
+from draftlens.operators.skew import sparse_left_join
 from draftlens.session import shuffle_partitions
 from draftlens.sources.storage import store_table
 
@@ -50,12 +51,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
 
     A text that loses nothing, such as a null, empty or short one, is returned as it was. In the others each remaining
     word keeps the white space after it. Further columns pass through, unless they bear one of the two new names. Ids
-    are treated as in `one_per_id`.
+    are treated as in `one_per_id`, and an empty table stays empty. A very long text is cut whole, by one task.
     """
     docs = corpus.one_per_id(docs, "doc_id")
     spans = _find_spans(docs, window, bucket_bytes)
-    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
+    cuts = store_table(spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans")))
+    joined = sparse_left_join(docs.select("doc_id", F.struct("*").alias("doc")), cuts, "doc_id")
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")("doc.text", "spans")
     names = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     columns = [F.col("cut" if name == "text" else "doc")[name].alias(name) for name in names]
@@ -69,7 +70,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
     Earlier means in a document with a smaller id, or further ahead in the same one. `bucket_bytes` of input text make
     up one bucket; that sets the memory a task needs and has no bearing on the result.
     """
-    return _find_spans(corpus.one_per_id(docs.select("doc_id", "text"), "doc_id"), window, bucket_bytes)
+    return store_table(_find_spans(corpus.one_per_id(docs.select("doc_id", "text"), "doc_id"), window, bucket_bytes))
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,11 @@ class _Routing:
     """Minimisers fall into slots, and slots into buckets. The windows of a crowded slot go by their own hash."""
 
     window: int
-    buckets: int
+    route: parcels.Route
     crowded_slots: tuple[int, ...] = ()
 
     def slots(self, minimisers: np.ndarray) -> np.ndarray:
-        return minimisers % (self.buckets * _SLOTS_PER_BUCKET)
+        return minimisers % (self.route.buckets * _SLOTS_PER_BUCKET)
 
     def keys(self, windows: "_Windows") -> np.ndarray:
         minimisers = windows.minimisers()
@@ -93,7 +94,8 @@ def _find_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
         raise ValueError("A window has at least one word.")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     partitions = shuffle_partitions(docs.sparkSession)
-    routing = _Routing(window, parcels.bucket_count(corpus.total_bytes(texts), bucket_bytes, partitions))
+    buckets = parcels.bucket_count(corpus.total_bytes(texts), bucket_bytes, partitions)
+    routing = _Routing(window, parcels.Route(buckets))
 
     # A phrase that much of the corpus shares can be the minimiser of any number of different windows.
     loads = texts.mapInArrow(partial(_slot_loads, routing), "slot bigint, windows bigint")
@@ -101,10 +103,10 @@ def _find_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     crowded = crowded.where(F.col("windows") * _BYTES_PER_WORD > bucket_bytes / 2)
     routing = replace(routing, crowded_slots=tuple(row.slot for row in crowded.collect()))
 
-    delivered = parcels.deliver(texts.mapInArrow(partial(_send, routing), parcels.SCHEMA), partitions)
+    delivered = routing.route.deliver(texts.mapInArrow(partial(_send, routing), parcels.SCHEMA), _RUN, partitions)
     sort = partial(_sort_buckets, window, bucket_bytes)
     repeats = delivered.mapInArrow(sort, "doc_id bigint, start int, windows int")
-    return store_table(repeats.select("doc_id", "start", (F.expr("start + windows") + window - 1).alias("end")))
+    return repeats.select("doc_id", "start", (F.expr("start + windows") + window - 1).alias("end"))
 
 
 class _Windows:
@@ -181,7 +183,7 @@ def _send(routing: _Routing, batches: Batches) -> Batches:
         settled, settled_firsts = windows.runs(repeated, with_text=False)
         super_kmers, firsts = windows.runs(~repeated, keys, with_text=True)
         addresses = np.concatenate((windows.doc_ids[settled_firsts], keys[firsts]))
-        yield parcels.pack(pa.concat_batches([settled, super_kmers]), addresses % routing.buckets)
+        yield routing.route.pack(pa.concat_batches([settled, super_kmers]), addresses % routing.route.buckets)
 
 
 @releases_memory

@@ -34,7 +34,7 @@ def corpus():
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 1 << 20), (20, 3_000), (7, 500), (1, 2_000)])
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 1 << 20), (20, 3_000), (7, 500), (1, 2_000), (20, 150)])
 def test_the_kept_words_equal_brute_force_whatever_the_buckets(spark, as_if_large, window, bucket_bytes):
     rows = corpus()
     cut = substring_dedup.remove_repeats(documents(spark, rows, partitions=4), window, bucket_bytes).collect()
@@ -76,8 +76,8 @@ def test_windows_whose_hashes_collide_are_told_apart(monkeypatch):
 def test_the_windows_of_a_crowded_slot_are_spread_over_the_buckets():
     chance = random.Random(2)
     chunk = pa.record_batch({"doc_id": [0], "text": [prose(chance, 4_000)]})
-    plain = substring_dedup._Routing(window=20, buckets=8)
-    crowded = substring_dedup._Routing(20, 8, crowded_slots=tuple(range(0, 128, 8)))
+    plain = substring_dedup._Routing(20, parcels.Route(buckets=8))
+    crowded = substring_dedup._Routing(20, parcels.Route(buckets=8), crowded_slots=tuple(range(0, 128, 8)))
 
     def sent(routing):
         arrived = parcels.unpack(substring_dedup._send(routing, [chunk]), substring_dedup._RUN)
@@ -86,3 +86,12 @@ def test_the_windows_of_a_crowded_slot_are_spread_over_the_buckets():
     assert 8 < np.concatenate(sent(plain)).mean() < 11
     assert sent(crowded)[0].sum() < sent(plain)[0].sum() / 4
     assert np.concatenate(sent(crowded)).sum() == 3_981
+
+
+def test_a_hop_sends_about_as_many_bytes_to_300_000_buckets_as_to_200():
+    chance = random.Random(3)
+    chunk = pa.record_batch({"doc_id": range(600), "text": [prose(chance, 1_000) for _ in range(600)]})
+    routings = (substring_dedup._Routing(20, parcels.Route(buckets)) for buckets in (200, 300_000))
+    few, many = (pa.Table.from_batches(substring_dedup._send(routing, [chunk])) for routing in routings)
+    assert len(many) <= parcels.FAN_OUT
+    assert many.nbytes < 1.25 * few.nbytes
