@@ -3,11 +3,16 @@
 Every vector is a member of one inverted list, and visits the lists nearest to it. Table lookups on the members' codes
 rule out most pairs: by the triangle inequality, one whose coded distance exceeds the link distance by more than the
 member's coding error cannot link. The exact cosine decides the rest. So only the choice of lists can lose a link.
+
+Neighbouring lists make up a *region* of about a task's size, and a vector travels once to each region that it visits,
+however many of its lists it probes there.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus
-from draftlens.llm.batches import Batches, groups, lists, offsets_of
+from draftlens.llm.batches import Batches, groups, lists, run_starts, runs
 from draftlens.llm.links import SUMMARY_SCHEMA, copy_classes, label_records, summarise, summary_batches
 from draftlens.llm.quantiser import Quantiser
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.session import shuffle_partitions
-from draftlens.sources.storage import store_table
+from draftlens.sources.storage import scratch_folder, scratch_scope, store_table
 
 _COMPARABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
 )
-_LIST = ("label", "width", "list")
-_CELL = (*_LIST, "member_block", "visitor_block")
+_REGION = ("label", "width", "region")
+_VISIT_SCHEMA = "region int, own_list int, lists array<int>, codes binary, error float"
+_CELL = (*_REGION, "member_block", "visitor_block")
 _SAMPLE_PER_LIST = 16
-_VECTORS_PER_STEP = 1024
+_STEP = 1024
 # Covers the rounding of single-precision distances.
 _MARGIN = 0.005
 
@@ -39,12 +45,13 @@ class IndexSettings:
     """The index is trained on at most `sample` vectors, which also limits it to a sixteenth as many lists.
 
     Probes are set to find a `recall` share of the pairs that lie exactly at the threshold; closer pairs are found more
-    often. A task compares about `block` members of a list with as many visitors at a time.
+    often. A `recall` of 1 probes every list, which is exact. A task holds about `block` members of a region and as many
+    visitors, so lower that for long vectors.
     """
 
     sample: int = 32_768
     recall: float = 0.99
-    block: int = 1024
+    block: int = 65_536
     seed: int = 0
 
 
@@ -57,6 +64,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, index: IndexSettings
     Two vectors link if their labels are equal and their cosine, in double precision, is at least `cosine`. A vector
     links with nothing if its label is null, or if it is null, empty or zero, or holds a null or non-finite component.
     Vectors of different lengths never link. Further columns are ignored, and ids are treated as in `one_per_id`.
+    An empty table stays empty, and a very long vector is compared whole.
     """
     if not 0 < cosine < 1:
         raise ValueError("The cosine threshold lies between 0 and 1.")
@@ -64,46 +72,55 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, index: IndexSettings
     digest = F.when(F.expr(_COMPARABLE), F.unhex(F.md5(F.struct("label", "embedding").cast("string"))))
     records = store_table(rows.select("id", digest.alias("digest")))
     classes = copy_classes(records)
-    distinct = store_table(rows.join(classes.drop("digest"), "id").withColumn("width", F.size("embedding")))
-    quantiser = _train(distinct, cosine, index)
-
-    def encode(embeddings: pa.Array) -> pa.Array:
-        return _encode(quantiser, embeddings)
-
-    coding = F.arrow_udf(encode, "lists array<int>, codes binary, error float")("embedding").alias("coding")
-    cells = _cells(store_table(distinct.select("*", coding).select(*distinct.columns, "coding.*")), index.block)
-    summaries = cells.mapInArrow(partial(_search_cells, quantiser, cosine), SUMMARY_SCHEMA)
+    summaries = _summaries(rows.join(broadcast_if_small(classes.drop("digest")), "id"), cosine, index)
     labelled = label_records(records, classes, summaries)
     return labelled.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 
-def _train(distinct: DataFrame, cosine: float, index: IndexSettings) -> Quantiser:
-    total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+def _summaries(distinct: DataFrame, cosine: float, index: IndexSettings) -> DataFrame:
+    result = scratch_folder(distinct.sparkSession, "links")
+    with scratch_scope():
+        distinct = store_table(distinct.withColumn("width", F.size("embedding")))
+        total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+        quantiser = _train(distinct, total, math.isqrt(largest), cosine, index)
+        regions = quantiser.regions(math.ceil(2 * largest / index.block))
+        schema = f"{distinct.schema.toDDL()}, {_VISIT_SCHEMA}"
+        cells = _cells(distinct.mapInArrow(partial(_visits, quantiser, regions), schema), index.block)
+        return store_table(cells.mapInArrow(partial(_search_cells, quantiser, cosine), SUMMARY_SCHEMA), result)
+
+
+def _train(distinct: DataFrame, total: int, list_count: int, cosine: float, index: IndexSettings) -> Quantiser:
     if not total:
         return Quantiser.fit(np.ones((1, 1)), 1, cosine, index.recall, index.seed)
     draw = F.pmod(F.xxhash64(F.lit(index.seed), "id"), F.lit(total))
     sample = distinct.where(draw < 2 * index.sample).orderBy(draw, "id").limit(index.sample).select("embedding")
     units = _units(sample.toArrow()["embedding"].combine_chunks())
-    list_count = max(1, min(math.isqrt(largest), len(units) // _SAMPLE_PER_LIST))
+    list_count = max(1, min(list_count, len(units) // _SAMPLE_PER_LIST))
     return Quantiser.fit(units, list_count, cosine, index.recall, index.seed)
 
 
-def _cells(coded: DataFrame, block: int) -> DataFrame:
-    """Each list as a grid of member blocks by visitor blocks, so that a crowded list is shared among tasks."""
-    visits = coded.select("*", F.posexplode("lists").alias("probe", "list")).drop("lists")
-    member_blocks = F.ceil(F.count_if(F.col("probe") == 0) / block).alias("member_blocks")
-    visitor_blocks = F.ceil(F.count("*") / block).alias("visitor_blocks")
-    grids = store_table(visits.groupBy(*_LIST).agg(member_blocks, visitor_blocks).where("member_blocks > 0"))
-    visits = visits.join(broadcast_if_small(grids), list(_LIST))
-
-    def placed(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own = f"pmod(xxhash64(id), {side}_blocks) AS {side}_block"
-        every = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
-        return rows.selectExpr("*", own, every).drop("member_blocks", "visitor_blocks")
+def _cells(visits: DataFrame, block: int) -> DataFrame:
+    """Each region as a grid of member blocks by visitor blocks, so that a crowded one is shared among tasks.
 
-    members = placed(visits.where("probe = 0"), "member", "visitor")
-    cells = members.unionByName(placed(visits.drop("codes", "error"), "visitor", "member"), allowMissingColumns=True)
-    return cells.repartition(shuffle_partitions(coded.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
+    A vector goes to the row of its visitor block and, in its own region, to the column of its member block. Where the
+    two cross, as they do in a region of one cell, it is sent once.
+    """
+    member_blocks = F.ceil(F.count("own_list") / block).alias("member_blocks")
+    visitor_blocks = F.ceil(F.count("*") / block).alias("visitor_blocks")
+    grids = store_table(visits.groupBy(*_REGION).agg(member_blocks, visitor_blocks).where("member_blocks > 0"))
+    own_member, own_visitor = (f"pmod(xxhash64(id), {side}_blocks)" for side in ("member", "visitor"))
+    visiting = f"transform(sequence(0, member_blocks - 1), other -> array(other, {own_visitor}))"
+    hosting = f"transform(sequence(0, visitor_blocks - 1), other -> array({own_member}, other))"
+    cells = f"explode(array_union({visiting}, if(own_list IS NULL, array(), {hosting}))) AS cell"
+    placed = visits.join(broadcast_if_small(grids), list(_REGION)).selectExpr("*", cells).selectExpr(
+        *visits.drop("own_list", "lists").columns,
+        "cell[0] AS member_block",
+        "cell[1] AS visitor_block",
+        f"if(member_block = {own_member}, own_list, NULL) AS own_list",
+        f"if(visitor_block = {own_visitor}, lists, array()) AS lists",
+        "own_list AS home",
+    )
+    return placed.repartition(shuffle_partitions(visits.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
 
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
@@ -115,33 +132,52 @@ def _units(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _encode(quantiser: Quantiser, embeddings: pa.Array) -> pa.Array:
-    steps = (embeddings[start : start + _VECTORS_PER_STEP] for start in range(0, len(embeddings), _VECTORS_PER_STEP))
-    probed, codes, errors = map(np.concatenate, zip(*(quantiser.encode(_units(some)) for some in steps), strict=True))
-    # A pair from two lists is looked for once, in the one with the higher number.
-    visited = probed >= probed[:, :1]
-    visits = lists(offsets_of(visited.sum(axis=1)), probed[visited].astype(np.int32))
-    columns = [visits, pa.array([code.tobytes() for code in codes], pa.binary()), pa.array(errors, pa.float32())]
-    return pa.StructArray.from_arrays(columns, ["lists", "codes", "error"])
+def _visits(quantiser: Quantiser, regions: np.ndarray, batches: Batches) -> Batches:
+    """One row per vector and region with the `lists` that it probes there. That of its own region has its codes."""
+    for rows in (batch.slice(start, _STEP) for batch in batches for start in range(0, len(batch), _STEP)):
+        probed, codes, errors = quantiser.encode(_units(rows["embedding"]))
+        # A pair from two lists is looked for once, in the one with the higher number.
+        vectors, probes = np.nonzero(probed >= probed[:, :1])
+        by_region = np.lexsort((regions[probed[vectors, probes]], vectors))
+        vectors, visited = vectors[by_region], probed[vectors, probes][by_region].astype(np.int32)
+        heads = run_starts(vectors, regions[visited])
+        vectors, region = vectors[heads], regions[visited[heads]]
+        away = region != regions[probed[vectors, 0]]
+        added = {
+            "region": pa.array(region, pa.int32()),
+            "own_list": pa.array(probed[vectors, 0], pa.int32(), mask=away),
+            "lists": lists(np.append(heads, len(visited)), visited),
+            "codes": pa.array([code.tobytes() for code in codes[vectors]], pa.binary(), mask=away),
+            "error": pa.array(errors[vectors], pa.float32(), mask=away),
+        }
+        yield pa.record_batch([*rows.take(vectors).columns, *added.values()], names=[*rows.column_names, *added])
 
 
 def _search_cells(quantiser: Quantiser, cosine: float, batches: Batches) -> Batches:
     cells = (pa.concat_batches(list(slices)) for slices in groups(batches, *_CELL))
-    return summary_batches(_search(cell, quantiser, cosine) for cell in cells)
-
-
-def _search(cell: pa.RecordBatch, quantiser: Quantiser, cosine: float) -> np.ndarray:
-    is_member = cell["codes"].is_valid().to_numpy(zero_copy_only=False)
-    members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    if not len(members) or not len(visitors):
-        return summarise(cell, members[:0], visitors[:0])
-    ids, units = cell["id"].to_numpy(), _units(cell["embedding"])
-    codes = np.frombuffer(b"".join(cell["codes"].drop_null().to_pylist()), np.uint8).reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * cosine) + _MARGIN + cell["error"].drop_null().to_numpy()
-    near = quantiser.distances(units[visitors], cell["list"][0].as_py(), codes) <= reach[:, None]
+    return summary_batches(_search(*meeting, quantiser, cosine) for cell in cells for meeting in _meetings(cell))
+
+
+def _meetings(cell: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The members and the visitors of each of a cell's lists, a bounded number of both at a time."""
+    own_lists, visited = cell["own_list"].fill_null(-1).to_numpy(), cell["lists"].flatten().to_numpy()
+    by_list = np.argsort(visited, kind="stable")
+    visited, visitors = visited[by_list], cell["lists"].value_parent_indices().to_numpy()[by_list]
+    for start, end in runs(visited):
+        sides = np.flatnonzero(own_lists == visited[start]), visitors[start:end]
+        parts = ([cell.take(rows[first : first + _STEP]) for first in range(0, len(rows), _STEP)] for rows in sides)
+        yield from product(*parts)
+
+
+def _search(members: pa.RecordBatch, visitors: pa.RecordBatch, quantiser: Quantiser, cosine: float) -> np.ndarray:
+    list_number, units = members["own_list"][0].as_py(), _units(visitors["embedding"])
+    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
+    reach = math.sqrt(2 - 2 * cosine) + _MARGIN + members["error"].to_numpy()
+    near = quantiser.distances(units, list_number, codes) <= reach[:, None]
     # Two members of one list visit each other; the pair counts once.
-    near &= (cell["probe"].to_numpy()[visitors] > 0) | (ids[visitors] < ids[members, None])
-    rows, columns = near.any(axis=1), near.any(axis=0)
-    members, visitors = members[rows], visitors[columns]
-    first, second = np.nonzero(near[np.ix_(rows, columns)] & (units[members] @ units[visitors].T >= cosine))
-    return summarise(cell, members[first], visitors[second])
+    is_guest = visitors["home"].fill_null(-1).to_numpy() != list_number
+    near &= is_guest | (visitors["id"].to_numpy() < members["id"].to_numpy()[:, None])
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    cosines = _units(members["embedding"])[rows] @ units[columns].T
+    first, second = np.nonzero(near[np.ix_(rows, columns)] & (cosines >= cosine))
+    return summarise(pa.concat_batches([members, visitors]), rows[first], len(members) + columns[second])

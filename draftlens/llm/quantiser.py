@@ -7,7 +7,7 @@ import numpy as np
 
 _SUBSPACE_WIDTH = 4
 _CODEWORDS = 64
-_CODEBOOK_SAMPLE = 4096
+_VECTORS_PER_CODEWORD = 64
 _LLOYD_STEPS = 8
 _CALIBRATION_PAIRS = 2048
 
@@ -22,14 +22,28 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float, seed: int) -> "Quantiser":
-        """Train on unit vectors, with enough probes to reach a `recall` share of partners at exactly `cosine`."""
+        """Train on unit vectors, with enough probes to reach a `recall` share of partners at exactly `cosine`.
+
+        A `recall` of 1 probes every list. The codebooks take the first 4,096 of the sample, 64 for each codeword; they
+        only decide how many pairs the table lookups rule out, never whether a link is found.
+        """
         random = np.random.default_rng(seed)
         sample = resized(sample, math.ceil(sample.shape[1] / _SUBSPACE_WIDTH) * _SUBSPACE_WIDTH)
         centres = _k_means(sample, min(lists, len(sample)), random)
-        some = sample[:_CODEBOOK_SAMPLE]
+        some = sample[: _CODEWORDS * _VECTORS_PER_CODEWORD]
         residuals = _subspaces(some - centres[_nearest(some, centres)])
         codebooks = np.stack([_k_means(part, min(_CODEWORDS, len(some)), random) for part in residuals])
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall, random))
+        probes = _sufficient_probes(sample, centres, cosine, recall, random) if recall < 1 else len(centres)
+        return cls(centres, codebooks, probes)
+
+    def regions(self, count: int) -> np.ndarray:
+        """Each list's region, of up to `count` that come from halving the lists again and again where they spread."""
+        regions = [np.arange(len(self.centres))]
+        while len(regions) < min(count, len(self.centres)):
+            lists = regions.pop(0)
+            widest = np.linalg.svd(self.centres[lists] - self.centres[lists].mean(axis=0), full_matrices=False).Vh[0]
+            regions += np.array_split(lists[np.argsort(self.centres[lists] @ widest)], 2)
+        return np.repeat(np.arange(len(regions)), list(map(len, regions)))[np.argsort(np.concatenate(regions))]
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and its distance from what they stand for."""

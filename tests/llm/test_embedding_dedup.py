@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from draftlens.llm import queries
 from draftlens.llm.embedding_dedup import IndexSettings, link_vectors
 from draftlens.llm.quantiser import Quantiser
 from tests.builders import rows_of
@@ -47,6 +48,22 @@ def test_recall_of_pairs_close_to_the_threshold_and_no_false_link(spark):
     assert sum(links for _, links in found.values()) >= 0.95 * sum(links for _, links in truth.values()) > 2_000
 
 
+def test_recall_on_clustered_vectors_across_regions_and_the_exact_setting(spark):
+    chance = np.random.default_rng(4)
+    topics = np.repeat(unit(chance.normal(size=(30, 64))), 100, axis=0)
+    vectors, labels = turned(chance, topics, chance.uniform(0.9, 0.98, 3_000)), np.zeros(3_000, int)
+    found, truth = compare(spark, vectors, labels, IndexSettings(sample=1_000, block=600))
+    assert sum(links for _, links in found.values()) >= 0.9 * sum(links for _, links in truth.values()) > 10_000
+    assert compare(spark, vectors, labels, IndexSettings(sample=1_000, block=600, recall=1))[0] == truth
+
+
+def test_the_named_query(spark, tmp_path):
+    rows = [(1, [1.0, 0.0], 0), (2, [0.94, 0.34], 0), (3, [0.77, 0.64], 0), (4, [1.0, 0.0], 1)]
+    table(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True)]
+    assert rows_of(queries.embedding_components(spark, str(tmp_path))) == expected
+
+
 def test_a_crowded_list_is_split_without_losing_or_doubling_a_link(spark, as_if_large):
     chance = np.random.default_rng(2)
     centre = np.repeat(unit(chance.normal(size=(1, 30))), 300, axis=0)
