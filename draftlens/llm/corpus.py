@@ -21,6 +21,9 @@ SCHEMAS = {
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+# The column that tells apart the repeats of a document in a mix, which all keep its id.
+MIX_COPY = "mix_copy"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of `<data_dir>/<name>.parquet`, with numbers as wide as they were stored.
@@ -52,17 +55,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """The rows as operators that compare them see them: one for each id.
+def one_per_id(rows: DataFrame, key: str, *within: str) -> DataFrame:
+    """The rows as operators that compare them see them: one for each id, or for each id and values of `within`.
 
     A row without an id cannot be named in a result and is left out. Rows that share an id are versions of one record,
     and the greatest stays, comparing column by column. Only the ids are read to find out whether there are any.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").count() == 0:
+    if named.groupBy(key, *within).count().where("count > 1").count() == 0:
         return named
     ordered = F.struct(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
-    return named.groupBy(key).agg(F.max_by(F.struct("*"), ordered).alias("greatest")).select("greatest.*")
+    return named.groupBy(key, *within).agg(F.max_by(F.struct("*"), ordered).alias("greatest")).select("greatest.*")
 
 
 def total_bytes(rows: DataFrame, column: str = "text") -> int:

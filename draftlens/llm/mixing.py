@@ -48,7 +48,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     `size` is a document's length, by default its number of words. A source gives all its documents as often as they
     fit into its target. For the rest, `fit_budget` says how many of each length to add, and those with the least
     seeded hash are taken, so the result does not depend on partitioning. A document of null or zero size is never
-    taken, and a null source is a source. Further columns are ignored, and ids are treated as in `one_per_id`.
+    taken, and a null source is a source. Further columns are ignored, and ids are treated as in `one_per_id`. An empty
+    table stays empty. A very long text is taken whole or not at all, so it can keep its source from the exact target.
     """
     size = F.regexp_count("text", F.lit(corpus.WORD)) if size is None else size
     size = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
@@ -68,11 +69,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
 
 def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
-    """Each row of `docs`, with all its columns, as many times as `plan_mix` says."""
-    docs = corpus.one_per_id(docs, "doc_id")
+    """Each row of `docs`, with all its columns, as many times as `plan_mix` says. `mix_copy` numbers them from 1."""
+    docs = corpus.one_per_id(docs.drop(corpus.MIX_COPY), "doc_id")
     plan = store_table(plan_mix(docs, recipe, size).where("copies > 0").select("doc_id", "copies"))
     chosen = docs.select("doc_id", F.struct("*").alias("doc")).join(broadcast_if_small(plan), "doc_id")
-    return chosen.select(F.inline(F.array_repeat("doc", F.col("copies").cast("int"))))
+    return chosen.select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias(corpus.MIX_COPY))
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
@@ -106,8 +107,7 @@ def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, rando
             break
         kind, documents = lots[number]
         if new := reachable << int(documents * lengths[kind]) & possible & ~reachable:
-            bits = np.unpackbits(np.frombuffer(new.to_bytes(limit // 8 + 1, "little"), np.uint8), bitorder="little")
-            reached_by[np.flatnonzero(bits)] = number
+            reached_by[_set_bits(new)] = number
             reachable |= new
     totals = np.append(0, np.flatnonzero(reached_by >= 0))
     total, chosen = totals[np.argmin(np.abs(totals - budget))], np.zeros(len(counts), np.int64)
@@ -118,6 +118,13 @@ def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, rando
     return chosen
 
 
+def _set_bits(number: int) -> np.ndarray:
+    words = np.frombuffer(number.to_bytes(8 * (number.bit_length() // 64 + 1), "little"), "<u8")
+    filled = np.flatnonzero(words)
+    bits = np.flatnonzero(np.unpackbits(words[filled].view(np.uint8), bitorder="little"))
+    return 64 * filled[bits // 64] + bits % 64
+
+
 def _targets(lengths: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source. A target stops at its cap, and the excess goes to the others by weight until none is over.
 

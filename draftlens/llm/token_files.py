@@ -38,16 +38,18 @@ def write_tokens(
 ) -> DataFrame:
     """Encode each whole text, append `end_id`, and write the ids in ascending doc_id order. Returns the manifest.
 
-    A null or empty text is just the end id. No documents give an empty manifest. Further columns are ignored, and ids
-    are treated as in `one_per_id`. The tokenizer's JSON file is read here and travels with the tasks.
+    A null or empty text is just the end id, and a very long one gets a frame as long as it needs. No documents give an
+    empty manifest. Ids are treated as in `one_per_id`, but the repeats of a mix, which differ in `mix_copy`, are all
+    written. Further columns are ignored. The tokenizer's JSON file is read here and travels with the tasks.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
-    texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+    copy = [name for name in docs.columns if name == corpus.MIX_COPY]
+    texts = corpus.one_per_id(docs.select(F.col("doc_id").cast("bigint"), *copy, "text"), "doc_id", *copy)
     count = parcels.bucket_count(corpus.total_bytes(texts), shard_text_bytes, spark.sparkContext.defaultParallelism)
     write = partial(_write_shard, new_folder(spark, path), definition, end_id, width, frame_bytes)
-    ordered = texts.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", *copy)
     written = store_table(ordered.mapInArrow(write, _SHARD_SCHEMA))
     start = F.sum("n_tokens").over(Window.orderBy("first_doc_id")) - F.col("n_tokens")
     return publish(written.withColumn("start", start), path)
@@ -58,7 +60,7 @@ def read_tokens(spark: SparkSession, path: str, wanted: DataFrame | None = None,
 
     `start` counts the ids of all documents before it. `ids` is an array or, if `packed`, the bytes of little-endian
     unsigned 32-bit integers. Only frames that hold a wanted document are read, and a damaged one fails the job. Wanted
-    ids that are null or not stored give no row, and repeated ones give one.
+    ids that are null or not stored give no row, and the others one for each stored copy, however often they are named.
     """
     manifest = read_manifest(spark, path)
     if wanted is None:

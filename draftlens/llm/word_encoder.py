@@ -1,5 +1,8 @@
 """Token ids from the tokenizers library, at a fraction of its cost where white space never matters."""
 
+import json
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,13 +13,41 @@ from draftlens.llm.batches import Words, concatenate_lists, lists, offsets_of
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
-_PROBE = "  It's 12\tÉtés,  naïve\n\n(words) 中文\r\n\v\fend. "
+
+# The steps of a tokenizer that treat a word the same wherever it stands, by the library's names for them.
+_WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
+_COLLAPSING_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPACE_DROPPING_SPLITS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+_WORDWISE_SPLITS = (*_SPACE_DROPPING_SPLITS, "ByteLevel", "Digits", "Punctuation", "Split")
+# Patterns made only of letters, classes of letters or digits, and classes that leave out white space.
+_SPACELESS_PATTERN = re.compile(r"(?:[\w'|+]|\[(?:\\p\{[LN]\})+\]|\[\^\\s(?:\\p\{[LN]\})*\])+")
+
+
+def goes_by_word(definition: dict) -> bool:
+    """Whether a tokenizer declares only steps that drop all white space and let nothing reach across it."""
+    normalizers = _steps(definition["normalizer"], "normalizers")
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    keeps_only_matches = first["type"] == "Split" and first["invert"] and first["behavior"] == "Removed"
+    matches_no_space = keeps_only_matches and bool(_SPACELESS_PATTERN.fullmatch(first["pattern"].get("Regex", "")))
+    return (
+        all(step["type"] in _WORDWISE_NORMALIZERS or step == _COLLAPSING_SPACES for step in normalizers)
+        and (first["type"] in _SPACE_DROPPING_SPLITS or matches_no_space)
+        and all(step["type"] in _WORDWISE_SPLITS for step in later)
+        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )
+
+
+def _steps(step: dict | None, key: str) -> list[dict]:
+    if step is None:
+        return []
+    return [inner for part in step[key] for inner in _steps(part, key)] if step["type"] == "Sequence" else [step]
 
 
 class WordEncoder:
     """Encodes texts as `Tokenizer.encode(text, add_special_tokens=False)` does, never truncating or padding.
 
-    If the tokenizer drops white space and lets no token span it, a text's ids are those of its words in a row. Each
+    If the tokenizer's definition shows that it `goes_by_word`, a text's ids are those of its words in a row. Each
     distinct word is then encoded once and remembered, up to a fixed amount of memory. Other tokenizers get whole texts.
     """
 
@@ -24,9 +55,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spanning = any(token.split() != [token] for token in self._tokenizer.get_vocab())
-        by_word = [token for word in _PROBE.split() for token in self._encode_text(word)]
-        self._goes_by_word = not spanning and by_word == self._encode_text(_PROBE)
+        self._goes_by_word = goes_by_word(json.loads(definition))
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

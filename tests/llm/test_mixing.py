@@ -1,8 +1,9 @@
 """Targets by hand, the knapsack against all subsets, and the mix against its plan."""
 
+import math
 import random
 from collections import Counter
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pytest
@@ -49,8 +50,35 @@ def test_the_mix_repeats_rows_by_named_weights_with_odd_rows(spark):
     rows += [(3, "d e f g", None, "unlisted"), (4, "", None, "empty"), (5, "h " * 50_000, None, None)]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("size", "copies", "doc")})
     mixed = mix(docs, Recipe({"x": 1, None: 1, "empty": 5}, budget=9, max_epochs=3))
-    assert mixed.columns == docs.columns
-    assert rows_of(mixed, "doc_id", "copies") == [(1, "mine")] * 3 + [(5, "mine")] * 3
+    assert mixed.columns == [*docs.columns, "mix_copy"]
+    assert rows_of(mixed, "doc_id", "mix_copy", "copies") == list(product((1, 5), (1, 2, 3), ["mine"]))
+
+
+def test_the_whole_plan_equals_a_plain_one(spark):
+    chance = random.Random(2)
+    stock = {"a": 9, "b": 120, "c": 40, "d": 60, None: 70}
+    rows = sized(*((source, chance.choices((0, 3, 10, 11, 40), k=count)) for source, count in stock.items()))
+    sizes = {doc_id: len(text) // 2 for doc_id, text, *_ in rows}
+    totals = {source: sum(sizes[row[0]] for row in rows if row[3] == source) for source in stock}
+    weights, targets, full = dict(zip(stock, cycle(RECIPE.weights))), {}, set()
+    while not targets or any(targets[source] > 2 * totals[source] for source in stock):
+        full |= {source for source in targets if targets[source] > 2 * totals[source]}
+        left = 1.5 * sum(totals.values()) - sum(2 * totals[source] for source in full)
+        level = left / sum(weights[source] for source in stock if source not in full)
+        targets = {source: 2 * totals[source] if source in full else level * weights[source] for source in stock}
+
+    docs, copies = documents(spark, rows), {}
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(RECIPE.seed), "doc_id")).collect())
+    for place, source in enumerate(stock):
+        epochs, rest = divmod(targets[source], totals[source])
+        own = [doc_id for doc_id, *_, its_source in rows if its_source == source]
+        lengths, counts = np.unique([sizes[doc_id] for doc_id in own], return_counts=True)
+        quotas = fit_budget(lengths, counts, round(rest), np.random.default_rng([RECIPE.seed, place]))
+        for length, count, quota in zip(lengths, counts, quotas, strict=True):
+            drawn = sorted((draws[one] % math.isqrt(count), draws[one], one) for one in own if sizes[one] == length)
+            copies |= {one: (epochs + (rank < quota)) * (length > 0) for rank, (*_, one) in enumerate(drawn)}
+    expected = [(doc_id, pytest.approx(targets[source]), copies[doc_id]) for doc_id, *_, source in rows]
+    assert rows_of(plan_mix(docs, RECIPE), "doc_id", "target", "copies") == expected
 
 
 def test_an_empty_table(spark):

@@ -1,6 +1,7 @@
 """Token files give back what the tokenizer gives, frame by frame. Damage is done on purpose by the tests."""
 
 import io
+import json
 import random
 from itertools import accumulate
 from pathlib import Path
@@ -12,7 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from draftlens.llm import word_encoder
+from draftlens.llm import mixing, word_encoder
 from draftlens.llm.corpus import tokenizer_file
 from draftlens.llm.seekable import SeekableReader, SeekableWriter
 from draftlens.llm.token_files import read_tokens, write_tokens
@@ -65,6 +66,28 @@ def test_null_and_repeated_ids_and_clashing_columns(spark, tmp_path):
         write_tokens(docs, str(tmp_path), tokenizer_file(WORDS), 2)
 
 
+def test_a_mix_reaches_the_files_with_its_repeats_and_a_very_long_text(spark, tmp_path):
+    rows = [(1, "once upon a time"), (2, "again " * 200_000)]
+    mixed = mixing.mix(documents(spark, rows), mixing.Recipe([1], budget=3, max_epochs=3))
+    write_tokens(mixed, str(tmp_path), tokenizer_file(WORDS), 2)
+    assert rows_of(read_tokens(spark, str(tmp_path))) == expected(rows * 3)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "Replace", "pattern": {"String": "new york"}, "content": "nyc"}},
+        {"pre_tokenizer": {"type": "Split", "pattern": {"Regex": r"\w+(?! x)"}, "behavior": "Removed", "invert": True}},
+        {"pre_tokenizer": None},
+        {"added_tokens": [{"content": "two words"}]},
+    ],
+)
+def test_a_tokenizer_that_may_look_across_white_space_gets_whole_texts(change):
+    definition = json.loads(Path(tokenizer_file(WORDS)).read_text())
+    assert word_encoder.goes_by_word(definition)
+    assert not word_encoder.goes_by_word(definition | change)
+
+
 def test_an_empty_table(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(WORDS), 2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
