@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share. A repeated document keeps its id."""
-    return mixing.mix(_input(spark, docs), SOURCE_MIX)
+    return mixing.mix(_input(spark, docs), SOURCE_MIX).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
