@@ -76,6 +76,7 @@ def judge(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = DEFAULT_GUA
     A document fails the base check with fewer than 50 words, as any null or empty text does, or with over half of its
     words in repeated windows. A null stratum is a stratum. Where the labels are too few to prove anything, only the
     base check applies. Rows with a null or repeated id are judged like any other; further columns are ignored.
+    A very long text is measured whole, and an empty table stays empty.
     """
     measured = measure(docs, guarantee.stratum)
     cutoffs = store_table(calibrate(measured, labels, guarantee).selectExpr("stratum AS calibrated", "cutoffs"))

@@ -49,6 +49,7 @@ def write_archives(
     Among equal payloads of at least `least_revisit_bytes`, the greatest page_id is the response and the others are
     revisits of it. A null html is an empty payload. A null or empty url is replaced by the record's id, and characters
     that a header cannot hold are percent-encoded. Further columns are ignored, and ids are treated as in `one_per_id`.
+    A very long page is one record like any other, and an empty table gives an empty manifest.
     """
     payload = corpus.text_or_empty("html").cast("binary").alias("payload")
     pages = corpus.one_per_id(pages.select("page_id", "url", payload), "page_id")

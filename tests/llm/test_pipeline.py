@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from draftlens.llm.corpus import SCHEMAS, read_table, tokenizer_file
 from draftlens.llm.queries import PIECE_MODEL
-from draftlens.sources.storage import store_table
+from draftlens.sources.storage import shared_folder, store_table
 from tests.builders import arrow_table, rows_of
 from tests.llm.builders import ODD_TEXTS, edited, prose, words_of
 
@@ -50,6 +50,20 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert rows_of(results[-1], "doc_id", "ids") == [(doc_id, library.encode(text)) for doc_id, text in mixed]
 
 
+def test_a_whole_run_encodes_a_very_long_text_and_leaves_only_its_result(spark, tmp_path):
+    chance = random.Random(2)
+    texts = {1: prose(chance, 80), 2: prose(chance, 150_000), 3: None}
+    data_dir = write_corpus(tmp_path, documents=[*texts.items(), (4, texts[2])], labels=[])
+
+    def stored() -> set[str]:
+        return {folder.name for folder in shared_folder(spark).glob("*") if not folder.name.startswith("rdd-")}
+
+    earlier, library = stored(), SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    encoded = dict(rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids"))
+    assert encoded == {doc_id: library.encode(texts[doc_id]) for doc_id in (1, 2)}
+    assert len(stored() - earlier) == 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], labels=[]))
     assert (result.columns, result.collect()) == (["doc_id", "ids", "n_tokens"], [])

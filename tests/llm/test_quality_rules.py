@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.llm import quality_rules
+from draftlens.llm import quality_rules, queries
 from draftlens.llm.corpus import SCHEMAS, read_table
 from draftlens.llm.text_statistics import text_statistics
 from tests.builders import frame, rows_of
@@ -66,6 +66,50 @@ def test_each_stratum_gets_a_cutoff_that_keeps_its_risk(spark, as_if_large):
     assert rejected("rare", good=False) == 0
 
 
+def plain_cutoff(examples, ladder, level):
+    """One rule's cutoff from (proposes, good, value): the best proposal, loosened until the holdout proves it."""
+    gains = [
+        sum((-4 if good else 1) for proposes, good, value in examples if proposes and value > cutoff)
+        for cutoff in ladder[:-1]
+    ]
+    best = [rung for rung, gain in enumerate(gains) if gain == max(gains)]
+    holdout = [value for proposes, good, value in examples if good and not proposes]
+    for cutoff in ladder[best[len(best) // 2] if max(gains) >= 2 else -1 :]:
+        rejected, good = sum(value > cutoff for value in holdout), len(holdout)
+        if sum(math.comb(good, i) * 0.05**i * 0.95 ** (good - i) for i in range(rejected + 1)) <= level:
+            return cutoff
+    return None
+
+
+def test_the_cutoffs_and_their_correction_equal_plain_python(spark):
+    chance, rows, truth = random.Random(11), [], {}
+    for lang, good_ones, bad_ones in (("large", 500, 2_500), ("small", 250, 60), ("borderline", 105, 60)):
+        for good in [True] * good_ones + [False] * bad_ones:
+            symbols = round(10 * chance.lognormvariate(0 if good else 0.6, 0.3))
+            truth[len(rows)] = good, symbols / 60
+            rows.append((len(rows), prose(chance, 60) + "#" * symbols, lang))
+    rule, measured = quality_rules.RULES[0], quality_rules.measure(documents(spark, rows))
+    examples = {}
+    for doc_id, lang, fingerprint in rows_of(measured, "doc_id", "stratum", "fingerprint"):
+        examples.setdefault(lang, []).append((fingerprint % 3 == 0, *truth[doc_id]))
+    known = labels(spark, [(doc_id, int(good)) for doc_id, (good, _) in truth.items()])
+    calibrated = quality_rules.calibrate(measured, known, quality_rules.Guarantee(rules=[rule]))
+    found = dict.fromkeys(examples) | {row.stratum: row.cutoffs[rule.name] for row in calibrated.collect()}
+    corrected, uncorrected = (
+        {lang: plain_cutoff(own, rule.ladder, level) for lang, own in examples.items()} for level in (0.05 / 3, 0.05)
+    )
+    assert found == corrected != uncorrected
+
+
+def test_the_named_query_on_generated_documents(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    texts = dict(rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    judged = queries.quality_verdicts(spark, data_dir).collect()
+    assert {row.doc_id: row[1:6] for row in judged} == {doc_id: counts(text) for doc_id, text in texts.items()}
+    assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in judged)
+    assert all(row.kept == (not row.base_failed and not row.failed_rules) for row in judged)
+
+
 def test_held_out_junk_goes_and_clean_documents_stay(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     known = read_table(spark, data_dir, "labels")
