@@ -67,7 +67,7 @@ def record(workspace: Workspace, leaving: Collection[date] = ()) -> None:
     store, left_out = workspace.raw_store, set(map(str, leaving))
     if waiting := [append for append in store.unrecorded() if append.partition not in left_out]:
         workspace.ledger.add(store.table.scan(waiting))
-        store.table.settle(waiting)
+        store.mark_recorded(waiting)
 
 
 def run(feeds: Feeds, workspace: Workspace, run_time: datetime, settings: Settings = DEFAULTS) -> Selection:

@@ -215,6 +215,10 @@ class RawStore:
         """The appends whose ids may not have reached the ledger."""
         return [append for append in self.table.manifest().appends if append.pending]
 
+    def mark_recorded(self, appends: Collection[Append] | None = None) -> None:
+        """Note that the ledger has the ids of these appends, or of all."""
+        self.table.settle(self.unrecorded() if appends is None else appends)
+
     def compact(self, max_appends: int = MAX_APPENDS) -> int:
         """Merge appends until no run has more than `max_appends`, and return how many were merged."""
         return self.table.compact(max_appends)

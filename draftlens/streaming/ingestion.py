@@ -40,7 +40,7 @@ def new_matches(responses: DataFrame, folder: Location, workspace: Workspace, no
             payloads = history.first_payloads(answered, unseen, count)
             workspace.raw_store.add_new(payloads.withColumn("landed_at", F.lit(clock.in_utc(now()))))
             workspace.ledger.add_new(unseen)
-            workspace.raw_store.table.settle(workspace.raw_store.unrecorded())
+            workspace.raw_store.mark_recorded()
 
     return StreamJob(folder, responses, store, workspace.raw_store.read)
 

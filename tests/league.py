@@ -170,7 +170,7 @@ def _files(matches: list[_Match], chance: random.Random) -> list[tuple]:
             rows.append(row(match.match_id, folder, landed_at + timedelta(days=chance.randrange(-1, 2)), copy))
     broken = [*_BROKEN_TEXTS, matches[0].text() + " trailing", json.dumps({"info": matches[0].info})]
     # The source renamed a field: in one run that passes the quality gate once that is mended, and in one that doesn't.
-    for number, folder in enumerate(("2026-02-25", "2026-02-04")):
+    for number, folder in enumerate(("2026-02-05", "2026-02-04")):
         rows.append(row(f"renamed{number}", folder, MONDAY, matches[2].text(gameDuration=None, gameLength=1500)))
     return rows + [row(f"broken {number}+%41", "2026-02-04", MONDAY, text) for number, text in enumerate(broken)]
 
