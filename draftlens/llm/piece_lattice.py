@@ -29,7 +29,9 @@ STRETCH_BYTES = 32 << 10
 _Fold = Callable[[Column, Column], Column]
 
 _BLOCK = 64
+# An edge's *mark* has its id and length as one number in the low bits, and above those a bit for its length.
 _LENGTHS = LONGEST_PIECE + 1
+_LOW_BITS = 62 - LONGEST_PIECE
 # A task sorts dozens of edges for each of its words, so it gets fewer rows than the session's shuffles give it.
 _FINER_PARTITIONS = 4
 
@@ -37,10 +39,11 @@ _FINER_PARTITIONS = 4
 def segment(words: DataFrame, model: PieceModel, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """The rows of `words` with the `ids` of their `word`, UTF-8 from a `WordSplitter`. Each is worked out once."""
     spark = words.sparkSession
+    mark = f"shiftleft(1L, {_LOW_BITS} + length) + id * {_LENGTHS} + length AS mark"
     # The pieces are a vocabulary, which doesn't grow with the corpus.
-    pieces = F.broadcast(spark.createDataFrame(model.pieces))
+    pieces = F.broadcast(spark.createDataFrame(model.pieces).selectExpr("piece", "length", "score", "tail", mark))
     longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
-    start = "1L" if model.merges else "named_struct('score', 0D, 'length', 0)"
+    start = f"{1 << _LOW_BITS}L" if model.merges else "named_struct('score', 0D, 'mark', 0L)"
     untouched = ("0 AS done", f"array({start}) AS states", "array()::array<int> AS survivors")
     unfinished = words.select("word").distinct().selectExpr("word", *untouched)
     advanced = let(let(F.col("edges"), _by_end), partial(_advance, model, stretch_bytes))
@@ -65,8 +68,9 @@ def _lattices(unfinished: DataFrame, pieces: DataFrame, longest: int, stretch_by
     spans = ends.withColumn("start", F.expr(f"explode(sequence(end - 1, greatest(end - {longest}, 0), -1))"))
     edges = spans.withColumn("piece", F.expr("substring(word, start + 1, end - start)")).join(pieces, "piece")
     carried = f"if(length = 1 AND start < first_end, struct({', '.join(unfinished.columns)}), NULL) AS carried"
-    by_word = edges.selectExpr(*key, carried, "struct(end, length, id, score, tail) AS edge").groupBy(*key)
-    lattices = by_word.agg(F.any_value("carried", True).alias("carried"), F.collect_list("edge").alias("edges"))
+    by_word = edges.selectExpr(*key, carried, "struct(end, length, mark, score, tail) AS edge").groupBy(*key)
+    # Only a word's first edge carries it. Any aggregate but a list would copy it again for every further edge.
+    lattices = by_word.agg(F.collect_list("carried")[0].alias("carried"), F.collect_list("edge").alias("edges"))
     return lattices.select("carried.*", F.sort_array("edges").alias("edges"))
 
 
@@ -89,19 +93,15 @@ def _advance(model: PieceModel, stretch_bytes: int, ending: Column) -> Column:
     one number each.
     """
     done = F.col("done") + stretch_bytes
-    places = F.filter(F.sequence(F.lit(0), F.size(ending) - 1), lambda place: ending[place][0]["end"] > F.col("done"))
+    every = F.sequence(F.lit(0), F.size(ending) - 1)
+    later = F.filter(every, lambda place: ending[place][0]["end"] > F.col("done"))
+    places = F.when(F.col("done") == 0, every).otherwise(later)
 
-    def survivor(place: Column, state: Column) -> Column:
-        def survives(edge: Column) -> Column:
-            return _tops_at(state, edge["length"]) if model.merges else edge["length"] == state["length"]
-
-        def choose(chosen: Column, edge: Column) -> Column:
-            return F.when(survives(edge), edge["id"] * _LENGTHS + edge["length"]).otherwise(chosen)
-
-        return F.aggregate(ending[place], F.lit(0), choose)
+    def survivor(state: Column) -> Column:
+        return (state if model.merges else state["mark"]).bitwiseAND((1 << _LOW_BITS) - 1).cast("int")
 
     def conclude(states: Column) -> Column:
-        new = F.zip_with(places, F.slice(states, F.size("states") + 1, F.size(places)), survivor)
+        new = F.transform(F.slice(states, F.size("states") + 1, F.size(states)), survivor)
         survivors, goes_on = F.concat("survivors", new), F.length("word") > done
         last_states = F.slice(states, F.greatest(F.size(states) - LONGEST_PIECE + 1, F.lit(1)), LONGEST_PIECE)
         return F.struct(
@@ -127,14 +127,12 @@ def _best_path(survivors: Column) -> Column:
 
 
 def _best_sums(ending: Column, places: Column, earlier: Column) -> Column:
-    """The `earlier` unigram states, then one for each place: the best summed score, and its survivor's length."""
-
-    def node(score: Column, length: Column) -> Column:
-        return F.struct(score.alias("score"), length.alias("length"))
+    """The `earlier` unigram states, then one for each place: the best summed score, and its survivor's mark."""
 
     def advance(nodes: Column, place: Column) -> Column:
         def through(edge: Column) -> Column:
-            return node(F.element_at(nodes, -edge["length"])["score"] + edge["score"], edge["length"])
+            score = F.element_at(nodes, -edge["length"])["score"] + edge["score"]
+            return F.struct(score.alias("score"), edge["mark"].alias("mark"))
 
         return F.array_append(nodes, F.array_max(F.transform(ending[place], through)))
 
@@ -142,29 +140,28 @@ def _best_sums(ending: Column, places: Column, earlier: Column) -> Column:
 
 
 def _longest_merges(ending: Column, places: Column, earlier: Column) -> Column:
-    """The same for BPE. A position's state has a bit for the length of each edge that has been its survivor."""
+    """The same for BPE. A position's state is its survivor's mark, with the length bits of all its earlier ones."""
 
     def advance(states: Column, place: Column) -> Column:
         def merge(state: Column, edge: Column) -> Column:
             left, head = F.element_at(states, -edge["tail"]), edge["length"] - edge["tail"]
 
             def absorbs_later(rival: Column) -> Column:
-                survived = F.getbit(left, rival["length"]) == 1
+                survived = F.getbit(left, rival["length"] + _LOW_BITS) == 1
                 return (rival["tail"] == head) & (rival["score"] < edge["score"]) & survived
 
             free = _tops_at(left, head) | F.exists(ending[place - edge["tail"]], absorbs_later)
-            merged = state + F.call_function("shiftleft", one, edge["length"])
+            merged = state.bitwiseAND(-1 << _LOW_BITS) + edge["mark"]
             return F.when(_tops_at(state, edge["tail"]) & free, merged).otherwise(state)
 
-        return F.array_append(states, F.aggregate(ending[place], one + one, merge))
+        return F.array_append(states, F.aggregate(ending[place], ending[place][0]["mark"], merge))
 
-    one = F.lit(1).cast("bigint")
     return _grow(places, earlier, advance)
 
 
 def _tops_at(state: Column, length: Column) -> Column:
     """Whether a position's latest survivor has this length. It never has a single character's tail of 0."""
-    return F.call_function("shiftright", state, length) == 1
+    return F.call_function("shiftright", state, length + _LOW_BITS) == 1
 
 
 def _grow(items: Column, first: Column, step: _Fold, visible: int = LONGEST_PIECE) -> Column:

@@ -19,8 +19,8 @@ _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 # Models write a space as this sign. Here it stays a space, which takes a third of the bytes.
 _SPACE_SIGN = "▁"
 
-# The lattice notes the lengths of pieces as bits of a 64-bit integer.
-LONGEST_PIECE = 62
+# The lattice notes the lengths of pieces as bits of a 64-bit integer, above one piece's id and length.
+LONGEST_PIECE = 36
 
 _SPLIT_BYTES = 256 << 10
 _PIECE_SCHEMA = pa.schema(
