@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from draftlens.llm.batches import CHUNK_BYTES, Batches, gathered, groups, releases_memory, runs
 
 SCHEMA = "bucket bigint, parcel binary"
-# The most parcels that one chunk is cut into. With more, each would be too small to compress.
-FAN_OUT = 1024
+# The most parcels that one chunk is cut into. More would compress so badly that a further hop costs less.
+FAN_OUT = 16_384
 
 
 def bucket_count(size: int, bucket_size: int, partitions: int) -> int:
