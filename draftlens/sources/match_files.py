@@ -5,11 +5,12 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +29,7 @@ _LISTING = pa.schema(
     {"file_path": pa.string(), "run_folder": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
 )
 _CONTENTS_SCHEMA = "file_path string, run_folder string, landed_at timestamp, payload binary"
+_BATCH_BYTES = 4 << 20
 _FILES_PER_BATCH = 1_024
 _FILES_PER_PAGE = 100_000
 _OPENING_BYTES = 16 << 10
@@ -89,17 +91,20 @@ def list_in_pages(root: Location, run_folders: Sequence[str], files_per_page: in
     return read_parquet(pages, from_arrow_schema(_LISTING).toDDL())
 
 
-def read_files(root: Location, listed: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+def read_files(root: Location, listed: DataFrame, task_bytes: int = TASK_BYTES, lenient: bool = False) -> DataFrame:
     """The `listed` files with their whole text, whether that is one line or many.
 
     They are dealt to as many tasks as their sizes ask for, so a lost task costs about `task_bytes` of reading. Any
     frame with the columns of `list_files` will do, such as an object store's inventory report.
+
+    A file that has gone since, or may not be opened, fails the read or, if that is `lenient`, has a null payload. Any
+    other fault, such as a folder that an executor can't reach, always fails its task, which Spark then tries again.
     """
     listed = store_table(listed)
     work = listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
     tasks = max(math.ceil(work / task_bytes), root.spark.sparkContext.defaultParallelism)
     spread = listed.drop("size").repartition(tasks, "file_path")
-    contents = spread.mapInArrow(partial(_read_batches, root.arrow_uri), _CONTENTS_SCHEMA)
+    contents = spread.mapInArrow(partial(_read_batches, root.arrow_uri, lenient), _CONTENTS_SCHEMA)
     return contents.withColumn("payload", F.col("payload").cast("string"))
 
 
@@ -109,11 +114,11 @@ def read_folders(root: Location, run_folders: Sequence[str]) -> DataFrame:
 
 
 def read_latest_folder(root: Location) -> DataFrame:
-    """Every match file of the newest dated run folder, empty ones included. No other folder is listed or read."""
+    """Every match file of the newest dated run folder, even empty or unreadable ones. No other folder is listed."""
     folders = dated_folders(root)
     if not folders:
         raise NoRunFolderError
-    return read_files(root, list_files(root, folders[-1:]))
+    return read_files(root, list_files(root, folders[-1:]), lenient=True)
 
 
 def write_files(files: DataFrame, root: Location) -> None:
@@ -133,11 +138,12 @@ def _list_batches(mount: str, run_folders: list[str], batches: Iterator[pa.Recor
 
 
 def _mounted_files(folder: str) -> Iterator[tuple[str, int, int]]:
-    """Like `Location.files`, in a task."""
+    """Like `Location.files`, in a task. A file that goes away while the folder is listed is left out."""
     if os.path.isdir(folder):
         with os.scandir(folder) as entries:
             for entry in filter(os.DirEntry.is_file, entries):
-                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
 
 
 def _match_rows(run_folder: str, files: Iterable[tuple[str, int, int]]) -> Iterator[tuple]:
@@ -151,17 +157,27 @@ def _in_batches(rows: Iterable[tuple], size: int) -> Iterator[pa.RecordBatch]:
 
 
 @runs_in_tasks
-def _read_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(root_uri: str, lenient: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Payloads are passed on as soon as they fill a batch, so a task holds little more than its largest file."""
     file_system, root = FileSystem.from_uri(root_uri)
-
-    def content(file_path: str) -> bytes:
-        with file_system.open_input_file(f"{root}/{file_path}") as file:
+    for files in batches:
+        payloads, held_bytes = [], 0
+        for end, file_path in enumerate(files["file_path"].to_pylist(), start=1):
+            payloads.append(_content(file_system, f"{root}/{file_path}", lenient))
+            held_bytes += len(payloads[-1] or b"")
+            if held_bytes >= _BATCH_BYTES or end == len(files):
+                yield files[end - len(payloads) : end].append_column("payload", pa.array(payloads, pa.binary()))
+                payloads, held_bytes = [], 0
+
+
+def _content(file_system: FileSystem, path: str, lenient: bool) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
             return file.read()
-
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            yield files.append_column("payload", pa.array(map(content, files["file_path"].to_pylist()), pa.binary()))
+    except (FileNotFoundError, PermissionError):
+        if lenient and file_system.get_file_info(posixpath.dirname(path)).type == FileType.Directory:
+            return None
+        raise
 
 
 @runs_in_tasks

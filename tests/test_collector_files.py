@@ -10,12 +10,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from draftlens.plans import migration
+from draftlens.plans import migration, refresh
 from draftlens.sources import json_pieces, match_files, state_files
 from draftlens.sources.storage import Location
-from tests.builders import rows_of
+from tests.builders import MONDAY, document, rows_of
 
 
 @pytest.fixture
@@ -56,6 +57,47 @@ def test_reading_tasks_follow_the_listed_bytes(root):
     assert tasks == [4, 11, 22]
 
 
+def test_a_task_passes_large_files_on_before_it_reads_more(root, monkeypatch):
+    monkeypatch.setattr(match_files, "_BATCH_BYTES", 100)
+    files = {f"{number}.json": str(number) * size for number, size in enumerate([10, 0, 95, 500, 60, 60, 1])}
+    write(root, files)
+    batches = list(match_files._read_batches(root.path, False, iter([pa.record_batch({"file_path": list(files)})])))
+    assert list(map(len, batches)) == [3, 1, 2, 1]
+    assert {row["file_path"]: row["payload"].decode() for row in pa.concat_batches(batches).to_pylist()} == files
+
+
+@pytest.fixture
+def one_file_gone(monkeypatch) -> None:
+    """The listing names a file that is no longer there, in place of `M0.json`."""
+    listing, renamed = match_files.list_files, "replace(file_path, 'M0.json', 'gone.json')"
+    monkeypatch.setattr(match_files, "list_files", lambda *at: listing(*at).withColumn("file_path", F.expr(renamed)))
+
+
+@pytest.mark.usefixtures("one_file_gone")
+def test_a_replay_counts_a_file_that_has_gone_as_malformed(root, workspace):
+    write(root, {f"raw/2026-02-25/matches/M{number}.json": document(f"M{number}") for number in range(9)})
+    with pytest.raises(ValueError, match="failed to parse"):
+        refresh.replay_latest_folder(root, workspace, MONDAY)
+    write(root, {"raw/2026-02-25/matches/M9.json": document("M9")})
+    assert refresh.replay_latest_folder(root, workspace, MONDAY).files
+    unreadable = match_files.read_latest_folder(root).where("payload IS NULL")
+    assert rows_of(unreadable, "file_path") == [("raw/2026-02-25/matches/gone.json",)]
+
+
+@pytest.mark.usefixtures("one_file_gone")
+def test_compaction_fails_rather_than_lose_a_listed_file(root):
+    write(root, {f"raw/2026-02-25/matches/M{number}.json": "{}" for number in range(3)})
+    with pytest.raises(PythonException, match="gone.json"):
+        migration.compact_files(root, root / "table")
+    assert (root / "table").glob("run_folder=*") == []
+
+
+def test_a_folder_out_of_reach_is_not_taken_for_unreadable_files(root):
+    listed = pa.record_batch({"file_path": ["raw/2026-02-25/matches/M0.json"]})
+    with pytest.raises(FileNotFoundError):
+        list(match_files._read_batches(root.path, True, iter([listed])))
+
+
 def random_value(chance: random.Random, depth: int) -> object:
     text = "".join(chance.choices(['"', "\\", "\\" * 5, ",", "[", "]", "{", "}", ":", "é", "\U0001d419", "id"], k=4))
     if depth == 0:
