@@ -27,7 +27,16 @@ def texts(data_dir):
     return pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
 
 
-@pytest.mark.parametrize("query", [queries.jaccard_components, queries.repeat_removal_digests, queries.archive_records])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.jaccard_components,
+        queries.repeat_removal_digests,
+        queries.archive_records,
+        queries.duplicate_removal_digests,
+        queries.centroid_clusters,
+    ],
+)
 def test_against_sql(spark, data_dir, query):
     assert assert_matches_sql(query(spark, data_dir), data_dir, statement(query.__name__)) > 0
 
