@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by product quantisation.
 
-Every vector is a member of one inverted list, and visits the lists nearest to it. Table lookups on the members' codes
+Every vector is a member of one inverted list, and visits the lists nearest to it. Table lookups on the visitors' codes
 rule out most pairs: by the triangle inequality, one whose coded distance exceeds the link distance by more than the
-member's coding error cannot link. The exact cosine decides the rest. So only the choice of lists can lose a link.
+visitor's coding error cannot link. The exact cosine decides the rest. So only the choice of lists can lose a link.
 
-Neighbouring lists make up a *region* of about a task's size, and a vector travels once to each region that it visits,
-however many of its lists it probes there.
+Neighbouring lists make up a *region* of about a task's size. A vector travels whole to its own region, and as codes,
+a sixteenth of that, once to each other region that it visits. The lookups give the *candidates*: the vectors that have
+a possible partner, with the lists in which they have one. Only those are fetched for the rerank, and no pair is stored.
 """
 
 import math
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import corpus
-from draftlens.llm.batches import Batches, groups, lists, run_starts, runs
+from draftlens.llm.batches import Batches, gathered, groups, lists, offsets_of, run_starts, runs
 from draftlens.llm.links import SUMMARY_SCHEMA, copy_classes, label_records, summarise, summary_batches
-from draftlens.llm.quantiser import Quantiser
-from draftlens.operators.skew import broadcast_if_small
+from draftlens.llm.quantiser import Quantiser, Regions
+from draftlens.operators.skew import broadcast_if_small, narrow_to
 from draftlens.session import shuffle_partitions
 from draftlens.sources.storage import scratch_folder, scratch_scope, store_table
 
@@ -32,9 +33,10 @@ _COMPARABLE = (
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
 )
 _REGION = ("label", "width", "region")
-_VISIT_SCHEMA = "region int, own_list int, lists array<int>, codes binary, error float"
+_VISIT_SCHEMA = "region int, home int, member boolean, lists array<int>, codes binary, error float"
+_FOR_LOOKUPS = ["embedding", "codes", "error"]
 _CELL = (*_REGION, "member_block", "visitor_block")
-_SAMPLE_PER_LIST = 16
+_VISITORS_PER_MEMBER = 8
 _STEP = 1024
 # Covers the rounding of single-precision distances.
 _MARGIN = 0.005
@@ -42,17 +44,25 @@ _MARGIN = 0.005
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The index is trained on at most `sample` vectors, which also limits it to a sixteenth as many lists.
+    """The index is trained on at most `sample` vectors, and covers all.
+
+    Its lists grow in number with the largest label, so that they average at most `list_size` of its vectors. The sample
+    suffices for the square of a sixteenth of its size, by default four million lists.
 
     Probes are set to find a `recall` share of the pairs that lie exactly at the threshold; closer pairs are found more
-    often. A `recall` of 1 probes every list, which is exact. A task holds about `block` members of a region and as many
-    visitors, so lower that for long vectors.
+    often. A `recall` of 1 probes every list, which is exact. A task holds about `block` members of a region and the
+    codes of eight times as many visitors, so lower that for long vectors.
     """
 
     sample: int = 32_768
     recall: float = 0.99
     block: int = 65_536
     seed: int = 0
+    list_size: int = 1_024
+
+    def __post_init__(self):
+        if min(self.sample, self.block, self.list_size) < 1 or not 0 < self.recall <= 1:
+            raise ValueError("The sizes of an index are positive, and its recall is above 0 and at most 1.")
 
 
 DEFAULT_INDEX = IndexSettings()
@@ -81,12 +91,19 @@ def _summaries(distinct: DataFrame, cosine: float, index: IndexSettings) -> Data
     result = scratch_folder(distinct.sparkSession, "links")
     with scratch_scope():
         distinct = store_table(distinct.withColumn("width", F.size("embedding")))
-        total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-        quantiser = _train(distinct, total, math.isqrt(largest), cosine, index)
-        regions = quantiser.regions(math.ceil(2 * largest / index.block))
-        schema = f"{distinct.schema.toDDL()}, {_VISIT_SCHEMA}"
-        cells = _cells(distinct.mapInArrow(partial(_visits, quantiser, regions), schema), index.block)
-        return store_table(cells.mapInArrow(partial(_search_cells, quantiser, cosine), SUMMARY_SCHEMA), result)
+        candidates = store_table(_candidates(distinct.drop("copies"), cosine, index))
+        fetched = narrow_to(distinct.select("id", "copies", "embedding"), candidates, "id").join(candidates, "id")
+        return store_table(_by_cell(fetched).mapInArrow(partial(_rerank_cells, cosine), SUMMARY_SCHEMA), result)
+
+
+def _candidates(distinct: DataFrame, cosine: float, index: IndexSettings) -> DataFrame:
+    """The rows of the cells, without vectors and codes, that the table lookups leave with a possible partner."""
+    total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    quantiser = _train(distinct, total, max(math.isqrt(largest), math.ceil(largest / index.list_size)), cosine, index)
+    regions = quantiser.coarse.regions(math.ceil(2 * largest / index.block))
+    visits = distinct.mapInArrow(partial(_visits, quantiser, regions), f"{distinct.schema.toDDL()}, {_VISIT_SCHEMA}")
+    cells = _cells(visits, index.block)
+    return cells.mapInArrow(partial(_screen_cells, quantiser, cosine), cells.drop(*_FOR_LOOKUPS).schema)
 
 
 def _train(distinct: DataFrame, total: int, list_count: int, cosine: float, index: IndexSettings) -> Quantiser:
@@ -95,32 +112,36 @@ def _train(distinct: DataFrame, total: int, list_count: int, cosine: float, inde
     draw = F.pmod(F.xxhash64(F.lit(index.seed), "id"), F.lit(total))
     sample = distinct.where(draw < 2 * index.sample).orderBy(draw, "id").limit(index.sample).select("embedding")
     units = _units(sample.toArrow()["embedding"].combine_chunks())
-    list_count = max(1, min(list_count, len(units) // _SAMPLE_PER_LIST))
     return Quantiser.fit(units, list_count, cosine, index.recall, index.seed)
 
 
 def _cells(visits: DataFrame, block: int) -> DataFrame:
     """Each region as a grid of member blocks by visitor blocks, so that a crowded one is shared among tasks.
 
-    A vector goes to the row of its visitor block and, in its own region, to the column of its member block. Where the
-    two cross, as they do in a region of one cell, it is sent once.
+    A vector's codes go to the row of its visitor block. In its own region, the vector itself goes to the column of its
+    member block. Where the two cross, as they do in a region of one cell, it is sent once.
     """
-    member_blocks = F.ceil(F.count("own_list") / block).alias("member_blocks")
-    visitor_blocks = F.ceil(F.count("*") / block).alias("visitor_blocks")
+    member_blocks = F.ceil(F.count_if("member") / block).alias("member_blocks")
+    visitor_blocks = F.ceil(F.count("*") / (_VISITORS_PER_MEMBER * block)).alias("visitor_blocks")
     grids = store_table(visits.groupBy(*_REGION).agg(member_blocks, visitor_blocks).where("member_blocks > 0"))
     own_member, own_visitor = (f"pmod(xxhash64(id), {side}_blocks)" for side in ("member", "visitor"))
     visiting = f"transform(sequence(0, member_blocks - 1), other -> array(other, {own_visitor}))"
     hosting = f"transform(sequence(0, visitor_blocks - 1), other -> array({own_member}, other))"
-    cells = f"explode(array_union({visiting}, if(own_list IS NULL, array(), {hosting}))) AS cell"
+    cells = f"explode(array_union({visiting}, if(member, {hosting}, array()))) AS cell"
+    hosts = f"member AND cell[0] = {own_member}"
     placed = visits.join(broadcast_if_small(grids), list(_REGION)).selectExpr("*", cells).selectExpr(
-        *visits.drop("own_list", "lists").columns,
+        *visits.drop("member", "embedding", "lists").columns,
         "cell[0] AS member_block",
         "cell[1] AS visitor_block",
-        f"if(member_block = {own_member}, own_list, NULL) AS own_list",
-        f"if(visitor_block = {own_visitor}, lists, array()) AS lists",
-        "own_list AS home",
+        f"{hosts} AS member",
+        f"if({hosts}, embedding, NULL) AS embedding",
+        f"if(cell[1] = {own_visitor}, lists, array()) AS lists",
     )
-    return placed.repartition(shuffle_partitions(visits.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
+    return _by_cell(placed)
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
 
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
@@ -132,8 +153,8 @@ def _units(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _visits(quantiser: Quantiser, regions: np.ndarray, batches: Batches) -> Batches:
-    """One row per vector and region with the `lists` that it probes there. That of its own region has its codes."""
+def _visits(quantiser: Quantiser, regions: Regions, batches: Batches) -> Batches:
+    """One row per vector and region with the `lists` that it probes there. That of its own region has its embedding."""
     for rows in (batch.slice(start, _STEP) for batch in batches for start in range(0, len(batch), _STEP)):
         probed, codes, errors = quantiser.encode(_units(rows["embedding"]))
         # A pair from two lists is looked for once, in the one with the higher number.
@@ -142,42 +163,75 @@ def _visits(quantiser: Quantiser, regions: np.ndarray, batches: Batches) -> Batc
         vectors, visited = vectors[by_region], probed[vectors, probes][by_region].astype(np.int32)
         heads = run_starts(vectors, regions[visited])
         vectors, region = vectors[heads], regions[visited[heads]]
-        away = region != regions[probed[vectors, 0]]
-        added = {
-            "region": pa.array(region, pa.int32()),
-            "own_list": pa.array(probed[vectors, 0], pa.int32(), mask=away),
-            "lists": lists(np.append(heads, len(visited)), visited),
-            "codes": pa.array([code.tobytes() for code in codes[vectors]], pa.binary(), mask=away),
-            "error": pa.array(errors[vectors], pa.float32(), mask=away),
-        }
-        yield pa.record_batch([*rows.take(vectors).columns, *added.values()], names=[*rows.column_names, *added])
-
-
-def _search_cells(quantiser: Quantiser, cosine: float, batches: Batches) -> Batches:
-    cells = (pa.concat_batches(list(slices)) for slices in groups(batches, *_CELL))
-    return summary_batches(_search(*meeting, quantiser, cosine) for cell in cells for meeting in _meetings(cell))
-
-
-def _meetings(cell: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """The members and the visitors of each of a cell's lists, a bounded number of both at a time."""
-    own_lists, visited = cell["own_list"].fill_null(-1).to_numpy(), cell["lists"].flatten().to_numpy()
-    by_list = np.argsort(visited, kind="stable")
-    visited, visitors = visited[by_list], cell["lists"].value_parent_indices().to_numpy()[by_list]
-    for start, end in runs(visited):
-        sides = np.flatnonzero(own_lists == visited[start]), visitors[start:end]
-        parts = ([cell.take(rows[first : first + _STEP]) for first in range(0, len(rows), _STEP)] for rows in sides)
-        yield from product(*parts)
-
-
-def _search(members: pa.RecordBatch, visitors: pa.RecordBatch, quantiser: Quantiser, cosine: float) -> np.ndarray:
-    list_number, units = members["own_list"][0].as_py(), _units(visitors["embedding"])
-    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * cosine) + _MARGIN + members["error"].to_numpy()
-    near = quantiser.distances(units, list_number, codes) <= reach[:, None]
-    # Two members of one list visit each other; the pair counts once.
-    is_guest = visitors["home"].fill_null(-1).to_numpy() != list_number
-    near &= is_guest | (visitors["id"].to_numpy() < members["id"].to_numpy()[:, None])
-    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-    cosines = _units(members["embedding"])[rows] @ units[columns].T
-    first, second = np.nonzero(near[np.ix_(rows, columns)] & (cosines >= cosine))
-    return summarise(pa.concat_batches([members, visitors]), rows[first], len(members) + columns[second])
+        member = region == regions[probed[vectors, 0]]
+        whole = pa.array(vectors, mask=~member)
+        yield pa.record_batch(
+            {
+                **{name: rows[name].take(whole if name == "embedding" else vectors) for name in rows.column_names},
+                "region": pa.array(region, pa.int32()),
+                "home": pa.array(probed[vectors, 0], pa.int32()),
+                "member": member,
+                "lists": lists(np.append(heads, len(visited)), visited),
+                "codes": pa.array([code.tobytes() for code in codes], pa.binary()).take(vectors),
+                "error": pa.array(errors[vectors], pa.float32()),
+            }
+        )
+
+
+def _whole_cells(batches: Batches) -> Batches:
+    return (pa.concat_batches(list(slices)) for slices in groups(batches, *_CELL))
+
+
+def _meetings(cell: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of a cell's lists, the rows of its members, those of its visitors, and the places of their probes.
+
+    A probe's place is that among all `lists` of the cell. Both sides come a bounded number at a time.
+    """
+    members = np.flatnonzero(cell["member"].to_numpy(zero_copy_only=False))
+    homes, visited = cell["home"].to_numpy()[members], cell["lists"].flatten().to_numpy()
+    by_list, visitors = np.argsort(visited, kind="stable"), cell["lists"].value_parent_indices().to_numpy()
+    for start, end in runs(visited[by_list]):
+        sides = members[homes == visited[by_list[start]]], by_list[start:end]
+        parts = ([side[first : first + _STEP] for first in range(0, len(side), _STEP)] for side in sides)
+        yield from ((hosts, visitors[probes], probes) for hosts, probes in product(*parts))
+
+
+def _counted(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
+    """Which pairs of a visitor (rows) and a member count. Two members of one list visit each other, and count once."""
+    is_guest = visitors["home"].to_numpy() != members["home"][0].as_py()
+    return is_guest[:, None] | (visitors["id"].to_numpy()[:, None] < members["id"].to_numpy())
+
+
+def _screen_cells(quantiser: Quantiser, cosine: float, batches: Batches) -> Batches:
+    return gathered(filter(len, (_screen(cell, quantiser, cosine) for cell in _whole_cells(batches))))
+
+
+def _screen(cell: pa.RecordBatch, quantiser: Quantiser, cosine: float) -> pa.RecordBatch:
+    """The cell without the memberships and probes in which table lookups rule out every pair."""
+    hosting, probing = np.zeros(len(cell), bool), np.zeros(len(cell["lists"].flatten()), bool)
+    for member_rows, visitor_rows, probes in _meetings(cell):
+        members, visitors = cell.take(member_rows), cell.drop_columns("embedding").take(visitor_rows)
+        codes = np.frombuffer(b"".join(visitors["codes"].to_numpy(False)), np.uint8).reshape(len(visitors), -1)
+        coded = quantiser.distances(_units(members["embedding"]), visitors["home"].to_numpy(), codes)
+        reach = math.sqrt(2 - 2 * cosine) + _MARGIN + visitors["error"].to_numpy()
+        near = (coded <= reach[:, None]) & _counted(visitors, members)
+        hosting[member_rows] |= near.any(axis=0)
+        probing[probes] |= near.any(axis=1)
+    offsets = offsets_of(probing)[offsets_of(cell["lists"].value_lengths().to_numpy())]
+    left = {"member": hosting, "lists": lists(offsets, cell["lists"].flatten().filter(probing))}
+    columns = {name: left.get(name, cell[name]) for name in cell.drop_columns(_FOR_LOOKUPS).column_names}
+    return pa.record_batch(columns).filter(hosting | (np.diff(offsets) > 0))
+
+
+def _rerank_cells(cosine: float, batches: Batches) -> Batches:
+    return summary_batches(
+        _rerank(cell.take(visitors), cell.take(members), cosine)
+        for cell in _whole_cells(batches)
+        for members, visitors, _ in _meetings(cell)
+    )
+
+
+def _rerank(visitors: pa.RecordBatch, members: pa.RecordBatch, cosine: float) -> np.ndarray:
+    cosines = _units(visitors["embedding"]) @ _units(members["embedding"]).T
+    first, second = np.nonzero((cosines >= cosine) & _counted(visitors, members))
+    return summarise(pa.concat_batches([visitors, members]), first, len(visitors) + second)

@@ -1,22 +1,92 @@
-"""An inverted-list index with product-quantised residuals for unit vectors (Jégou, Douze and Schmid, 2011)."""
+"""An inverted-list index with product-quantised residuals for unit vectors (Jégou, Douze and Schmid, 2011).
+
+The lists have two levels, so that a bounded sample can train millions of them (Babenko and Lempitsky, "Efficient
+indexing of billion-scale datasets of deep descriptors", 2016).
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+_SAMPLE_PER_CENTRE = 16
 _SUBSPACE_WIDTH = 4
 _CODEWORDS = 64
 _VECTORS_PER_CODEWORD = 64
 _LLOYD_STEPS = 8
 _CALIBRATION_PAIRS = 2048
+_NUMBERS_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
-class Quantiser:
-    """The `centres` of the lists, a codebook for each subspace, and the number of lists that a vector probes."""
+class Regions:
+    """Groups of neighbouring lists. Indexing by list numbers gives their regions."""
+
+    of_centres: np.ndarray
+    of_offsets: np.ndarray
+
+    def __getitem__(self, lists: np.ndarray) -> np.ndarray:
+        centres, offsets = np.divmod(lists, len(self.of_offsets))
+        return self.of_centres[centres] * len(self.of_offsets) + self.of_offsets[offsets]
+
+
+@dataclass(frozen=True)
+class Coarse:
+    """One list around each sum of a centre and an offset. A vector considers those of its `beam` nearest centres."""
 
     centres: np.ndarray
+    offsets: np.ndarray
+    beam: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, lists: int, random: np.random.Generator) -> "Coarse":
+        """About so many `lists`, with the widest beam. Either level has at most a sixteenth as many as the sample."""
+        most = max(len(sample) // _SAMPLE_PER_CENTRE, 1)
+        offset_count = min(math.ceil(lists / most), most)
+        centres = _k_means(sample, min(math.ceil(lists / offset_count), most), random)
+        return cls(centres, _k_means(sample - centres[_nearest(sample, centres)], offset_count, random), len(centres))
+
+    def __len__(self) -> int:
+        return len(self.centres) * len(self.offsets)
+
+    def middles(self, lists: np.ndarray) -> np.ndarray:
+        """The point around which each of these lists lies."""
+        centres, offsets = np.divmod(lists, len(self.offsets))
+        return self.centres[centres] + self.offsets[offsets]
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """Each vector's `count` nearest lists, in order."""
+        found = (np.take_along_axis(lists, _least(squares, count), 1) for _, lists, squares in self._in_beam(vectors))
+        return np.concatenate(list(found))
+
+    def ranks(self, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """How many lists each vector has to probe to reach its `wanted` one; infinite if that is outside the beam."""
+        ranks = np.empty(len(vectors))
+        for rows, lists, squares in self._in_beam(vectors):
+            reach = np.where(lists == wanted[rows, None], squares, np.inf).min(axis=1)
+            ranks[rows] = np.where(reach < np.inf, (squares <= reach[:, None]).sum(axis=1), np.inf)
+        return ranks
+
+    def regions(self, count: int) -> Regions:
+        """About `count` regions. They are groups of centres, and parts of a centre's lists once those run out."""
+        return Regions(_halved(self.centres, count), _halved(self.offsets, math.ceil(count / len(self.centres))))
+
+    def _in_beam(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few rows at a time, with the lists that each considers and its squared distances to them."""
+        step = max(_NUMBERS_PER_STEP // (len(self.centres) + self.beam * max(self.offsets.shape)), 1)
+        for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
+            near = _least(_distances(vectors[rows], self.centres), self.beam)
+            residuals = (vectors[rows, None] - self.centres[near]).reshape(near.size, -1)
+            lists = near[:, :, None] * len(self.offsets) + np.arange(len(self.offsets))
+            yield rows, lists.reshape(len(near), -1), _distances(residuals, self.offsets).reshape(len(near), -1)
+
+
+@dataclass(frozen=True)
+class Quantiser:
+    """The `coarse` lists, a codebook for each subspace, and the number of lists that a vector probes."""
+
+    coarse: Coarse
     codebooks: np.ndarray
     probes: int
 
@@ -29,40 +99,37 @@ class Quantiser:
         """
         random = np.random.default_rng(seed)
         sample = resized(sample, math.ceil(sample.shape[1] / _SUBSPACE_WIDTH) * _SUBSPACE_WIDTH)
-        centres = _k_means(sample, min(lists, len(sample)), random)
+        coarse = Coarse.fit(sample, lists, random)
+        probes = len(coarse)
+        if recall < 1:
+            coarse, probes = _sufficient_probes(coarse, *_barely_linked(sample, cosine, random), recall)
         some = sample[: _CODEWORDS * _VECTORS_PER_CODEWORD]
-        residuals = _subspaces(some - centres[_nearest(some, centres)])
-        codebooks = np.stack([_k_means(part, min(_CODEWORDS, len(some)), random) for part in residuals])
-        probes = _sufficient_probes(sample, centres, cosine, recall, random) if recall < 1 else len(centres)
-        return cls(centres, codebooks, probes)
-
-    def regions(self, count: int) -> np.ndarray:
-        """Each list's region, of up to `count` that come from halving the lists again and again where they spread."""
-        regions = [np.arange(len(self.centres))]
-        while len(regions) < min(count, len(self.centres)):
-            lists = regions.pop(0)
-            widest = np.linalg.svd(self.centres[lists] - self.centres[lists].mean(axis=0), full_matrices=False).Vh[0]
-            regions += np.array_split(lists[np.argsort(self.centres[lists] @ widest)], 2)
-        return np.repeat(np.arange(len(regions)), list(map(len, regions)))[np.argsort(np.concatenate(regions))]
+        residuals = _subspaces(some - coarse.middles(coarse.nearest(some, 1)[:, 0]))
+        return cls(coarse, np.stack([_k_means(part, min(_CODEWORDS, len(some)), random) for part in residuals]), probes)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and its distance from what they stand for."""
-        units = resized(units, self.centres.shape[1])
-        lists = np.argsort(_distances(units, self.centres), axis=1, kind="stable")[:, : self.probes]
-        tables = self._tables(units - self.centres[lists[:, 0]])
+        units = self._fitted(units)
+        lists = self.coarse.nearest(units, self.probes)
+        tables = _distances(self.codebooks, _subspaces(units - self.coarse.middles(lists[:, 0])))
         return lists, tables.argmin(axis=1).T.astype(np.uint8), np.sqrt(np.maximum(tables.min(axis=1).sum(axis=0), 0))
 
-    def distances(self, units: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
-        """Asymmetric distances from coded members of a list (rows) to exact vectors (columns), by table lookup."""
-        tables = self._tables(resized(units, self.centres.shape[1]) - self.centres[list_number])
-        squares = np.zeros((len(codes), len(units)), np.float32)
-        for table, column in zip(tables, codes.T, strict=True):
-            squares += table[column]
-        return np.sqrt(np.maximum(squares, 0))
+    def distances(self, units: np.ndarray, homes: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """Asymmetric distances from vectors coded in the lists `homes` (rows) to exact ones (columns), by table lookup.
 
-    def _tables(self, residuals: np.ndarray) -> np.ndarray:
-        """Squared distances by subspace, codeword and vector."""
-        return _distances(self.codebooks, _subspaces(residuals))
+        The tables hold inner products, which don't depend on a list, so one set serves codes from any number of lists.
+        """
+        units = self._fitted(units)
+        lists, places = np.unique(np.broadcast_to(homes, len(codes)), return_inverse=True)
+        middles = self.coarse.middles(lists)
+        products = (middles @ units.T)[places]
+        for table, column in zip(self.codebooks @ _subspaces(units).mT, codes.T, strict=True):
+            products += table[column]
+        decoded = middles[places] + self.codebooks[np.arange(codes.shape[1]), codes].reshape(len(codes), -1)
+        return np.sqrt(np.maximum((decoded**2).sum(axis=1)[:, None] - 2 * products + (units**2).sum(axis=1), 0))
+
+    def _fitted(self, units: np.ndarray) -> np.ndarray:
+        return resized(units, len(self.codebooks) * _SUBSPACE_WIDTH)
 
 
 def resized(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -72,17 +139,32 @@ def resized(vectors: np.ndarray, width: int) -> np.ndarray:
     return result
 
 
-def _sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, random: np.random.Generator
-) -> int:
-    """Turn sample vectors towards others until they are barely linked, and see how far down their lists then rank."""
+def _barely_linked(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Sample vectors, and each of them turned towards another one until the two are at exactly `cosine`."""
     origins, others = sample[random.integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
     across = others - origins * (origins * others).sum(axis=1, keepdims=True)
     across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-6)
-    partner_lists = _nearest(cosine * origins + math.sqrt(1 - cosine**2) * across, centres)
-    distances = _distances(origins, centres)
-    ranks = (distances <= np.take_along_axis(distances, partner_lists[:, None], axis=1)).sum(axis=1)
-    return math.ceil(np.quantile(ranks, recall))
+    return origins, cosine * origins + math.sqrt(1 - cosine**2) * across
+
+
+def _sufficient_probes(coarse: Coarse, origins: np.ndarray, partners: np.ndarray, recall: float) -> tuple[Coarse, int]:
+    """Double the beam until it causes at most half of the allowed misses, and see how far down partners then rank."""
+    for doublings in range(len(coarse.centres).bit_length() + 1):
+        coarse = replace(coarse, beam=min(1 << doublings, len(coarse.centres)))
+        ranks = coarse.ranks(origins, coarse.nearest(partners, 1)[:, 0])
+        if np.isinf(ranks).mean() <= (1 - recall) / 2:
+            break
+    return coarse, int(np.quantile(ranks, recall, method="inverted_cdf"))
+
+
+def _halved(points: np.ndarray, count: int) -> np.ndarray:
+    """Each point's group, of up to `count` that come from halving the points again and again where they spread."""
+    parts = [np.arange(len(points))]
+    while len(parts) < min(count, len(points)):
+        part = parts.pop(max(range(len(parts)), key=lambda number: len(parts[number])))
+        widest = np.linalg.svd(points[part] - points[part].mean(axis=0), full_matrices=False).Vh[0]
+        parts += np.array_split(part[np.argsort(points[part] @ widest)], 2)
+    return np.repeat(np.arange(len(parts)), list(map(len, parts)))[np.argsort(np.concatenate(parts))]
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -101,6 +183,12 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(part, centres).argmin(axis=1) for part in parts])
 
 
+def _least(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's `count` least values, in order."""
+    places = np.argpartition(values, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(places, np.lexsort((places, np.take_along_axis(values, places, 1))), 1)
+
+
 def _distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return (rows**2).sum(axis=-1)[..., None] - 2 * rows @ columns.mT + (columns**2).sum(axis=-1)[..., None, :]
 

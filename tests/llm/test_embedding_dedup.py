@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from draftlens.llm import queries
+from draftlens.llm import embedding_dedup, queries
 from draftlens.llm.embedding_dedup import IndexSettings, link_vectors
 from draftlens.llm.quantiser import Quantiser
 from tests.builders import rows_of
@@ -97,3 +98,51 @@ def test_table_lookups_are_within_the_coding_error_and_rule_out_most_pairs():
     assert (abs(coded - np.linalg.norm(vectors[members, None] - vectors, axis=2)) <= errors[members, None] + 1e-3).all()
     assert (coded <= math.sqrt(0.14) + errors[members, None]).mean() < 0.01
     assert quantiser.probes < 25
+
+
+def test_more_lists_than_sampled_vectors_keep_the_recall(spark):
+    chance = np.random.default_rng(5)
+    originals = unit(chance.normal(size=(1_500, 32)))
+    vectors = np.vstack((originals, turned(chance, originals, chance.uniform(0.925, 0.95, 1_500))))
+    found, truth = compare(spark, vectors, np.zeros(3_000, int), IndexSettings(sample=400, list_size=5, block=100))
+    assert all(found[vec_id][1] <= truth[vec_id][1] for vec_id in truth)
+    assert sum(links for _, links in found.values()) >= 0.95 * sum(links for _, links in truth.values()) > 2_000
+
+
+def test_two_levels_rank_the_lists_as_measuring_all_of_them_does():
+    vectors = unit(np.random.default_rng(6).normal(size=(600, 16))).astype(np.float32)
+    quantiser = Quantiser.fit(vectors[:480], lists=900, cosine=0.93, recall=1, seed=0)
+    every_list = np.arange(900)
+    assert quantiser.probes == len(quantiser.coarse) == 900
+    distances = np.linalg.norm(vectors[:, None] - quantiser.coarse.middles(every_list), axis=2)
+    lists, codes, errors = quantiser.encode(vectors)
+    assert (np.sort(lists) == every_list).all()
+    assert np.allclose(np.take_along_axis(distances, lists, 1), np.sort(distances), atol=1e-4)
+    coded = quantiser.distances(vectors, lists[:, 0], codes)
+    assert (abs(coded - np.linalg.norm(vectors[:, None] - vectors, axis=2)) <= errors[:, None] + 1e-3).all()
+    _, sizes = np.unique(quantiser.coarse.regions(120)[every_list], return_counts=True)
+    assert (len(sizes), sizes.min(), sizes.max()) == (120, 7, 8)
+
+
+def test_a_vector_travels_whole_once_and_is_fetched_only_if_it_may_have_a_partner(spark, monkeypatch):
+    chance = np.random.default_rng(7)
+    originals = unit(chance.normal(size=(3_000, 64)))
+    vectors = np.vstack((originals, turned(chance, originals[:20], np.full(20, 0.99))))
+    shuffled, by_cell = [], embedding_dedup._by_cell
+
+    def counting(rows):
+        shuffled.append(rows.agg(F.count("*"), F.count("embedding")).first())
+        return by_cell(rows)
+
+    monkeypatch.setattr(embedding_dedup, "_by_cell", counting)
+    found, truth = compare(spark, vectors, np.zeros(3_020, int), IndexSettings(block=400))
+    (visits, whole), (_, fetched) = shuffled
+    assert found == truth
+    assert visits > 3 * whole == 3 * len(vectors)
+    assert 40 <= fetched < 60
+
+
+@pytest.mark.parametrize("setting", [{"sample": 0}, {"block": 0}, {"list_size": 0}, {"recall": 0}, {"recall": 1.1}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError, match="index"):
+        IndexSettings(**setting)
