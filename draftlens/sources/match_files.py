@@ -72,11 +72,14 @@ def list_files(root: Location, run_folders: Sequence[str]) -> DataFrame:
 
     A folder on a mounted file system is streamed by a task, and any other is listed by `list_in_pages`. Spark's own
     readers would hold all names at once, and pass over empty files and names that start with `_` or `.`.
+
+    A run without a `matches` folder has no files. One that is there but out of an executor's reach fails the listing.
     """
     if not (mount := root.arrow_uri).startswith("/"):
         return list_in_pages(root, run_folders)
-    folders = root.spark.range(len(run_folders), numPartitions=max(1, len(run_folders)))
-    return folders.mapInArrow(partial(_list_batches, mount, list(run_folders)), from_arrow_schema(_LISTING))
+    present = [name for name in run_folders if os.path.isdir(f"{mount}/raw/{name}/matches")]
+    folders = root.spark.range(len(present), numPartitions=max(1, len(present)))
+    return folders.mapInArrow(partial(_list_batches, mount, present), from_arrow_schema(_LISTING))
 
 
 def list_in_pages(root: Location, run_folders: Sequence[str], files_per_page: int = _FILES_PER_PAGE) -> DataFrame:
@@ -139,11 +142,10 @@ def _list_batches(mount: str, run_folders: list[str], batches: Iterator[pa.Recor
 
 def _mounted_files(folder: str) -> Iterator[tuple[str, int, int]]:
     """Like `Location.files`, in a task. A file that goes away while the folder is listed is left out."""
-    if os.path.isdir(folder):
-        with os.scandir(folder) as entries:
-            for entry in filter(os.DirEntry.is_file, entries):
-                with suppress(FileNotFoundError):
-                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
+    with os.scandir(folder) as entries:
+        for entry in filter(os.DirEntry.is_file, entries):
+            with suppress(FileNotFoundError):
+                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
 
 
 def _match_rows(run_folder: str, files: Iterable[tuple[str, int, int]]) -> Iterator[tuple]:

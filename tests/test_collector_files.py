@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -98,6 +99,25 @@ def test_a_folder_out_of_reach_is_not_taken_for_unreadable_files(root):
         list(match_files._read_batches(root.path, True, iter([listed])))
 
 
+def test_a_mount_that_tasks_lack_is_not_taken_for_an_empty_folder(root, tmp_path):
+    write(root, {"raw/2026-02-25/matches/M0.json": "{}"})
+    listed = match_files.list_files(root, ["2026-02-25"])
+    Path(root.path).rename(tmp_path / "mounted elsewhere")
+    with pytest.raises(PythonException, match="2026-02-25/matches"):
+        listed.count()
+
+
+def test_a_file_that_may_not_be_opened_is_null_only_in_a_lenient_read(root):
+    class Refusing(LocalFileSystem):
+        def open_input_file(self, path):
+            raise PermissionError(path)
+
+    write(root, {"M0.json": "{}"})
+    assert match_files._content(Refusing(), f"{root.path}/M0.json", lenient=True) is None
+    with pytest.raises(PermissionError):
+        match_files._content(Refusing(), f"{root.path}/M0.json", lenient=False)
+
+
 def random_value(chance: random.Random, depth: int) -> object:
     text = "".join(chance.choices(['"', "\\", "\\" * 5, ",", "[", "]", "{", "}", ":", "é", "\U0001d419", "id"], k=4))
     if depth == 0:
