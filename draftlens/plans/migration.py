@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.plans.workspace import Workspace
 from draftlens.sources import match_files, state_files
-from draftlens.sources.storage import Location, append_parquet, read_parquet
+from draftlens.sources.storage import Location, append_parquet, read_parquet, store_table
 
 
 def seed_state(workspace: Workspace, cache: DataFrame | None = None, ledger: DataFrame | None = None) -> Workspace:
@@ -25,7 +25,8 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
     `origin` tells whether a pair was in the `table` or came from a `file`, `files` how many files name the id, and
     `conflict` whether all these together offer more than one puuid.
     """
-    offers = state_files.offered_pairs(_screened(state_files.parse_caches(files), state_files.CACHE, workspace))
+    caches = _screened(state_files.parse_caches(files), state_files.CACHE, workspace)
+    offers = store_table(state_files.offered_pairs(caches))
     earlier = workspace.identity_cache.read()
     workspace.identity_cache.add_imported(offers.selectExpr("summoner_id", "least_puuid AS puuid"))
     return _with_origin(workspace.identity_cache.read(), earlier, offers, "summoner_id").selectExpr(
@@ -39,7 +40,8 @@ def import_caches(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 def import_ledgers(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Merge JSON ledger files into the stored ledger, and return it with each id's `origin` and number of `files`."""
-    offers = state_files.offered_ids(_screened(state_files.parse_ledgers(files), state_files.LEDGER, workspace))
+    ledgers = _screened(state_files.parse_ledgers(files), state_files.LEDGER, workspace)
+    offers = store_table(state_files.offered_ids(ledgers))
     earlier = workspace.ledger.read()
     workspace.ledger.add(offers)
     return _with_origin(workspace.ledger.read(), earlier, offers, "match_id")
