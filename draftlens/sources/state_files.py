@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.json_values import once, read_exactly
 from draftlens.operators.skew import broadcast_if_small
 from draftlens.sources import json_pieces
-from draftlens.sources.storage import Location, empty_frame, store_table
+from draftlens.sources.storage import Location, empty_frame, materialize
 from draftlens.sources.tables import SCHEMAS
 
 CACHE, LEDGER = "identity_cache", "processed_ledger"
@@ -31,7 +31,8 @@ def read_folder(root: Location, block_bytes: int = json_pieces.BLOCK_BYTES) -> D
     listed = root.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     files = listed.selectExpr(f"substring(path, {len(root.absolute) + 2}) AS file_path", "length AS size")
     kind = F.when(F.col("file_path").startswith(_STEMS[CACHE]), CACHE).otherwise(LEDGER).alias("kind")
-    return store_table(json_pieces.read_pieces(root, files, block_bytes).select("file_path", kind, "content"))
+    # A checkpoint is read row by row. From Parquet, a task would load all of its pieces as one column batch.
+    return materialize(json_pieces.read_pieces(root, files, block_bytes).select("file_path", kind, "content"))
 
 
 def parse_caches(state_files: DataFrame) -> DataFrame:

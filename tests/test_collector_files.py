@@ -161,7 +161,9 @@ def test_a_ledger_file_far_larger_than_a_task_may_hold(root, workspace, monkeypa
     monkeypatch.setattr(json_pieces, "MAX_PIECE_BYTES", 20_000)
     ids = [f"M{number:06}" for number in range(50_000)]
     write(root, {"cache/processed_matches.json": json.dumps({one: {"at": [1, 2]} for one in ids} if legacy else ids)})
-    imported = migration.import_ledgers(state_files.read_folder(root, block_bytes=16_000), workspace)
+    pieces = state_files.read_folder(root, block_bytes=16_000)
+    assert pieces.inputFiles() == [], "a columnar scan would hold many pieces at once"
+    imported = migration.import_ledgers(pieces, workspace)
     assert rows_of(imported) == [(match_id, "file", 1) for match_id in ids]
 
 
