@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby, pairwise
@@ -105,3 +106,27 @@ def test_the_named_query_on_generated_documents(spark, data_root):
     ]
     assert any(n_spans for *_, n_spans, _ in expected)
     assert rows_of(queries.duplicate_removal_digests(spark, str(data_root / "sf0.001"))) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_odd_rows_are_cut_without_shuffling_a_text_again(spark):
+    chance = random.Random(3)
+    passage = prose(chance, 20)
+    texts = {1: f"<{passage}>", 2: passage, 3: passage, 4: passage, 5: None, 6: "", 7: prose(chance, 20)}
+    rows = [({"k": 1}, *row) for row in (*texts.items(), (7, texts[7]), (5, None), (None, texts[7]))]
+    docs = spark.createDataFrame(rows, "`my.tags` map<string, int>, doc_id bigint, text string")
+    cut = suffix_dedup.remove_duplicates(docs, 40)
+    assert cut.columns == ["doc_id", "my.tags", "text", "spans", "kept"]
+    assert rows_of(cut, "doc_id", "spans", "kept") == brute_force(texts, 40)
+
+    cut = suffix_dedup.remove_duplicates(spark.createDataFrame(texts.items(), "doc_id int, text string"), 40)
+    plan = spark._jvm.PythonSQLUtils.explainString(cut._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(re.search(r"\b(doc|text|data)#", columns) for columns in shuffled)
+    assert rows_of(cut, "doc_id", "spans", "kept") == brute_force(texts, 40)
+
+
+def test_a_column_without_a_type_passes_through(spark):
+    docs = documents(spark, [(1, "a" * 41), (2, "b")]).withColumn("unset", F.lit(None))
+    cut = suffix_dedup.remove_duplicates(docs, 40)
+    assert rows_of(cut, "doc_id", "kept", "unset") == [(1, b"", None), (2, b"b", None)]
