Skip archived runs when maintain_stores restarts

Symptom: After a stop, maintenance parsed every expired document again, only to find that all were archived already.
Evidence: The restart read 70,706 documents and 678,831 archive and quarantine rows, and shuffled 31 MB, to add no row.
Fix: Each archived run gets a receipt named after its appends. A restart skips such runs; one that changed since has no valid receipt and is compared row by row as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 704 s, shuffle 2.92 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.84 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 1949 -> 1877 s, shuffle 17.70 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 42.13 -> 29.04 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 702 -> 743 s, shuffle 2.92 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.84 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -6,6 +6,7 @@ What leaves a store is no longer read. Its folders are listed by `superseded` fo
 
 from collections.abc import Sequence
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +36,20 @@ def expired_runs(run_folders: Sequence[str], cutoff: str) -> list[str]:
 def archive_runs(workspace: Workspace, cutoff: str) -> list[str]:
     """Store what is to remain of the expired runs, and return their names. The raw store still holds them afterwards.
 
-    A sound document becomes its participant rows, and a malformed one is kept whole.
+    A sound document becomes its participant rows, and a malformed one is kept whole. A run that an earlier attempt
+    archived in full is not read again.
     """
     # A retired match that the ledger lacks would be fetched again.
     ingest.record(workspace)
     if expired := expired_runs(workspace.raw_store.run_folders(), cutoff):
-        parsed = documents.parse_documents(workspace.as_mended(workspace.raw_store.as_files(*expired)))
-        with screening(parsed, lambda files: workspace.retired_malformed.add_missing(files, expired)) as screened:
+        waiting = [name for name, receipt in _receipts(workspace, expired).items() if not receipt.exists()]
+        stored = workspace.raw_store.as_files(*expired).where(F.col("run_folder").isin(waiting))
+        parsed = documents.parse_documents(workspace.as_mended(stored))
+        with screening(parsed, lambda files: workspace.retired_malformed.add_missing(files, waiting)) as screened:
             rows = documents.flatten(screened.where("reason IS NULL"))
-            workspace.archive.add_missing(rows.select(*documents.FLAT_COLUMNS, "run_folder"), expired)
+            workspace.archive.add_missing(rows.select(*documents.FLAT_COLUMNS, "run_folder"), waiting)
+        for receipt in _receipts(workspace, waiting).values():
+            receipt.create()
     return expired
 
 
@@ -82,5 +88,18 @@ def inventory(workspace: Workspace) -> DataFrame:
     return reduce(DataFrame.union, stores).groupBy("store", "run_folder").agg(F.count("*").alias("entries"), checksum)
 
 
+def _receipts(workspace: Workspace, run_folders: Sequence[str]) -> dict[str, Location]:
+    """For each run, the empty folder that marks it as archived in full.
+
+    It is named after the run's appends, both those read and those written, so it lapses as soon as one comes or goes.
+    """
+    tables = (workspace.raw_store.table, workspace.recovered, workspace.archive, workspace.retired_malformed)
+    digests = {name: sha256() for name in run_folders}
+    for table in tables:
+        for append in table.manifest().of(digests):
+            digests[append.partition].update(f"{append.path} {append.size}\n".encode())
+    return {name: workspace.root / f"archive/receipts/{name}-{digest.hexdigest()}" for name, digest in digests.items()}
+
+
 def _digest(text: Column) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 8), 16, 10).cast("bigint")
