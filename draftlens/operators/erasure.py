@@ -50,18 +50,26 @@ class Players:
         return f"flatten(transform({words}, word -> flatten(transform({fitting}, size -> {substrings}))))"
 
 
-def findings(files: DataFrame, players: Players, keys: Sequence[str]) -> DataFrame:
-    """The `keys` of each document that names any of the players, with their `puuids` and the `action` to take.
+def examine(files: DataFrame, players: Players, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of each document with all that `findings` and `changed_statistics` need of it, and without its text.
+
+    `mentioned` holds the puuids of a sound document, and whatever looks like one of the players' in a malformed one.
+    """
+    as_participants = f"concat(participants.puuid, coalesce({_LISTED}, array()))"
+    mentioned = f"array_distinct(if(reason IS NULL, {as_participants}, {players.lookalikes('payload')})) AS mentioned"
+    unnamed = F.transform("participants", lambda participant: participant.dropFields("puuid")).alias("participants")
+    parsed = documents.parse_documents(files.select(*keys, "payload"), ["puuid"])
+    return parsed.select(*keys, "reason", "match_id", "game_duration", "patch", F.expr(mentioned), unnamed)
+
+
+def findings(examined: DataFrame, players: Players, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of each examined document that names any of the players, with their `puuids` and the `action` to take.
 
     A sound document names them as participants and is to be `redacted`. A malformed one can't be edited safely, so it
     is to be `emptied` if it holds a puuid anywhere. Both are found by an equi-join, however many players there are.
     """
-    as_participants = f"concat(participants.puuid, coalesce({_LISTED}, array()))"
-    mentions = documents.parse_documents(files.select(*keys, "payload"), ["puuid"]).selectExpr(
-        *keys,
-        "if(reason IS NULL, 'redacted', 'emptied') AS action",
-        f"explode(array_distinct(if(reason IS NULL, {as_participants}, {players.lookalikes('payload')}))) AS puuid",
-    )
+    action = "if(reason IS NULL, 'redacted', 'emptied') AS action"
+    mentions = examined.selectExpr(*keys, action, "explode(mentioned) AS puuid")
     return players.among(mentions).groupBy(*keys, "action").agg(F.collect_list("puuid").alias("puuids"))
 
 
@@ -72,9 +80,11 @@ def erased_payload() -> Column:
 
 
 def changed_statistics(before: DataFrame, after: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of a tally that only one of two collections of documents gives."""
-    both = before.selectExpr("payload", "'before' AS side").union(after.selectExpr("payload", "'after'"))
-    counted = stats.tally(documents.valid_rows(both, settings=settings), ["side"])
+    """The rows of a tally that only one of two collections of documents gives. Those `before` come from `examine`."""
+    earlier = documents.keep_valid(documents.flatten(before.where("reason IS NULL")), settings)
+    later = documents.valid_rows(after.selectExpr("payload", "'after' AS side"), settings=settings)
+    both = earlier.withColumn("side", F.lit("before")).unionByName(later, allowMissingColumns=True)
+    counted = stats.tally(both, ["side"])
     return counted.groupBy(*counted.drop("side").columns).count().where("count = 1").drop("count")
 
 

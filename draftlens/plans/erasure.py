@@ -8,7 +8,8 @@ documents, such as the facts and the latest quarantine, have to be rebuilt and t
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from draftlens.operators import erasure
 from draftlens.operators.erasure import Players
@@ -58,17 +59,18 @@ def run(puuids: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS)
 
 
 def _erase_documents(table: AppendTable, players: Players, settings: Settings) -> tuple[dict[str, int], DataFrame]:
-    stored = rewriting.every_row(table)
-    found = materialize(erasure.findings(spread(stored), players, [*PLACE, "file_path"]))
-    counts = {"redacted": 0, "emptied": 0} | dict(found.groupBy("action").count().collect())
-    if not (total := sum(counts.values())):
+    stored, keys = rewriting.every_row(table), [*PLACE, "file_path"]
+    examined = materialize(erasure.examine(spread(stored), players, keys))
+    found = materialize(erasure.findings(examined, players, keys))
+    files, total, emptied = _extent(found, "count_if(action = 'emptied')")
+    counts = {"redacted": total - emptied, "emptied": emptied}
+    if not total:
         return counts | {"files_rewritten": 0}, found
-    files = materialize(found.select("stored_in").distinct())
-    affected = stored.join(broadcast_if_small(files), "stored_in", "left_semi")
-    decided = affected.join(broadcast_if_small(found.drop("file_path"), total), list(PLACE), "left")
+    is_affected = F.col("stored_in").isin(files)
+    decided = stored.where(is_affected).join(broadcast_if_small(found.drop("file_path"), total), list(PLACE), "left")
 
     def check(rewritten: DataFrame) -> None:
-        if not erasure.changed_statistics(affected, rewritten, settings).isEmpty():
+        if not erasure.changed_statistics(examined.where(is_affected), rewritten, settings).isEmpty():
             raise StatisticsChangedError(f"Erasure would change the champion statistics of {table.location}.")
 
     rows = decided.withColumn("payload", erasure.erased_payload()).select(stored.columns)
@@ -78,9 +80,14 @@ def _erase_documents(table: AppendTable, players: Players, settings: Settings) -
 def _erase_pairs(table: AppendTable, players: Players) -> dict[str, int]:
     stored = rewriting.every_row(table)
     found = materialize(players.among(stored.select(*PLACE, "puuid")).drop("puuid"))
-    if not (deleted := found.count()):
+    files, deleted = _extent(found)
+    if not deleted:
         return {"deleted": 0, "files_rewritten": 0}
-    files = materialize(found.select("stored_in").distinct())
-    affected = stored.join(broadcast_if_small(files), "stored_in", "left_semi")
+    affected = stored.where(F.col("stored_in").isin(files))
     kept = affected.join(broadcast_if_small(found, deleted), list(PLACE), "left_anti")
     return {"deleted": deleted, "files_rewritten": rewriting.replace_files(table, files, kept)}
+
+
+def _extent(found: DataFrame, *also: str) -> Row:
+    """The Parquet files that hold the `found` rows, the number of those, and `also` further SQL aggregates."""
+    return found.selectExpr("sort_array(collect_set(stored_in))", "count(*)", *also).first()

@@ -1,6 +1,6 @@
 """Changing rows where they lie, for erasure: a new version of a table would leave the old rows on the storage."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +17,10 @@ PLACE = ("stored_in", "stored_at")
 
 
 def every_row(table: AppendTable) -> DataFrame:
-    """The rows of all Parquet files in the table's folder, whether they still count or not, each with its `PLACE`."""
+    """The rows of all Parquet files in the table's folder, whether they still count or not, each with its `PLACE`.
+
+    A filter on `stored_in` keeps the other files from being opened; a join on it does not.
+    """
     spark = table.location.spark
     if not table.location.exists():
         return empty_frame(spark, f"{table.schema}, stored_in string, stored_at bigint")
@@ -26,7 +29,7 @@ def every_row(table: AppendTable) -> DataFrame:
 
 
 def replace_files(
-    table: AppendTable, files: DataFrame, rows: DataFrame, check: Callable[[DataFrame], None] = lambda rows: None
+    table: AppendTable, files: Sequence[str], rows: DataFrame, check: Callable[[DataFrame], None] = lambda rows: None
 ) -> int:
     """Give each of the table's `files` (stored_in) the `rows` that name it as its new content. Returns their number.
 
@@ -34,21 +37,21 @@ def replace_files(
     step, so a stop leaves every file whole, in the old state or the new.
     """
     spark, columns = table.location.spark, rows.drop(*PLACE, *filter(None, [table.partition_by])).schema
-    keyed = rows.select(*columns.names, F.md5("stored_in").alias("file"), "stored_at")
-    ordered = keyed.repartition("file").sortWithinPartitions("file", "stored_at").drop("stored_at")
-    replaced = 0
+    numbers = spark.createDataFrame(pa.table({"stored_in": files, "file": pa.array(range(len(files)), pa.int32())}))
+    keyed = rows.join(F.broadcast(numbers), "stored_in").select(*columns.names, "file", "stored_at")
+    # A task sorts one file, however many there are. Dealt by hash, several would meet in one.
+    ordered = keyed.repartitionById(len(files), "file").sortWithinPartitions("file", "stored_at").drop("stored_at")
     with table.location.staging() as staging:
         written = staging / "rows"
         ordered.write.option("maxRecordsPerFile", 0).parquet(written.path, partitionBy="file")
         check(read_parquet(written, columns.toDDL()))
-        for path, key in files.select("stored_in", F.md5("stored_in")).toLocalIterator(prefetchPartitions=True):
+        for number, path in enumerate(files):
             original = Location(spark, unquote(path))
-            if parts := written.glob(f"file={key}/part-*"):
+            if parts := written.glob(f"file={number}/part-*"):
                 parts[0].move_to(original)
             else:
                 original.write_bytes(_without_rows(to_arrow_schema(columns)))
-            replaced += 1
-    return replaced
+    return len(files)
 
 
 def _without_rows(schema: pa.Schema) -> bytes:
